@@ -14,7 +14,8 @@ from zonalis.scale.scratch import checkpoint
 def seasonal_shape_clusters(observations: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """``(gas, site, n_years, peak_month, cluster)``, by k-means on the unit-length shapes."""
     shapes = checkpoint(seasonal_shapes(observations))
-    if shapes.isEmpty():
+    # MLlib cannot fit a model that ends up with fewer than two centres.
+    if shapes.select("shape").distinct().limit(2).count() < 2:
         return shapes.withColumn("cluster", F.lit(0)).drop("shape")
     vectors = shapes.withColumn("shape", array_to_vector("shape"))
     kmeans = KMeans(featuresCol="shape", predictionCol="cluster", k=clusters, seed=seed)

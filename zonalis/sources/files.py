@@ -19,7 +19,8 @@ from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+# No separators, and no leading dot or underscore, which would hide the file from Spark.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9-][A-Za-z0-9._-]*")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
