@@ -98,7 +98,7 @@ def test_neighbours_across_slices_equal_a_plain_window(unmerged):
     rows = skewed_rows(unmerged, 6000).withColumn("v", F.expr("IF(id % 2500 < 3, id, NULL)"))
     in_order = Window.partitionBy("key").orderBy("id")
     plain = [F.expr(f).over(in_order) for f in ("row_number()", "lag(v) IGNORE NULLS", "lead(v) IGNORE NULLS")]
-    result = with_neighbours(rows, ["key"], ["id"], F.col("v"))
+    result = with_neighbours(rows, ["key"], ["id"], F.col("v"), max_task_rows=1000)
     assert tuples(result) == tuples(rows.select("*", *plain))
     assert largest_share(result) < 0.4
 

@@ -80,7 +80,7 @@ def test_a_resent_sample_raises_no_second_alert(spark, awkward_dir, tmp_path, fo
     everything = pq.read_table(f"{awkward_dir}/air_samples.parquet")
     samples.raise_spike_alerts(inbox.deliver(everything.slice(0, 700)), history, folder)
     alerts = samples.raise_spike_alerts(inbox.deliver(everything), history, folder)
-    assert_same_rows(alerts.toArrow(), run_sql(streams.STREAM_SPIKE_ALERTS_SQL, awkward_dir))
+    assert_same_rows(alerts.read().toArrow(), run_sql(streams.STREAM_SPIKE_ALERTS_SQL, awkward_dir))
 
 
 def test_a_year_is_released_with_its_last_month_and_amended_later(spark, tmp_path, folder):

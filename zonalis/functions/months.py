@@ -13,6 +13,7 @@ CALENDAR_YEAR = "jul"
 JULY_TO_JUNE = "jan"
 PERIODS = (CALENDAR_YEAR, JULY_TO_JUNE)
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MONTH_PATTERN = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-01\z"
 
 

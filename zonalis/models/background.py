@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
-from zonalis.operators.rules import DEFAULT_LIST, attach_location, mark_background
+from zonalis.operators.rules import attach_location, mark_background
 from zonalis.operators.series import drop_missing
 from zonalis.scale.joins import join_splittable
-from zonalis.scale.scratch import checkpoint
-from zonalis.sources.schemas import SERIES, SERIES_MONTH
+from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.scratch import checkpoint, materialize
+from zonalis.sources.schemas import SERIES
 
 MIN_VALUES = 24
 
@@ -25,8 +26,8 @@ _CLASSES = {"listed": "is_background", "other": "NOT is_background"}
 
 def background_scores(observations: DataFrame, sites: DataFrame, site_rules: DataFrame) -> DataFrame:
     """``(site, n_values, is_background, score)`` for located stations with ``MIN_VALUES`` values."""
-    described = _station_features(observations, sites).withColumn("gas", F.lit(DEFAULT_LIST))
-    labelled = mark_background(checkpoint(described), site_rules.where("gas IS NULL"))
+    described = materialize(_station_features(observations, sites)).withColumn("gas", F.lit("any"))
+    labelled = mark_background(described, site_rules.where("gas IS NULL"))
 
     shares = {
         f"{feature}_{name}_{power}": F.expr(f"IF({member} AND isnotnull({feature}), pow({feature}, {power}), 0)")
@@ -56,27 +57,39 @@ def _evidence(feature: str) -> Column:
 
 
 def _station_features(observations: DataFrame, sites: DataFrame) -> DataFrame:
-    """Medians over all gases and months of a station, each relative to the value itself."""
-    values = drop_missing(observations).groupBy(*SERIES_MONTH).agg(
-        F.avg("mf").alias("mf"), F.avg(finite("sd")).alias("sd")
+    """Means over all gases and months of a station, each relative to the value itself."""
+    values = drop_missing(observations).withColumn("sd", finite("sd"))
+    located = attach_location(pack_years(values, SERIES, mf="avg(mf)", sd="avg(sd)"), sites, "year")
+    years = materialize(located.where("lat IS NOT NULL").selectExpr("*", "sin(radians(lat)) AS s"))
+    moments = pack_years(
+        unpack_years(years).where("mf IS NOT NULL"),
+        ["gas"],
+        n="count(mf)",
+        sum_s="sum(s)",
+        sum_ss="sum(s * s)",
+        sum_y="sum(mf)",
+        sum_sy="sum(s * mf)",
     )
-    located = attach_location(values, sites).where("lat IS NOT NULL")
-    located = located.withColumn("s", F.expr("sin(radians(lat))"))
-    gradients = located.groupBy("gas", "date").agg(
-        F.expr("IF(count(*) >= 4, regr_intercept(mf, s), NULL) AS intercept"),
-        F.expr("regr_slope(mf, s) AS slope"),
+    # What a straight line through all stations of the gas and month expects at this latitude.
+    slope = "try_divide(n * sum_sy - sum_s * sum_y, n * sum_ss - sum_s * sum_s)"
+    expected = F.expr(f"IF(n >= 4, sum_y / n + {slope} * (s - sum_s / n), NULL)")
+    by_month = Window.partitionBy(*SERIES).orderBy("month")
+    bend = 2 * F.col("mf") - F.lag("mf").over(by_month) - F.lead("mf").over(by_month)
+    compared = (
+        unpack_years(join_splittable(years, moments, ["gas", "year"], "inner").repartition(*SERIES))
+        .where("mf IS NOT NULL")
+        .withColumn("expected", expected)
+        .withColumn("bend", bend)
     )
-    by_date = Window.partitionBy(*SERIES).orderBy("date")
-    bend = 2 * F.col("mf") - F.lag("mf").over(by_date) - F.lead("mf").over(by_date)
-    compared = join_splittable(located.withColumn("bend", bend), gradients, ["gas", "date"], "inner")
     features = compared.groupBy("site").agg(
         F.count("*").alias("n_values"),
-        F.asinh(100 * _median("try_divide(mf, intercept + slope * s) - 1")).alias("excess"),
-        F.log(_median("abs(try_divide(bend, mf))")).alias("roughness"),
-        F.log(_median("abs(try_divide(sd, mf))")).alias("scatter"),
+        F.asinh(100 * _capped_mean("try_divide(mf, expected) - 1")).alias("excess"),
+        F.log(_capped_mean("abs(try_divide(bend, mf))")).alias("roughness"),
+        F.log(_capped_mean("abs(try_divide(sd, mf))")).alias("scatter"),
     )
     return features.where(F.col("n_values") >= MIN_VALUES)
 
 
-def _median(value: str) -> Column:
-    return F.expr(f"percentile_approx({value}, 0.5)")
+def _capped_mean(share: str) -> Column:
+    """The mean of a relative size, in which no spike counts for more than 10%."""
+    return F.expr(f"avg(tanh(10 * ({share})) / 10)")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import BANDS
-from zonalis.functions.months import month_number
 from zonalis.operators.annual import BAND_MONTHS
-from zonalis.operators.bands import weighted_sums
+from zonalis.operators.bands import WEIGHTED_SUMS
+from zonalis.scale.packing import pack_years
 from zonalis.scale.panels import SHARD_SITES, Block, Columns, Panel
 
 # Enough for a standard error of about 5% in each estimate.
@@ -32,9 +32,10 @@ def bootstrap_network_error(
     A station's factors depend only on the seed, the gas and its code, so reruns agree.
     """
     band_index = F.array_position(F.lit(list(BANDS)), F.col("band")).cast("int") - 1
-    slot = (month_number("date") * len(BANDS) + band_index).alias("slot")
-    cells = contributing.groupBy("gas", "site", slot).agg(*weighted_sums())
-    panel = Panel(cells, ["gas"], ["weight", "weighted_mf"], shard_sites)
+    packed = pack_years(contributing, ["gas", "band", "site"], **WEIGHTED_SUMS)
+    # The four bands of a year are laid side by side, so that a year has 48 consecutive slots.
+    band_years = packed.withColumn("year", F.col("year") * len(BANDS) + band_index)
+    panel = Panel(band_years, ["gas"], list(WEIGHTED_SUMS), shard_sites)
     reweigh = partial(_reweighted_sums, replicates=replicates, seed=seed)
     return panel.solve(reweigh, _annual_spread, "year int, global_mean double, network_sd double")
 

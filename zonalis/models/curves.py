@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from zonalis.operators.series import monthly_values
+from zonalis.operators.series import series_years
 from zonalis.scale.panels import Columns, map_series
 
 MIN_FIT_VALUES = 36
@@ -21,7 +21,7 @@ def harmonic_trend_fit(observations: DataFrame) -> DataFrame:
     needs ``MIN_FIT_VALUES`` values that cover all twelve months of the year.
     """
     return map_series(
-        monthly_values(observations),
+        series_years(observations),
         _fit_harmonics,
         "n int, level double, slope double, curvature double, "
         "annual_amplitude double, semiannual_amplitude double, rmse double",
@@ -35,7 +35,7 @@ def seasonal_sen_trend(observations: DataFrame) -> DataFrame:
     only inside a task, as a years-by-years array: a few thousand numbers for thirty years.
     """
     schema = "n_pairs bigint, slope double, kendall_s bigint"
-    return map_series(monthly_values(observations), _median_slope, schema)
+    return map_series(series_years(observations), _median_slope, schema)
 
 
 def _fit_harmonics(month: np.ndarray, mf: np.ndarray) -> Columns | None:

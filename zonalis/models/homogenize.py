@@ -17,16 +17,16 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from zonalis.functions.months import month_date, month_number
-from zonalis.operators.bands import weighted_sums
+from zonalis.functions.months import month_date
+from zonalis.operators.bands import WEIGHTED_SUMS
+from zonalis.scale.packing import pack_years
 from zonalis.scale.panels import SHARD_SITES, Block, Columns, Panel
 
 
 def homogenized_band_means(contributing: DataFrame, shard_sites: int = SHARD_SITES) -> DataFrame:
     """``(gas, band, date, level, n_sites)`` for every band month with rows."""
-    slot = month_number("date").alias("slot")
-    cells = contributing.groupBy("gas", "band", "site", slot).agg(*weighted_sums())
-    panel = Panel(cells, ["gas", "band"], ["weight", "weighted_mf"], shard_sites)
+    packed = pack_years(contributing, ["gas", "band", "site"], **WEIGHTED_SUMS)
+    panel = Panel(packed, ["gas", "band"], list(WEIGHTED_SUMS), shard_sites)
     levels = panel.solve(_equations, _levels, "month int, level double, n_sites bigint")
     return levels.select("gas", "band", month_date("month").alias("date"), "level", "n_sites")
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from zonalis.functions.months import month_date
-from zonalis.operators.series import monthly_values
+from zonalis.operators.series import series_years
 from zonalis.scale.panels import SHARD_SITES, Block, Columns, Panel
 from zonalis.scale.scratch import materialize
 from zonalis.sources.schemas import SERIES
@@ -43,8 +43,7 @@ def low_rank_gapfill(observations: DataFrame, shard_sites: int = SHARD_SITES) ->
     Returns ``(gas, site, date, mf, is_filled, gap_months, iterations, settled)``. Measured months
     keep their value. The last two columns tell how the fit of the gas ended.
     """
-    values = monthly_values(observations).withColumnRenamed("month", "slot")
-    panel = Panel(values, ["gas"], ["mf"], shard_sites)
+    panel = Panel(series_years(observations), ["gas"], ["mf"], shard_sites)
 
     is_moving = f"NOT settled AND iterations < {MAX_ITERATIONS}"
     state = materialize(panel.map_blocks(_fit_one_shard, _STATE, where="shard = 0"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_date
-from zonalis.operators.series import monthly_values
+from zonalis.operators.series import series_years
 from zonalis.scale.panels import Columns, map_series
 from zonalis.sources.schemas import SERIES
 
@@ -36,7 +36,7 @@ def seasonal_gapfill(observations: DataFrame, hold_out: bool = True) -> DataFram
     fourth year is hidden from the model, so that the result carries its own accuracy test.
     """
     schema = "month int, is_known boolean, observed double, filled double"
-    months = map_series(monthly_values(observations), partial(_fill, hold_out=hold_out), schema)
+    months = map_series(series_years(observations), partial(_fill, hold_out=hold_out), schema)
     status = "CASE WHEN is_known THEN 'known' WHEN observed IS NULL THEN 'gap' ELSE 'hidden' END"
     return months.select(
         *SERIES, month_date("month").alias("date"), F.expr(status).alias("status"), "observed", "filled"
@@ -50,7 +50,7 @@ def site_forecast(observations: DataFrame, end_year: int) -> DataFrame:
     one as ``last_mf``, to judge the forecast by.
     """
     schema = "month int, observed double, last_mf double, forecast double"
-    months = map_series(monthly_values(observations), partial(_forecast, end_year=end_year), schema)
+    months = map_series(series_years(observations), partial(_forecast, end_year=end_year), schema)
     return months.select(*SERIES, month_date("month").alias("date"), "observed", "last_mf", "forecast")
 
 

@@ -6,7 +6,8 @@ heavily measured gas costs no more to finish than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from zonalis.sources.network import StationRules
 BAND_COLUMNS = tuple(band.lower() for band in BANDS)
 MEAN_COLUMNS = (*BAND_COLUMNS, "global_mean")
 
+# The two aggregates whose ratio is a weighted mean.
+WEIGHTED_SUMS = {"weight": "sum(weight)", "weighted_mf": "sum(mf * weight)"}
+
 
 def weigh(rows: DataFrame, band_edge: float | str = DEFAULT_BAND_EDGE) -> DataFrame:
     """Add the ``band`` and the area ``weight`` that follow from ``weight_lat``."""
@@ -47,14 +51,12 @@ def contributing_values(
     return background_values(observations, rules, band_edge).where("weight_lat IS NOT NULL")
 
 
-def weighted_sums() -> list[Column]:
-    """The aggregates ``weight`` and ``weighted_mf``, whose ratio is the weighted mean."""
-    return [F.expr("sum(weight) AS weight"), F.expr("sum(mf * weight) AS weighted_mf")]
-
+def weighted_mean(band: str | None = None, suffix: str = "") -> Column:
+    """The aggregate mean of ``mf`` by ``weight``, over one band or over the whole group.
 
-def weighted_mean(band: str | None = None) -> Column:
-    """The aggregate mean of ``mf`` by ``weight``, over one band or over the whole group."""
-    weight = "weight" if band is None else f"IF(band = '{band}', weight, NULL)"
+    ``suffix`` selects another pair of ``band`` and ``weight`` columns.
+    """
+    weight = "weight" if band is None else f"IF(band{suffix} = '{band}', weight{suffix}, NULL)"
     return F.expr(f"try_divide(sum(mf * {weight}), sum({weight}))")
 
 
@@ -89,3 +91,18 @@ def with_global_mean(bands: DataFrame) -> DataFrame:
 def monthly_means(weighted: DataFrame, keys: Sequence[str] = ("gas",)) -> DataFrame:
     """``(*keys, date, hn, ln, ls, hs, global_mean)`` for every month with a row."""
     return with_global_mean(band_columns(weighted, keys))
+
+
+def scenario_means(rows: DataFrame, scenarios: Mapping[Any, tuple[Column, Column]]) -> DataFrame:
+    """:func:`monthly_means` by gas and ``scenario``, for several ways of treating the same rows.
+
+    A scenario maps its label to a row's band and weight; a null weight leaves the row out. All
+    scenarios are sums of one aggregate, so the rows are neither copied nor read twice.
+    """
+    columns, outcomes = {}, []
+    for number, (label, (band, weight)) in enumerate(scenarios.items()):
+        columns |= {f"band{number}": band, f"weight{number}": weight}
+        means = (weighted_mean(name, str(number)).alias(name.lower()) for name in BANDS)
+        outcomes.append(F.struct(F.lit(label).alias("scenario"), *means))
+    months = rows.withColumns(columns).groupBy("gas", "date").agg(F.array(*outcomes).alias("all"))
+    return with_global_mean(months.select("gas", "date", F.inline("all")))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import BANDS
-from zonalis.functions.months import month_date, month_number
+from zonalis.functions.months import month_date
 from zonalis.functions.values import finite
 from zonalis.operators.bands import weigh
 from zonalis.operators.rules import apply_rules, background_filter
 from zonalis.scale.joins import join_splittable
+from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.scratch import materialize
 from zonalis.settings import DEFAULT_BAND_EDGE
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES
@@ -43,22 +45,22 @@ def blank_year_causes(contributing: DataFrame) -> DataFrame:
 
     The silent stations are those that reported to the band both before and after the month.
     """
-    records = contributing.groupBy("gas", "band", "site").agg(
-        F.collect_set(month_number("date")).alias("months")
+    station = ("gas", "band", "site")
+    years = materialize(pack_years(contributing, station, n_rows="count(*)")).repartition(*station)
+    reported = unpack_years(years).where("n_rows > 0")
+    silences = (
+        reported.withColumn("next", F.lead("month").over(Window.partitionBy(*station).orderBy("month")))
+        .where("next > month + 1")
+        .selectExpr(*station, "explode(sequence(month + 1, next - 1)) AS month")
     )
-    inner_gaps = "array_except(sequence(array_min(months), array_max(months)), months)"
-    silences = records.selectExpr("gas", "band", "site", f"explode({inner_gaps}) AS month")
 
-    calendars = (
-        records.selectExpr("gas", "band", "explode(months) AS month")
-        .groupBy("gas")
-        .agg(
-            F.expr("sequence(min(month), max(month)) AS span"),
-            *(F.expr(f"collect_set(IF(band = '{band}', month, NULL)) AS {band}") for band in BANDS),
-        )
-    )
-    blanks = calendars.unpivot(["gas", "span"], list(BANDS), "band", "months").selectExpr(
-        "gas", "band", "explode(array_except(span, months)) AS month"
+    counts = pack_years(reported, ["gas"], **{b: f"count_if(band = '{b}')" for b in BANDS})
+    spans = reported.groupBy("gas").agg(F.expr("explode(sequence(min(month), max(month))) AS month"))
+    blanks = materialize(
+        spans.join(unpack_years(counts), ["gas", "month"], "left")
+        .unpivot(["gas", "month"], list(BANDS), "band", "n_sites")
+        .where("ifnull(n_sites, 0) = 0")
+        .drop("n_sites")
     )
 
     culprits = join_splittable(silences, blanks, _BAND_MONTH, "left_semi")

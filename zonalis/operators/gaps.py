@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalis.functions.months import month_date, month_number
+from zonalis.functions.months import month_date
 from zonalis.functions.values import finite, linear_in_days
 from zonalis.operators.series import monthly_values
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
 
@@ -47,10 +48,8 @@ def interpolate(rows: DataFrame, columns: Sequence[str] = ("mf", "sd")) -> DataF
 
 def interpolate_inside(observations: DataFrame) -> DataFrame:
     """One row per series and listed month, with ``mf`` and ``sd`` filled and the fills marked."""
-    months = observations.groupBy(*SERIES_MONTH).agg(
-        F.avg(finite("mf")).alias("mf"), F.avg(finite("sd")).alias("sd")
-    )
-    return bridge(months, ["mf", "sd"]).select(*months.columns, "mf_filled", "sd_filled")
+    listed = _listed_months(observations, ["mf", "sd"])
+    return bridge(listed, ["mf", "sd"]).select(*SERIES_MONTH, "mf", "sd", "mf_filled", "sd_filled")
 
 
 def gapfill_monthly(observations: DataFrame) -> DataFrame:
@@ -84,10 +83,9 @@ def site_outages(observations: DataFrame) -> DataFrame:
     """
     by_month = Window.partitionBy(*SERIES).orderBy("month")
     covered = (
-        observations.groupBy(*SERIES, month_number("date").alias("month"))
-        .agg(F.count(finite("mf")).alias("n_values"))
+        _listed_months(observations, ["mf"])
         .withColumn("listed", F.row_number().over(by_month))
-        .where("n_values > 0")
+        .where("mf IS NOT NULL")
         .withColumns({f"next_{name}": F.lead(name).over(by_month) for name in ("month", "listed")})
     )
     return covered.where("next_month > month + 1").select(
@@ -97,3 +95,10 @@ def site_outages(observations: DataFrame) -> DataFrame:
         F.expr("next_month - month - 1 AS months"),
         F.expr("next_listed - listed - 1 AS listed_months"),
     )
+
+
+def _listed_months(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The means of the finite values in every series month that has a row, with or without any."""
+    cleaned = observations.withColumns({name: finite(name) for name in columns})
+    years = pack_years(cleaned, SERIES, n_rows="count(*)", **{c: f"avg({c})" for c in columns})
+    return unpack_years(years.repartition(*SERIES)).where("n_rows > 0")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import BANDS
@@ -58,13 +58,11 @@ def format_rows(annual: DataFrame) -> DataFrame:
 def gas_file_pieces(annual: DataFrame, template: str, generated_on: datetime) -> DataFrame:
     """The text of each gas's two files, to be sorted by ``GAS_FILE_ORDER``."""
     names = ",".join(("year", *SERIES_NAMES))
-    heads = annual.select("gas", "period").distinct()
-    heads = heads.withColumn("line", F.concat(header_text(template, generated_on), F.lit(names)))
-    return heads.unionByName(format_rows(annual), allowMissingColumns=True).select(
-        F.format_string(GAS_FILE, "gas", "period").alias("file"),
-        "year",
-        F.concat("line", F.lit("\n")).alias("text"),
-    )
+    head = F.concat(header_text(template, generated_on), F.lit(f"{names}\n"))
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("year")) == 1
+    lines = format_rows(annual).withColumn("file", F.format_string(GAS_FILE, "gas", "period"))
+    text = F.concat(F.when(is_first, head).otherwise(""), "line", F.lit("\n"))
+    return lines.select("file", "year", text.alias("text"))
 
 
 def global_series(annual: DataFrame) -> DataFrame:
@@ -135,8 +133,8 @@ def parse_gas_files(lines: DataFrame) -> DataFrame:
     return fields.select(
         F.expr("name[0] AS gas"),
         F.expr("name[1] AS period"),
-        F.expr("int(fields[0]) AS year"),
-        *(parse_number(f"fields[{at}]").alias(name) for at, name in enumerate(MEAN_COLUMNS, 1)),
+        F.expr("try_cast(fields[0] AS int) AS year"),
+        *(parse_number(f"get(fields, {at})").alias(name) for at, name in enumerate(MEAN_COLUMNS, 1)),
     )
 
 
@@ -151,7 +149,7 @@ def parse_snapshot_files(lines: DataFrame) -> DataFrame:
     gases = cells.where("label = 'year'").selectExpr("period", "position", "cell AS gas")
     values = cells.where("label != 'year'").withColumn("global_mean", parse_number("cell"))
     return values.join(gases, ["period", "position"]).selectExpr(
-        "gas", "period", "int(label) AS year", "global_mean"
+        "gas", "period", "try_cast(label AS int) AS year", "global_mean"
     )
 
 

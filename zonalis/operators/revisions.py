@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
 from zonalis.scale.ordering import with_neighbours
-from zonalis.operators.series import monthly_values
 from zonalis.scale.joins import join_splittable
 from zonalis.sources.schemas import SERIES_MONTH
 
@@ -65,22 +64,21 @@ def apply_revisions(observations: DataFrame, standing: DataFrame) -> DataFrame:
 def as_known_on(observations: DataFrame, revisions: DataFrame, days: Sequence[date]) -> DataFrame:
     """The long table as it stood at the start of each day, in one pass over it.
 
-    Each row carries ``known_on``, the days on which it held, instead of being repeated for each.
+    Instead of being repeated for each day, a row says on which it held: those from ``first_day``
+    to ``last_day``.
     """
     every_day = F.lit(sorted({day.isoformat() for day in days})).cast("array<date>")
-    received = (
-        clean_revisions(revisions)
-        .withColumn("day", F.explode(every_day))
-        .where("date(received_at) < day")
-    )
-    standing = latest(received, [*SERIES_MONTH, "day"])
-    revised_on = standing.groupBy(*SERIES_MONTH).agg(F.collect_list("day").alias("revised_on"))
+    received = clean_revisions(revisions).withColumn("day", F.explode(every_day))
+    standing = latest(received.where("date(received_at) < day"), [*SERIES_MONTH, "day"])
+    arrivals = revisions.groupBy(*SERIES_MONTH).agg(F.expr("date(min(received_at)) AS revised_on"))
 
     columns = [*SERIES_MONTH, *VALUE_COLUMNS]
-    originals = join_splittable(observations, revised_on, SERIES_MONTH, "left").select(
-        *columns, F.coalesce(F.array_except(every_day, "revised_on"), every_day).alias("known_on")
+    originals = join_splittable(observations, arrivals, SERIES_MONTH, "left").select(
+        *columns,
+        F.array_min(every_day).alias("first_day"),
+        F.ifnull("revised_on", F.array_max(every_day)).alias("last_day"),
     )
-    return originals.union(standing.where("NOT is_deleted").select(*columns, F.array("day")))
+    return originals.union(standing.where("NOT is_deleted").select(*columns, "day", "day"))
 
 
 def revision_history(observations: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -91,8 +89,8 @@ def revision_history(observations: DataFrame, revisions: DataFrame) -> DataFrame
     )
     revised_months = revisions.select(*SERIES_MONTH).distinct()
     revised = join_splittable(observations, revised_months, SERIES_MONTH, "left_semi")
-    originals = monthly_values(revised).selectExpr(
-        *SERIES_MONTH, "mf AS original_mf", "bigint(1) AS position"
+    originals = revised.groupBy(*SERIES_MONTH).agg(
+        F.avg(finite("mf")).alias("original_mf"), F.expr("bigint(1) AS position")
     )
     return versions.join(originals, [*SERIES_MONTH, "position"], "left").selectExpr(
         "revision_id",

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
-from zonalis.scale.joins import fits_broadcast, lookup
+from zonalis.scale.joins import fits_broadcast, join_splittable, lookup
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES
 
-# Stands for the null gas of the default lists in join keys. No gas code can be spelled like it.
-DEFAULT_LIST = "*"
-
 
 def attach_location(rows: DataFrame, sites: DataFrame, spread_by: str = "date") -> DataFrame:
     """Add each station's ``lat``; it is null for an unknown or unlocated station."""
@@ -22,37 +19,31 @@ def attach_location(rows: DataFrame, sites: DataFrame, spread_by: str = "date")
     return lookup(rows, located, ["site"], spread_by=spread_by).select(*rows.columns, "lat")
 
 
+def apply_rules(rows: DataFrame, rules: StationRules) -> DataFrame:
+    """Add ``is_background``, ``weight_lat`` and ``overridden`` to rows with a gas, site and lat.
+
+    ``is_background`` is as in :func:`mark_background`. ``weight_lat`` is the latitude that a row is
+    banded and weighted at: the first finite one of its gas's own rule, the rule for every gas and
+    its ``lat``. Such rules exist because, for example, a polar station would have no weight.
+    """
+    decided = _decide(rows, rules.site_rules, rules.lat_overrides)
+    return decided.withColumns(
+        {"weight_lat": F.coalesce("rule_lat", finite("lat")), "overridden": F.isnotnull("rule_lat")}
+    ).drop("rule_lat")
+
+
 def mark_background(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
     """Add ``is_background``: whether the row's station counts for the means of its gas.
 
     A gas's own lists replace the default lists. An empty list admits no station, a null list
     admits all, and a code that is listed twice counts once.
     """
-    return _by_series(rows, lambda keys: _with_background(keys, site_rules), [site_rules])
+    return _decide(rows, site_rules, None).drop("rule_lat")
 
 
 def background_filter(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
     """Keep the rows of each gas's background stations."""
-    return mark_background(rows, site_rules).where("is_background").select(*rows.columns)
-
-
-def override_latitude(rows: DataFrame, lat_overrides: DataFrame) -> DataFrame:
-    """Add ``weight_lat``, the latitude that a row is banded and weighted at, and ``overridden``.
-
-    It is the first finite one of the gas's own rule, the rule for every gas and the row's ``lat``.
-    Rules exist because, for example, a polar station would otherwise have no weight.
-    """
-    ruled = _by_series(rows, lambda keys: _with_rule_lat(keys, lat_overrides), [lat_overrides])
-    return _with_weight_lat(ruled)
-
-
-def apply_rules(rows: DataFrame, rules: StationRules) -> DataFrame:
-    """:func:`mark_background` and :func:`override_latitude` in one pass over the rows."""
-
-    def decide(keys: DataFrame) -> DataFrame:
-        return _with_rule_lat(_with_background(keys, rules.site_rules), rules.lat_overrides)
-
-    return _with_weight_lat(_by_series(rows, decide, rules))
+    return mark_background(rows, site_rules).where("is_background").drop("is_background")
 
 
 def listed_sites(site_rules: DataFrame) -> DataFrame:
@@ -60,14 +51,8 @@ def listed_sites(site_rules: DataFrame) -> DataFrame:
     return site_rules.selectExpr("gas", "explode(sites) AS site").where("site IS NOT NULL")
 
 
-def list_members(site_rules: DataFrame) -> DataFrame:
-    """Distinct ``(list_name, site)``; a list is named after its gas or is ``DEFAULT_LIST``."""
-    entries = listed_sites(site_rules)
-    return entries.selectExpr(f"coalesce(gas, '{DEFAULT_LIST}') AS list_name", "site").distinct()
-
-
 def with_governing_list(rows: DataFrame, site_rules: DataFrame, spread_by: str) -> DataFrame:
-    """Add the ``list_name`` that governs each row's gas, and whether that list ``admits_all``."""
+    """Add whether each row's gas ``has_own_list``, and whether the list in force ``admits_all``."""
     own_lists = (
         site_rules.where("gas IS NOT NULL")
         .groupBy("gas")
@@ -76,49 +61,42 @@ def with_governing_list(rows: DataFrame, site_rules: DataFrame, spread_by: str)
     default_admits_all = site_rules.where("gas IS NULL AND sites IS NULL").exists()
     return lookup(rows, own_lists, ["gas"], spread_by=spread_by).withColumns(
         {
-            "list_name": F.expr(f"IF(admits_all IS NULL, '{DEFAULT_LIST}', gas)"),
+            "has_own_list": F.isnotnull("admits_all"),
             "admits_all": F.coalesce("admits_all", default_admits_all),
         }
     )
 
 
-def _by_series(
-    rows: DataFrame, decide: Callable[[DataFrame], DataFrame], tables: Sequence[DataFrame]
-) -> DataFrame:
-    """Add the columns that ``decide`` looks up from gas and site.
+def _decide(rows: DataFrame, site_rules: DataFrame, lat_overrides: DataFrame | None) -> DataFrame:
+    """Add ``is_background`` and ``rule_lat``.
 
     Small rule tables are joined to the rows directly, with no shuffle. Large ones would shuffle
     the rows once per lookup, so each series is decided once and the rows are joined only to that.
     """
-    if rows.isStreaming or all(fits_broadcast(table) for table in tables):
-        decided = decide(rows)
+    entries = listed_sites(site_rules).selectExpr("*", "true AS listed", "double(NULL) AS lat")
+    if lat_overrides is not None:
+        entries = entries.union(lat_overrides.select(*SERIES, F.lit(False), finite("weight_lat")))
+
+    if rows.isStreaming or fits_broadcast(entries):
+        decided = _look_up_rules(rows, site_rules, entries)
     else:
-        decisions = decide(rows.select(*SERIES).distinct())
+        decisions = _look_up_rules(rows.select(*SERIES).distinct(), site_rules, entries)
         spread_by = "date" if "date" in rows.columns else "site"
         decided = lookup(rows, decisions, SERIES, "inner", spread_by=spread_by)
-    return decided.select(*rows.columns, *(c for c in decided.columns if c not in rows.columns))
-
-
-def _with_background(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
-    governed = with_governing_list(rows, site_rules, spread_by="site")
-    members = list_members(site_rules).withColumn("is_listed", F.lit(True))
-    return (
-        lookup(governed, members, ["list_name", "site"], spread_by="gas")
-        .withColumn("is_background", F.expr("admits_all OR is_listed IS NOT NULL"))
-        .drop("list_name", "admits_all", "is_listed")
+    return decided.selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        "admits_all OR IF(has_own_list, own_listed, general_listed) IS TRUE AS is_background",
+        "coalesce(own_lat, general_lat) AS rule_lat",
     )
 
 
-def _with_rule_lat(rows: DataFrame, lat_overrides: DataFrame) -> DataFrame:
-    ruled = lat_overrides.withColumn("rule_lat", finite("weight_lat"))
-    own = ruled.where("gas IS NOT NULL").selectExpr(*SERIES, "rule_lat AS own_lat")
-    general = ruled.where("gas IS NULL").select("site", "rule_lat")
-    rows = lookup(rows, own, SERIES, spread_by="site")
-    rows = lookup(rows, general, ["site"], spread_by="gas")
-    return rows.withColumn("rule_lat", F.coalesce("own_lat", "rule_lat")).drop("own_lat")
+def _look_up_rules(rows: DataFrame, site_rules: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join what the rules say about each row's gas, its series and its station."""
 
+    def verdicts(scope: str, condition: str, keys: Sequence[str]) -> DataFrame:
+        listed, lat = f"bool_or(listed) AS {scope}_listed", f"max(lat) AS {scope}_lat"
+        return entries.where(condition).groupBy(*keys).agg(F.expr(listed), F.expr(lat))
 
-def _with_weight_lat(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"weight_lat": F.coalesce("rule_lat", finite("lat")), "overridden": F.isnotnull("rule_lat")}
-    ).drop("rule_lat")
+    rows = with_governing_list(rows, site_rules, spread_by="site")
+    rows = join_splittable(rows, verdicts("own", "gas IS NOT NULL", SERIES), SERIES, "left")
+    return lookup(rows, verdicts("general", "gas IS NULL", ["site"]), ["site"], spread_by="gas")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalis.operators.series import monthly_values, months_around
+from zonalis.operators.series import monthly_values, months_around, series_years
 from zonalis.scale.joins import join_splittable
 from zonalis.sources.schemas import SERIES
 
@@ -37,16 +37,9 @@ def seasonal_shapes(observations: DataFrame) -> DataFrame:
     The shape is the twelve mean departures from the year's own mean, scaled to length 1, so that
     it shows the timing of a cycle and not its size. A series without any cycle has no row.
     """
-    years = (
-        monthly_values(observations)
-        .repartition(*SERIES)
-        .groupBy(*SERIES, F.year("date"))
-        .agg(
-            F.expr("IF(count(*) = 12, avg(mf), NULL) AS mean"),
-            *(F.expr(f"max(IF(month % 12 = {m}, mf, NULL)) AS mf_{m}") for m in range(12)),
-        )
-    )
-    departures = ", ".join(f"avg(mf_{m} / mean - 1)" for m in range(12))
+    total = " + ".join(f"mf[{month}]" for month in range(12))
+    years = series_years(observations).withColumn("mean", F.expr(f"({total}) / 12"))
+    departures = ", ".join(f"avg(mf[{month}] / mean - 1)" for month in range(12))
     cycles = (
         years.where("mean > 0")
         .groupBy(*SERIES)

@@ -7,33 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalis.functions.globe import area_weight, latitude_band
 from zonalis.functions.values import finite
 from zonalis.operators import annual, bands
 from zonalis.operators.annual import BAND_MONTHS
 from zonalis.operators.rules import apply_rules, mark_background
 from zonalis.operators.series import drop_missing
 from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.scratch import materialize
 from zonalis.settings import Settings
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES
 
-# For each variant of the method: which rows count, their latitude, and whether area weights apply.
-_VARIANTS = {
-    "standard_mean": ("is_background", "weight_lat", True),
-    "all_sites_mean": ("true", "weight_lat", True),
-    "default_list_mean": ("on_default_list", "weight_lat", True),
-    "true_latitude_mean": ("is_background", "true_lat", True),
-    "unweighted_mean": ("is_background", "weight_lat", False),
-}
-
-_BAND_MONTH = ("gas", "date", "band")
+# A station on a pole weighs 1e-16, which vanishes from any sum that holds an ordinary weight.
+_LIGHT_WEIGHT = 1e-7
 
 
 def band_edge_sweep(contributing: DataFrame, edges: Sequence[int]) -> DataFrame:
     """The complete calendar years under each band edge ``phi``, in one pass over the rows."""
-    swept = bands.weigh(contributing.withColumn("phi", F.explode(F.lit(list(edges)))), "phi")
-    keys = ["gas", "phi"]
-    return annual.complete_years(bands.monthly_means(swept, keys), keys)
+    scenarios = {edge: (latitude_band("weight_lat", edge), F.col("weight")) for edge in edges}
+    monthly = bands.scenario_means(contributing, scenarios).withColumnRenamed("scenario", "phi")
+    return annual.complete_years(monthly, ["gas", "phi"])
 
 
 def rule_sensitivity(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
@@ -45,24 +40,20 @@ def rule_sensitivity(observations: DataFrame, rules: StationRules, settings: Set
     values = drop_missing(annual.year_cutoff(observations, settings.end_year))
     by_default = mark_background(values, rules.site_rules.where("gas IS NULL"))
     ruled = apply_rules(by_default.withColumnRenamed("is_background", "on_default_list"), rules)
-
-    choices = ", ".join(
-        f"{number}, IF({counts}, {lat}, NULL), {by_area}"
-        for number, (counts, lat, by_area) in enumerate(_VARIANTS.values())
-    )
-    variants = ruled.withColumn("true_lat", finite("lat")).selectExpr(
-        "gas", "date", "mf", f"stack({len(_VARIANTS)}, {choices}) AS (variant, weight_lat, by_area)"
-    )
-    weighted = bands.weigh(variants.where("weight_lat IS NOT NULL"), settings.band_edge)
-    weighted = weighted.withColumn("weight", F.expr("IF(by_area, weight, 1)"))
-
-    keys = ["gas", "variant"]
-    years = annual.complete_years(bands.monthly_means(weighted, keys), keys)
+    rows = bands.weigh(ruled, settings.band_edge).withColumn("lat", finite("lat"))
+
+    band, weight, counts = F.col("band"), F.col("weight"), F.col("is_background")
+    true_band = latitude_band("lat", settings.band_edge)
+    variants = {
+        "standard_mean": (band, F.when(counts, weight)),
+        "all_sites_mean": (band, weight),
+        "default_list_mean": (band, F.when(F.col("on_default_list"), weight)),
+        "true_latitude_mean": (true_band, F.when(counts, area_weight("lat"))),
+        "unweighted_mean": (band, F.when(counts & weight.isNotNull(), 1.0)),
+    }
+    years = annual.complete_years(bands.scenario_means(rows, variants), ["gas", "scenario"])
     return years.groupBy("gas", "year").agg(
-        *(
-            F.expr(f"max(IF(variant = {number}, global_mean, NULL)) AS {name}")
-            for number, name in enumerate(_VARIANTS)
-        )
+        *(F.expr(f"max(IF(scenario = '{name}', global_mean, NULL)) AS {name}") for name in variants)
     )
 
 
@@ -74,23 +65,20 @@ def annual_uncertainty(observations: DataFrame, rules: StationRules, settings: S
     typical = observations.groupBy(*SERIES).agg(F.avg(finite("sd")).alias("series_sd"))
     kept = annual.year_cutoff(observations, settings.end_year)
     values = bands.contributing_values(kept, rules, settings.band_edge)
-    band_months = (
-        lookup(values, typical, SERIES, spread_by="date")
-        .withColumn("sd", finite("sd"))
-        .withColumn("error", F.expr("weight * coalesce(sd, series_sd, 0)"))
-        .groupBy(*_BAND_MONTH)
-        .agg(
-            bands.weighted_mean().alias("mean"),
-            F.expr("sum(error * error) / pow(sum(weight), 2) AS variance"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(sd IS NULL) AS n_imputed"),
-        )
+    rows = lookup(values, materialize(typical), SERIES, spread_by="date")
+    band_years = pack_years(
+        rows.withColumn("sd", finite("sd")),
+        ["gas", "band"],
+        **bands.WEIGHTED_SUMS,
+        squares="sum(pow(weight * coalesce(sd, series_sd, 0), 2))",
+        n_rows="count(*)",
+        n_spreads="count(sd)",
     )
     return _complete_years(
-        band_months,
-        f"sqrt(sum(variance)) / {BAND_MONTHS} AS global_sd",
+        band_years,
+        f"sqrt(sum(squares / pow(weight, 2))) / {BAND_MONTHS} AS global_sd",
         "sum(n_rows) AS n_rows",
-        "sum(n_imputed) AS n_imputed",
+        "sum(n_rows - n_spreads) AS n_imputed",
     )
 
 
@@ -100,26 +88,32 @@ def leave_one_site_out(contributing: DataFrame) -> DataFrame:
     A station is ``critical`` if some band month rests on it alone. Nothing is recomputed per
     station: its share is subtracted from the sums of the band months that it entered.
     """
-    shares = contributing.groupBy(*_BAND_MONTH, "site").agg(*bands.weighted_sums())
-    # A station on a pole weighs 1e-16. Summed apart, it survives the removal of its neighbour.
-    shares = shares.withColumn("is_light", F.expr("weight < 1e-7"))
-    totals = shares.groupBy(*_BAND_MONTH).agg(
-        F.expr("count(*) AS n_sites"),
-        F.expr("count_if(NOT is_light) AS n_heavy"),
-        F.expr("sum(weight) AS total_weight"),
-        F.expr("sum(weighted_mf) AS total_mf"),
-        F.expr("sum(weighted_mf) / sum(weight) AS mean"),
-        F.expr("sum(IF(is_light, weighted_mf, NULL)) / sum(IF(is_light, weight, NULL)) AS light_mean"),
+    own_sums = {f"own_{name}": call for name, call in bands.WEIGHTED_SUMS.items()}
+    shares = materialize(pack_years(contributing, ["gas", "band", "site"], **own_sums))
+    is_light = f"int(own_weight < {_LIGHT_WEIGHT})"
+    totals = materialize(
+        pack_years(
+            unpack_years(shares),
+            ["gas", "band"],
+            n_sites="count(own_weight)",
+            weight="sum(own_weight)",
+            weighted_mf="sum(own_weighted_mf)",
+            light=f"sum(own_weight * {is_light})",
+            light_mf=f"sum(own_weighted_mf * {is_light})",
+        )
     )
-    others_mean = """CASE WHEN n_sites = 1 THEN NULL
-                          WHEN n_heavy = 1 AND NOT is_light THEN light_mean
-                          ELSE (total_mf - weighted_mf) / (total_weight - weight) END"""
+
+    # If only light stations remain, their own sums are exact where the difference is rounding.
+    others_mean = f"""IF(own_weight >= {_LIGHT_WEIGHT} AND weight - own_weight < {_LIGHT_WEIGHT} / 2,
+                         try_divide(light_mf, light),
+                         try_divide(weighted_mf - own_weighted_mf, weight - own_weight))"""
     effects = (
-        join_splittable(shares, totals, _BAND_MONTH, "inner")
-        .groupBy("gas", F.year("date").alias("year"), "site")
+        unpack_years(join_splittable(shares, totals, ["gas", "band", "year"], "inner"))
+        .where("own_weight IS NOT NULL")
+        .groupBy("gas", "year", "site")
         .agg(
-            F.expr("bit_count(bit_or(shiftleft(1, month(date)))) AS months"),
-            F.expr(f"sum({others_mean} - mean) / {BAND_MONTHS} AS shift"),
+            F.expr("bit_count(bit_or(shiftleft(1, month % 12))) AS months"),
+            F.expr(f"sum({others_mean} - weighted_mf / weight) / {BAND_MONTHS} AS shift"),
             F.expr("bool_or(n_sites = 1) AS critical"),
         )
     )
@@ -134,9 +128,9 @@ def leave_one_site_out(contributing: DataFrame) -> DataFrame:
     )
 
 
-def _complete_years(band_months: DataFrame, *aggregates: str) -> DataFrame:
-    """``(gas, year, global_mean, *aggregates)`` from one ``mean`` per gas, band and month."""
-    years = band_months.groupBy("gas", F.year("date").alias("year")).agg(
-        F.expr("count(*) AS band_months"), F.expr("avg(mean) AS global_mean"), *map(F.expr, aggregates)
-    )
-    return years.where(F.col("band_months") == BAND_MONTHS).drop("band_months")
+def _complete_years(band_years: DataFrame, *aggregates: str) -> DataFrame:
+    """``(gas, year, global_mean, *aggregates)`` from each band's packed weighted sums."""
+    years = unpack_years(band_years).groupBy("gas", "year")
+    totals = ("count(weight) AS band_months", "avg(weighted_mf / weight) AS global_mean")
+    counted = years.agg(*map(F.expr, (*totals, *aggregates)))
+    return counted.where(f"band_months = {BAND_MONTHS}").drop("band_months")

@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
-from zonalis.functions.months import month_number
 from zonalis.functions.values import is_finite
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
 
@@ -22,14 +21,15 @@ def drop_missing(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("mf"))
 
 
+def series_years(observations: DataFrame) -> DataFrame:
+    """``(gas, site, year, mf)``: the twelve monthly means of each series' finite values, packed."""
+    return pack_years(drop_missing(observations), SERIES, mf="avg(mf)")
+
+
 def monthly_values(observations: DataFrame) -> DataFrame:
-    """``(gas, site, date, mf, month)``: the mean of each series' finite values in each month."""
-    return (
-        drop_missing(observations)
-        .groupBy(*SERIES_MONTH)
-        .agg(F.avg("mf").alias("mf"))
-        .withColumn("month", month_number("date"))
-    )
+    """``(gas, site, date, mf, month)`` for the months with a value, partitioned by series."""
+    months = unpack_years(series_years(observations).repartition(*SERIES))
+    return months.where("mf IS NOT NULL").select(*SERIES_MONTH, "mf", "month")
 
 
 def months_around(start: int, end: int, keys: Sequence[str] = SERIES) -> WindowSpec:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import latitude_band, unit_vector
+from zonalis.functions.once import once
 from zonalis.functions.values import is_finite, sorted_median
 from zonalis.operators import bands, proximity
 from zonalis.operators.rules import apply_rules, attach_location, mark_background
-from zonalis.operators.series import drop_missing, monthly_values, months_around
+from zonalis.operators.series import drop_missing, monthly_values, months_around, series_years
 from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.scale.scratch import materialize
 from zonalis.settings import DEFAULT_BAND_EDGE
 from zonalis.sources.network import StationRules
@@ -19,28 +21,25 @@ from zonalis.sources.schemas import SERIES, SERIES_MONTH
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SD = 1.4826
 
-_BAND_MONTH = ("gas", "date", "band")
+_BAND_YEAR = ("gas", "band", "year")
 
 
 def outlier_months(
     observations: DataFrame, reach: int = 6, deviations: float = 3.0, min_values: int = 7
 ) -> DataFrame:
     """Months that lie far from the median of their series within ``reach`` months (Hampel test)."""
-    nearby = F.sort_array(F.collect_list("mf").over(months_around(-reach, reach)))
-    scored = (
+    offsets = F.expr("sort_array(transform(nearby, v -> abs(v - window_median)))")
+    return (
         monthly_values(observations)
-        .withColumn("nearby", nearby)
-        .withColumn("window_median", sorted_median("nearby"))
-        .withColumn("offsets", F.expr("sort_array(transform(nearby, v -> abs(v - window_median)))"))
+        .withColumn("nearby", F.collect_list("mf").over(months_around(-reach, reach)))
+        .withColumn("nearby", once(F.sort_array("nearby")))
+        .withColumns({"n_window": F.size("nearby"), "window_median": sorted_median("nearby")})
+        .withColumn("offsets", once(offsets))
         .withColumn("window_mad", sorted_median("offsets"))
+        .where(f"n_window >= {min_values} AND window_mad > 0")
+        .where(f"abs(mf - window_median) > {deviations} * {MAD_TO_SD} * window_mad")
+        .select(*SERIES_MONTH, "mf", "n_window", "window_median", "window_mad")
     )
-    is_outlier = (
-        f"size(nearby) >= {min_values} AND window_mad > 0 "
-        f"AND abs(mf - window_median) > {deviations} * {MAD_TO_SD} * window_mad"
-    )
-    # A filter would be pushed below the sorts and repeat them for every mention of their results.
-    kept = scored.withColumn("n_window", F.expr(f"explode(IF({is_outlier}, array(size(nearby)), NULL))"))
-    return kept.select(*SERIES_MONTH, "mf", "n_window", "window_median", "window_mad")
 
 
 def step_changes(
@@ -51,16 +50,16 @@ def step_changes(
     A series is divided by the mean of the other stations in its band, which removes trend and
     season. The step is the split of these ratios that explains most of their variance.
     """
-    located = attach_location(monthly_values(observations), sites).where("lat IS NOT NULL")
-    values = located.select(*SERIES_MONTH, "mf", latitude_band("lat", band_edge).alias("band"))
-    totals = values.groupBy(*_BAND_MONTH).agg(
-        F.expr("sum(mf) AS total"), F.expr("sum(abs(mf)) AS size"), F.expr("count(*) - 1 AS others")
+    located = attach_location(series_years(observations), sites, "year").where("lat IS NOT NULL")
+    years = materialize(located.withColumn("band", latitude_band("lat", band_edge)).drop("lat"))
+    totals = pack_years(
+        unpack_years(years), ["gas", "band"], total="sum(mf)", size="sum(abs(mf))", n="count(mf)"
     )
     # What is left of the total after subtracting a value is zero if it is within rounding of zero.
     ratios = (
-        join_splittable(values, totals, _BAND_MONTH, "inner")
-        .where("others > 0 AND abs(total - mf) > 1e-14 * size")
-        .selectExpr(*SERIES_MONTH, "mf / ((total - mf) / others) AS ratio")
+        unpack_years(join_splittable(years, totals, _BAND_YEAR, "inner").repartition(*SERIES))
+        .where("n > 1 AND abs(total - mf) > 1e-14 * size")
+        .selectExpr(*SERIES_MONTH, "mf / ((total - mf) / (n - 1)) AS ratio")
     )
 
     by_date = Window.partitionBy(*SERIES).orderBy("date")
@@ -101,14 +100,15 @@ def site_band_bias(
     """Every station's yearly mean beside its band's background mean over the same months."""
     ruled = apply_rules(drop_missing(observations), rules).where("weight_lat IS NOT NULL")
     values = bands.weigh(ruled, band_edge)
-    band_means = bands.band_means(values.where("is_background"))
-    pairs = join_splittable(values, band_means, _BAND_MONTH, "inner")
-    return pairs.groupBy(*SERIES, F.year("date").alias("year"), "is_background").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("avg(mf) AS site_mean"),
-        F.expr("avg(mean) AS band_mean"),
-        F.expr("try_divide(avg(mf), avg(mean)) AS ratio"),
+    own = pack_years(values, [*SERIES, "band", "is_background"], n="count(*)", total="sum(mf)")
+    band = pack_years(values.where("is_background"), ["gas", "band"], **bands.WEIGHTED_SUMS)
+    pairs = unpack_years(join_splittable(own, band, _BAND_YEAR, "inner")).where("n * weight > 0")
+    years = pairs.groupBy(*SERIES, "year", "is_background").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(total) / sum(n) AS site_mean"),
+        F.expr("sum(n * weighted_mf / weight) / sum(n) AS band_mean"),
     )
+    return years.withColumn("ratio", F.try_divide("site_mean", "band_mean"))
 
 
 def nearest_background_excess(
@@ -118,7 +118,8 @@ def nearest_background_excess(
 
     The two means cover the months in which both have a value.
     """
-    series = drop_missing(observations).select(*SERIES).distinct()
+    years = materialize(series_years(observations))
+    series = years.select(*SERIES).distinct()
     placed = lookup(series, _spots(sites), ["site"], "inner", spread_by="gas")
     marked = materialize(mark_background(placed, site_rules))
     others = marked.where("NOT is_background").drop("is_background")
@@ -128,10 +129,10 @@ def nearest_background_excess(
         )
     )
 
-    values = monthly_values(observations)
-    background = values.selectExpr("gas", "site AS background_site", "date", "mf AS background_mf")
-    paired = lookup(values, pairs.drop("distance_km"), SERIES, "inner", spread_by="date")
-    shared = join_splittable(paired, background, ["gas", "background_site", "date"], "inner")
+    background = years.selectExpr("gas", "site AS background_site", "year", "mf AS background_mf")
+    paired = years.join(pairs.drop("distance_km"), list(SERIES))
+    both = join_splittable(paired, background, ["gas", "background_site", "year"], "inner")
+    shared = unpack_years(both).dropna(subset=["mf", "background_mf"])
     overlaps = shared.groupBy(*SERIES).agg(
         F.expr("int(count(*)) AS months"),
         F.expr("avg(mf) AS site_mean"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_date, month_number
+from zonalis.functions.once import once
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.series import months_around
 
@@ -92,15 +93,18 @@ def hemispheric_lag(monthly: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(month, date, north, south)), false) AS record"))
     )
     # The record runs backwards in time, so the months after a position are the earlier ones.
-    earlier = "slice(norths, position + 2, size(norths))"
+    recent, earlier = (f"slice(norths, position + 2, {n})" for n in ("24", "size(norths)"))
+    # Most lags are short, and a falling gas has none, so the whole past is seldom searched.
+    searched = f"""CASE WHEN array_min({recent}) <= south THEN {recent}
+                        WHEN array_min({earlier}) <= south THEN {earlier} END"""
     matched = (
-        records.selectExpr(
-            "gas", "record.month AS months", "record.north AS norths", "posexplode(record) AS (position, now)"
-        )
+        records.selectExpr("*", "record.month AS months", "record.north AS norths")
+        .selectExpr("gas", "months", "norths", "posexplode(record) AS (position, now)")
         .selectExpr("*", "now.*")
         .where("north > south")
-        .withColumn("steps", F.expr(f"array_position(transform({earlier}, n -> n <= south), true)"))
-        .withColumn("matched", F.expr("months[position + nullif(steps, 0)]"))
+        .withColumn("past", once(F.expr(searched)))
+        .withColumn("steps", F.expr("array_position(transform(past, n -> n <= south), true)"))
+        .withColumn("matched", F.expr("months[position + steps]"))
     )
     return matched.select(
         "gas",

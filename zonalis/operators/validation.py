@@ -13,21 +13,21 @@ from zonalis.operators import bands, wide
 from zonalis.operators.gaps import interpolate
 from zonalis.operators.rules import (
     attach_location,
-    list_members,
     listed_sites,
     mark_background,
     with_governing_list,
 )
-from zonalis.operators.series import monthly_values
+from zonalis.operators.series import series_years
 from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.settings import DEFAULT_BAND_EDGE, Settings
 from zonalis.sources.network import StationRules
-from zonalis.sources.schemas import SERIES, SERIES_MONTH
+from zonalis.sources.schemas import SERIES, SERIES_MONTH, station_columns
 
 ROW_FAULTS = ("missing_mf", "missing_lat", "unknown_site", "lat_mismatch", "future_rows")
 
-# The list that a gas effectively follows when its rule admits every station.
-_EVERY_SITE = "**"
+# Names for the two lists that belong to no single gas. No gas code can be spelled like them.
+_DEFAULT_LIST, _EVERY_SITE = "(default)", "(all)"
 
 
 def offending_rows(obs_long: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
@@ -113,7 +113,8 @@ def _uncovered_bands(
         .withColumn("lat", F.coalesce("weight_lat", finite("lat")))
         .select("site", F.when(F.isnotnull("lat"), latitude_band("lat", band_edge)).alias("band"))
     )
-    members = lookup(list_members(rules.site_rules), placed, ["site"], "inner", spread_by="list_name")
+    lists = listed_sites(rules.site_rules).fillna(_DEFAULT_LIST).toDF("list_name", "site").distinct()
+    members = lookup(lists, placed, ["site"], "inner", spread_by="list_name")
     everyone = placed.withColumn("list_name", F.lit(_EVERY_SITE))
     list_counts = members.unionByName(everyone).groupBy("list_name", "band").count()
 
@@ -126,10 +127,9 @@ def _uncovered_bands(
         .agg(F.sum("step").alias("gained"))
     )
 
+    in_force = f"IF(admits_all, '{_EVERY_SITE}', IF(has_own_list, gas, '{_DEFAULT_LIST}'))"
     gases = with_governing_list(catalog.select("gas"), rules.site_rules, spread_by="gas").select(
-        "gas",
-        F.expr(f"IF(admits_all, '{_EVERY_SITE}', list_name) AS list_name"),
-        every_band().alias("band"),
+        "gas", F.expr(in_force).alias("list_name"), every_band().alias("band")
     )
     counted = lookup(gases, list_counts, ["list_name", "band"], spread_by="gas")
     return counted.join(moves, ["gas", "band"], "left").where("ifnull(count, 0) + ifnull(gained, 0) = 0")
@@ -159,10 +159,10 @@ def wide_cell_audit(obs_wide: DataFrame) -> DataFrame:
 
 def source_comparison(obs_long: DataFrame, obs_wide: DataFrame) -> DataFrame:
     """Compare the two sources over the months that both measured a series in, without filling."""
-    cells = wide.cell_values(wide.station_cells(obs_wide)).where("mf IS NOT NULL")
-    both = monthly_values(obs_long).join(
-        cells.selectExpr(*SERIES_MONTH, "mf AS wide_mf"), list(SERIES_MONTH)
-    )
+    cells = pack_years(wide.cell_values(wide.station_cells(obs_wide)), SERIES, wide_mf="max(mf)")
+    shared_sites = F.col("site").isin(station_columns(obs_wide.columns))
+    years = series_years(obs_long.where(shared_sites)).join(cells, [*SERIES, "year"])
+    both = unpack_years(years).dropna(subset=["mf", "wide_mf"])
     return both.groupBy(*SERIES).agg(
         F.expr("int(count(*)) AS months"),
         F.expr("avg(mf) AS long_mean"),

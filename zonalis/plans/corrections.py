@@ -128,7 +128,7 @@ def release_diff(network: Network, settings: Settings) -> DataFrame:
     revised_gases = network["obs_revisions"].select("gas").distinct()
     affected = lookup(network["obs_long"], revised_gases, ["gas"], "left_semi", spread_by="date")
     monthly = _monthly_vintages(network.replacing(obs_long=affected), [date.min, date.max], settings)
-    labelled = annual.label_windows(monthly.withColumn("is_new", F.col("known_at") == date.max))
+    labelled = annual.label_windows(monthly.selectExpr("*", f"known_at = '{date.max}' AS is_new"))
     both = (
         annual.window_averages(labelled, ["gas", "is_new"])
         .where(annual.IS_COMPLETE)
@@ -148,5 +148,6 @@ def _monthly_vintages(network: Network, days: Sequence[date], settings: Settings
     rows = revisions.as_known_on(network["obs_long"], network["obs_revisions"], days)
     kept = annual.year_cutoff(rows, settings.end_year)
     weighted = bands.contributing_values(kept, network.rules, settings.band_edge)
-    dated = weighted.withColumn("known_at", F.explode("known_on"))
-    return bands.monthly_means(dated, ["gas", "known_at"])
+    weights = {day: f"IF(DATE '{day}' BETWEEN first_day AND last_day, weight, NULL)" for day in days}
+    scenarios = {str(day): (F.col("band"), F.expr(weight)) for day, weight in weights.items()}
+    return bands.scenario_means(weighted, scenarios).withColumn("known_at", F.expr("date(scenario)"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.operators.gaps import interpolate
+from zonalis.scale.joins import lookup
 from zonalis.scale.ordering import with_neighbours
 from zonalis.operators.routing import catalog_programs
 from zonalis.operators.rules import attach_location
@@ -13,15 +14,14 @@ from zonalis.plans import means
 from zonalis.settings import Settings
 from zonalis.sources import downloads
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM, Network
-from zonalis.scale.scratch import checkpoint
+from zonalis.scale.scratch import materialize
 from zonalis.sources.tables import StoredTable
 
 
-def quarantine(files: DataFrame, folder: str, batch: str | None = None) -> StoredTable:
-    """Add what the loaders refuse among these downloads to ``folder/quarantine``, each line once."""
-    refused = downloads.refusals(downloads.check_lines(downloads.read_headers(files)))
-    table = StoredTable(files.sparkSession, f"{folder}/quarantine", downloads.LINE_KEY)
-    return table.upsert(refused, batch)
+def quarantine(opened: DataFrame, folder: str, batch: str | None = None) -> StoredTable:
+    """Add the refused files and lines among ``opened`` downloads to ``folder/quarantine``, once."""
+    table = StoredTable(opened.sparkSession, f"{folder}/quarantine", downloads.LINE_KEY)
+    return table.upsert(downloads.refusals(downloads.check_lines(opened)), batch)
 
 
 def load_long(files: DataFrame, folder: str) -> StoredTable:
@@ -47,16 +47,15 @@ def annual_means_from_files(
     Gases that have none are listed in ``folder/gases_without_download``.
     """
     spark = network.spark
-    quarantine(files, folder)
+    opened = materialize(downloads.read_headers(files))
+    quarantine(opened, folder)
 
-    opened = downloads.read_headers(files)
     catalog = catalog_programs(network["gas_catalog"])
-    choice = checkpoint(catalog.join(downloads.newest_readable(opened), ["gas", "program"], "left"))
+    choice = materialize(catalog.join(downloads.newest_readable(opened), ["gas", "program"], "left"))
     unserved = choice.where("file_id IS NULL").select(*catalog.columns)
     StoredTable(spark, f"{folder}/gases_without_download").replace(unserved)
 
-    chosen = files.join(choice.select("file_id"), "file_id", "left_semi")
-    lines = downloads.check_lines(downloads.read_headers(chosen))
+    lines = downloads.check_lines(opened.join(choice.select("file_id"), "file_id", "left_semi"))
     filled = interpolate(downloads.wide_values(lines), ["mf"])
     observations = downloads.long_values(lines).union(attach_location(filled, network["sites"]))
     annual = means.annual_means(observations, network.rules, settings)
@@ -76,14 +75,18 @@ def download_diff(files: DataFrame) -> DataFrame:
         order=["fetched_at", "file_id"],
         value=F.col("file_id"),
     )
-    comparisons = chain.where("previous IS NOT NULL").selectExpr(
-        "file_id", "previous AS previous_file_id", "gas", "program"
+    comparisons = materialize(
+        chain.where("previous IS NOT NULL").selectExpr(
+            "file_id", "previous AS previous_file_id", "gas", "program"
+        )
     )
     sides = comparisons.selectExpr(
         "file_id AS newer_id", "explode(array(file_id, previous_file_id)) AS file_id"
     )
 
-    values = downloads.station_values(downloads.check_lines(opened)).join(sides, "file_id")
+    compared = downloads.read_headers(files.join(sides, "file_id", "left_semi"))
+    values = downloads.station_values(downloads.check_lines(compared))
+    values = lookup(values, sides, ["file_id"], "inner", spread_by="line_no")
     new_line, old_line = "IF(file_id = newer_id, line_no, NULL)", "IF(file_id != newer_id, line_no, NULL)"
     keys = values.groupBy("newer_id", "site", "date").agg(
         F.expr(f"count({new_line}) > 0 AS in_new"),
@@ -101,6 +104,6 @@ def download_diff(files: DataFrame) -> DataFrame:
 
 def _accepted_lines(files: DataFrame, program: str, folder: str) -> DataFrame:
     """The checked lines of one program's downloads, after its refusals have been stored."""
-    own_files = files.where(F.col("program") == program)
-    quarantine(own_files, folder)
-    return downloads.check_lines(downloads.read_headers(own_files))
+    opened = downloads.read_headers(files.where(F.col("program") == program))
+    quarantine(opened, folder)
+    return downloads.check_lines(opened)

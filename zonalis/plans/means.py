@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.operators import annual, bands, gaps, routing, samples
-from zonalis.operators.rules import attach_location, background_filter, override_latitude
+from zonalis.operators.rules import apply_rules, attach_location, background_filter
 from zonalis.settings import Settings
 from zonalis.sources.network import Network, StationRules
 
@@ -77,7 +77,7 @@ def gapfilled_annual_means(network: Network, settings: Settings) -> DataFrame:
     rules = network.rules
     filled = gaps.gapfill_monthly(background_filter(network["obs_long"], rules.site_rules))
     located = attach_location(annual.year_cutoff(filled, settings.end_year), network["sites"])
-    placed = override_latitude(located, rules.lat_overrides).where("weight_lat IS NOT NULL")
+    placed = apply_rules(located, rules).where("weight_lat IS NOT NULL")
 
     counts = [F.expr("count(*) AS n_values"), F.expr("count_if(is_filled) AS n_filled")]
     monthly = bands.band_columns(bands.weigh(placed, settings.band_edge), extra=counts)

@@ -9,7 +9,7 @@ from zonalis.plans import ingest
 from zonalis.queries import SETTINGS
 from zonalis.queries import sql_terms as sql
 from zonalis.scale.scratch import fresh_folder
-from zonalis.sources.downloads import read_staged, stage_downloads
+from zonalis.sources.downloads import read_headers, read_staged, stage_downloads
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM, Network
 
 _NOT_STATIONS = "('date', 'NH', 'NH_sd', 'SH', 'SH_sd', 'Global', 'Global_sd', 'Programs')"
@@ -91,8 +91,8 @@ SELECT file_id, site, date, gas, mf, sd, lat FROM {sql.located(_WIDE_VALUES.form
 
 def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every download and line that the loaders refuse, with the reason, for the supplier."""
-    files = Network(spark, data_dir)["source_files"]
-    return ingest.quarantine(files, fresh_folder(spark, "downloads")).read()
+    opened = read_headers(Network(spark, data_dir)["source_files"])
+    return ingest.quarantine(opened, fresh_folder(spark, "downloads")).read()
 
 
 SOURCE_QUARANTINE_SQL = f"""{PARSED_DOWNLOADS_SQL}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalis.operators import annual, bands, routing, wide
-from zonalis.operators.rules import override_latitude
+from zonalis.operators.rules import apply_rules
 from zonalis.operators.series import drop_missing
 from zonalis.plans import means
 from zonalis.queries import SETTINGS
@@ -74,7 +74,7 @@ UNLISTED_GAS_MEANS_SQL = f"SELECT * FROM {sql.annual(sql.monthly(sql.background(
 def band_means_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly band means over every station, background or not, with the support behind each."""
     network = Network(spark, data_dir)
-    placed = override_latitude(drop_missing(network["obs_long"]), network["lat_overrides"])
+    placed = apply_rules(drop_missing(network["obs_long"]), network.rules)
     return bands.band_support(bands.weigh(placed.where("weight_lat IS NOT NULL")))
 
 

@@ -120,7 +120,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving sample that lies far above its station's recent record."""
     network = Network(spark, data_dir)
     feed, folder = _backfill(network, "air_samples")
-    return samples.raise_spike_alerts(feed, network["obs_long"], folder)
+    return samples.raise_spike_alerts(feed, network["obs_long"], folder).read()
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""

@@ -1,7 +1,8 @@
 """Row numbers and neighbours within groups of any size.
 
-A plain window sends each group to one task. Here the rows are cut into sorted slices of equal
-size, whatever their groups, and only one summary row per group and slice passes between slices.
+A window sends each group to one task, which is fine until a group is huge. If one is, the rows
+are cut into sorted slices of equal size, whatever their groups, and only one summary row per group
+and slice passes between slices.
 """
 
 from __future__ import annotations
@@ -11,24 +12,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalis.scale.scratch import checkpoint
+from zonalis.scale.scratch import materialize
+
+# The most rows of one group that a single task is asked to sort.
+MAX_TASK_ROWS = 250_000
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the values on either side of it.
 
     ``previous`` and ``following`` are the nearest non-null ``value`` before and after the row.
     ``keys`` must not be null, and together with ``order`` they must identify a row.
     """
+    valued = materialize(rows).withColumn("_value", value)
+    if valued.groupBy(*keys).count().where(f"count > {max_task_rows}").isEmpty():
+        return _within(valued, keys, order).drop("_value")
+
     # Range boundaries come from a sample, so they are fixed before anything depends on them.
-    sliced = checkpoint(
-        rows.withColumn("_value", value)
-        .repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    ).repartition(*keys, "_slice")
+    ranged = valued.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    slices = [*keys, "_slice"]
+    linked = _within(sliced, slices, order).join(_surroundings(sliced, keys, order), slices)
+    return linked.selectExpr(
+        *rows.columns,
+        "position + _offset AS position",
+        "coalesce(previous, _before) AS previous",
+        "coalesce(following, _after) AS following",
+    )
+
 
+def _within(valued: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return valued.withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("bigint"),
+            "previous": F.expr("lag(_value) IGNORE NULLS").over(in_order),
+            "following": F.expr("lead(_value) IGNORE NULLS").over(in_order),
+        }
+    )
+
+
+def _surroundings(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each group and slice: the rows before it, and the nearest values outside it."""
     rank = F.when(F.isnotnull("_value"), F.struct(*order))
     summaries = sliced.groupBy(*keys, "_slice").agg(
         F.count("*").alias("n_rows"),
@@ -36,18 +67,10 @@ def with_neighbours(
         F.max_by("_value", rank).alias("last_value"),
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
-    surroundings = summaries.select(
+    return summaries.select(
         *keys,
         "_slice",
         (F.sum("n_rows").over(across) - F.col("n_rows")).alias("_offset"),
         F.expr("lag(last_value) IGNORE NULLS").over(across).alias("_before"),
         F.expr("lead(first_value) IGNORE NULLS").over(across).alias("_after"),
     )
-
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    return sliced.join(surroundings, [*keys, "_slice"]).select(
-        *rows.columns,
-        (F.row_number().over(within) + F.col("_offset")).alias("position"),
-        F.coalesce(F.expr("lag(_value) IGNORE NULLS").over(within), "_before").alias("previous"),
-        F.coalesce(F.expr("lead(_value) IGNORE NULLS").over(within), "_after").alias("following"),
-    )

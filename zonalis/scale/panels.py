@@ -26,7 +26,8 @@ from zonalis.sources.schemas import SERIES
 # Models travel with their tasks, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(zonalis)
 
-SHARD_SITES = 1000
+# Thirty years of this many stations make a matrix of 14 MB.
+SHARD_SITES = 5000
 
 # How many shard summaries one task adds up.
 _FAN_IN = 16
@@ -36,19 +37,23 @@ Columns = Sequence[Sequence[Any]]
 
 
 def map_series(
-    values: DataFrame, model: Callable[[np.ndarray, np.ndarray], Columns | None], schema: str
+    years: DataFrame, model: Callable[[np.ndarray, np.ndarray], Columns | None], schema: str
 ) -> DataFrame:
-    """``(gas, site, *schema)``: what ``model(month, mf)`` returns for each series, in time order."""
-    record = F.sort_array(F.collect_list(F.struct("month", "mf")))
-    records = values.groupBy(*SERIES).agg(record.alias("record"))
+    """``(gas, site, *schema)``: what ``model(month, mf)`` returns for each series, if anything.
+
+    ``years`` holds packed values of ``mf``; the model gets the months that have one, in order.
+    """
+    record = F.sort_array(F.collect_list(F.struct("year", "mf")))
+    records = years.groupBy(*SERIES).agg(record.alias("record"))
     result = StructType.fromDDL(f"gas string, site string, {schema}")
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, outputs = [], []
-            for row, (month, mf) in enumerate(zip(batch["month"], batch["mf"])):
-                output = model(month.values.to_numpy(), mf.values.to_numpy())
+            for row, (year, packed) in enumerate(zip(batch["year"], batch["mf"])):
+                month, mf = _slots(year.values), packed.values.to_numpy(zero_copy_only=False)
+                output = model(month[~np.isnan(mf)], mf[~np.isnan(mf)])
                 if output is not None:
                     owners.append(np.full(len(output[0]), row))
                     outputs.append(output)
@@ -57,7 +62,8 @@ def map_series(
                 columns = [np.concatenate(parts) for parts in zip(*outputs)]
                 yield from _to_table([*keys, *columns], layout).to_batches()
 
-    return records.select(*SERIES, "record.month", "record.mf").mapInArrow(run, result)
+    flat = records.selectExpr(*SERIES, "record.year", "flatten(record.mf) AS mf")
+    return flat.mapInArrow(run, result)
 
 
 class Block(NamedTuple):
@@ -79,25 +85,24 @@ class Panel:
     """Station-by-time matrices for every group, in shards of about ``shard_sites`` stations.
 
     Args:
-        cells: ``(*keys, site, slot, *layers)``, unique up to the layers. ``slot`` is an integer
-            that the calendar bounds, such as a month number.
+        packed: ``(*keys, site, year, *layers)``, with twelve monthly values in each layer. These
+            become the slots from ``12 * year`` on, which are their month numbers.
     """
 
     def __init__(
-        self, cells: DataFrame, keys: Sequence[str], layers: Sequence[str], shard_sites: int = SHARD_SITES
+        self,
+        packed: DataFrame,
+        keys: Sequence[str],
+        layers: Sequence[str],
+        shard_sites: int = SHARD_SITES,
     ):
         self._keys, self._layers = list(keys), list(layers)
-        record = F.collect_list(F.struct("slot", *layers)).alias("record")
-        stations = materialize(
-            cells.groupBy(*keys, "site")
-            .agg(record)
-            .select(*keys, "site", *(f"record.{name}" for name in ("slot", *layers)))
-        )
+        stations = materialize(packed.select(*keys, "site", "year", *layers))
         groups = materialize(
             stations.groupBy(*keys).agg(
-                F.expr(f"ceil(count(*) / {shard_sites}) AS shards"),
-                F.expr("min(array_min(slot)) AS first"),
-                F.expr("max(array_max(slot)) AS last"),
+                F.expr(f"ceil(count(DISTINCT site) / {shard_sites}) AS shards"),
+                F.expr("12 * min(year) AS first"),
+                F.expr("12 * max(year) + 11 AS last"),
                 F.expr("bigint(min(hash(site))) AS origin"),
             )
         )
@@ -183,18 +188,24 @@ class Panel:
         return result, keyed
 
 
+def _slots(years: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return (12 * years.to_numpy()[:, None] + np.arange(12)).ravel()
+
+
 def _to_block(rows: pa.Table, layers: Sequence[str]) -> Block:
     rows = rows.sort_by("site")
-    station, last = rows.drop_columns(["site", "slot", *layers]).take([0, len(rows) - 1]).to_pylist()
+    facts = rows.drop_columns(["site", "year", *layers])
+    station, last = facts.take([0, len(rows) - 1]).to_pylist()
     group = {name: last[name] if value is None else value for name, value in station.items()}
-    stations = rows.slice(0, len(rows) - rows["site"].null_count)
-    slots = stations["slot"].combine_chunks()
-    cells = slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy() - group["first"]
-    matrices = {}
-    for name in layers:
-        matrices[name] = np.full((len(stations), group["last"] - group["first"] + 1), np.nan)
-        matrices[name][cells] = stations[name].combine_chunks().flatten().to_numpy()
-    return Block(stations["site"].to_pylist(), matrices, group)
+
+    years = rows.slice(0, len(rows) - rows["site"].null_count)
+    sites = years["site"].combine_chunks().dictionary_encode()
+    cells = sites.indices.to_numpy().repeat(12), _slots(years["year"]) - group["first"]
+    shape = len(sites.dictionary), group["last"] - group["first"] + 1
+    matrices = {name: np.full(shape, np.nan) for name in layers}
+    for name, matrix in matrices.items():
+        matrix[cells] = years[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return Block(sites.dictionary.to_pylist(), matrices, group)
 
 
 def _add_summaries(branch: pa.Table) -> pa.Table:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import parse_month
+from zonalis.functions.once import once
 from zonalis.functions.values import parse_number
 from zonalis.sources.files import write_text_files
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM
@@ -49,35 +50,32 @@ def read_headers(downloads: DataFrame) -> DataFrame:
     Adds ``header_no`` (0 without a header), ``header``, its ``names``, the ``stations`` of a wide
     file, and ``is_readable``.
     """
+    lines = F.split(F.ifnull("body", F.lit("")), r"\r?\n")
     opened = (
         downloads.where(f"{_IS_LONG} OR {_IS_WIDE}")
-        .select(*_FILE, "fetched_at", F.split(F.ifnull("body", F.lit("")), r"\r?\n").alias("lines"))
-        .withColumn("header_no", _first_content_line())
+        .select(*_FILE, "fetched_at", lines.alias("lines"))
+        .withColumn("header_no", once(_first_content_line()))
         .withColumn("header", F.expr("get(lines, header_no - 1)"))
         .withColumn("names", F.split("header", ","))
         .withColumn("cells", F.array_except("names", F.lit(["date", *SUMMARY_COLUMNS])))
         .withColumn("stations", F.expr(f"filter(cells, c -> NOT endswith(c, '{SD_SUFFIX}'))"))
     )
     is_sound = F.when(F.expr(_IS_LONG), F.col("header") == LONG_HEADER).otherwise(_is_wide_header())
-    return opened.withColumn("is_readable", F.ifnull(is_sound, F.lit(False))).drop("cells")
+    return opened.withColumn("is_readable", once(F.ifnull(is_sound, F.lit(False)))).drop("cells")
 
 
-def newest_readable(files: DataFrame) -> DataFrame:
-    """``(gas, program, fetched_at, file_id)``: the latest of :func:`read_headers`' sound files."""
-    return newest(files.where("is_readable"))
-
-
-def newest(files: DataFrame) -> DataFrame:
-    """For each gas and program, the latest ``fetched_at`` and, within it, the highest file."""
-    latest = files.groupBy("gas", "program").agg(F.expr("max(struct(fetched_at, file_id)) AS file"))
+def newest_readable(opened: DataFrame) -> DataFrame:
+    """``(gas, program, fetched_at, file_id)``: the latest readable file, ties to the highest id."""
+    by_table = opened.where("is_readable").groupBy("gas", "program")
+    latest = by_table.agg(F.expr("max(struct(fetched_at, file_id)) AS file"))
     return latest.select("gas", "program", "file.*")
 
 
-def check_lines(files: DataFrame) -> DataFrame:
+def check_lines(opened: DataFrame) -> DataFrame:
     """One row per data line, and per unreadable file, with the ``reason`` it is refused, or null."""
     unreadable = "IF(header_no = 0, 'empty_file', 'bad_header')"
     lines = (
-        files.selectExpr(
+        opened.selectExpr(
             *_FILE,
             "names",
             "stations",
@@ -88,8 +86,8 @@ def check_lines(files: DataFrame) -> DataFrame:
         )
         .where("NOT is_readable OR (line != '' AND NOT startswith(line, '#'))")
         .withColumn("line_no", F.expr("header_no + position + int(is_readable)"))
-        .withColumn("fields", F.split("line", ","))
-        .withColumn("date", parse_month(f"get(fields, IF({_IS_LONG}, 1, 0))"))
+        .withColumn("fields", once(F.split("line", ",")))
+        .withColumn("date", once(parse_month(f"get(fields, IF({_IS_LONG}, 1, 0))")))
     )
     checked = lines.withColumn(
         "reason",
@@ -97,7 +95,7 @@ def check_lines(files: DataFrame) -> DataFrame:
             f"""CASE WHEN NOT is_readable THEN {unreadable}
                      WHEN size(fields) != size(names) THEN 'field_count'
                      WHEN date IS NULL THEN 'bad_date'
-                     WHEN {_IS_LONG} AND fields[0] = '' THEN 'no_site' END"""
+                     WHEN {_IS_LONG} AND get(fields, 0) = '' THEN 'no_site' END"""
         ),
     )
     # Only wide files forbid a repeated date, so only their lines are shuffled to find one.
@@ -120,9 +118,11 @@ def long_values(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         "gas",
         "program",
-        F.expr("fields[0] AS site"),
+        F.expr("get(fields, 0) AS site"),
         "date",
-        *(parse_number(f"fields[{at}]").alias(name) for at, name in enumerate(("mf", "sd", "lat"), 2)),
+        parse_number("get(fields, 2)").alias("mf"),
+        parse_number("get(fields, 3)").alias("sd"),
+        parse_number("get(fields, 4)").alias("lat"),
     )
 
 
@@ -135,8 +135,8 @@ def wide_values(lines: DataFrame) -> DataFrame:
         "program",
         "site",
         "date",
-        parse_number("fields[array_position(names, site) - 1]").alias("mf"),
-        parse_number(f"fields[array_position(names, site || '{SD_SUFFIX}') - 1]").alias("sd"),
+        parse_number(_field_under("site")).alias("mf"),
+        parse_number(_field_under(f"site || '{SD_SUFFIX}'")).alias("sd"),
     )
 
 
@@ -145,6 +145,10 @@ def station_values(lines: DataFrame) -> DataFrame:
     return long_values(lines).drop("lat").union(wide_values(lines))
 
 
+def _field_under(name: str) -> str:
+    return f"get(fields, int(array_position(names, {name})) - 1)"
+
+
 def _first_content_line() -> Column:
     has_content = "transform(lines, line -> line != '' AND NOT startswith(line, '#'))"
     return F.expr(f"int(array_position({has_content}, true))")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonalis.sources.schemas import COLUMNS, conform
@@ -48,8 +50,7 @@ class Network:
         if name not in self._tables:
             if self._folder is None:
                 raise KeyError(f"{name} was not given, and there is no folder to read it from")
-            table = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
-            self._tables[name] = conform(name, table)
+            self._tables[name] = conform(name, _read(self.spark, f"{self._folder}/{name}.parquet"))
         return self._tables[name]
 
     @property
@@ -67,3 +68,11 @@ def small_table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFr
     schema = StructType.fromDDL(", ".join(map(" ".join, COLUMNS[name].items())))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet. A single local file states its schema without the job Spark would run for it."""
+    if not os.path.isfile(path):
+        return spark.read.parquet(path)
+    schema = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True)
+    return spark.read.schema(schema).parquet(path)

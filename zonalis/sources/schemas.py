@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalis.functions.months import EPOCH
+
 SERIES = ("gas", "site")
 SERIES_MONTH = ("gas", "site", "date")
 
@@ -64,7 +66,9 @@ class SchemaError(ValueError):
 
 
 def conform(name: str, table: DataFrame) -> DataFrame:
-    """Check a table against the columns required of ``name`` and widen narrower numbers.
+    """Check a table against the columns required of ``name``.
+
+    Narrower numbers are widened, and timestamps with a zone become UTC without one.
 
     Raises:
         SchemaError: Naming every missing or mistyped column at once.
@@ -81,6 +85,8 @@ def conform(name: str, table: DataFrame) -> DataFrame:
             problems.append(f"column {field} is missing")
         elif wanted in _WIDENS_TO.get(actual, ()):
             repairs[field] = F.col(field).cast(wanted)
+        elif (actual, wanted) == ("timestamp", "timestamp_ntz"):
+            repairs[field] = F.expr(f"timestampadd(MICROSECOND, unix_micros({field}), {EPOCH})")
         elif actual != wanted:
             problems.append(f"column {field} is {actual}, not {wanted}")
     if name == "obs_wide":

@@ -27,19 +27,19 @@ def maintain_current_downloads(files: DataFrame, folder: str) -> StoredTable:
 
     def take_in(arrivals: DataFrame, batch: str) -> None:
         quarantine(arrivals, folder, batch)
-        winners = downloads.newest_readable(downloads.read_headers(arrivals))
+        winners = downloads.newest_readable(arrivals)
         if current.exists():
             known = current.read().selectExpr(*keys, "struct(fetched_at, file_id) AS known")
             rivals = winners.join(known, keys, "left")
             winners = rivals.where("known IS NULL OR struct(fetched_at, file_id) > known").drop("known")
         winners = checkpoint(winners)
         chosen = arrivals.join(winners, "file_id", "left_semi").dropDuplicates(["file_id"])
-        lines = downloads.check_lines(downloads.read_headers(chosen))
+        lines = downloads.check_lines(chosen)
         values.upsert(downloads.station_values(lines), batch, clear=winners)
         # The winners were judged against this table, so it has to change last.
         current.upsert(winners, batch)
 
-    handle_each_batch(files, folder, take_in)
+    handle_each_batch(downloads.read_headers(files), folder, take_in)
     return values
 
 

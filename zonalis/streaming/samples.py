@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalis.functions.months import month_number, seconds_between
+from zonalis.functions.months import EPOCH, month_number, seconds_between
 from zonalis.operators.samples import IS_IN_SITU, IS_USABLE, usable_samples, without_copies
-from zonalis.operators.series import drop_missing, monthly_values, months_around
-from zonalis.scale.joins import join_splittable, lookup
+from zonalis.operators.series import drop_missing, series_years
+from zonalis.scale.joins import join_splittable
+from zonalis.scale.packing import unpack_years
 from zonalis.scale.scratch import checkpoint, materialize
 from zonalis.sources.schemas import SERIES
 from zonalis.sources.tables import StoredTable
-from zonalis.streaming.sinks import append_each_batch, handle_each_batch, upsert_each_batch
+from zonalis.streaming.sinks import handle_each_batch, upsert_each_batch
 
 # A sample is judged against this many months before its own, if at least half have a value.
 HISTORY_MONTHS = 12
@@ -59,37 +60,46 @@ def maintain_instrument_runs(samples: DataFrame, folder: str, pause_minutes: int
 
 def raise_spike_alerts(
     samples: DataFrame, observations: DataFrame, folder: str, deviations: float = 3.0
-) -> DataFrame:
-    """Append to ``folder/alerts`` each sample far above its station's recent monthly record.
+) -> StoredTable:
+    """Add to ``folder/alerts`` each sample that lies far above its station's recent record.
 
-    Copies are dropped after the comparison, so the state holds the ids of alerts only.
+    The threshold is the mean plus so many standard deviations of the monthly values before the
+    sample's month. The job keeps no state: the alerts themselves tell which copies to ignore.
     """
-    thresholds = materialize(spike_thresholds(observations, deviations))
-    dated = drop_missing(samples).withColumn("month", month_number("date(sampled_at)"))
-    compared = lookup(dated, thresholds, [*SERIES, "month"], "inner", spread_by="sample_id")
-    alerts = without_copies(compared.where("mf > threshold"), "threshold")
-    return append_each_batch(alerts, folder, "alerts")
-
-
-def spike_thresholds(observations: DataFrame, deviations: float) -> DataFrame:
-    """``(gas, site, month, threshold)`` for every month with enough history, measured or not."""
-    by_month = Window.partitionBy(*SERIES).orderBy("month")
-    reach = f"least(next_month - 1, month + {HISTORY_MONTHS})"
-    calendar = (
-        monthly_values(observations)
-        .withColumn("next_month", F.lead("month").over(by_month))
-        .withColumn("covered", F.expr(f"explode(sequence(month, {reach}))"))
-        .selectExpr(*SERIES, "covered AS month", "IF(covered = month, mf, NULL) AS mf")
+    alerts = StoredTable(samples.sparkSession, f"{folder}/alerts", ["sample_id"])
+    history = materialize(series_years(observations))
+
+    def check(arrivals: DataFrame, batch: str) -> None:
+        key = [*SERIES, "sample_month"]
+        thresholds = _thresholds(arrivals.select(*key).distinct(), history, deviations)
+        compared = join_splittable(arrivals, thresholds, key, "inner")
+        spikes = without_copies(compared.where("mf > threshold"), "threshold")
+        if alerts.exists():
+            spikes = spikes.join(alerts.read(), "sample_id", "left_anti")
+        alerts.upsert(spikes, batch)
+
+    sample_month = month_number("date(sampled_at)").alias("sample_month")
+    arrivals = drop_missing(samples).select("sample_id", *SERIES, "sampled_at", "mf", sample_month)
+    handle_each_batch(arrivals, folder, check)
+    return alerts
+
+
+def _thresholds(wanted: DataFrame, history: DataFrame, deviations: float) -> DataFrame:
+    """The ``threshold`` of each wanted ``(gas, site, sample_month)`` that has enough history."""
+    first, last = f"sample_month - {HISTORY_MONTHS}", "sample_month - 1"
+    years = wanted.selectExpr("*", f"explode(sequence(int(({first}) / 12), int(({last}) / 12))) AS year")
+    return (
+        unpack_years(years.join(history, [*SERIES, "year"]))
+        .where(f"month BETWEEN {first} AND {last}")
+        .groupBy(*wanted.columns)
+        .agg(F.expr("count(mf) AS n"), F.expr(f"avg(mf) + {deviations} * stddev(mf) AS threshold"))
+        .where(f"n >= {HISTORY_MONTHS // 2}")
     )
-    history = months_around(-HISTORY_MONTHS, -1)
-    threshold = F.avg("mf").over(history) + deviations * F.stddev_samp("mf").over(history)
-    is_enough = F.count("mf").over(history) >= HISTORY_MONTHS // 2
-    return calendar.select(*SERIES, "month", F.when(is_enough, threshold).alias("threshold")).dropna()
 
 
 def _short_runs(readings: DataFrame, pause_minutes: int) -> DataFrame:
     """Combine readings in time slots as long as the pause; none of them can hold a break."""
-    since_epoch = seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "sampled_at")
+    since_epoch = seconds_between(EPOCH, "sampled_at")
     slots = readings.groupBy(*SERIES, F.floor(since_epoch / (60 * pause_minutes))).agg(
         F.expr("min(sampled_at) AS started_at"),
         F.expr("max(sampled_at) AS ended_at"),

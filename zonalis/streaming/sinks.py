@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from zonalis.scale.scratch import fresh_folder
 from zonalis.sources.tables import StoredTable
@@ -36,7 +35,7 @@ def upsert_each_batch(updates: DataFrame, folder: str, name: str, keys: Sequence
         else:
             table.upsert(rows, f"batch{number}")
 
-    _run(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(store), folder)
+    _run(updates, folder, store)
     return table
 
 
@@ -55,19 +54,17 @@ def handle_each_batch(
         rows.write.parquet(path)
         handle(spark.read.schema(rows.schema).parquet(path), f"batch{number}")
 
-    _run(spark, updates.writeStream.outputMode("update").foreachBatch(store), folder)
+    _run(updates, folder, store)
 
 
-def append_each_batch(additions: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append a stream to the Parquet folder ``folder/name`` and return all that it holds."""
-    spark, path = additions.sparkSession, f"{folder}/{name}"
-    _run(spark, additions.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(additions.schema).parquet(path)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_defaults(spark):
+def _run(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+    )
+    with _state_defaults(updates.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
