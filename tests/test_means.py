@@ -30,7 +30,7 @@ def evaluate(spark, function, values, kind):
 
 
 def monthly(net, settings=THROUGH_2022):
-    return means.monthly_means(means.catalog_values(net), net.rules, settings)
+    return means.catalog_monthly_means(net, settings)
 
 
 def global_means(spark, rows, settings=THROUGH_2022):

@@ -88,9 +88,11 @@ def with_global_mean(bands: DataFrame) -> DataFrame:
     return bands.withColumn("global_mean", F.expr("(hn + ln + ls + hs) / 4"))
 
 
-def monthly_means(weighted: DataFrame, keys: Sequence[str] = ("gas",)) -> DataFrame:
-    """``(*keys, date, hn, ln, ls, hs, global_mean)`` for every month with a row."""
-    return with_global_mean(band_columns(weighted, keys))
+def monthly_means(
+    weighted: DataFrame, keys: Sequence[str] = ("gas",), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """:func:`band_columns` and ``global_mean`` for every month with a row."""
+    return with_global_mean(band_columns(weighted, keys, extra))
 
 
 def scenario_means(rows: DataFrame, scenarios: Mapping[Any, tuple[Column, Column]]) -> DataFrame:

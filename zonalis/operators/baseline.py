@@ -13,14 +13,14 @@ from zonalis.functions.months import month_of
 from zonalis.operators.samples import IS_IN_SITU, without_copies
 from zonalis.operators.series import drop_missing
 from zonalis.scale.joins import lookup
-from zonalis.scale.scratch import checkpoint, materialize
-from zonalis.sources.schemas import SERIES, SERIES_MONTH
+from zonalis.scale.scratch import materialize
+from zonalis.sources.schemas import SERIES_MONTH
 
 DEVIATIONS = 2
 SLACK = 1e-9
 
 # A month with more readings than this is clipped by the whole cluster instead of by one task.
-MAX_TASK_READINGS = 50_000
+MAX_TASK_READINGS = 200_000
 
 _RESULT = (*SERIES_MONTH, "n", "n_kept", "rounds", "baseline")
 
@@ -31,16 +31,19 @@ def clipped_baseline(samples: DataFrame, max_task_readings: int = MAX_TASK_READI
     The ``rounds`` column counts the passes that removed something.
     """
     accepted = drop_missing(samples.where(f"{IS_IN_SITU} AND NOT flag <=> 'reject'"))
-    readings = checkpoint(
-        without_copies(accepted).select("sample_id", *SERIES, month_of("sampled_at").alias("date"), "mf")
-    )
+    dated = without_copies(accepted).withColumn("date", month_of("sampled_at"))
+    readings = materialize(dated.drop("sampled_at"))
     sizes = readings.groupBy(*SERIES_MONTH).agg(F.count("*").alias("n"))
     crowded = sizes.where(F.col("n") > max_task_readings)
     if crowded.isEmpty():
         return _clip_in_tasks(readings)
+
     crowded = materialize(crowded)
-    ordinary = lookup(readings, crowded, SERIES_MONTH, "left_anti", spread_by="sample_id")
-    return _clip_in_tasks(ordinary).union(_clip_across_tasks(readings, crowded))
+    few, many = (
+        lookup(readings, crowded, SERIES_MONTH, how, spread_by="sample_id")
+        for how in ("left_anti", "left_semi")
+    )
+    return _clip_in_tasks(few).union(_clip_across_tasks(materialize(many), crowded))
 
 
 def _clip_in_tasks(readings: DataFrame) -> DataFrame:

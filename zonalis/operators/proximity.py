@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import count, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,9 @@ from zonalis.scale.components import connected_components
 from zonalis.scale.joins import join_splittable, lookup
 from zonalis.scale.scratch import materialize
 
-# A box with at most this many spots is searched directly; a fuller one is cut in four each way.
+# A box with at most this many spots is searched directly. A fuller one is cut into smaller boxes.
 LEAF_SPOTS = 64
-
-# At this depth a box is narrower than the precision of a spot.
-_MAX_DEPTH = 26
+_CUTS = 4
 
 # Chords that differ by less than this, under a micrometre on the ground, are equal.
 _TIE = 1e-13
@@ -36,31 +34,23 @@ def nearest(
     Equal distances take the least code. All queries descend a tree of boxes together, one join
     per level, and drop every box that lies farther away than some target they have seen.
     """
-    spots = targets.groupBy(group, "spot").agg(F.min("site").alias("site"))
-    spots = spots.withColumn("parent", F.lit(0).cast("bigint"))
+    distinct = targets.groupBy(group, "spot").agg(F.min("site").alias("site"))
+    spots = distinct.selectExpr("*", "bigint(0) AS parent", "bigint(0) AS box")
     searches = queries.selectExpr("*", "bigint(0) AS parent", "double('inf') AS bound")
     matches = []
-    for depth in count():
-        spots = spots.withColumn("box", _box("parent", depth))
-        boxes = materialize(_describe_boxes(spots, group, leaf_spots if depth < _MAX_DEPTH else math.inf))
+    while True:
+        boxes = materialize(_describe_boxes(spots, group, leaf_spots))
+        leaves, crowded = boxes.where("is_leaf"), boxes.where("NOT is_leaf")
         visits = _visit(searches, boxes.drop("members"), group)
-        is_last_level = boxes.where("NOT is_leaf").isEmpty()
-        if not is_last_level:
-            visits = materialize(visits)
-
-        leaves = boxes.where("is_leaf").select(group, "box", "members")
-        opened = lookup(visits.where("is_leaf"), leaves, [group, "box"], "inner", spread_by="site")
-        measured = opened.withColumn("candidates", F.transform("members", _distance_to))
-        matches.append(_pick_closest(measured).select(*queries.columns, "closest"))
-        if is_last_level:
+        if crowded.isEmpty():
+            matches.append(_search_leaves(visits, leaves, group))
             break
+        visits = materialize(visits)
+        matches.append(_search_leaves(visits, leaves, group))
+        searches = visits.where("NOT is_leaf").drop("is_leaf").withColumnRenamed("box", "parent")
+        spots = materialize(_subdivide(spots, crowded, group))
 
-        crowded = boxes.where("NOT is_leaf").select(group, "box")
-        spots = lookup(spots, crowded, [group, "box"], "left_semi", spread_by="site")
-        spots = materialize(spots.selectExpr(group, "spot", "site", "box AS parent"))
-        searches = visits.where("NOT is_leaf").selectExpr(*queries.columns, "box AS parent", "bound")
-
-    finalists = reduce(DataFrame.union, matches).groupBy(*queries.columns)
+    finalists = reduce(DataFrame.unionByName, matches).groupBy(*queries.columns)
     return _pick_closest(finalists.agg(F.collect_list("closest").alias("candidates"))).select(
         *queries.columns,
         F.expr("closest.site AS nearest_site"),
@@ -68,7 +58,7 @@ def nearest(
     )
 
 
-def chained_groups(stations: DataFrame, radius_km: float, leaf_spots: int = LEAF_SPOTS) -> DataFrame:
+def chained_groups(stations: DataFrame, radius_km: float) -> DataFrame:
     """``(site, group_site)``: the least code that each station reaches in steps of ``radius_km``.
 
     Space is cut into cubes whose diagonal is the radius, so the stations of a cube are linked
@@ -76,42 +66,39 @@ def chained_groups(stations: DataFrame, radius_km: float, leaf_spots: int = LEAF
     other one is in range.
     """
     side = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2) / math.sqrt(3)
-    placed = stations.withColumn("cube", F.array(*(F.floor(F.col("spot")[a] / side) for a in "xyz")))
-    cubes = placed.groupBy("cube").agg(F.min("site").alias("node"))
+    cube = F.array(*(F.expr(f"floor(spot.{axis} / {side})") for axis in "xyz"))
+    cubed = stations.withColumn("cube", cube)
+    placed = materialize(join_splittable(cubed, _describe_cubes(cubed), ["cube"], "inner"))
 
+    queries = placed.selectExpr("site", "spot", "node", "explode(adjacent) AS other")
+    closest = nearest(queries, placed.selectExpr("site", "spot", "node AS other"), "other")
+    roots = connected_components(closest.where(F.col("km") <= radius_km).select("node", "other"))
+    rooted = join_splittable(placed, roots, ["node"], "left")
+    return rooted.selectExpr("site", "ifnull(root, node) AS group_site")
+
+
+def _describe_cubes(cubed: DataFrame) -> DataFrame:
+    """Each occupied cube's least code as its ``node``, and the ``adjacent`` nodes to look at."""
+    cubes = cubed.groupBy("cube").agg(F.min("site").alias("node"))
     # A step spans less than two cubes each way; of two cubes, only the first looks at the second.
     offsets = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    steps = ", ".join(f"array{step}" for step in offsets)
     adjacent = (
-        cubes.selectExpr("cube AS origin", f"explode(array({steps})) AS step")
-        .withColumn("cube", F.expr("zip_with(origin, step, (a, b) -> a + b)"))
+        cubes.selectExpr("cube AS origin", f"inline(array{tuple(offsets)}) AS (dx, dy, dz)")
+        .withColumn("cube", F.expr("array(origin[0] + dx, origin[1] + dy, origin[2] + dz)"))
         .join(cubes, "cube")
         .groupBy(F.col("origin").alias("cube"))
         .agg(F.collect_list("node").alias("adjacent"))
     )
-    placed = materialize(join_splittable(placed, cubes.join(adjacent, "cube", "left"), ["cube"], "inner"))
-
-    queries = placed.selectExpr("site", "spot", "node", "explode(adjacent) AS other")
-    closest = nearest(queries, placed.selectExpr("site", "spot", "node AS other"), "other", leaf_spots)
-    roots = connected_components(closest.where(F.col("km") <= radius_km).select("node", "other"))
-    rooted = join_splittable(placed, roots, ["node"], "left")
-    return rooted.selectExpr("site", "ifnull(root, node) AS group_site")
-
+    return cubes.join(adjacent, "cube", "left")
 
-def _box(parent: str, depth: int) -> Column:
-    """An id for a spot's box at this depth; at depth 0 one box holds the whole sphere."""
-    side = 2.5 / 4**depth
-    return F.xxhash64(parent, *(F.floor((F.col("spot")[axis] + 1) / side) for axis in "xyz"))
 
-
-def _describe_boxes(spots: DataFrame, group: str, leaf_spots: float) -> DataFrame:
+def _describe_boxes(spots: DataFrame, group: str, leaf_spots: int) -> DataFrame:
     """Each box's extent, one ``example`` of its spots and, if it is a leaf, all its ``members``."""
-    low, high = (", ".join(f"{f}(spot.{a}) AS {a}" for a in "xyz") for f in ("min", "max"))
     boxes = spots.groupBy(group, "parent", "box").agg(
         (F.count("*") <= leaf_spots).alias("is_leaf"),
-        F.expr(f"struct({low}) AS low"),
-        F.expr(f"struct({high}) AS high"),
-        F.expr("min(spot) AS example"),
+        _each_axis("min(spot.{0})").alias("low"),
+        _each_axis("max(spot.{0})").alias("high"),
+        F.min("spot").alias("example"),
     )
     leaves = boxes.where("is_leaf").select(group, "box")
     members = (
@@ -122,13 +109,22 @@ def _describe_boxes(spots: DataFrame, group: str, leaf_spots: float) -> DataFram
     return boxes.join(members, [group, "box"], "left")
 
 
+def _subdivide(spots: DataFrame, crowded: DataFrame, group: str) -> DataFrame:
+    """Move the spots of crowded boxes into children that divide the box's own extent."""
+    extents = crowded.select(group, "box", "low", "high")
+    longest = "greatest(high.x - low.x, high.y - low.y, high.z - low.z)"
+    cell = _each_axis(f"least(floor((spot.{{0}} - low.{{0}}) / {longest} * {_CUTS}), {_CUTS - 1})")
+    return lookup(spots, extents, [group, "box"], "inner", spread_by="site").select(
+        group, "spot", "site", F.col("box").alias("parent"), F.xxhash64("box", cell).alias("box")
+    )
+
+
 def _visit(searches: DataFrame, boxes: DataFrame, group: str) -> DataFrame:
     """The children of each search's box that could still hold its nearest target."""
     children = lookup(searches, boxes, [group, "parent"], "inner", spread_by="site")
     spot = F.col("spot")
     best_seen = F.min(chord(spot, F.col("example"))).over(Window.partitionBy(group, "site"))
-    clamped = ", ".join(f"greatest(low.{a}, least(high.{a}, spot.{a})) AS {a}" for a in "xyz")
-    to_box = chord(spot, F.expr(f"struct({clamped})"))
+    to_box = chord(spot, _each_axis("greatest(low.{0}, least(high.{0}, spot.{0}))"))
     return (
         children.withColumn("bound", F.least("bound", best_seen))
         .where(to_box <= F.col("bound") + _TIE)
@@ -136,8 +132,16 @@ def _visit(searches: DataFrame, boxes: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _distance_to(member: Column) -> Column:
-    return F.struct(member["site"].alias("site"), chord(F.col("spot"), member["spot"]).alias("chord"))
+def _search_leaves(visits: DataFrame, leaves: DataFrame, group: str) -> DataFrame:
+    """The ``closest`` member of every visited leaf."""
+
+    def measure(member: Column) -> Column:
+        length = chord(F.col("spot"), member["spot"])
+        return F.struct(member["site"].alias("site"), length.alias("chord"))
+
+    members = leaves.select(group, "box", "members")
+    opened = lookup(visits.where("is_leaf"), members, [group, "box"], "inner", spread_by="site")
+    return _pick_closest(opened.withColumn("candidates", F.transform("members", measure)))
 
 
 def _pick_closest(rows: DataFrame) -> DataFrame:
@@ -145,3 +149,8 @@ def _pick_closest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shortest", F.expr("array_min(candidates.chord)")).selectExpr(
         "*", f"array_min(filter(candidates, c -> c.chord <= shortest + {_TIE})) AS closest"
     )
+
+
+def _each_axis(template: str) -> Column:
+    """A ``struct(x, y, z)`` of an expression in which ``{0}`` stands for the axis."""
+    return F.struct(*(F.expr(f"{template.format(axis)} AS {axis}") for axis in "xyz"))

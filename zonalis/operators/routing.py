@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from zonalis.functions.values import finite
 from zonalis.operators import wide
 from zonalis.operators.gaps import interpolate
-from zonalis.scale.joins import lookup
 from zonalis.operators.rules import attach_location
+from zonalis.scale.joins import lookup
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM
 
 
@@ -25,6 +25,12 @@ def route_source(source: DataFrame, catalog: DataFrame, program: str) -> DataFra
     return lookup(source, gases, ["gas"], "left_semi", spread_by="date")
 
 
+def route_means(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Of monthly means by gas and ``program``, keep those of each catalog gas's own program."""
+    programs = catalog_programs(catalog).select("gas", "program")
+    return monthly.join(programs, ["gas", "program"], "left_semi").drop("program")
+
+
 def outside_catalog(source: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the rows of the gases that the catalog does not name."""
     return lookup(source, catalog.select("gas"), ["gas"], "left_anti", spread_by="date")
@@ -38,19 +44,17 @@ def prepare_observations(
     The wide source joins the records of successive instruments, so the gaps inside its series
     are interpolated. Long rows are passed on as they are, repeats included.
     """
-    cells = wide.measured_cells(_wide_rows(obs_wide, catalog))
-    return _both_sources(obs_long, cells, sites, catalog, ["mf", "sd"])
+    cells = wide.measured_cells(route_source(obs_wide, catalog, WIDE_PROGRAM))
+    return _stacked(route_source(obs_long, catalog, LONG_PROGRAM), cells, sites, ["mf", "sd"])
 
 
-def prepare_values(
-    obs_long: DataFrame, obs_wide: DataFrame, sites: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """As much of :func:`prepare_observations` as a mean needs.
+def values_of_both_sources(obs_long: DataFrame, obs_wide: DataFrame, sites: DataFrame) -> DataFrame:
+    """``(gas, program, site, date, mf, lat)`` of all gases: no more than a mean needs.
 
-    It reads no ``sd`` and leaves in the null rows of stations that never measured the gas.
+    Averaging these and then calling :func:`route_means` joins the catalog to one row per gas and
+    month instead of to every measurement.
     """
-    cells = wide.station_cells(_wide_rows(obs_wide, catalog))
-    return _both_sources(obs_long, cells, sites, catalog, ["mf"])
+    return _stacked(obs_long, wide.cells_by_gas(obs_wide), sites, ["mf"])
 
 
 def source_row_counts(obs_long: DataFrame, obs_wide: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,19 +78,12 @@ def missing_gases(obs_long: DataFrame, obs_wide: DataFrame, catalog: DataFrame)
     return counts.where("source_rows = 0").drop("source_rows")
 
 
-def _wide_rows(obs_wide: DataFrame, catalog: DataFrame) -> DataFrame:
-    # Shuffling by gas before unpivoting moves one row per month instead of one per station.
-    return route_source(obs_wide, catalog, WIDE_PROGRAM).repartition("gas")
-
-
-def _both_sources(
-    obs_long: DataFrame, cells: DataFrame, sites: DataFrame, catalog: DataFrame, values: list[str]
-) -> DataFrame:
+def _stacked(rows: DataFrame, cells: DataFrame, sites: DataFrame, values: list[str]) -> DataFrame:
+    """Long rows and interpolated wide cells in one layout."""
+    cleaned = rows.withColumns({name: finite(name) for name in (*values, "lat")})
     filled = attach_location(interpolate(wide.cell_values(cells), values), sites)
-    listed = route_source(obs_long, catalog, LONG_PROGRAM)
-    cleaned = listed.withColumns({name: finite(name) for name in (*values, "lat")})
     from_long, from_wide = (
-        rows.selectExpr("gas", f"'{program}' AS program", "site", "date", *values, "lat")
-        for rows, program in ((cleaned, LONG_PROGRAM), (filled, WIDE_PROGRAM))
+        source.selectExpr("gas", f"'{program}' AS program", "site", "date", *values, "lat")
+        for source, program in ((cleaned, LONG_PROGRAM), (filled, WIDE_PROGRAM))
     )
     return from_long.union(from_wide)

@@ -20,6 +20,7 @@ from zonalis.operators.rules import (
 from zonalis.operators.series import series_years
 from zonalis.scale.joins import join_splittable, lookup
 from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.scratch import materialize
 from zonalis.settings import DEFAULT_BAND_EDGE, Settings
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES, SERIES_MONTH, station_columns
@@ -36,11 +37,9 @@ def offending_rows(obs_long: DataFrame, sites: DataFrame, settings: Settings) ->
     The reasons are ``ROW_FAULTS``, ``repeated_key``, and ``conflicting_key`` if the repeats of a
     station month differ in value.
     """
-    repeats = (
-        obs_long.groupBy(*SERIES_MONTH)
-        .agg(F.count("*").alias("copies"), (F.min(finite("mf")) < F.max(finite("mf"))).alias("differ"))
-        .where("copies > 1")
-    )
+    differ = F.min(finite("mf")) < F.max(finite("mf"))
+    keys = obs_long.groupBy(*SERIES_MONTH).agg(F.count("*").alias("copies"), differ.alias("differ"))
+    repeats = materialize(keys.where("copies > 1"))
     known = sites.select("site", finite("lat").alias("site_lat"), F.lit(True).alias("is_known"))
     rows = join_splittable(obs_long, repeats, SERIES_MONTH, "left")
     rows = lookup(rows, known, ["site"], spread_by="date")
@@ -139,7 +138,7 @@ def wide_cell_audit(obs_wide: DataFrame) -> DataFrame:
     """How many cells of each measured value column are numbers, null, junk or would be filled."""
     by_date = Window.partitionBy(*SERIES).orderBy("date")
     cells = (
-        wide.station_cells(obs_wide.repartition("gas"))
+        wide.cells_by_gas(obs_wide)
         .withColumn("is_number", parse_number("mf_text").isNotNull())
         .withColumn("number_at", F.when(F.col("is_number"), F.row_number().over(by_date)))
         .withColumn("gap", F.col("number_at") - F.expr("lag(number_at) IGNORE NULLS").over(by_date) - 1)
@@ -177,7 +176,7 @@ def supplied_summary_audit(
     obs_wide: DataFrame, sites: DataFrame, rules: StationRules, band_edge: float = DEFAULT_BAND_EDGE
 ) -> DataFrame:
     """Compare the supplier's ``global`` column, year by year, with the mean of its stations."""
-    filled = interpolate(wide.cell_values(wide.station_cells(obs_wide.repartition("gas"))), ["mf"])
+    filled = interpolate(wide.cell_values(wide.cells_by_gas(obs_wide)), ["mf"])
     computed = bands.monthly_means(bands.background_values(attach_location(filled, sites), rules, band_edge))
     supplied = obs_wide.select("gas", "date", parse_number("string(global)").alias("supplied"))
     months = computed.join(supplied, ["gas", "date"]).dropna(subset=["global_mean", "supplied"])

@@ -48,10 +48,18 @@ def station_cells(wide: DataFrame) -> DataFrame:
     )
 
 
+def cells_by_gas(wide: DataFrame) -> DataFrame:
+    """:func:`station_cells`, partitioned for windows over a gas or a series.
+
+    Shuffling before unpivoting moves one row per month instead of one per station.
+    """
+    return station_cells(wide.repartition("gas"))
+
+
 def measured_cells(wide: DataFrame) -> DataFrame:
-    """:func:`station_cells` without the stations whose columns are all null for a gas."""
+    """:func:`cells_by_gas` without the stations whose columns are all null for a gas."""
     texts = F.count(F.coalesce("mf_text", "sd_text")).over(Window.partitionBy(*SERIES))
-    return station_cells(wide).withColumn("texts", texts).where("texts > 0").drop("texts")
+    return cells_by_gas(wide).withColumn("texts", texts).where("texts > 0").drop("texts")
 
 
 def cell_values(cells: DataFrame) -> DataFrame:
@@ -75,8 +83,7 @@ def normalize_wide(wide: DataFrame, sites: DataFrame) -> DataFrame:
 def order_observations(wide: DataFrame) -> DataFrame:
     """The measured values as long rows, numbered from 0 within each gas by date and station."""
     position = F.row_number().over(Window.partitionBy("gas").orderBy("date", "site")) - 1
-    # Shuffling the compact wide rows by gas once serves both windows.
-    values = cell_values(measured_cells(wide.repartition("gas")))
+    values = cell_values(measured_cells(wide))
     return values.select("gas", position.cast("bigint").alias("position"), "date", "site", "mf")
 
 

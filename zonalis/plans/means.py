@@ -18,33 +18,31 @@ def catalog_observations(network: Network) -> DataFrame:
     )
 
 
-def catalog_values(network: Network) -> DataFrame:
-    """The part of :func:`catalog_observations` that the means are computed from."""
-    return routing.prepare_values(
-        network["obs_long"], network["obs_wide"], network["sites"], network["gas_catalog"]
+def catalog_monthly_means(network: Network, settings: Settings) -> DataFrame:
+    """Band and global means of the catalog gases, for every month with a background value."""
+    values = routing.values_of_both_sources(
+        network["obs_long"], network["obs_wide"], network["sites"]
     )
-
-
-def monthly_means(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
-    """Band and global means for every month with a background value, without a cutoff."""
-    return bands.monthly_means(bands.background_values(observations, rules, settings.band_edge))
-
-
-def annual_means(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
-    """Calendar-year and July-June means of any table of ``(gas, site, date, mf, lat)``."""
-    monthly = monthly_means(observations, rules, settings)
-    return annual.annual_means(annual.year_cutoff(monthly, settings.end_year))
+    weighted = bands.background_values(values, network.rules, settings.band_edge)
+    monthly = bands.monthly_means(weighted, ["gas", "program"])
+    return routing.route_means(monthly, network["gas_catalog"])
 
 
 def catalog_months(network: Network, settings: Settings) -> DataFrame:
-    """The monthly means of the catalog gases through the end year."""
-    monthly = monthly_means(catalog_values(network), network.rules, settings)
-    return annual.year_cutoff(monthly, settings.end_year)
+    """The :func:`catalog_monthly_means` through the end year."""
+    return annual.year_cutoff(catalog_monthly_means(network, settings), settings.end_year)
 
 
 def catalog_annual_means(network: Network, settings: Settings) -> DataFrame:
     """The annual table that is published: every catalog gas, in both periods."""
-    return annual_means(catalog_values(network), network.rules, settings)
+    return annual.annual_means(catalog_months(network, settings))
+
+
+def annual_means(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
+    """Calendar-year and July-June means of any table of ``(gas, site, date, mf, lat)``."""
+    kept = annual.year_cutoff(observations, settings.end_year)
+    weighted = bands.background_values(kept, rules, settings.band_edge)
+    return annual.annual_means(bands.monthly_means(weighted))
 
 
 def settled_rows(network: Network, settings: Settings) -> DataFrame:
@@ -74,13 +72,12 @@ def gapfilled_annual_means(network: Network, settings: Settings) -> DataFrame:
 
     ``n_values`` counts the station months behind a year and ``n_filled`` the interpolated ones.
     """
-    rules = network.rules
-    filled = gaps.gapfill_monthly(background_filter(network["obs_long"], rules.site_rules))
+    filled = gaps.gapfill_monthly(background_filter(network["obs_long"], network["site_rules"]))
     located = attach_location(annual.year_cutoff(filled, settings.end_year), network["sites"])
-    placed = apply_rules(located, rules).where("weight_lat IS NOT NULL")
+    placed = apply_rules(located, network.rules).where("weight_lat IS NOT NULL")
 
     counts = [F.expr("count(*) AS n_values"), F.expr("count_if(is_filled) AS n_filled")]
-    monthly = bands.band_columns(bands.weigh(placed, settings.band_edge), extra=counts)
+    monthly = bands.monthly_means(bands.weigh(placed, settings.band_edge), extra=counts)
     totals = [F.sum(name).alias(name) for name in ("n_values", "n_filled")]
-    years = annual.window_averages(annual.label_windows(bands.with_global_mean(monthly)), extra=totals)
+    years = annual.window_averages(annual.label_windows(monthly), extra=totals)
     return years.where(annual.IS_COMPLETE).drop(*annual.COUNT_COLUMNS)

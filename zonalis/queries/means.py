@@ -25,8 +25,7 @@ ANNUAL_MEANS_SQL = f"SELECT * FROM {sql.CATALOG_ANNUAL}"
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weighted monthly band and global means of every catalog gas, forecasts included."""
-    network = Network(spark, data_dir)
-    return means.monthly_means(means.catalog_values(network), network.rules, SETTINGS)
+    return means.catalog_monthly_means(Network(spark, data_dir), SETTINGS)
 
 
 MONTHLY_MEANS_SQL = f"SELECT * EXCLUDE (n_rows) FROM {sql.CATALOG_MONTHS}"

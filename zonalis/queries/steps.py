@@ -235,7 +235,7 @@ YEAR_SPINE_SQL = f"SELECT * FROM {sql.annual(sql.CATALOG_MONTHS, 'count(date) =
 
 def strict_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual rule applied to all months, without the cutoff: a preview of the next release."""
-    return annual.annual_means(bands.monthly_means(_weighted(spark, data_dir)))
+    return annual.annual_means(means.catalog_monthly_means(Network(spark, data_dir), SETTINGS))
 
 
 STRICT_ANNUAL_MEAN_SQL = f"SELECT * FROM {sql.annual(sql.CATALOG_MONTHS, kept='true')}"
@@ -272,7 +272,7 @@ FROM gas_catalog, {header_lines_sql("per_gas")}
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     network = Network(spark, data_dir)
-    return bands.background_values(means.catalog_values(network), network.rules)
+    return bands.background_values(means.catalog_observations(network), network.rules)
 
 
 def _averages(spark: SparkSession, data_dir: str, *periods: str) -> DataFrame:

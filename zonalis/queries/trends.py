@@ -65,8 +65,7 @@ FROM rates QUALIFY place <= 10
 
 def provisional_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished year's global mean, estimated from its first six months."""
-    network = Network(spark, data_dir)
-    months = means.monthly_means(means.catalog_values(network), network.rules, SETTINGS)
+    months = means.catalog_monthly_means(Network(spark, data_dir), SETTINGS)
     return trends.provisional_annual_means(months, SETTINGS.end_year + 1)
 
 

@@ -33,5 +33,5 @@ def maintain_annual_means(
 
 def _monthly_updates(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
     weighted = bands.contributing_values(observations, rules, settings.band_edge)
-    monthly = bands.band_columns(weighted, extra=[F.count("*").alias("n_rows")])
-    return bands.with_global_mean(monthly).select(*MONTH_KEY, *bands.MEAN_COLUMNS, "n_rows")
+    monthly = bands.monthly_means(weighted, extra=[F.count("*").alias("n_rows")])
+    return monthly.select(*MONTH_KEY, *bands.MEAN_COLUMNS, "n_rows")

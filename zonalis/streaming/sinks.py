@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalis.scale.scratch import fresh_folder
+from zonalis.sources.files import resolve
 from zonalis.sources.tables import StoredTable
 
 # Without watermarks the state only grows, so it belongs on disk and is checkpointed by changes.
@@ -53,6 +54,8 @@ def handle_each_batch(
         path = fresh_folder(spark, "batch")
         rows.write.parquet(path)
         handle(spark.read.schema(rows.schema).parquet(path), f"batch{number}")
+        filesystem, working_copy = resolve(spark, path)
+        filesystem.delete_dir(working_copy)
 
     _run(updates, folder, store)
 
