@@ -8,6 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from zonalis.plans.corrections import corrected
+from zonalis.plans.means import gapfilled
 from zonalis.plans.publish import publish_all, refresh_gas
 from zonalis.presets import halocarbon_tables
 from zonalis.session import start_session
@@ -23,6 +25,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     spark = spark or start_session()
     network = Network(spark, args.tables, **(halocarbon_tables(spark) if args.halocarbons else {}))
+    if args.corrected:
+        network = corrected(network)
+    if args.fill_gaps:
+        network = gapfilled(network)
+
     if args.gas is None:
         publish_all(network, args.output, settings)
     else:
@@ -37,7 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time; default: now")
     parser.add_argument("--end-year", type=int, help="last year to average; default: last year")
     parser.add_argument("--band-edge", type=float, help="latitude between bands; default: 30")
-    parser.add_argument(
-        "--halocarbons", action="store_true", help="use the built-in catalog, rules and headers"
-    )
+    switches = {
+        "--halocarbons": "use the built-in catalog, rules and headers",
+        "--corrected": "apply the standing revisions to the long source first",
+        "--fill-gaps": "interpolate the gaps inside the long source's series first",
+    }
+    for switch, meaning in switches.items():
+        parser.add_argument(switch, action="store_true", help=meaning)
     return parser

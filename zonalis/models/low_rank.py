@@ -24,13 +24,16 @@ from zonalis.scale.scratch import materialize
 from zonalis.sources.schemas import SERIES
 
 # The ridge penalty of each pattern. The trend is free; the others must stand out from the noise.
-PENALTIES = (1e-9, 0.02, 0.02)
+PENALTIES = (1e-9, 0.05, 0.05)
 RANK = len(PENALTIES)
 
 # The fills have settled when a step moves them by less than this share, in root mean square.
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 100
 
+# Whole steps can swing between two fits for ever, as a borderline spike gains and loses weight.
+STEP_SHARE = 0.75
+
 # A station's misfit on either side of an outage fades into it over this many months.
 MISFIT_MONTHS = 12.0
 
@@ -105,11 +108,12 @@ def _bridged(patterns: np.ndarray, measured: np.ndarray) -> np.ndarray:
 
 
 def _step(equations: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The patterns that solve the equations, and whether the fills have settled."""
+    """The patterns moved towards the equations' solution, and whether the fills have settled."""
     grams, gap_grams, right_side, n_gaps = np.split(equations, np.cumsum([RANK**2, RANK**2, RANK]), 1)
     solved = _bridged(_ridge(grams, right_side), grams[:, 0] > 0)
     movement = np.sum(gap_grams * _outer_products(solved - patterns))
-    return solved, bool(movement <= n_gaps.sum() * TOLERANCE**2)
+    settled = bool(movement <= n_gaps.sum() * TOLERANCE**2)
+    return patterns + STEP_SHARE * (solved - patterns), settled
 
 
 def _fit_one_shard(block: Block) -> Columns:

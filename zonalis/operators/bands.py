@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from zonalis.functions.globe import BANDS, area_weight, latitude_band
 from zonalis.operators.rules import apply_rules
 from zonalis.operators.series import drop_missing
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.settings import DEFAULT_BAND_EDGE
 from zonalis.sources.network import StationRules
 
@@ -67,12 +68,12 @@ def band_means(weighted: DataFrame) -> DataFrame:
 
 def band_support(weighted: DataFrame) -> DataFrame:
     """:func:`band_means` with the total weight, the rows and the stations behind each."""
-    return weighted.groupBy("gas", "date", "band").agg(
-        weighted_mean().alias("mean"),
-        F.sum("weight").alias("weight_sum"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct("site").alias("n_sites"),
-    )
+    stations = pack_years(weighted, ["gas", "band", "site"], **WEIGHTED_SUMS, n_rows="count(*)")
+    totals = {name: f"sum({name})" for name in (*WEIGHTED_SUMS, "n_rows")}
+    years = pack_years(unpack_years(stations), ["gas", "band"], **totals, n_sites="count(weight)")
+    months = unpack_years(years).where("n_sites > 0").withColumnRenamed("weight", "weight_sum")
+    mean = F.expr("weighted_mf / weight_sum AS mean")
+    return months.select("gas", "date", "band", mean, "weight_sum", "n_rows", "n_sites")
 
 
 def band_columns(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonalis.functions.values import is_finite, linear
 from zonalis.operators.rules import background_filter
+from zonalis.scale.packing import pack_years, unpack_years
 
 GRID_STEP = 15
 
@@ -22,7 +23,8 @@ MIN_REACH = 30
 def latitude_points(observations: DataFrame, site_rules: DataFrame) -> DataFrame:
     """``(gas, date, lat, mf, n_rows)``: the mean background value at each distinct latitude."""
     rows = background_filter(observations.where(is_finite("mf") & is_finite("lat")), site_rules)
-    return rows.groupBy("gas", "date", "lat").agg(F.expr("avg(mf) AS mf"), F.expr("count(*) AS n_rows"))
+    years = pack_years(rows, ["gas", "lat"], mf="avg(mf)", n_rows="count(*)")
+    return unpack_years(years).where("n_rows > 0").select("gas", "date", "lat", "mf", "n_rows")
 
 
 def zonal_surface(points: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import every_band, latitude_band
+from zonalis.functions.once import once
 from zonalis.functions.values import finite, parse_number
 from zonalis.operators import bands, wide
 from zonalis.operators.gaps import interpolate
@@ -37,9 +38,9 @@ def offending_rows(obs_long: DataFrame, sites: DataFrame, settings: Settings) ->
     The reasons are ``ROW_FAULTS``, ``repeated_key``, and ``conflicting_key`` if the repeats of a
     station month differ in value.
     """
-    differ = F.min(finite("mf")) < F.max(finite("mf"))
-    keys = obs_long.groupBy(*SERIES_MONTH).agg(F.count("*").alias("copies"), differ.alias("differ"))
-    repeats = materialize(keys.where("copies > 1"))
+    values = obs_long.withColumn("mf", finite("mf"))
+    keys = unpack_years(pack_years(values, SERIES, copies="count(*)", low="min(mf)", top="max(mf)"))
+    repeats = materialize(keys.where("copies > 1").select(*SERIES_MONTH, "copies", "low", "top"))
     known = sites.select("site", finite("lat").alias("site_lat"), F.lit(True).alias("is_known"))
     rows = join_splittable(obs_long, repeats, SERIES_MONTH, "left")
     rows = lookup(rows, known, ["site"], spread_by="date")
@@ -50,10 +51,11 @@ def offending_rows(obs_long: DataFrame, sites: DataFrame, settings: Settings) ->
         "lat_mismatch": finite("lat") != F.col("site_lat"),
         "future_rows": F.col("date") > settings.as_of.date(),
         "repeated_key": F.isnotnull("copies"),
-        "conflicting_key": F.col("differ"),
+        "conflicting_key": F.expr("low < top"),
     }
     reasons = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
-    return rows.where(reasons != "").select(*obs_long.columns, F.split(reasons, ",").alias("reasons"))
+    flagged = rows.select(*obs_long.columns, once(reasons).alias("reasons")).where("reasons != ''")
+    return flagged.withColumn("reasons", F.split("reasons", ","))
 
 
 def fault_counts(obs_long: DataFrame, offending: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.operators import annual, bands, gaps, routing, samples
-from zonalis.operators.rules import apply_rules, attach_location, background_filter
+from zonalis.operators.rules import attach_location, background_filter
 from zonalis.settings import Settings
 from zonalis.sources.network import Network, StationRules
 
@@ -67,17 +67,22 @@ def annual_means_from_samples(network: Network, settings: Settings) -> DataFrame
     return annual.strict_mask(averages).drop(*annual.COUNT_COLUMNS)
 
 
+def gapfilled(network: Network) -> Network:
+    """The network with an unbroken monthly record for each background series of the long source.
+
+    Repeats are averaged, latitudes come from ``sites``, and ``is_filled`` marks the added values.
+    """
+    filled = gaps.gapfill_monthly(background_filter(network["obs_long"], network["site_rules"]))
+    return network.replacing(obs_long=attach_location(filled, network["sites"]))
+
+
 def gapfilled_annual_means(network: Network, settings: Settings) -> DataFrame:
     """The complete years of the long source after filling every gap inside its series.
 
     ``n_values`` counts the station months behind a year and ``n_filled`` the interpolated ones.
     """
-    filled = gaps.gapfill_monthly(background_filter(network["obs_long"], network["site_rules"]))
-    located = attach_location(annual.year_cutoff(filled, settings.end_year), network["sites"])
-    placed = apply_rules(located, network.rules).where("weight_lat IS NOT NULL")
-
     counts = [F.expr("count(*) AS n_values"), F.expr("count_if(is_filled) AS n_filled")]
-    monthly = bands.monthly_means(bands.weigh(placed, settings.band_edge), extra=counts)
+    monthly = bands.monthly_means(settled_values(gapfilled(network), settings), extra=counts)
     totals = [F.sum(name).alias(name) for name in ("n_values", "n_filled")]
     years = annual.window_averages(annual.label_windows(monthly), extra=totals)
     return years.where(annual.IS_COMPLETE).drop(*annual.COUNT_COLUMNS)

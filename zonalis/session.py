@@ -14,6 +14,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partition of a join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonalis.scale.scratch import fresh_folder
+from zonalis.scale.scratch import fresh_folder, is_local
 from zonalis.sources.files import resolve
 from zonalis.sources.tables import StoredTable
 
@@ -78,9 +78,13 @@ def _run(updates: DataFrame, folder: str, store: Callable[[DataFrame, int], None
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_ON_DISK`` where the session has no choice of its own; a query copies it."""
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition has a state store, and the usual 200 of them swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
