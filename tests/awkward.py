@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,14 +106,19 @@ def _rule_tables() -> dict[str, list[tuple]]:
             ("Phantom", "atlantis", 1.0),
         ],
         "header_templates": [
-            ("per_gas", "# {gas} ± 5% 'q' \\n $1 %s {gas}\n# {aggregation_range}\n# {generated_on}\n"),
+            (
+                "per_gas",
+                "# {gas} ± 5% 'q' \\n $1 %s {gas}\n# {aggregation_range}\n# {generated_on}\n",
+            ),
             ("all_gases", "# {generated_on}, {aggregation_range}, {generated_on}\n#\n"),
         ],
     }
 
 
 def _months(first_year: int) -> list[date]:
-    return [date(first_year + n // 12, n % 12 + 1, 1) for n in range(3, (2026 - first_year) * 12 + 2)]
+    return [
+        date(first_year + n // 12, n % 12 + 1, 1) for n in range(3, (2026 - first_year) * 12 + 2)
+    ]
 
 
 def _level(chance: random.Random, site: str, day: date) -> float:
@@ -131,7 +137,9 @@ def _long_rows(chance: random.Random):
         for site in [*SITES, "EDGE", " edge", ""]:
             lat = SITES.get(site, (45.0, 0))[0]
             for day in _months(2018):
-                is_absent = (gas == "North" and not (lat or 0) >= 0) or (gas, day.year) == ("AB", 2021)
+                is_absent = (
+                    gas == "North" and not (lat or 0) >= 0
+                ) or (gas, day.year) == ("AB", 2021)
                 if is_absent or chance.random() < 0.02:
                     continue
                 here = -1.0 if (site, day.year) == ("equator", 2019) else lat
@@ -139,7 +147,15 @@ def _long_rows(chance: random.Random):
                     mf = {"Flat": 8.0, "Zero": 0.0}.get(gas, _level(chance, site, day))
                     mf = -mf if gas == "Free" else mf
                     sd = None if site == "ice" else _spoiled(chance, chance.random(), 0.1)
-                    row = (gas, site, day, _spoiled(chance, mf, 0.02), sd, _spoiled(chance, here, 0.01), 3)
+                    row = (
+                        gas,
+                        site,
+                        day,
+                        _spoiled(chance, mf, 0.02),
+                        sd,
+                        _spoiled(chance, here, 0.01),
+                        3,
+                    )
                     yield from [row] * chance.choice([1] * 30 + [2])
     yield "Unplaced", "nowhere", date(2020, 5, 1), 1.0, None, None, None
     yield "Unplaced", "edge", date(2023, 5, 1), NAN, None, 30.0, 0
@@ -170,7 +186,9 @@ def _wide_rows(chance: random.Random):
 def _revisions(chance: random.Random, obs_long: list[tuple]):
     keys = [row[:3] for row in chance.sample(obs_long, 150) if row[0] != "Flat"]
     keys += [("XFC21", "isle", date(2016, 2, 1)), ("Novel", "edge", date(2020, 1, 1))]
-    keys += [("XFC21", site, date(2019, month, 1)) for site in ("low", "edge") for month in range(1, 13)]
+    keys += [
+        ("XFC21", site, date(2019, month, 1)) for site in ("low", "edge") for month in range(1, 13)
+    ]
     for number in range(500):
         gas, site, day = keys[number] if number < len(keys) else chance.choice(keys[:40])
         issued = datetime(2025, chance.randint(1, 8), 1)
@@ -217,19 +235,28 @@ def _downloads(chance: random.Random):
     stations = ["edge", "low", "east", "south"]
     noon = datetime(2025, 8, 1, 12)
     for gas in ("XFC21", "XFC21", "XFC21", "007", "Both"):
+        value = text if gas == "007" else partial(_level, chance)
         lines = ["# made up", "", "site,date,mf,sd,lat"]
         lines += [
-            f"{site},{day},{text(site, day) if gas == '007' else _level(chance, site, day)},1.,{SITES[site][0]}"
+            f"{site},{day},{value(site, day)},1.,{SITES[site][0]}"
             for site in stations
             for day in _months(2022)
             if chance.random() > 0.01
         ]
         lines += [lines[5], " edge,2023-01-01,.5,,", ",2023-01-01,1,1,1", ",2023-13-01,1,1,1", " "]
-        lines += ["edge,2023-01-02,1,1,1", "edge,0000-01-01,1,1,1", "#", "edge,2023-01-01,1", 'a"b,2023-1-01,,,']
+        lines += [
+            "edge,2023-01-02,1,1,1",
+            "edge,0000-01-01,1,1,1",
+            "#",
+            "edge,2023-01-01,1",
+            'a"b,2023-1-01,,,',
+        ]
         end = chance.choice(["\n", "\r\n"])
         yield gas, "msd", noon, end.join(lines) + chance.choice([end, ""])
     for gas in ("Both", "Both", "Wide", "Wide"):
-        names = [s + end for s in [*stations, chance.choice(["nh", "new site"])] for end in ("", "_sd")]
+        names = [
+            s + end for s in [*stations, chance.choice(["nh", "new site"])] for end in ("", "_sd")
+        ]
         names = chance.sample([*names, "Global", "NH_sd", "Programs"], len(names) + 3)
         lines = [",".join(["date", *names]), "2023-02-01,cut"]
         for day in [*_months(2022), date(2023, 1, 1), date(2023, 1, 1)]:
@@ -237,9 +264,11 @@ def _downloads(chance: random.Random):
         yield gas, "combined", noon - timedelta(days=chance.randint(0, 1)), "\r\n".join(lines)
 
     later = noon + timedelta(days=1)
-    for body in (None, "", "#\n\n", "site,date,mf,sd\n", "﻿site,date,mf,sd,lat\n"):
+    for body in (None, "", "#\n\n", "site,date,mf,sd\n", "\ufeffsite,date,mf,sd,lat\n"):
         yield "XFC21", "msd", later, body
-    for header in ("date,a", "date,a_sd", "a,a_sd,date", "date,a,a_sd,a", "date,,_sd", "date,a_sd,a_sd_sd"):
+    for header in (
+        "date,a", "date,a_sd", "a,a_sd,date", "date,a,a_sd,a", "date,,_sd", "date,a_sd,a_sd_sd"
+    ):
         yield "Both", "combined", later, f"{header}\n2023-01-01,1\n"
     yield "Wide", "combined", later, "date,Global\n2023-01-01,1\n"
     yield "Both", "msd", later, "site,date,mf,sd,lat"

@@ -26,7 +26,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
-    assert [_type_name(t) for t in actual.schema.types] == [_type_name(t) for t in expected.schema.types]
+    assert [_type_name(t) for t in actual.schema.types] == [
+        _type_name(t) for t in expected.schema.types
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -38,13 +40,19 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [c for c in table.columns if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)]
+    exact = [
+        c
+        for c in table.columns
+        if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)
+    ]
     rounded = [pc.round(c, 6) for c in table.columns if pa.types.is_floating(c.type)]
     keys = pa.table({str(position): key for position, key in enumerate(exact + rounded)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray, tolerance: float) -> None:
+def _assert_same_values(
+    name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray, tolerance: float
+) -> None:
     if pa.types.is_list(actual.type):
         assert pc.list_value_length(actual).equals(pc.list_value_length(expected)), name
         actual, expected = pc.list_flatten(actual), pc.list_flatten(expected)

@@ -42,7 +42,9 @@ def revision(number: int, site: str, day: str, mf, issued: int = 1, received: in
     """A row of ``obs_revisions``, issued and received in those months of 2023; no value deletes."""
     op = "delete" if mf is None else "upsert"
     gas, site, day, *values = obs(site, day, mf)
-    return number, gas, site, day, op, *values, datetime(2023, issued, 1), datetime(2023, received, 1)
+    return number, gas, site, day, op, *values, datetime(2023, issued, 1), datetime(
+        2023, received, 1
+    )
 
 
 def sample(number: int, at: str, mf, kind="insitu", flag="ok", pair_id=None, site="hn") -> tuple:

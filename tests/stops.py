@@ -21,7 +21,9 @@ def _stopping(table: str, batch: str, commits_first: bool):
             raise RuntimeError("stopped by the test")
         return self
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(StoredTable, "upsert", stop_there)
         yield
 

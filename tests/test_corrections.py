@@ -14,7 +14,12 @@ from zonalis.operators.revisions import revision_history
 from zonalis.plans import corrections
 from zonalis.sources.network import small_table
 
-SOURCE = [obs("hn", "2020-01", 1), obs("hn", "2020-01", 3), obs("ln", "2020-01", 5), *[obs("ls", "2020-01", 7)] * 2]
+SOURCE = [
+    obs("hn", "2020-01", 1),
+    obs("hn", "2020-01", 3),
+    obs("ln", "2020-01", 5),
+    *[obs("ls", "2020-01", 7)] * 2,
+]
 EARLY = [revision(9, "hn", "2020-01", 10), revision(8, "ln", "2020-01", 20)]
 LATE = [
     revision(1, "hn", "2020-01", 11, issued=2),
@@ -35,7 +40,9 @@ def test_merging_does_not_depend_on_batches(spark, folder, batches):
 
 def test_a_repeated_merge_writes_nothing(spark, folder):
     def run():
-        table = corrections.ObservationTable(spark, folder).load(small_table(spark, "obs_long", SOURCE))
+        table = corrections.ObservationTable(spark, folder).load(
+            small_table(spark, "obs_long", SOURCE)
+        )
         table.merge(small_table(spark, "obs_revisions", LATE))
         return set(Path(folder).rglob("*"))
 
@@ -84,7 +91,9 @@ def test_the_release_diff_names_gains_losses_and_visible_changes(spark):
         revision(3, "hn", "2021-09", 22),
         revision(4, "hn", "2022-09", None),
     ]
-    diff = corrections.release_diff(network(spark, obs_long=rows, obs_revisions=changes), THROUGH_2022)
+    diff = corrections.release_diff(
+        network(spark, obs_long=rows, obs_revisions=changes), THROUGH_2022
+    )
     assert tuples(diff, "period", "year", "change") == [
         ("jan", 2022, "changed"),
         ("jul", 2020, "gained"),
@@ -101,4 +110,6 @@ def test_a_vintage_knows_only_what_had_arrived_before_its_day(spark):
     days = [date(2023, 3, 1), date(2023, 3, 2), date(2023, 6, 1)]
     net = network(spark, obs_long=ramp()[:48], obs_revisions=changes)
     vintages = corrections.annual_mean_vintages(net, days, THROUGH_2022)
-    assert dict(tuples(vintages, "known_at", "global_mean")) == approx(dict(zip(days, [6.5, 7.5, 7.5])))
+    assert dict(tuples(vintages, "known_at", "global_mean")) == approx(
+        dict(zip(days, [6.5, 7.5, 7.5]))
+    )

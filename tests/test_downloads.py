@@ -19,11 +19,11 @@ def files(spark, *bodies, program="msd"):
 
 
 def test_staging_keeps_every_byte(spark, folder):
-    source = files(spark, "﻿é\r\nb\rc\n\n", "no end", "", None)
+    source = files(spark, "\ufeffé\r\nb\rc\n\n", "no end", "", None)
     downloads.stage_downloads(source, folder)
     staged = downloads.read_staged(spark, folder)
     assert [body for _, body in tuples(staged, "file_id", "body")] == [
-        "﻿é\r\nb\rc\n\n",
+        "\ufeffé\r\nb\rc\n\n",
         "no end",
         None,
         None,
@@ -56,16 +56,20 @@ def test_each_wide_file_is_read_by_its_own_header(spark, folder):
         program="combined",
     )
     loaded = ingest.load_wide(source, network(spark)["sites"], folder).read()
-    assert tuples(loaded, "file_id", "site", "mf", "sd", "lat") == [(0, "hn", 1, 2, 45), (1, "b", 5, 6, None)]
+    assert tuples(loaded, "file_id", "site", "mf", "sd", "lat") == [
+        (0, "hn", 1, 2, 45),
+        (1, "b", 5, 6, None),
+    ]
 
 
 def test_a_diff_ignores_spelling_and_unreadable_files(spark):
-    old = LONG + "a,2020-01-01,1.0,,\nb,2020-01-01,nd,,\nc,2020-01-01,3,,\nd,2020-01-01,4,,"
-    new = LONG + "a,2020-01-01,9,,\na,2020-01-01,1e0,,\nb,2020-01-01,,,\nc,2020-01-01,,,\ne,2020-01-01,,,"
-    assert tuples(ingest.download_diff(files(spark, old, "junk", new, LONG)).drop("gas", "program")) == [
-        (2, 0, 1, 1, 1, 2),
-        (3, 2, 0, 4, 0, 0),
-    ]
+    def body(*values):
+        return LONG + "\n".join(f"{site},2020-01-01,{mf},," for site, mf in values)
+
+    old = body(("a", "1.0"), ("b", "nd"), ("c", "3"), ("d", "4"))
+    new = body(("a", "9"), ("a", "1e0"), ("b", ""), ("c", ""), ("e", ""))
+    diff = ingest.download_diff(files(spark, old, "junk", new, body()))
+    assert tuples(diff.drop("gas", "program")) == [(2, 0, 1, 1, 1, 2), (3, 2, 0, 4, 0, 0)]
 
 
 def test_gases_without_a_readable_download_are_reported(spark, folder):

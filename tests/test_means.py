@@ -56,7 +56,11 @@ def test_values_print_with_three_decimals(spark):
 
 
 def test_a_silent_station_takes_its_weight_with_it(spark):
-    rows = [obs("a", "2020-01", 10, 30), obs("b", "2020-01", 20, 60), obs("c", "2020-01", math.nan, 45)]
+    rows = [
+        obs("a", "2020-01", 10, 30),
+        obs("b", "2020-01", 20, 60),
+        obs("c", "2020-01", math.nan, 45),
+    ]
     assert tuples(monthly(network(spark, obs_long=rows)), "hn", "global_mean") == [
         (approx(13.660254), None)
     ]
@@ -152,7 +156,12 @@ def test_interpolation_is_by_days_and_stays_inside(spark):
 def test_only_gap_filling_adds_absent_months(spark):
     rows = small_table(spark, "obs_long", [obs("a", "2020-01", 10), obs("a", "2020-04", 101)])
     assert gaps.interpolate_inside(rows).count() == 2
-    assert tuples(gaps.gapfill_monthly(rows), "mf", "gap_months") == [(10, 0), (41, 2), (70, 2), (101, 0)]
+    assert tuples(gaps.gapfill_monthly(rows), "mf", "gap_months") == [
+        (10, 0),
+        (41, 2),
+        (70, 2),
+        (101, 0),
+    ]
     assert tuples(gaps.site_outages(rows)) == [("G", "a", month("2020-02"), month("2020-03"), 2, 0)]
 
 
@@ -170,7 +179,10 @@ def test_stations_are_found_from_column_names(spark):
         "unused string, unused_sd string, Global string",
     )
     result = wide.normalize_wide(obs_wide, small_table(spark, "sites", [("a_b", 5, 5)]))
-    assert tuples(result, "site", "mf", "sd", "lat") == [("a_b", None, None, 5), ("st. o'x", 1, 0.1, None)]
+    assert tuples(result, "site", "mf", "sd", "lat") == [
+        ("a_b", None, None, 5),
+        ("st. o'x", 1, 0.1, None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -180,7 +192,11 @@ def test_stations_are_found_from_column_names(spark):
         ("obs_wide", "gas string, date date, a_sd string", "'a'"),
         ("obs_wide", "gas string, date date, a date, a_sd string", "a is date"),
         ("obs_long", "gas string, site string, date date, mf double", "lat is missing"),
-        ("obs_long", "gas string, site string, date string, mf double, lat double", "date is string"),
+        (
+            "obs_long",
+            "gas string, site string, date string, mf double, lat double",
+            "date is string",
+        ),
     ],
 )
 def test_a_table_of_the_wrong_shape_is_refused(spark, name, schema, complaint):
@@ -191,7 +207,12 @@ def test_a_table_of_the_wrong_shape_is_refused(spark, name, schema, complaint):
 def test_optional_columns_are_added_and_narrow_numbers_widened(spark):
     bare = spark.createDataFrame([], "gas string, site string, date date, mf float, lat int")
     types = dict(network(spark, obs_long=bare)["obs_long"].dtypes)
-    assert [types[name] for name in ("mf", "lat", "sd", "n")] == ["double", "double", "double", "int"]
+    assert [types[name] for name in ("mf", "lat", "sd", "n")] == [
+        "double",
+        "double",
+        "double",
+        "int",
+    ]
 
 
 def test_the_end_year_defaults_to_the_year_before():

@@ -55,7 +55,9 @@ def test_harmonic_fits_solve_the_normal_equations(spark, tables):
             terms += [wave(k * np.pi * time) for k in (2, 4) for wave in (np.sin, np.cos)]
             x = np.array(terms).T
             b = np.linalg.solve(x.T @ x, x.T @ mf)
-            expected[key] = (len(mf), *b[:3], np.hypot(b[3], b[4]), np.hypot(b[5], b[6]), (mf - x @ b).std())
+            expected[key] = (
+                len(mf), *b[:3], np.hypot(b[3], b[4]), np.hypot(b[5], b[6]), (mf - x @ b).std()
+            )
     result = {row[:2]: row[2:] for row in tuples(models.harmonic_trend_fit(spark, tables))}
     assert result == {key: approx(fit, abs=1e-7) for key, fit in expected.items()}
 
@@ -72,7 +74,9 @@ def test_homogenized_levels_minimise_the_whole_problem(spark, awkward_dir, shard
         size = (x**2).sum(axis=0)
         levels = np.linalg.solve(x.T @ x / size[:, None], x.T @ y / size)
         n_sites = rows.groupby("date").site.nunique()
-        expected |= {(gas, band, d): (approx(v, abs=1e-7), n_sites[d]) for d, v in zip(dates, levels)}
+        expected |= {
+            (gas, band, d): (approx(v, abs=1e-7), n_sites[d]) for d, v in zip(dates, levels)
+        }
     values = settled_values(Network(spark, awkward_dir), SETTINGS)
     result = tuples(homogenize.homogenized_band_means(values, shard_sites))
     assert {row[:3]: row[3:] for row in result} == expected
@@ -81,7 +85,9 @@ def test_homogenized_levels_minimise_the_whole_problem(spark, awkward_dir, shard
 def test_a_station_that_joins_causes_almost_no_step(spark):
     rows = [obs(f"s{n}", day, 100, 45) for n in range(20) for day in months("2010-01", 120)]
     rows += [obs(f"new{n}", day, 110, 45) for n in range(20) for day in months("2015-01", 60)]
-    result = homogenize.homogenized_band_means(settled_values(network(spark, obs_long=rows), SETTINGS), 1)
+    result = homogenize.homogenized_band_means(
+        settled_values(network(spark, obs_long=rows), SETTINGS), 1
+    )
     assert np.ptp(pandas(result).level) < 0.3
 
 
@@ -98,15 +104,21 @@ def test_bootstrap_errors_match_a_long_simulation(spark, tables):
             spread = ((weighted @ factors) / (weight @ factors)).mean(axis=0).std()
             expected[key] = (weighted.sum(axis=1) / weight.sum(axis=1)).mean(), spread
     result = {row[:2]: row[2:] for row in tuples(models.bootstrap_network_error(spark, tables))}
-    assert {key: mean for key, (mean, _) in result.items()} == approx({k: v[0] for k, v in expected.items()})
-    close = [abs(result[k][1] - sd) <= 0.25 * sd + 1e-6 * abs(mean) for k, (mean, sd) in expected.items()]
+    assert {key: mean for key, (mean, _) in result.items()} == approx(
+        {k: v[0] for k, v in expected.items()}
+    )
+    close = [
+        abs(result[k][1] - sd) <= 0.25 * sd + 1e-6 * abs(mean) for k, (mean, sd) in expected.items()
+    ]
     assert np.mean(close) >= 0.99
 
 
 def test_bootstrap_errors_do_not_depend_on_sharding(spark, awkward_dir):
     values = settled_values(Network(spark, awkward_dir), SETTINGS)
     whole = tuples(bootstrap.bootstrap_network_error(values))
-    assert tuples(bootstrap.bootstrap_network_error(values, shard_sites=3)) == [approx(r) for r in whole]
+    assert tuples(
+        bootstrap.bootstrap_network_error(values, shard_sites=3)
+    ) == [approx(r) for r in whole]
 
 
 def test_seasonal_fills_beat_straight_lines_on_hidden_months(spark, tables):
@@ -116,20 +128,32 @@ def test_seasonal_fills_beat_straight_lines_on_hidden_months(spark, tables):
     spans = known.groupby(["gas", "site"]).month.agg(["size", np.ptp]).query("size >= 36")
     assert len(result) == (spans["ptp"] + 1).sum() and np.isfinite(result.filled).all()
     assert (result.status == "known").sum() == spans["size"].sum()
-    assert result.observed.to_numpy() == approx(result.merge(values, "left", KEY).mf.to_numpy(), nan_ok=True)
+    assert result.observed.to_numpy() == approx(
+        result.merge(values, "left", KEY).mf.to_numpy(), nan_ok=True
+    )
     assert (result.observed.isna() == (result.status == "gap")).all()
     assert (result.filled == result.observed)[result.status == "known"].all()
 
-    result["day"] = [day.toordinal() for day in result.date] + result.groupby(["gas", "site"]).ngroup() * 10**6
-    anchors, hidden = result.query("status == 'known'"), result.query("status == 'hidden' and observed != 0")
+    result["day"] = [
+        day.toordinal() for day in result.date
+    ] + result.groupby(["gas", "site"]).ngroup() * 10**6
+    anchors, hidden = result.query("status == 'known'"), result.query(
+        "status == 'hidden' and observed != 0"
+    )
     straight = np.interp(hidden.day, anchors.day, anchors.observed)
-    assert relative_error(hidden.filled, hidden.observed) < 0.7 * relative_error(straight, hidden.observed)
+    assert relative_error(hidden.filled, hidden.observed) < 0.7 * relative_error(
+        straight, hidden.observed
+    )
 
 
 def test_hidden_months_do_not_reach_the_model(spark, awkward_dir):
     rows = settled_rows(Network(spark, awkward_dir), SETTINGS)
-    changed = rows.withColumn("mf", F.expr("IF(year(date) % 4 = 3 AND month(date) BETWEEN 4 AND 9, 0, mf)"))
-    first, second = (pandas(seasonal.seasonal_gapfill(r)).sort_values(KEY).filled for r in (rows, changed))
+    changed = rows.withColumn(
+        "mf", F.expr("IF(year(date) % 4 = 3 AND month(date) BETWEEN 4 AND 9, 0, mf)")
+    )
+    first, second = (
+        pandas(seasonal.seasonal_gapfill(r)).sort_values(KEY).filled for r in (rows, changed)
+    )
     np.testing.assert_allclose(first, second)
 
 
@@ -140,9 +164,13 @@ def test_forecasts_beat_the_last_value_and_ignore_the_future(spark, tables):
     np.testing.assert_allclose(result.last_mf, active.mf.repeat(12))
 
     judged = result[[day.month <= 8 for day in result.date]].query("observed != 0").dropna()
-    assert relative_error(judged.forecast, judged.observed) < 0.6 * relative_error(judged.last_mf, judged.observed)
+    assert relative_error(judged.forecast, judged.observed) < 0.6 * relative_error(
+        judged.last_mf, judged.observed
+    )
     blind = seasonal.site_forecast(settled_rows(Network(spark, tables), SETTINGS), 2024)
-    np.testing.assert_allclose(pandas(blind).sort_values(KEY).forecast, result.forecast, equal_nan=False)
+    np.testing.assert_allclose(
+        pandas(blind).sort_values(KEY).forecast, result.forecast, equal_nan=False
+    )
 
 
 def with_outages(rows):
@@ -160,13 +188,16 @@ def test_shared_patterns_beat_straight_lines_over_long_outages(spark, tables):
     np.testing.assert_allclose(both.mf[~both.is_filled], both.mf_straight[~both.is_filled])
 
     judged = both.merge(removed.rename(columns={"mf": "truth"}), on=KEY)
-    assert relative_error(judged.mf, judged.truth) < 0.5 * relative_error(judged.mf_straight, judged.truth)
+    assert relative_error(judged.mf, judged.truth) < 0.5 * relative_error(
+        judged.mf_straight, judged.truth
+    )
 
 
 def test_a_sharded_gas_settles_on_the_same_fills(spark, data_dir):
     rows, _ = with_outages(Network(spark, data_dir)["obs_long"].where("gas = 'XFC21'"))
     whole, sharded = (
-        pandas(low_rank.low_rank_gapfill(rows, size)).query("is_filled").sort_values(KEY) for size in (1000, 15)
+        pandas(low_rank.low_rank_gapfill(rows, size)).query("is_filled").sort_values(KEY)
+        for size in (1000, 15)
     )
     assert sharded.settled.all()
     assert relative_error(sharded.mf, whole.mf.to_numpy()) < 5e-4
@@ -174,8 +205,10 @@ def test_a_sharded_gas_settles_on_the_same_fills(spark, data_dir):
 
 def test_pollution_scores_rank_unseen_labels(spark, data_dir):
     result = pandas(models.pollution_classifier(spark, data_dir)).sort_values("sample_id")
-    wanted = "isfinite(mf) AND year(sampled_at) >= 2025 AND coalesce(flag, 'ok') IN ('ok', 'polluted')"
-    assert list(result.sample_id) == sorted(frame(f"{sql.SAMPLES} WHERE {wanted}", data_dir).sample_id)
+    wanted = "isfinite(mf) AND year(sampled_at) > 2024 AND ifnull(flag, 'ok') IN ('ok', 'polluted')"
+    assert list(result.sample_id) == sorted(
+        frame(f"{sql.SAMPLES} WHERE {wanted}", data_dir).sample_id
+    )
     labelled = result.dropna(subset="flag")
     assert result.score.between(0, 1).all()
     assert pair_wins(labelled.score, labelled.flag == "polluted") > 0.95
@@ -190,7 +223,13 @@ def test_pollution_scores_rank_unseen_labels(spark, data_dir):
 def test_pollution_is_scored_even_without_labels(spark):
     rows = [sample(n, "2025-01-05", mf, flag=None) for n, mf in enumerate([10, 10.1, 10.2, 15])]
     rows += [sample(8, "2025-01-05", 0, site="alone"), sample(9, "2025-01-05", np.nan)]
-    scores = dict(tuples(pollution.pollution_scores(small_table(spark, "air_samples", rows), 2024), "sample_id", "score"))
+    scores = dict(
+        tuples(
+            pollution.pollution_scores(small_table(spark, "air_samples", rows), 2024),
+            "sample_id",
+            "score",
+        )
+    )
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] < 1 and set(scores) == {0, 1, 2, 3, 8}
 
 
@@ -198,7 +237,9 @@ def test_background_scores_rank_stations_without_their_own_label(spark, data_dir
     result = pandas(models.background_site_classifier(spark, data_dir))
     assert pair_wins(result.score, result.is_background) > 0.9
 
-    net, outsider = Network(spark, data_dir), result.query("not is_background").nlargest(1, "score").iloc[0]
+    net, outsider = Network(spark, data_dir), result.query("not is_background").nlargest(
+        1, "score"
+    ).iloc[0]
     rules = net["site_rules"].union(small_table(spark, "site_rules", [(None, [outsider.site])]))
     again = background.background_scores(settled_rows(net, SETTINGS), net["sites"], rules)
     own_row = again.where(F.col("site") == outsider.site)
@@ -213,11 +254,15 @@ def test_every_well_measured_station_gets_a_score(spark, tables):
              GROUP BY site HAVING n_values >= 24)""",
         tables,
     )
-    assert tuples(result.where("score BETWEEN 0 AND 1").drop("score")) == sorted(map(tuple, expected.values))
+    assert tuples(result.where("score BETWEEN 0 AND 1").drop("score")) == sorted(
+        map(tuple, expected.values)
+    )
 
 
 def test_clusters_are_tight_and_stable(spark, data_dir):
-    values = frame(f"(SELECT *, year(date) AS year, month(date) AS m FROM {sql.SETTLED_SERIES})", data_dir)
+    values = frame(
+        f"(SELECT *, year(date) AS year, month(date) AS m FROM {sql.SETTLED_SERIES})", data_dir
+    )
     years = values.pivot(index=["gas", "site", "year"], columns="m", values="mf").dropna()
     by_series = (years.div(years.mean(axis=1), axis=0) - 1).groupby(["gas", "site"])
     shape = by_series.mean().to_numpy()
@@ -229,14 +274,18 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
     centres = np.array([shape[result.cluster == n].mean(axis=0) for n in range(6)])
     distances = ((shape[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == result.cluster) >= 0.98
-    assert ((shape - centres[result.cluster]) ** 2).sum() < 0.4 * ((shape - shape.mean(axis=0)) ** 2).sum()
+    assert ((shape - centres[result.cluster]) ** 2).sum() < 0.4 * (
+        (shape - shape.mean(axis=0)) ** 2
+    ).sum()
 
 
 @pytest.mark.parametrize("peaked", [[], ["peak"]])
 def test_series_without_a_cycle_have_no_cluster(spark, peaked):
     year = months("2020-01", 12)
     rows = [obs(site, day, 5 + (day.month in (3, 7))) for site in peaked for day in year]
-    rows += [obs("flat", day, 5) for day in year] + [obs("short", day, day.month) for day in year[1:]]
+    rows += [obs("flat", day, 5) for day in year] + [
+        obs("short", day, day.month) for day in year[1:]
+    ]
     rows += [obs("negative", day, -day.month) for day in year]
     result = shapes.seasonal_shape_clusters(small_table(spark, "obs_long", rows))
     assert tuples(result, "site", "peak_month", "cluster") == [(site, 3, 0) for site in peaked]
@@ -244,14 +293,19 @@ def test_series_without_a_cycle_have_no_cluster(spark, peaked):
 
 def test_quantiles_are_within_one_percent_in_rank(spark, tables):
     expected = frame(
-        f"""(SELECT gas, {sql.band("lat")} AS band, year(sampled_at) AS year, list(mf ORDER BY mf) AS mf
+        f"""(SELECT gas, {sql.band("lat")} AS band, year(sampled_at) AS year,
+                    list(mf ORDER BY mf) AS mf
              FROM {sql.located(sql.USABLE_SAMPLES)} WHERE lat IS NOT NULL GROUP BY ALL)""",
         tables,
     )
-    for row in pandas(samples.approx_band_quantiles(spark, tables)).merge(expected, "outer").itertuples():
+    for row in pandas(
+        samples.approx_band_quantiles(spark, tables)
+    ).merge(expected, "outer").itertuples():
         assert row.n == len(row.mf)
         for q, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
-            ranks = np.clip([np.floor((q - 0.01) * row.n), np.ceil((q + 0.01) * row.n) + 1], 1, row.n)
+            ranks = np.clip(
+                [np.floor((q - 0.01) * row.n), np.ceil((q + 0.01) * row.n) + 1], 1, row.n
+            )
             low, high = row.mf[ranks.astype(int) - 1]
             assert low <= estimate <= high
 
@@ -265,13 +319,18 @@ def test_network_sizes_are_within_five_percent(spark, tables):
         tables,
     )
     assert tuples(stations.approx_network_size(spark, tables)) == [
-        (*row[:3], *(approx(n, rel=0.05) for n in row[3:])) for row in sorted(map(tuple, expected.values))
+        (*row[:3], *(approx(n, rel=0.05) for n in row[3:]))
+        for row in sorted(map(tuple, expected.values))
     ]
 
 
 def test_repeats_change_no_estimate_even_in_full_sketches(spark):
     rows = spark.range(100_000).selectExpr(
-        "string(id % 7) AS gas", "string(id) AS site", "make_date(2020 + id % 2, 1, 1) AS date", "1D AS mf", "1D AS lat"
+        "string(id % 7) AS gas",
+        "string(id) AS site",
+        "make_date(2020 + id % 2, 1, 1) AS date",
+        "1D AS mf",
+        "1D AS lat",
     )
     repeated = rows.union(rows.where("gas < '3'")).repartition(5)
     once, again = (tuples(sketches.approx_network_size(r).drop("n_rows")) for r in (rows, repeated))

@@ -15,11 +15,19 @@ from zonalis.scale.components import connected_components
 def scattered(seed: int, prefix: str) -> pd.DataFrame:
     """Clumps on a pole, on the date line, in one street and on one spot, and a thin scatter."""
     chance = np.random.default_rng(seed)
-    clumps = [(89.7, 0, 0.3, 180), (0, 180, 0.8, 0.8), (48, 11, 0.002, 0.002), (48.2, 11, 0, 0), (0, 0, 80, 180)]
+    clumps = [
+        (89.7, 0, 0.3, 180),
+        (0, 180, 0.8, 0.8),
+        (48, 11, 0.002, 0.002),
+        (48.2, 11, 0, 0),
+        (0, 0, 80, 180),
+    ]
     lat = np.concatenate([y + chance.uniform(-dy, dy, 40) for y, _, dy, _ in clumps])
     lon = np.concatenate([x + chance.uniform(-dx, dx, 40) for _, x, _, dx in clumps])
     codes = [f"{prefix}{n:03d}" for n in chance.permutation(len(lat))]
-    return pd.DataFrame({"site": codes, "lat": lat, "lon": (lon + 180) % 360 - 180}).sort_values("site")
+    return pd.DataFrame(
+        {"site": codes, "lat": lat, "lon": (lon + 180) % 360 - 180}
+    ).sort_values("site")
 
 
 def all_distances(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
@@ -36,7 +44,9 @@ def on_sphere(spark, stations: pd.DataFrame):
 
 def test_the_nearest_station_is_exact(spark):
     queries, targets = scattered(1, "q"), scattered(2, "t")
-    result = proximity.nearest(on_sphere(spark, queries), on_sphere(spark, targets), "gas", leaf_spots=16)
+    result = proximity.nearest(
+        on_sphere(spark, queries), on_sphere(spark, targets), "gas", leaf_spots=16
+    )
     distances = all_distances(queries, targets)
     assert tuples(result, "site", "nearest_site", "km") == [
         (site, targets.site.iloc[row.argmin()], approx(row.min(), abs=1e-8))
@@ -46,7 +56,9 @@ def test_the_nearest_station_is_exact(spark):
 
 def test_equal_distances_take_the_least_code(spark):
     query = pd.DataFrame({"site": ["q"], "lat": [90.0], "lon": [0.0]})
-    ring = pd.DataFrame({"site": list("dbaec"), "lat": 70.0, "lon": [0.0, 33.0, 101.0, 180.0, -77.0]})
+    ring = pd.DataFrame(
+        {"site": list("dbaec"), "lat": 70.0, "lon": [0.0, 33.0, 101.0, 180.0, -77.0]}
+    )
     result = proximity.nearest(on_sphere(spark, query), on_sphere(spark, ring), "gas", leaf_spots=2)
     assert tuples(result, "nearest_site") == [("a",)]
 

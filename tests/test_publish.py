@@ -13,7 +13,10 @@ from zonalis.plans.publish import Release, publish_all, refresh_gas
 from zonalis.sources.files import write_text_files
 
 CATALOG = [("B", 1, "msd"), ("A", 2, None), ("Empty", 0, "combined")]
-TEMPLATES = [("per_gas", "# {gas}: {aggregation_range}\n# {generated_on} °\n"), ("all_gases", "# all\n")]
+TEMPLATES = [
+    ("per_gas", "# {gas}: {aggregation_range}\n# {generated_on} °\n"),
+    ("all_gases", "# all\n"),
+]
 
 
 def two_gases(spark, offset=0):

@@ -39,7 +39,9 @@ def outcomes(request, spark, big_spark, data_dir, awkward_dir):
         query, statement = STATED[name]
         return query(session, folder).toArrow(), run_sql(statement, folder)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -19,14 +19,29 @@ def test_flasks_agree_within_one_percent(spark):
         for pair, values in pairs.items()
         for n, mf in enumerate(values)
     ]
-    rows += [*rows, sample(99, "2024-01-01", -999, "flask", "reject", 1), sample(98, "2024-01-01", 1, "flask")]
+    rows += [
+        *rows,
+        sample(99, "2024-01-01", -999, "flask", "reject", 1),
+        sample(98, "2024-01-01", 1, "flask"),
+    ]
     result = samples.flask_pair_means(small_table(spark, "air_samples", rows))
-    assert tuples(result, "pair_id", "n_flasks", "agrees") == [(1, 2, True), (2, 2, False), (3, 1, None)]
+    assert tuples(result, "pair_id", "n_flasks", "agrees") == [
+        (1, 2, True),
+        (2, 2, False),
+        (3, 1, None),
+    ]
 
 
 def test_a_flask_takes_the_nearest_then_earlier_then_lowest_reading(spark):
     readings = {12: "10:00", 11: "10:00", 10: "12:00"}
-    flasks = {1: "07:59:59.999999", 2: "08:00", 3: "10:00", 4: "11:00", 5: "11:00:01", 6: "14:00:01"}
+    flasks = {
+        1: "07:59:59.999999",
+        2: "08:00",
+        3: "10:00",
+        4: "11:00",
+        5: "11:00:01",
+        6: "14:00:01",
+    }
     rows = [sample(n, f"2024-03-10 {at}", 1) for n, at in readings.items()]
     rows += [sample(n, f"2024-03-10 {at}", 1, "flask") for n, at in flasks.items()]
     result = samples.flask_insitu_match(small_table(spark, "air_samples", rows))
@@ -58,7 +73,10 @@ def test_clipping_is_the_same_inside_one_task_and_across_many(spark, max_task_re
         "tied": chance.poisson(2, 80).astype(float).tolist(),
     }
     readings = [(site, mf) for site, values in stations.items() for mf in values]
-    rows = [sample(n, "2024-01-05", mf, flag="polluted", site=site) for n, (site, mf) in enumerate(readings)]
+    rows = [
+        sample(n, "2024-01-05", mf, flag="polluted", site=site)
+        for n, (site, mf) in enumerate(readings)
+    ]
     rows += [*rows[:40], sample(-1, "2024-01-05", -999, flag="reject", site="alone")]
     result = clipped_baseline(small_table(spark, "air_samples", rows), max_task_readings)
     assert tuples(result.drop("gas", "date")) == [

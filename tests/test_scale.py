@@ -27,7 +27,9 @@ def largest_share(rows) -> float:
 
 def skewed_rows(spark, count):
     """Half of the rows have key 0."""
-    return spark.range(count, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id % 1000) AS key", "id")
+    return spark.range(count, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, 0, id % 1000) AS key", "id"
+    )
 
 
 @pytest.fixture
@@ -70,13 +72,19 @@ def test_the_annual_means_shuffle_station_rows_only_as_partial_sums(spark, data_
 
 
 def test_the_yearly_top_ten_is_cut_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan(trends.fastest_growing_gases(spark, data_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan(trends.fastest_growing_gases(spark, data_dir))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(unmerged, how):
-    rows, table = skewed_rows(unmerged, 4000), unmerged.range(500).selectExpr("id AS key", "-id AS v")
-    assert tuples(lookup(rows, table, ["key"], how, spread_by="id")) == tuples(rows.join(table, "key", how))
+    rows, table = skewed_rows(unmerged, 4000), unmerged.range(500).selectExpr(
+        "id AS key", "-id AS v"
+    )
+    assert tuples(lookup(rows, table, ["key"], how, spread_by="id")) == tuples(
+        rows.join(table, "key", how)
+    )
 
 
 def test_a_salted_lookup_spreads_a_hot_key(unmerged):
@@ -97,7 +105,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(unmerged):
 def test_neighbours_across_slices_equal_a_plain_window(unmerged):
     rows = skewed_rows(unmerged, 6000).withColumn("v", F.expr("IF(id % 2500 < 3, id, NULL)"))
     in_order = Window.partitionBy("key").orderBy("id")
-    plain = [F.expr(f).over(in_order) for f in ("row_number()", "lag(v) IGNORE NULLS", "lead(v) IGNORE NULLS")]
+    plain = [
+        F.expr(f).over(in_order)
+        for f in ("row_number()", "lag(v) IGNORE NULLS", "lead(v) IGNORE NULLS")
+    ]
     result = with_neighbours(rows, ["key"], ["id"], F.col("v"), max_task_rows=1000)
     assert tuples(result) == tuples(rows.select("*", *plain))
     assert largest_share(result) < 0.4

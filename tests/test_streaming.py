@@ -49,21 +49,37 @@ def alone(job):
 
 
 JOBS = {
-    "monthly": ("obs_long", with_rules(means.maintain_monthly_means), streams.STREAM_MONTHLY_MEANS_SQL),
-    "annual": ("obs_long", with_rules(means.maintain_annual_means), streams.STREAM_ANNUAL_MEANS_SQL),
-    "station_values": ("source_files", alone(records.maintain_current_downloads), streams.STREAM_SOURCE_FILES_SQL),
-    "revised_months": ("obs_revisions", alone(records.maintain_revised_months), streams.STREAM_APPLY_REVISIONS_SQL),
+    "monthly": (
+        "obs_long", with_rules(means.maintain_monthly_means), streams.STREAM_MONTHLY_MEANS_SQL
+    ),
+    "annual": (
+        "obs_long", with_rules(means.maintain_annual_means), streams.STREAM_ANNUAL_MEANS_SQL
+    ),
+    "station_values": (
+        "source_files", alone(records.maintain_current_downloads), streams.STREAM_SOURCE_FILES_SQL
+    ),
+    "revised_months": (
+        "obs_revisions", alone(records.maintain_revised_months), streams.STREAM_APPLY_REVISIONS_SQL
+    ),
     "fills": ("obs_wide", alone(records.maintain_fills), streams.STREAM_INTERPOLATE_SQL),
     "daily": ("air_samples", alone(samples.maintain_daily_means), streams.STREAM_DAILY_MEANS_SQL),
-    "runs": ("air_samples", alone(samples.maintain_instrument_runs), streams.STREAM_INSTRUMENT_RUNS_SQL),
+    "runs": (
+        "air_samples", alone(samples.maintain_instrument_runs), streams.STREAM_INSTRUMENT_RUNS_SQL
+    ),
 }
 
 
 @pytest.mark.parametrize(
     ("table", "stopping"),
-    [*((table, stopping_after) for table in JOBS), ("annual", stopping_before), ("daily", stopping_before)],
+    [
+        *((table, stopping_after) for table in JOBS),
+        ("annual", stopping_before),
+        ("daily", stopping_before),
+    ],
 )
-def test_a_stopped_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, folder, table, stopping):
+def test_a_stopped_stream_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, folder, table, stopping
+):
     source, job, statement = JOBS[table]
     net, inbox = Network(spark, awkward_dir), Inbox(spark, tmp_path, source)
     first, second, third = thirds(awkward_dir, source)
@@ -107,7 +123,9 @@ def test_a_late_number_corrects_earlier_fills(spark, tmp_path, folder):
     def fills_after(cells):
         rows = [("G", month(day), text, None) for day, text in cells.items()]
         delivery = spark.createDataFrame(rows, "gas string, date date, a string, a_sd string")
-        return tuples(records.maintain_fills(inbox.deliver(delivery.toArrow()), folder).read(), "mf")
+        return tuples(
+            records.maintain_fills(inbox.deliver(delivery.toArrow()), folder).read(), "mf"
+        )
 
     assert fills_after({"2020-01": "10", "2020-02": "nd"}) == []
     assert fills_after({"2020-04": "101"}) == [(41,)]

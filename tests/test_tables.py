@@ -32,7 +32,9 @@ def test_a_batch_is_applied_once(spark, folder):
 
 def test_a_failed_write_changes_nothing(spark, folder):
     table = StoredTable(spark, folder, ["gas"]).replace(rows(spark, ("a", 1)))
-    failing = spark.range(8).selectExpr("'a' AS gas", "int(IF(id < 7, id, raise_error('stop'))) AS value")
+    failing = spark.range(8).selectExpr(
+        "'a' AS gas", "int(IF(id < 7, id, raise_error('stop'))) AS value"
+    )
     with pytest.raises(PySparkException):
         table.upsert(failing, "broken")
     assert tuples(table.read()) == [("a", 1)] and not table.has_batch("broken")
@@ -48,7 +50,9 @@ def test_many_upserts_are_folded_into_one_folder(spark, folder, monkeypatch):
 
 
 def test_each_gas_has_a_folder_and_keeps_its_code(spark, folder):
-    table = StoredTable(spark, folder, partition_by=["gas"]).replace(rows(spark, ("007", 1), ("1e3", 2)))
+    table = StoredTable(spark, folder, partition_by=["gas"]).replace(
+        rows(spark, ("007", 1), ("1e3", 2))
+    )
     assert tuples(table.read()) == [("007", 1), ("1e3", 2)]
     assert sorted(path.name for path in Path(folder).glob("*/gas=*")) == ["gas=007", "gas=1e3"]
 

@@ -15,79 +15,90 @@ from zonalis.operators.rules import attach_location, mark_background
 from zonalis.operators.series import drop_missing
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.packing import pack_years, unpack_years
-from zonalis.scale.scratch import checkpoint, materialize
+from zonalis.scale.scratch import materialize
 from zonalis.sources.schemas import SERIES
 
 MIN_VALUES = 24
 
-_FEATURES = ("excess", "roughness", "scatter")
-_CLASSES = {"listed": "is_background", "other": "NOT is_background"}
-
-
-def background_scores(observations: DataFrame, sites: DataFrame, site_rules: DataFrame) -> DataFrame:
-    """``(site, n_values, is_background, score)`` for located stations with ``MIN_VALUES`` values."""
-    described = materialize(_station_features(observations, sites)).withColumn("gas", F.lit("any"))
-    labelled = mark_background(described, site_rules.where("gas IS NULL"))
-
-    shares = {
-        f"{feature}_{name}_{power}": F.expr(f"IF({member} AND isnotnull({feature}), pow({feature}, {power}), 0)")
-        for feature in _FEATURES
-        for name, member in _CLASSES.items()
-        for power in (0, 1, 2)
-    }
-    stations = checkpoint(labelled.withColumns(shares))
-    totals = stations.select(F.struct(*(F.expr(f"sum({name}) AS {name}") for name in shares)))
-    others = stations.withColumn("totals", totals.scalar()).withColumns(
-        {name: F.expr(f"totals.{name} - {name}") for name in shares}
-    )
+_FEATURES = ["excess", "roughness", "scatter"]
+
+# What a station with the value x of a feature adds to that feature's model.
+_SHARES = {
+    "n_listed": "int(is_background AND x IS NOT NULL)",
+    "n_other": "int(NOT is_background AND x IS NOT NULL)",
+    "sum_listed": "IF(is_background, ifnull(x, 0), 0)",
+    "sum_other": "IF(is_background, 0, ifnull(x, 0))",
+    "squares": "ifnull(x * x, 0)",
+}
+
+
+def background_scores(
+    observations: DataFrame, sites: DataFrame, site_rules: DataFrame
+) -> DataFrame:
+    """``(site, n_values, is_background, score)`` for each located station with enough values."""
+    stations = materialize(_station_features(observations, sites)).withColumn("gas", F.lit("any"))
+    labelled = mark_background(stations, site_rules.where("gas IS NULL"))
+    identity = ["site", "n_values", "is_background"]
+    evidence = _held_out_evidence(labelled.unpivot(identity, _FEATURES, "feature", "x"))
     # The features say much the same thing, so their evidence is averaged rather than added.
-    log_odds = sum(_evidence(feature) for feature in _FEATURES) / len(_FEATURES)
-    return others.select("site", "n_values", "is_background", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    return evidence.groupBy(*identity).agg(F.expr("1 / (1 + exp(-avg(evidence))) AS score"))
 
 
-def _evidence(feature: str) -> Column:
-    """The log-likelihood ratio under a common variance; 0 if the feature or a class is absent."""
-    (n1, sum1, squares1), (n0, sum0, squares0) = (
-        [f"{feature}_{name}_{power}" for power in (0, 1, 2)] for name in _CLASSES
+def _held_out_evidence(features: DataFrame) -> DataFrame:
+    """Add each value's log-likelihood ratio under the model of all other stations, or else 0."""
+    totals = features.groupBy("feature").agg(
+        *(F.expr(f"sum({share}) AS {name}") for name, share in _SHARES.items())
+    )
+    # The totals have one row per feature.
+    others = features.join(F.broadcast(totals), "feature").withColumns(
+        {name: F.expr(f"{name} - {share}") for name, share in _SHARES.items()}
+    )
+    residual = "squares - sum_listed * listed - sum_other * other"
+    ratio = "(listed - other) * (x - (listed + other) / 2) / greatest(variance, 1e-9)"
+    return (
+        others.withColumn("listed", F.try_divide("sum_listed", "n_listed"))
+        .withColumn("other", F.try_divide("sum_other", "n_other"))
+        .withColumn("variance", F.expr(f"try_divide({residual}, n_listed + n_other)"))
+        .withColumn("evidence", F.expr(f"ifnull({ratio}, 0)"))
     )
-    mean1, mean0 = f"try_divide({sum1}, {n1})", f"try_divide({sum0}, {n0})"
-    residual = f"{squares1} - {sum1} * {mean1} + {squares0} - {sum0} * {mean0}"
-    variance = f"greatest(try_divide({residual}, {n1} + {n0}), 1e-9)"
-    return F.expr(f"ifnull(({mean1} - {mean0}) * ({feature} - ({mean1} + {mean0}) / 2) / {variance}, 0)")
 
 
 def _station_features(observations: DataFrame, sites: DataFrame) -> DataFrame:
     """Means over all gases and months of a station, each relative to the value itself."""
     values = drop_missing(observations).withColumn("sd", finite("sd"))
     located = attach_location(pack_years(values, SERIES, mf="avg(mf)", sd="avg(sd)"), sites, "year")
-    years = materialize(located.where("lat IS NOT NULL").selectExpr("*", "sin(radians(lat)) AS s"))
-    moments = pack_years(
+    by_month = Window.partitionBy(*SERIES).orderBy("month")
+    bend = 2 * F.col("mf") - F.lag("mf").over(by_month) - F.lead("mf").over(by_month)
+    return (
+        _with_expected_values(materialize(located.where("lat IS NOT NULL")))
+        .withColumn("bend", bend)
+        .groupBy("site")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.asinh(100 * _capped_mean("try_divide(mf, expected) - 1")).alias("excess"),
+            F.log(_capped_mean("abs(try_divide(bend, mf))")).alias("roughness"),
+            F.log(_capped_mean("abs(try_divide(sd, mf))")).alias("scatter"),
+        )
+        .where(f"n_values >= {MIN_VALUES}")
+    )
+
+
+def _with_expected_values(located_years: DataFrame) -> DataFrame:
+    """Each monthly value, and what a line in sin(latitude) through its gas's month ``expected``."""
+    years = located_years.withColumn("s", F.expr("sin(radians(lat))"))
+    sums = pack_years(
         unpack_years(years).where("mf IS NOT NULL"),
         ["gas"],
-        n="count(mf)",
+        n="count(*)",
         sum_s="sum(s)",
         sum_ss="sum(s * s)",
         sum_y="sum(mf)",
         sum_sy="sum(s * mf)",
     )
-    # What a straight line through all stations of the gas and month expects at this latitude.
     slope = "try_divide(n * sum_sy - sum_s * sum_y, n * sum_ss - sum_s * sum_s)"
     expected = F.expr(f"IF(n >= 4, sum_y / n + {slope} * (s - sum_s / n), NULL)")
-    by_month = Window.partitionBy(*SERIES).orderBy("month")
-    bend = 2 * F.col("mf") - F.lag("mf").over(by_month) - F.lead("mf").over(by_month)
-    compared = (
-        unpack_years(join_splittable(years, moments, ["gas", "year"], "inner").repartition(*SERIES))
-        .where("mf IS NOT NULL")
-        .withColumn("expected", expected)
-        .withColumn("bend", bend)
-    )
-    features = compared.groupBy("site").agg(
-        F.count("*").alias("n_values"),
-        F.asinh(100 * _capped_mean("try_divide(mf, expected) - 1")).alias("excess"),
-        F.log(_capped_mean("abs(try_divide(bend, mf))")).alias("roughness"),
-        F.log(_capped_mean("abs(try_divide(sd, mf))")).alias("scatter"),
-    )
-    return features.where(F.col("n_values") >= MIN_VALUES)
+    joined = join_splittable(years, sums, ["gas", "year"], "inner").repartition(*SERIES)
+    return unpack_years(joined).where("mf IS NOT NULL").withColumn("expected", expected)
 
 
 def _capped_mean(share: str) -> Column:

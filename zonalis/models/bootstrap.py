@@ -25,7 +25,10 @@ REPLICATES = 256
 
 
 def bootstrap_network_error(
-    contributing: DataFrame, replicates: int = REPLICATES, seed: int = 0, shard_sites: int = SHARD_SITES
+    contributing: DataFrame,
+    replicates: int = REPLICATES,
+    seed: int = 0,
+    shard_sites: int = SHARD_SITES,
 ) -> DataFrame:
     """``(gas, year, global_mean, network_sd)`` for every complete calendar year.
 

@@ -53,7 +53,8 @@ def low_rank_gapfill(observations: DataFrame, shard_sites: int = SHARD_SITES) ->
     finished = []
     while not state.where(is_moving).isEmpty():
         finished.append(state.where(f"NOT ({is_moving})"))
-        state = materialize(panel.solve(_month_equations, _next_state, _STATE, state.where(is_moving)))
+        moving = state.where(is_moving)
+        state = materialize(panel.solve(_month_equations, _next_state, _STATE, moving))
 
     schema = "site string, month int, mf double, gap_months int, iterations int, settled boolean"
     filled = panel.map_blocks(_fill, schema, parameters=reduce(DataFrame.union, finished, state))
@@ -87,7 +88,8 @@ class _Stations:
         mixes, weights = self.fit(patterns)
         products = _outer_products(mixes)
         right_side = (weights * self.values).T @ mixes
-        return np.column_stack([weights.T @ products, self.gaps.T @ products, right_side, self.gaps.sum(axis=0)])
+        grams, gap_grams = weights.T @ products, self.gaps.T @ products
+        return np.column_stack([grams, gap_grams, right_side, self.gaps.sum(axis=0)])
 
 
 def _outer_products(vectors: np.ndarray) -> np.ndarray:
@@ -109,7 +111,8 @@ def _bridged(patterns: np.ndarray, measured: np.ndarray) -> np.ndarray:
 
 def _step(equations: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, bool]:
     """The patterns moved towards the equations' solution, and whether the fills have settled."""
-    grams, gap_grams, right_side, n_gaps = np.split(equations, np.cumsum([RANK**2, RANK**2, RANK]), 1)
+    widths = [RANK * RANK, RANK * RANK, RANK]
+    grams, gap_grams, right_side, n_gaps = np.hsplit(equations, np.cumsum(widths))
     solved = _bridged(_ridge(grams, right_side), grams[:, 0] > 0)
     movement = np.sum(gap_grams * _outer_products(solved - patterns))
     settled = bool(movement <= n_gaps.sum() * TOLERANCE**2)
@@ -121,7 +124,8 @@ def _fit_one_shard(block: Block) -> Columns:
     angle = 2 * np.pi * np.arange(block.group["first"], block.group["last"] + 1) / 12
     n_sites = stations.seen.sum(axis=0)
     level = stations.values.sum(axis=0) / np.maximum(n_sites, 1)
-    patterns = _bridged(np.column_stack([level, 0.05 * np.cos(angle), 0.05 * np.sin(angle)]), n_sites > 0)
+    guess = np.column_stack([level, 0.05 * np.cos(angle), 0.05 * np.sin(angle)])
+    patterns = _bridged(guess, n_sites > 0)
     iterations, settled = 0, False
     while not settled and iterations < MAX_ITERATIONS:
         patterns, settled = _step(stations.month_equations(patterns), patterns)

@@ -11,12 +11,11 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_date
 from zonalis.operators.series import series_years
 from zonalis.scale.panels import Columns, map_series
-from zonalis.sources.schemas import SERIES
+from zonalis.sources.schemas import SERIES_MONTH
 
 MIN_KNOWN_VALUES = 36
 
@@ -38,9 +37,8 @@ def seasonal_gapfill(observations: DataFrame, hold_out: bool = True) -> DataFram
     schema = "month int, is_known boolean, observed double, filled double"
     months = map_series(series_years(observations), partial(_fill, hold_out=hold_out), schema)
     status = "CASE WHEN is_known THEN 'known' WHEN observed IS NULL THEN 'gap' ELSE 'hidden' END"
-    return months.select(
-        *SERIES, month_date("month").alias("date"), F.expr(status).alias("status"), "observed", "filled"
-    )
+    dated = months.withColumn("date", month_date("month"))
+    return dated.selectExpr(*SERIES_MONTH, f"{status} AS status", "observed", "filled")
 
 
 def site_forecast(observations: DataFrame, end_year: int) -> DataFrame:
@@ -51,7 +49,8 @@ def site_forecast(observations: DataFrame, end_year: int) -> DataFrame:
     """
     schema = "month int, observed double, last_mf double, forecast double"
     months = map_series(series_years(observations), partial(_forecast, end_year=end_year), schema)
-    return months.select(*SERIES, month_date("month").alias("date"), "observed", "last_mf", "forecast")
+    dated = months.withColumn("date", month_date("month"))
+    return dated.select(*SERIES_MONTH, "observed", "last_mf", "forecast")
 
 
 def _fill(month: np.ndarray, mf: np.ndarray, hold_out: bool) -> Columns | None:
@@ -96,9 +95,8 @@ def _predict(month: np.ndarray, mf: np.ndarray, wanted: np.ndarray) -> np.ndarra
 
 
 def _covariance(lag: np.ndarray) -> np.ndarray:
-    cycle = sum(
-        size**2 * np.cos(2 * np.pi * cycles * lag / 12) for cycles, size in enumerate(HARMONIC_SIZES, 1)
-    )
+    angle = 2 * np.pi * lag / 12
+    cycle = sum(size**2 * np.cos(n * angle) for n, size in enumerate(HARMONIC_SIZES, 1))
     return (
         TREND_SIZE**2 * np.exp(-0.5 * (lag / TREND_MONTHS) ** 2)
         + cycle * np.exp(-0.5 * (lag / SEASON_MONTHS) ** 2)

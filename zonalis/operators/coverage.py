@@ -28,7 +28,7 @@ def reporting_sites(observations: DataFrame, site_rules: DataFrame) -> DataFrame
 def site_weights(
     observations: DataFrame, rules: StationRules, band_edge: float = DEFAULT_BAND_EDGE
 ) -> DataFrame:
-    """The latitude, band and weight of every background station; one that moved has a row for each."""
+    """The latitude, band and weight of every background station, at each position it has had."""
     positions = observations.groupBy(*SERIES, finite("lat").alias("lat")).agg(
         F.count("*").alias("n_rows"),
         F.count(finite("mf")).alias("n_values"),
@@ -48,14 +48,16 @@ def blank_year_causes(contributing: DataFrame) -> DataFrame:
     station = ("gas", "band", "site")
     years = materialize(pack_years(contributing, station, n_rows="count(*)")).repartition(*station)
     reported = unpack_years(years).where("n_rows > 0")
+    by_month = Window.partitionBy(*station).orderBy("month")
     silences = (
-        reported.withColumn("next", F.lead("month").over(Window.partitionBy(*station).orderBy("month")))
+        reported.withColumn("next", F.lead("month").over(by_month))
         .where("next > month + 1")
         .selectExpr(*station, "explode(sequence(month + 1, next - 1)) AS month")
     )
 
     counts = pack_years(reported, ["gas"], **{b: f"count_if(band = '{b}')" for b in BANDS})
-    spans = reported.groupBy("gas").agg(F.expr("explode(sequence(min(month), max(month))) AS month"))
+    every_month = F.expr("explode(sequence(min(month), max(month))) AS month")
+    spans = reported.groupBy("gas").agg(every_month)
     blanks = materialize(
         spans.join(unpack_years(counts), ["gas", "month"], "left")
         .unpivot(["gas", "month"], list(BANDS), "band", "n_sites")

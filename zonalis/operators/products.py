@@ -134,7 +134,7 @@ def parse_gas_files(lines: DataFrame) -> DataFrame:
         F.expr("name[0] AS gas"),
         F.expr("name[1] AS period"),
         F.expr("try_cast(fields[0] AS int) AS year"),
-        *(parse_number(f"get(fields, {at})").alias(name) for at, name in enumerate(MEAN_COLUMNS, 1)),
+        *(parse_number(f"get(fields, {n})").alias(name) for n, name in enumerate(MEAN_COLUMNS, 1)),
     )
 
 
@@ -142,7 +142,8 @@ def parse_snapshot_files(lines: DataFrame) -> DataFrame:
     """``(gas, period, year, global_mean)`` from the ``(file, line)`` rows of year-by-gas files."""
     cells = (
         lines.where("NOT startswith(line, '#')")
-        .selectExpr("split(file, '_')[1] AS period", "substring_index(line, ',', 1) AS label", "line")
+        .withColumn("period", F.expr("split(file, '_')[1]"))
+        .withColumn("label", F.substring_index("line", ",", 1))
         .selectExpr("period", "label", "posexplode(split(line, ',')) AS (position, cell)")
         .where("position > 0")
     )

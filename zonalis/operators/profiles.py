@@ -76,16 +76,19 @@ def latitude_curve_means(points: DataFrame) -> DataFrame:
     """
     terms = {"s1": "s", "s2": "s * s", "s3": "s * s * s", "s4": "s * s * s * s"}
     terms |= {"y": "mf", "ys1": "mf * s", "ys2": "mf * s * s"}
+    averages = [f"sum(n_rows * {term}) / sum(n_rows) AS {name}" for name, term in terms.items()]
     moments = (
         points.withColumn("s", F.expr("sin(radians(lat))"))
         .groupBy("gas", "date")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr(f"count(*) >= {MIN_LATITUDES} AND least(max(lat), -min(lat)) >= {MIN_REACH} AS spans"),
-            *(F.expr(f"sum(n_rows * {term}) / sum(n_rows) AS {name}") for name, term in terms.items()),
+            F.expr("count(*) AS n_latitudes"),
+            F.expr("least(max(lat), -min(lat)) AS reach"),
+            *map(F.expr, averages),
         )
+        .where(f"n_latitudes >= {MIN_LATITUDES} AND reach >= {MIN_REACH}")
     )
-    covariances = moments.where("spans").selectExpr(
+    covariances = moments.selectExpr(
         "*",
         "s2 - s1 * s1 AS c11",
         "s3 - s1 * s2 AS c12",

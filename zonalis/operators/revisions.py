@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
-from zonalis.scale.ordering import with_neighbours
 from zonalis.scale.joins import join_splittable
+from zonalis.scale.ordering import with_neighbours
 from zonalis.sources.schemas import SERIES_MONTH
 
 VALUE_COLUMNS = ("mf", "sd", "lat", "n")
@@ -83,10 +83,9 @@ def as_known_on(observations: DataFrame, revisions: DataFrame, days: Sequence[da
 
 def revision_history(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of every revised month: when it held and which value it replaced."""
-    cleaned = clean_revisions(revisions).select("revision_id", *SERIES_MONTH, "op", "mf", "issued_at")
-    versions = with_neighbours(
-        cleaned.distinct(), SERIES_MONTH, ["issued_at", "revision_id"], F.struct("issued_at", "mf")
-    )
+    order = ["issued_at", "revision_id"]
+    distinct = clean_revisions(revisions).select(*SERIES_MONTH, *order, "op", "mf").distinct()
+    versions = with_neighbours(distinct, SERIES_MONTH, order, F.struct("issued_at", "mf"))
     revised_months = revisions.select(*SERIES_MONTH).distinct()
     revised = join_splittable(observations, revised_months, SERIES_MONTH, "left_semi")
     originals = revised.groupBy(*SERIES_MONTH).agg(

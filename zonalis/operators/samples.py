@@ -50,7 +50,8 @@ def flask_pair_means(samples: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.expr("avg(mf) AS mf"),
         F.expr("max(mf) - min(mf) AS spread"),
     )
-    return pairs.selectExpr("*", f"IF(n_flasks > 1, spread <= {tolerance} * abs(mf), NULL) AS agrees")
+    agrees = F.expr(f"IF(n_flasks > 1, spread <= {tolerance} * abs(mf), NULL)")
+    return pairs.withColumn("agrees", agrees)
 
 
 def flask_insitu_match(samples: DataFrame, max_seconds: int = 7200) -> DataFrame:
@@ -74,10 +75,10 @@ def flask_insitu_match(samples: DataFrame, max_seconds: int = 7200) -> DataFrame
     )
     since = seconds_between("previous.sampled_at", "sampled_at")
     until = seconds_between("sampled_at", "following.sampled_at")
-    nearest = F.when(since == F.least(since, until), F.col("previous")).otherwise(F.col("following"))
-    matched = timeline.where("is_flask").withColumn(
-        "reading", F.when(F.least(since, until) <= max_seconds, nearest)
-    )
+    apart = F.least(since, until)
+    nearest = F.when(since == apart, F.col("previous")).otherwise(F.col("following"))
+    reading = F.when(apart <= max_seconds, nearest)
+    matched = timeline.where("is_flask").withColumn("reading", reading)
     return matched.select(
         "sample_id",
         *SERIES,

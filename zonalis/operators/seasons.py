@@ -55,10 +55,10 @@ def seasonal_shapes(observations: DataFrame) -> DataFrame:
 
 
 def tracer_correlation(observations: DataFrame, tracer: str, min_months: int = 12) -> DataFrame:
-    """Correlate each series' twelve-month changes with those of the ``tracer`` gas at its station."""
+    """Correlate each series' twelve-month changes with the ``tracer`` gas's at its station."""
     is_tracer = F.col("gas") == tracer
-    traced = _yearly_changes(observations.where(is_tracer)).selectExpr("site", "month", "change AS x")
-    changes = _yearly_changes(observations.where(~is_tracer)).withColumnRenamed("change", "y")
+    traced = _yearly_changes(observations.where(is_tracer), "x").drop("gas")
+    changes = _yearly_changes(observations.where(~is_tracer), "y")
     moments = (
         join_splittable(changes, traced, ["site", "month"], "inner")
         .groupBy(*SERIES)
@@ -77,6 +77,6 @@ def tracer_correlation(observations: DataFrame, tracer: str, min_months: int = 1
     )
 
 
-def _yearly_changes(observations: DataFrame) -> DataFrame:
+def _yearly_changes(observations: DataFrame, name: str) -> DataFrame:
     change = F.col("mf") - F.max("mf").over(months_around(-12, -12))
-    return monthly_values(observations).select(*SERIES, "month", change.alias("change")).dropna()
+    return monthly_values(observations).select(*SERIES, "month", change.alias(name)).dropna()

@@ -57,7 +57,9 @@ def rule_sensitivity(observations: DataFrame, rules: StationRules, settings: Set
     )
 
 
-def annual_uncertainty(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
+def annual_uncertainty(
+    observations: DataFrame, rules: StationRules, settings: Settings
+) -> DataFrame:
     """Propagate the rows' spreads, taken as independent, to each complete year's global mean.
 
     A row without ``sd`` borrows the mean ``sd`` of its series, or 0 if the series has none.
@@ -104,7 +106,8 @@ def leave_one_site_out(contributing: DataFrame) -> DataFrame:
     )
 
     # If only light stations remain, their own sums are exact where the difference is rounding.
-    others_mean = f"""IF(own_weight >= {_LIGHT_WEIGHT} AND weight - own_weight < {_LIGHT_WEIGHT} / 2,
+    leaves_light = f"own_weight >= {_LIGHT_WEIGHT} AND weight - own_weight < {_LIGHT_WEIGHT / 2}"
+    others_mean = f"""IF({leaves_light},
                          try_divide(light_mf, light),
                          try_divide(weighted_mf - own_weighted_mf, weight - own_weight))"""
     effects = (

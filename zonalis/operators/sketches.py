@@ -27,9 +27,8 @@ def approx_band_quantiles(
 ) -> DataFrame:
     """The count and the 5th, 50th and 95th percentile of usable samples by gas, band and year."""
     located = attach_location(usable_samples(samples), sites, "sample_id").where("lat IS NOT NULL")
-    groups = located.groupBy(
-        "gas", latitude_band("lat", band_edge).alias("band"), F.expr("year(date(sampled_at)) AS year")
-    )
+    band = latitude_band("lat", band_edge).alias("band")
+    groups = located.groupBy("gas", band, F.expr("year(date(sampled_at)) AS year"))
     quantiles = F.percentile_approx("mf", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return groups.agg(
         F.count("*").alias("n"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES))

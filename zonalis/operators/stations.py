@@ -43,55 +43,63 @@ def outlier_months(
 
 
 def step_changes(
-    observations: DataFrame, sites: DataFrame, band_edge: float = DEFAULT_BAND_EDGE, min_side: int = 12
+    observations: DataFrame,
+    sites: DataFrame,
+    band_edge: float = DEFAULT_BAND_EDGE,
+    min_side: int = 12,
 ) -> DataFrame:
     """Each series' most likely calibration step, with at least ``min_side`` months on each side.
 
     A series is divided by the mean of the other stations in its band, which removes trend and
     season. The step is the split of these ratios that explains most of their variance.
     """
+    splits = _splits(_ratios_to_band(observations, sites, band_edge), min_side)
+    score = F.expr("sqrt(n_before * n_after) * abs(ratio_after - ratio_before)")
+    # Scores that differ only by rounding are ties, and these go to the earliest split.
+    best = (
+        splits.withColumn("score", score)
+        .withColumn("top_score", F.max("score").over(Window.partitionBy(*SERIES)))
+        .where("score >= top_score - 1e-11 * (abs(ratio_before) + abs(ratio_after))")
+    )
+    details = [name for name in splits.columns if name not in SERIES]
+    return best.groupBy(*SERIES).agg(*(F.min_by(name, "n_before").alias(name) for name in details))
+
+
+def _ratios_to_band(observations: DataFrame, sites: DataFrame, band_edge: float) -> DataFrame:
+    """``(gas, site, date, ratio)``: each value over the mean of the other stations in its band."""
     located = attach_location(series_years(observations), sites, "year").where("lat IS NOT NULL")
     years = materialize(located.withColumn("band", latitude_band("lat", band_edge)).drop("lat"))
     totals = pack_years(
         unpack_years(years), ["gas", "band"], total="sum(mf)", size="sum(abs(mf))", n="count(mf)"
     )
     # What is left of the total after subtracting a value is zero if it is within rounding of zero.
-    ratios = (
+    return (
         unpack_years(join_splittable(years, totals, _BAND_YEAR, "inner").repartition(*SERIES))
         .where("n > 1 AND abs(total - mf) > 1e-14 * size")
         .selectExpr(*SERIES_MONTH, "mf / ((total - mf) / (n - 1)) AS ratio")
     )
 
+
+def _splits(ratios: DataFrame, min_side: int) -> DataFrame:
+    """Every way to cut a series in two, with the size and mean of each side, from running sums."""
     by_date = Window.partitionBy(*SERIES).orderBy("date")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = (
-        ratios.select(
-            *SERIES,
-            F.lead("date").over(by_date).alias("change_date"),
-            F.row_number().over(by_date).alias("n_before"),
-            F.sum("ratio").over(so_far).alias("sum_before"),
-            F.count("*").over(whole).alias("n"),
-            F.sum("ratio").over(whole).alias("sum_all"),
-        )
-        .where(f"n_before BETWEEN {min_side} AND n - {min_side}")
-        .selectExpr(
-            *SERIES,
-            "change_date",
-            "n_before",
-            "int(n - n_before) AS n_after",
-            "sum_before / n_before AS ratio_before",
-            "(sum_all - sum_before) / (n - n_before) AS ratio_after",
-        )
+    sums = ratios.select(
+        *SERIES,
+        F.lead("date").over(by_date).alias("change_date"),
+        F.row_number().over(by_date).alias("n_before"),
+        F.sum("ratio").over(by_date).alias("sum_before"),
+        F.count("*").over(whole).alias("n"),
+        F.sum("ratio").over(whole).alias("sum_all"),
     )
-    # Scores that differ only by rounding are ties, and these go to the earliest split.
-    best = (
-        splits.withColumn("score", F.expr("sqrt(n_before * n_after) * abs(ratio_after - ratio_before)"))
-        .withColumn("top_score", F.max("score").over(Window.partitionBy(*SERIES)))
-        .where("score >= top_score - 1e-11 * (abs(ratio_before) + abs(ratio_after))")
+    return sums.where(f"n_before BETWEEN {min_side} AND n - {min_side}").selectExpr(
+        *SERIES,
+        "change_date",
+        "n_before",
+        "int(n - n_before) AS n_after",
+        "sum_before / n_before AS ratio_before",
+        "(sum_all - sum_before) / (n - n_before) AS ratio_after",
     )
-    details = [name for name in splits.columns if name not in SERIES]
-    return best.groupBy(*SERIES).agg(*(F.min_by(name, "n_before").alias(name) for name in details))
 
 
 def site_band_bias(

@@ -61,8 +61,8 @@ def fastest_growing_gases(years: DataFrame, span: int = 3, places: int = 10) ->
         .withColumn("growth_pct", F.expr(f"100 * (pow(end_mean / start_mean, 1 / {span}) - 1)"))
     )
     place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("growth_pct"), "gas"))
-    ranked = rates.select("year", place.alias("place"), "gas", "start_mean", "end_mean", "growth_pct")
-    return ranked.where(F.col("place") <= places)
+    leaders = rates.withColumn("place", place).where(f"place <= {places}")
+    return leaders.select("year", "place", "gas", "start_mean", "end_mean", "growth_pct")
 
 
 def hemispheric_gradient(monthly: DataFrame) -> DataFrame:

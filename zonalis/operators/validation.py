@@ -68,7 +68,8 @@ def fault_counts(obs_long: DataFrame, offending: DataFrame) -> DataFrame:
     counted = (*ROW_FAULTS, "surplus_rows", "conflicting_keys")
     faults = keys.groupBy("gas").agg(*(F.sum(name).alias(name) for name in counted))
     sizes = obs_long.groupBy("gas").agg(F.count("*").alias("n_rows"))
-    return sizes.join(faults, "gas", "left").fillna(0).selectExpr("*", "surplus_rows = 0 AS keys_unique")
+    counts = sizes.join(faults, "gas", "left").fillna(0)
+    return counts.withColumn("keys_unique", F.expr("surplus_rows = 0"))
 
 
 def rule_problems(
@@ -82,9 +83,10 @@ def rule_problems(
     overridden = rules.lat_overrides.select(*SERIES)
     ruled_gases = rules.site_rules.select("gas").union(overridden.select("gas")).dropna().distinct()
     named = listed.union(overridden).distinct()
+    unknown = lookup(named, sites.select("site"), ["site"], "left_anti", spread_by="gas")
     own_overrides = mark_background(overridden.where("gas IS NOT NULL"), rules.site_rules)
     findings = {
-        "unknown_site": (lookup(named, sites.select("site"), ["site"], "anti", spread_by="gas"), "site"),
+        "unknown_site": (unknown, "site"),
         "repeated_site": (listed.groupBy(*SERIES).count().where("count > 1"), "site"),
         "unlisted_gas": (ruled_gases.join(catalog, "gas", "left_anti"), "string(NULL)"),
         "idle_override": (own_overrides.where("NOT is_background"), "site"),
@@ -114,7 +116,8 @@ def _uncovered_bands(
         .withColumn("lat", F.coalesce("weight_lat", finite("lat")))
         .select("site", F.when(F.isnotnull("lat"), latitude_band("lat", band_edge)).alias("band"))
     )
-    lists = listed_sites(rules.site_rules).fillna(_DEFAULT_LIST).toDF("list_name", "site").distinct()
+    entries = listed_sites(rules.site_rules).fillna(_DEFAULT_LIST, ["gas"])
+    lists = entries.withColumnRenamed("gas", "list_name").distinct()
     members = lookup(lists, placed, ["site"], "inner", spread_by="list_name")
     everyone = placed.withColumn("list_name", F.lit(_EVERY_SITE))
     list_counts = members.unionByName(everyone).groupBy("list_name", "band").count()
@@ -133,7 +136,8 @@ def _uncovered_bands(
         "gas", F.expr(in_force).alias("list_name"), every_band().alias("band")
     )
     counted = lookup(gases, list_counts, ["list_name", "band"], spread_by="gas")
-    return counted.join(moves, ["gas", "band"], "left").where("ifnull(count, 0) + ifnull(gained, 0) = 0")
+    adjusted = counted.join(moves, ["gas", "band"], "left").fillna(0)
+    return adjusted.where("count + gained = 0")
 
 
 def wide_cell_audit(obs_wide: DataFrame) -> DataFrame:
@@ -143,7 +147,8 @@ def wide_cell_audit(obs_wide: DataFrame) -> DataFrame:
         wide.cells_by_gas(obs_wide)
         .withColumn("is_number", parse_number("mf_text").isNotNull())
         .withColumn("number_at", F.when(F.col("is_number"), F.row_number().over(by_date)))
-        .withColumn("gap", F.col("number_at") - F.expr("lag(number_at) IGNORE NULLS").over(by_date) - 1)
+        .withColumn("last_number_at", F.expr("lag(number_at) IGNORE NULLS").over(by_date))
+        .withColumn("gap", F.expr("number_at - last_number_at - 1"))
     )
     audit = cells.groupBy(*SERIES).agg(
         F.expr("count_if(is_number) AS n_numbers"),
@@ -179,7 +184,8 @@ def supplied_summary_audit(
 ) -> DataFrame:
     """Compare the supplier's ``global`` column, year by year, with the mean of its stations."""
     filled = interpolate(wide.cell_values(wide.cells_by_gas(obs_wide)), ["mf"])
-    computed = bands.monthly_means(bands.background_values(attach_location(filled, sites), rules, band_edge))
+    weighted = bands.background_values(attach_location(filled, sites), rules, band_edge)
+    computed = bands.monthly_means(weighted)
     supplied = obs_wide.select("gas", "date", parse_number("string(global)").alias("supplied"))
     months = computed.join(supplied, ["gas", "date"]).dropna(subset=["global_mean", "supplied"])
     return months.groupBy("gas", F.year("date").alias("year")).agg(

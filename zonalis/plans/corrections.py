@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from zonalis.functions.values import finite
 from zonalis.operators import annual, bands, revisions
 from zonalis.operators.annual import ANNUAL_KEY
-from zonalis.scale.joins import join_splittable, lookup
 from zonalis.operators.revisions import STANDING_COLUMNS, VALUE_COLUMNS
 from zonalis.plans.annual_store import MONTH_KEY, AnnualStore
+from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.scratch import checkpoint
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
 from zonalis.sources.schemas import SERIES_MONTH
-from zonalis.scale.scratch import checkpoint
 from zonalis.sources.tables import StoredTable
 
 # Half a unit of the last published decimal.
@@ -81,7 +81,7 @@ class IncrementalAnnualMeans:
         return self
 
     def apply(self, name: str, batch: DataFrame) -> IncrementalAnnualMeans:
-        """Take in a batch. One that was applied is skipped, and one that was stopped is finished."""
+        """Take in a batch; one that was applied is skipped, one that was stopped is finished."""
         self.initialize()
         name = f"revisions_{name}"
         if self._store.annual.has_batch(name):
@@ -127,7 +127,8 @@ def release_diff(network: Network, settings: Settings) -> DataFrame:
     """The global annual means that the standing revisions would gain, lose or visibly change."""
     revised_gases = network["obs_revisions"].select("gas").distinct()
     affected = lookup(network["obs_long"], revised_gases, ["gas"], "left_semi", spread_by="date")
-    monthly = _monthly_vintages(network.replacing(obs_long=affected), [date.min, date.max], settings)
+    before_and_after = [date.min, date.max]
+    monthly = _monthly_vintages(network.replacing(obs_long=affected), before_and_after, settings)
     labelled = annual.label_windows(monthly.selectExpr("*", f"known_at = '{date.max}' AS is_new"))
     both = (
         annual.window_averages(labelled, ["gas", "is_new"])
@@ -148,6 +149,6 @@ def _monthly_vintages(network: Network, days: Sequence[date], settings: Settings
     rows = revisions.as_known_on(network["obs_long"], network["obs_revisions"], days)
     kept = annual.year_cutoff(rows, settings.end_year)
     weighted = bands.contributing_values(kept, network.rules, settings.band_edge)
-    weights = {day: f"IF(DATE '{day}' BETWEEN first_day AND last_day, weight, NULL)" for day in days}
-    scenarios = {str(day): (F.col("band"), F.expr(weight)) for day, weight in weights.items()}
-    return bands.scenario_means(weighted, scenarios).withColumn("known_at", F.expr("date(scenario)"))
+    held_on = "IF(DATE '{}' BETWEEN first_day AND last_day, weight, NULL)"
+    scenarios = {str(day): (F.col("band"), F.expr(held_on.format(day))) for day in days}
+    return bands.scenario_means(weighted, scenarios).withColumn("known_at", F.to_date("scenario"))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.operators.gaps import interpolate
-from zonalis.scale.joins import lookup
-from zonalis.scale.ordering import with_neighbours
 from zonalis.operators.routing import catalog_programs
 from zonalis.operators.rules import attach_location
 from zonalis.plans import means
+from zonalis.scale.joins import lookup
+from zonalis.scale.ordering import with_neighbours
+from zonalis.scale.scratch import materialize
 from zonalis.settings import Settings
 from zonalis.sources import downloads
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM, Network
-from zonalis.scale.scratch import materialize
 from zonalis.sources.tables import StoredTable
 
 
@@ -51,7 +51,8 @@ def annual_means_from_files(
     quarantine(opened, folder)
 
     catalog = catalog_programs(network["gas_catalog"])
-    choice = materialize(catalog.join(downloads.newest_readable(opened), ["gas", "program"], "left"))
+    newest = downloads.newest_readable(opened)
+    choice = materialize(catalog.join(newest, ["gas", "program"], "left"))
     unserved = choice.where("file_id IS NULL").select(*catalog.columns)
     StoredTable(spark, f"{folder}/gases_without_download").replace(unserved)
 
@@ -87,7 +88,8 @@ def download_diff(files: DataFrame) -> DataFrame:
     compared = downloads.read_headers(files.join(sides, "file_id", "left_semi"))
     values = downloads.station_values(downloads.check_lines(compared))
     values = lookup(values, sides, ["file_id"], "inner", spread_by="line_no")
-    new_line, old_line = "IF(file_id = newer_id, line_no, NULL)", "IF(file_id != newer_id, line_no, NULL)"
+    new_line = "IF(file_id = newer_id, line_no, NULL)"
+    old_line = "IF(file_id = newer_id, NULL, line_no)"
     keys = values.groupBy("newer_id", "site", "date").agg(
         F.expr(f"count({new_line}) > 0 AS in_new"),
         F.expr(f"count({old_line}) > 0 AS in_old"),

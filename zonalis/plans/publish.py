@@ -11,10 +11,10 @@ from zonalis.functions.months import PERIODS
 from zonalis.operators import products, routing
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.plans import means
+from zonalis.scale.scratch import checkpoint
 from zonalis.settings import Settings
 from zonalis.sources import files
 from zonalis.sources.network import Network
-from zonalis.scale.scratch import checkpoint
 from zonalis.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ class Release:
 
     def write_gas_files(self, annual: DataFrame, network: Network, settings: Settings) -> None:
         """Write the two yearly files of every gas in ``annual``."""
-        pieces = products.gas_file_pieces(annual, header_template(network, "per_gas"), settings.as_of)
+        template = header_template(network, "per_gas")
+        pieces = products.gas_file_pieces(annual, template, settings.as_of)
         files.write_text_files(pieces, self.data_files, products.GAS_FILE_ORDER)
 
     def write_snapshots(self, annual: DataFrame, network: Network, settings: Settings) -> None:
@@ -50,6 +51,16 @@ class Release:
         pieces = products.snapshot_file_pieces(annual, catalog, template, settings.as_of)
         files.write_text_files(pieces, self.folder, products.SNAPSHOT_FILE_ORDER)
 
+    def report_skipped_gases(self, annual: DataFrame, network: Network) -> None:
+        """List the catalog gases that ``annual`` lacks, with their row counts in both sources."""
+        counts = routing.source_row_counts(
+            network["obs_long"], network["obs_wide"], network["gas_catalog"]
+        )
+        skipped = counts.join(annual.select("gas").distinct(), "gas", "left_anti")
+        report = self.gases_without_data.replace(skipped)
+        if n_skipped := report.read().count():
+            log.warning("No data for %d catalog gases; see %s", n_skipped, report.path)
+
     def gas_file_lines(self) -> DataFrame:
         """The lines of the per-gas files, as :func:`files.read_text_lines` gives them."""
         return files.read_text_lines(self.spark, [self.data_files], products.GAS_FILE % ("*", "*"))
@@ -74,13 +85,7 @@ def publish_all(network: Network, folder: str, settings: Settings) -> Release:
     """
     release = Release(network.spark, folder)
     annual = checkpoint(means.catalog_annual_means(network, settings))
-
-    counts = routing.source_row_counts(network["obs_long"], network["obs_wide"], network["gas_catalog"])
-    skipped = counts.join(annual.select("gas").distinct(), "gas", "left_anti")
-    report = release.gases_without_data.replace(skipped)
-    if n_skipped := report.read().count():
-        log.warning("No data for %d catalog gases; they are listed in %s", n_skipped, report.path)
-
+    release.report_skipped_gases(annual, network)
     if not annual.isEmpty():
         release.write_gas_files(annual, network, settings)
         release.chart_data.replace(chart_data(annual, network, settings))
@@ -123,11 +128,10 @@ def header_template(network: Network, product: str) -> str:
 def _only_gas(network: Network, gas: str) -> Network:
     """A network whose catalog is this gas alone, with the filter placed on both source scans."""
     is_gas = F.col("gas") == gas
-    entry = network["gas_catalog"].where(is_gas).agg(
-        F.lit(gas).alias("gas"), F.max("ordinal").alias("ordinal"), F.max("program").alias("program")
-    )
+    # An aggregate has one row even if the catalog has none, and a null program is the long one.
+    own = (F.lit(gas).alias("gas"), *(F.max(name).alias(name) for name in ("ordinal", "program")))
     return network.replacing(
-        gas_catalog=entry,
+        gas_catalog=network["gas_catalog"].where(is_gas).agg(*own),
         obs_long=network["obs_long"].where(is_gas),
         obs_wide=network["obs_wide"].where(is_gas),
     )

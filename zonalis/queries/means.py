@@ -36,10 +36,10 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual.month_coverage(means.catalog_months(Network(spark, data_dir), SETTINGS))
 
 
-_MONTH_COUNTS = """
+_MONTH_COUNTS = f"""
     count(hn)::INT AS hn_months, count(ln)::INT AS ln_months, count(ls)::INT AS ls_months,
     count(hs)::INT AS hs_months, count(global_mean)::INT AS global_months,
-    least(count(hn), count(ln), count(ls), count(hs)) = 12 AS complete"""
+    {sql.IS_COMPLETE} AS complete"""
 
 MONTH_COVERAGE_SQL = f"SELECT * FROM {sql.annual(sql.CATALOG_MONTHS, _MONTH_COUNTS)}"
 

@@ -124,7 +124,8 @@ spans AS (SELECT gas, unnest(generate_series(min(date), max(date), INTERVAL 1 MO
           FROM counted GROUP BY gas),
 blanks AS (SELECT gas, band, date FROM spans, {sql.BAND_NAMES}
            EXCEPT SELECT gas, band, date FROM counted),
-records AS (SELECT gas, band, site, min(date) AS since, max(date) AS until FROM counted GROUP BY ALL)
+records AS (SELECT gas, band, site, min(date) AS since, max(date) AS until
+            FROM counted GROUP BY ALL)
 SELECT b.*, coalesce(list(site ORDER BY site) FILTER (site IS NOT NULL), []) AS silent_sites
 FROM blanks b LEFT JOIN records r
   ON r.gas = b.gas AND r.band = b.band AND since < date AND date < until

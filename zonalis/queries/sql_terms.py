@@ -13,9 +13,9 @@ SETTLED = f"year(date) <= {SETTINGS.end_year}"
 MEANS = ("hn", "ln", "ls", "hs", "global_mean")
 MEAN_LIST = ", ".join(MEANS)
 AVERAGES = ", ".join(f"avg({name}) AS {name}" for name in MEANS)
+IS_COMPLETE = "least(count(hn), count(ln), count(ls), count(hs)) = 12"
 STRICT_AVERAGES = ", ".join(
-    f"CASE WHEN least(count(hn), count(ln), count(ls), count(hs)) = 12 THEN avg({name}) END AS {name}"
-    for name in MEANS
+    f"CASE WHEN {IS_COMPLETE} THEN avg({name}) END AS {name}" for name in MEANS
 )
 BAND_NAMES = "(VALUES ('HN'), ('LN'), ('LS'), ('HS')) band_names(band)"
 
@@ -58,7 +58,7 @@ def is_background(gas: str, site: str) -> str:
 
 
 def anchored(source: str, value: str = "mf") -> str:
-    """The rows with ``t0, v0, t1, v1``: the nearest value of the series on each side, or its own."""
+    """The rows with ``t0, v0, t1, v1``: their own value, or else the nearest on each side."""
     dated = f"CASE WHEN {value} IS NOT NULL THEN date END"
     return f"""(
         SELECT *, max({dated}) OVER earlier AS t0, arg_max({value}, date) OVER earlier AS v0,

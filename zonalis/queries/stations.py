@@ -109,7 +109,8 @@ WITH RECURSIVE links AS (
     SELECT a.site AS here, b.site AS there FROM {_PLACED_SITES} a, {_PLACED_SITES} b
     WHERE {sql.distance_km("a", "b")} <= 25),
 reached AS (
-    SELECT site, site AS here FROM sites UNION SELECT site, there FROM reached JOIN links USING (here))
+    SELECT site, site AS here FROM sites
+    UNION SELECT site, there FROM reached JOIN links USING (here))
 SELECT site, min(here) AS group_site, count(*) OVER (PARTITION BY min(here)) AS group_size
 FROM reached GROUP BY site
 """

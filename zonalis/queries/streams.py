@@ -21,7 +21,8 @@ def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SOURCE_FILES_SQL = f"""{PARSED_DOWNLOADS_SQL}
-SELECT file_id, line_no, site, gas, program, date, mf, sd FROM loaded SEMI JOIN newest USING (file_id)
+SELECT file_id, line_no, site, gas, program, date, mf, sd
+FROM loaded SEMI JOIN newest USING (file_id)
 """
 
 
@@ -58,7 +59,8 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LIVE_VALUES = ", ".join(
-    f"CASE WHEN op <> 'delete' THEN {sql.finite(name)} END AS {name}" for name in ("mf", "sd", "lat")
+    f"CASE WHEN op <> 'delete' THEN {sql.finite(name)} END AS {name}"
+    for name in ("mf", "sd", "lat")
 )
 
 STREAM_APPLY_REVISIONS_SQL = f"""

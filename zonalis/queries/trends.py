@@ -37,7 +37,8 @@ PEAK_AND_DECLINE_SQL = f"""
 WITH known AS {_CATALOG_YEARS}
 SELECT gas, count(*)::INT AS n_years, first(year ORDER BY global_mean DESC, year) AS peak_year,
        max(global_mean) AS peak_mean, max(year) AS latest_year,
-       arg_max(global_mean, year) AS latest_mean, latest_mean / nullif(peak_mean, 0) AS share_of_peak,
+       arg_max(global_mean, year) AS latest_mean,
+       latest_mean / nullif(peak_mean, 0) AS share_of_peak,
        list_position(list(coalesce(global_mean < earlier, false) ORDER BY year DESC), false) - 1
            AS years_falling
 FROM known LEFT JOIN (SELECT gas, year + 1 AS year, global_mean AS earlier FROM known)
@@ -145,7 +146,8 @@ WITH known AS {sql.SETTLED_SERIES},
 changes AS (
     SELECT a.gas, a.site, a.month, a.mf - b.mf AS change
     FROM known a JOIN known b ON (a.gas, a.site, a.month) = (b.gas, b.site, b.month + 12))
-SELECT y.gas, site, count(*)::INT AS months, {sql.finite("corr(y.change, x.change)")} AS correlation,
+SELECT y.gas, site, count(*)::INT AS months,
+       {sql.finite("corr(y.change, x.change)")} AS correlation,
        {sql.finite("regr_slope(y.change, x.change)")} AS slope
 FROM changes y JOIN changes x USING (site, month)
 WHERE x.gas = '{LEAD_GAS}' AND y.gas <> x.gas GROUP BY ALL HAVING count(*) >= 12

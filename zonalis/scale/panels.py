@@ -152,7 +152,11 @@ class Panel:
         the task that summarizes it; the summaries of a larger one are added in a tree.
         """
         keys = self._keys
-        whole = self.map_blocks(lambda b: finish(summarize(b), b.group), schema, "shards = 1", parameters)
+
+        def solve_alone(block: Block) -> Columns:
+            return finish(summarize(block), block.group)
+
+        whole = self.map_blocks(solve_alone, schema, "shards = 1", parameters)
         if self._most_shards == 1:
             return whole
 
@@ -215,5 +219,5 @@ def _add_summaries(branch: pa.Table) -> pa.Table:
 
 def _to_table(columns: Columns, layout: pa.Schema) -> pa.Table:
     """The columns in the given types, with NaN as null."""
-    arrays = [pa.array(column, field.type, from_pandas=True) for column, field in zip(columns, layout)]
+    arrays = [pa.array(data, kind, from_pandas=True) for data, kind in zip(columns, layout.types)]
     return pa.table(arrays, schema=layout)

@@ -72,7 +72,7 @@ def newest_readable(opened: DataFrame) -> DataFrame:
 
 
 def check_lines(opened: DataFrame) -> DataFrame:
-    """One row per data line, and per unreadable file, with the ``reason`` it is refused, or null."""
+    """One row per data line and per unreadable file, with the ``reason`` if it is refused."""
     unreadable = "IF(header_no = 0, 'empty_file', 'bad_header')"
     lines = (
         opened.selectExpr(

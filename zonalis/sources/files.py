@@ -66,7 +66,8 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     encoded = pieces.select("file", F.col("text").cast("binary"))
     filesystem.create_dir(drafts)
     try:
-        encoded.mapInArrow(write_partition, "file string").write.format("noop").mode("append").save()
+        writing = encoded.mapInArrow(write_partition, "file string")
+        writing.write.format("noop").mode("append").save()
     finally:
         filesystem.delete_dir(drafts)
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonalis.scale.scratch import is_local
 from zonalis.sources.schemas import COLUMNS, conform
 
 # The two measurement programs: one delivers obs_long, the other obs_wide.
@@ -71,8 +74,9 @@ def small_table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFr
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet. A single local file states its schema without the job Spark would run for it."""
-    if not os.path.isfile(path):
-        return spark.read.parquet(path)
-    schema = from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True)
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet, sparing the job that finds the schema if one local footer has it."""
+    reader = spark.read
+    if os.path.isfile(path) and is_local(spark):
+        with suppress(PySparkTypeError):
+            reader.schema(from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True))
+    return reader.parquet(path)

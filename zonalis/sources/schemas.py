@@ -116,7 +116,8 @@ def station_columns(names: Sequence[str]) -> list[str]:
     cells = set(names) - {*COLUMNS["obs_wide"], *summary_columns(names)}
     sites = {name for name in cells if not name.endswith(SD_SUFFIX)}
     partners = {site + SD_SUFFIX for site in sites}
-    absent = (partners - cells) | {name.removesuffix(SD_SUFFIX) for name in cells - sites - partners}
+    orphans = cells - sites - partners
+    absent = (partners - cells) | {name.removesuffix(SD_SUFFIX) for name in orphans}
     if absent:
         raise SchemaError(f"obs_wide: station columns come in pairs; missing {sorted(absent)}")
     return sorted(sites)

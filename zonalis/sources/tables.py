@@ -94,7 +94,8 @@ class StoredTable:
         )
         latest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
         untouched = join_splittable(base, latest, self.keys, "left_anti")
-        changed = join_splittable(changes.where("NOT _removed"), latest, latest.columns, "left_semi")
+        written = changes.where("NOT _removed")
+        changed = join_splittable(written, latest, latest.columns, "left_semi")
         return untouched.select(*base.columns).union(changed.select(*base.columns))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:

@@ -11,7 +11,11 @@ from zonalis.sources.schemas import conform
 
 
 def read_feed(
-    spark: SparkSession, name: str, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """The Parquet files arriving in ``folder``, as a checked stream of the input table ``name``."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -19,7 +23,7 @@ def read_feed(
 
 
 def replay(name: str, table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill: deliver a table unchanged to a new ``folder`` and read it in about so many batches."""
+    """Backfill: copy a table to a new ``folder`` and stream it in about so many batches."""
     spark = table.sparkSession
     rows_per_file = max(1, math.ceil(table.count() / batches))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)

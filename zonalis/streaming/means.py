@@ -24,7 +24,7 @@ def maintain_monthly_means(
 def maintain_annual_means(
     observations: DataFrame, rules: StationRules, folder: str, settings: Settings
 ) -> StoredTable:
-    """Keep ``folder/annual`` current: a mean appears with its last month and follows late values."""
+    """Keep ``folder/annual`` current: a mean appears with its last month, then is amended."""
     store = AnnualStore(observations.sparkSession, folder)
     kept = annual.year_cutoff(observations, settings.end_year)
     handle_each_batch(_monthly_updates(kept, rules, settings), folder, store.amend)

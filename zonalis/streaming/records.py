@@ -30,8 +30,8 @@ def maintain_current_downloads(files: DataFrame, folder: str) -> StoredTable:
         winners = downloads.newest_readable(arrivals)
         if current.exists():
             known = current.read().selectExpr(*keys, "struct(fetched_at, file_id) AS known")
-            rivals = winners.join(known, keys, "left")
-            winners = rivals.where("known IS NULL OR struct(fetched_at, file_id) > known").drop("known")
+            is_newer = "known IS NULL OR struct(fetched_at, file_id) > known"
+            winners = winners.join(known, keys, "left").where(is_newer).drop("known")
         winners = checkpoint(winners)
         chosen = arrivals.join(winners, "file_id", "left_semi").dropDuplicates(["file_id"])
         lines = downloads.check_lines(chosen)

@@ -22,7 +22,7 @@ _RUN = (*SERIES, "started_at", "ended_at", "n_samples", "n_usable")
 
 
 def maintain_daily_means(samples: DataFrame, folder: str) -> StoredTable:
-    """Keep ``folder/daily`` at the count, mean and extremes of each day's usable in situ readings."""
+    """Keep ``folder/daily`` at the count, mean and extremes of each day's usable readings."""
     days = (
         usable_samples(samples.where(IS_IN_SITU))
         .groupBy(*SERIES, F.expr("date(sampled_at) AS day"))
@@ -36,7 +36,9 @@ def maintain_daily_means(samples: DataFrame, folder: str) -> StoredTable:
     return upsert_each_batch(days, folder, "daily", [*SERIES, "day"])
 
 
-def maintain_instrument_runs(samples: DataFrame, folder: str, pause_minutes: int = 150) -> StoredTable:
+def maintain_instrument_runs(
+    samples: DataFrame, folder: str, pause_minutes: int = 150
+) -> StoredTable:
     """Keep ``folder/runs`` at the stretches of in situ readings without a longer pause.
 
     Spark's session windows need a watermark, after which a late reading could no longer join two
@@ -87,7 +89,8 @@ def raise_spike_alerts(
 def _thresholds(wanted: DataFrame, history: DataFrame, deviations: float) -> DataFrame:
     """The ``threshold`` of each wanted ``(gas, site, sample_month)`` that has enough history."""
     first, last = f"sample_month - {HISTORY_MONTHS}", "sample_month - 1"
-    years = wanted.selectExpr("*", f"explode(sequence(int(({first}) / 12), int(({last}) / 12))) AS year")
+    years = wanted.selectExpr("*", f"explode(sequence(({first}) DIV 12, ({last}) DIV 12)) AS year")
+    years = years.withColumn("year", F.col("year").cast("int"))
     return (
         unpack_years(years.join(history, [*SERIES, "year"]))
         .where(f"month BETWEEN {first} AND {last}")

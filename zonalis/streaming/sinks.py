@@ -25,7 +25,9 @@ STATE_ON_DISK = {
 }
 
 
-def upsert_each_batch(updates: DataFrame, folder: str, name: str, keys: Sequence[str]) -> StoredTable:
+def upsert_each_batch(
+    updates: DataFrame, folder: str, name: str, keys: Sequence[str]
+) -> StoredTable:
     """Keep the table ``folder/name`` equal to a streaming aggregate with these keys."""
     table = StoredTable(updates.sparkSession, f"{folder}/{name}", keys)
 
