@@ -79,7 +79,7 @@ def _rule_tables() -> dict[str, list[tuple]]:
     programs = ["msd", None, "Combined"]
     return {
         "gas_catalog": [
-            *((gas, -(at // 2), programs[at % 3]) for at, gas in enumerate(long_gases)),
+            *((gas, 3000 * (2 - at // 2), programs[at % 3]) for at, gas in enumerate(long_gases)),
             *((gas, 7, "combined") for gas in ("Both", "Wide", "Blank", "Absent")),
             ("Misrouted", 9, "msd"),
         ],

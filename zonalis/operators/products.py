@@ -27,7 +27,9 @@ AGGREGATION_RANGES = {
 }
 
 GAS_FILE_ORDER = ("year",)
-SNAPSHOT_FILE_ORDER = ("year", "part", "ordinal", "gas")
+SNAPSHOT_FILE_ORDER = ("year", "part", "run")
+
+_RUN_ORDINALS = 4096
 
 
 def header_text(template: str, generated_on: datetime, per_gas: bool = True) -> Column:
@@ -102,16 +104,20 @@ def global_matrix(annual: DataFrame, catalog: DataFrame) -> DataFrame:
 def snapshot_file_pieces(
     annual: DataFrame, catalog: DataFrame, template: str, generated_on: datetime
 ) -> DataFrame:
-    """The text of the two year-by-gas files, cell by cell, to be sorted by ``SNAPSHOT_FILE_ORDER``.
+    """The text of the two year-by-gas files, to be sorted by ``SNAPSHOT_FILE_ORDER``.
 
     A line has three parts: its label, its cells and its end. The line of names has a null year.
+    Cells are sorted and joined in parallel, in runs, which leaves a file's writer only the copying.
     """
     names = annual.select("period", "gas").distinct().join(catalog.select("gas", "ordinal"), "gas")
     cell = F.when(F.isnull("year"), F.col("gas")).otherwise(format_value("global_mean"))
+    in_order = "sort_array(collect_list(struct(ordinal, gas, cell))).cell"
     cells = (
         matrix_cells(annual, catalog)
         .unionByName(names, allowMissingColumns=True)
-        .withColumns({"part": F.lit(1), "text": F.concat(F.lit(","), cell)})
+        .withColumn("cell", cell)
+        .groupBy("period", "year", F.expr(f"ordinal DIV {_RUN_ORDINALS} AS run"))
+        .agg(F.expr("1 AS part"), F.expr(f"',' || array_join({in_order}, ',') AS text"))
     )
 
     head = F.concat(header_text(template, generated_on, per_gas=False), F.lit("year"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
-from zonalis.scale.joins import fits_broadcast, join_splittable, lookup
+from zonalis.scale.joins import fits_broadcast, lookup
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES
 
@@ -71,18 +69,20 @@ def _decide(rows: DataFrame, site_rules: DataFrame, lat_overrides: DataFrame | N
     """Add ``is_background`` and ``rule_lat``.
 
     Small rule tables are joined to the rows directly, with no shuffle. Large ones would shuffle
-    the rows once per lookup, so each series is decided once and the rows are joined only to that.
+    monthly rows once per lookup, so each series is decided once and the rows are joined to that.
     """
     entries = listed_sites(site_rules).selectExpr("*", "true AS listed", "double(NULL) AS lat")
     if lat_overrides is not None:
         entries = entries.union(lat_overrides.select(*SERIES, F.lit(False), finite("weight_lat")))
 
-    if rows.isStreaming or fits_broadcast(entries):
+    if fits_broadcast(entries) and fits_broadcast(site_rules):
+        # In one partition, tables this small are aggregated without a shuffle of their own.
+        decided = _look_up_rules(rows, site_rules.coalesce(1), entries.coalesce(1))
+    elif rows.isStreaming or "date" not in rows.columns:
         decided = _look_up_rules(rows, site_rules, entries)
     else:
         decisions = _look_up_rules(rows.select(*SERIES).distinct(), site_rules, entries)
-        spread_by = "date" if "date" in rows.columns else "site"
-        decided = lookup(rows, decisions, SERIES, "inner", spread_by=spread_by)
+        decided = lookup(rows, decisions, SERIES, "inner", spread_by="date")
     return decided.selectExpr(
         *(f"`{name}`" for name in rows.columns),
         "admits_all OR IF(has_own_list, own_listed, general_listed) IS TRUE AS is_background",
@@ -93,10 +93,12 @@ def _decide(rows: DataFrame, site_rules: DataFrame, lat_overrides: DataFrame | N
 def _look_up_rules(rows: DataFrame, site_rules: DataFrame, entries: DataFrame) -> DataFrame:
     """Join what the rules say about each row's gas, its series and its station."""
 
-    def verdicts(scope: str, condition: str, keys: Sequence[str]) -> DataFrame:
+    def verdicts(scope: str, condition: str) -> DataFrame:
         listed, lat = f"bool_or(listed) AS {scope}_listed", f"max(lat) AS {scope}_lat"
-        return entries.where(condition).groupBy(*keys).agg(F.expr(listed), F.expr(lat))
+        return entries.where(condition).groupBy(*SERIES).agg(F.expr(listed), F.expr(lat))
 
-    rows = with_governing_list(rows, site_rules, spread_by="site")
-    rows = join_splittable(rows, verdicts("own", "gas IS NOT NULL", SERIES), SERIES, "left")
-    return lookup(rows, verdicts("general", "gas IS NULL", ["site"]), ["site"], spread_by="gas")
+    own, general = verdicts("own", "gas IS NOT NULL"), verdicts("general", "gas IS NULL")
+    within_gas, within_site = ("date", "date") if "date" in rows.columns else ("site", "gas")
+    rows = with_governing_list(rows, site_rules, spread_by=within_gas)
+    rows = lookup(rows, own, SERIES, spread_by=within_gas)
+    return lookup(rows, general.drop("gas"), ["site"], spread_by=within_site)
