@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.compare import run_sql
-from tests.rows import months, network, obs, sample, tuples
+from tests.rows import months, network, obs, ramp, sample, tuples
 from zonalis import Network
 from zonalis.models import background, bootstrap, homogenize, low_rank, pollution, seasonal, shapes
 from zonalis.operators import sketches
@@ -40,6 +40,10 @@ def relative_error(estimate, observed) -> float:
     return (estimate / observed - 1).abs().mean()
 
 
+def error_ratio(estimate, baseline, observed) -> float:
+    return relative_error(estimate, observed) / relative_error(baseline, observed)
+
+
 def pair_wins(score: pd.Series, label: pd.Series) -> float:
     """The share of positive-negative pairs in which the positive scores higher; ties count half."""
     n = label.sum()
@@ -55,9 +59,8 @@ def test_harmonic_fits_solve_the_normal_equations(spark, tables):
             terms += [wave(k * np.pi * time) for k in (2, 4) for wave in (np.sin, np.cos)]
             x = np.array(terms).T
             b = np.linalg.solve(x.T @ x, x.T @ mf)
-            expected[key] = (
-                len(mf), *b[:3], np.hypot(b[3], b[4]), np.hypot(b[5], b[6]), (mf - x @ b).std()
-            )
+            amplitudes = np.hypot(b[3::2], b[4::2])
+            expected[key] = len(mf), *b[:3], *amplitudes, (mf - x @ b).std()
     result = {row[:2]: row[2:] for row in tuples(models.harmonic_trend_fit(spark, tables))}
     assert result == {key: approx(fit, abs=1e-7) for key, fit in expected.items()}
 
@@ -74,9 +77,8 @@ def test_homogenized_levels_minimise_the_whole_problem(spark, awkward_dir, shard
         size = (x**2).sum(axis=0)
         levels = np.linalg.solve(x.T @ x / size[:, None], x.T @ y / size)
         n_sites = rows.groupby("date").site.nunique()
-        expected |= {
-            (gas, band, d): (approx(v, abs=1e-7), n_sites[d]) for d, v in zip(dates, levels)
-        }
+        for day, level in zip(dates, levels):
+            expected[gas, band, day] = approx(level, abs=1e-7), n_sites[day]
     values = settled_values(Network(spark, awkward_dir), SETTINGS)
     result = tuples(homogenize.homogenized_band_means(values, shard_sites))
     assert {row[:3]: row[3:] for row in result} == expected
@@ -85,12 +87,20 @@ def test_homogenized_levels_minimise_the_whole_problem(spark, awkward_dir, shard
 def test_a_station_that_joins_causes_almost_no_step(spark):
     rows = [obs(f"s{n}", day, 100, 45) for n in range(20) for day in months("2010-01", 120)]
     rows += [obs(f"new{n}", day, 110, 45) for n in range(20) for day in months("2015-01", 60)]
-    result = homogenize.homogenized_band_means(
-        settled_values(network(spark, obs_long=rows), SETTINGS), 1
-    )
+    values = settled_values(network(spark, obs_long=rows), SETTINGS)
+    result = homogenize.homogenized_band_means(values, shard_sites=1)
     assert np.ptp(pandas(result).level) < 0.3
 
 
+def test_a_mistyped_year_does_not_blow_up_the_matrices(spark):
+    rows = [*ramp(), obs("hn", "0201-06", 5), obs("twin", "2020-01", 1, 45)]
+    net = network(spark, obs_long=rows)
+    levels = homogenize.homogenized_band_means(settled_values(net, SETTINGS), shard_sites=1)
+    assert levels.count() == 4 * 36 + 1
+    fills = low_rank.low_rank_gapfill(net["obs_long"]).where("is_filled AND mf IS NOT NULL")
+    assert fills.count() == (2020 - 201) * 12 - 6
+
+
 def test_bootstrap_errors_match_a_long_simulation(spark, tables):
     chance, expected = np.random.default_rng(0), {}
     values = frame(f"(SELECT *, year(date) AS year FROM {sql.LONG_VALUES})", tables)
@@ -104,21 +114,18 @@ def test_bootstrap_errors_match_a_long_simulation(spark, tables):
             spread = ((weighted @ factors) / (weight @ factors)).mean(axis=0).std()
             expected[key] = (weighted.sum(axis=1) / weight.sum(axis=1)).mean(), spread
     result = {row[:2]: row[2:] for row in tuples(models.bootstrap_network_error(spark, tables))}
-    assert {key: mean for key, (mean, _) in result.items()} == approx(
-        {k: v[0] for k, v in expected.items()}
-    )
-    close = [
-        abs(result[k][1] - sd) <= 0.25 * sd + 1e-6 * abs(mean) for k, (mean, sd) in expected.items()
-    ]
-    assert np.mean(close) >= 0.99
+    assert result.keys() == expected.keys()
+    mean, sd = np.array([result[key] for key in expected]).T
+    true_mean, true_sd = np.array(list(expected.values())).T
+    assert mean == approx(true_mean)
+    assert np.mean(abs(sd - true_sd) <= 0.25 * true_sd + 1e-6 * abs(true_mean)) >= 0.99
 
 
 def test_bootstrap_errors_do_not_depend_on_sharding(spark, awkward_dir):
     values = settled_values(Network(spark, awkward_dir), SETTINGS)
     whole = tuples(bootstrap.bootstrap_network_error(values))
-    assert tuples(
-        bootstrap.bootstrap_network_error(values, shard_sites=3)
-    ) == [approx(r) for r in whole]
+    sharded = tuples(bootstrap.bootstrap_network_error(values, shard_sites=3))
+    assert sharded == [approx(row) for row in whole]
 
 
 def test_seasonal_fills_beat_straight_lines_on_hidden_months(spark, tables):
@@ -128,33 +135,26 @@ def test_seasonal_fills_beat_straight_lines_on_hidden_months(spark, tables):
     spans = known.groupby(["gas", "site"]).month.agg(["size", np.ptp]).query("size >= 36")
     assert len(result) == (spans["ptp"] + 1).sum() and np.isfinite(result.filled).all()
     assert (result.status == "known").sum() == spans["size"].sum()
-    assert result.observed.to_numpy() == approx(
-        result.merge(values, "left", KEY).mf.to_numpy(), nan_ok=True
-    )
+    np.testing.assert_allclose(result.observed, result.merge(values, "left", KEY).mf)
     assert (result.observed.isna() == (result.status == "gap")).all()
     assert (result.filled == result.observed)[result.status == "known"].all()
 
-    result["day"] = [
-        day.toordinal() for day in result.date
-    ] + result.groupby(["gas", "site"]).ngroup() * 10**6
-    anchors, hidden = result.query("status == 'known'"), result.query(
-        "status == 'hidden' and observed != 0"
-    )
+    # Series are laid end to end on one time axis, so that one call interpolates them all.
+    series_start = result.groupby(["gas", "site"]).ngroup() * 10**6
+    result["day"] = series_start + [day.toordinal() for day in result.date]
+    anchors = result.query("status == 'known'")
+    hidden = result.query("status == 'hidden' and observed != 0")
     straight = np.interp(hidden.day, anchors.day, anchors.observed)
-    assert relative_error(hidden.filled, hidden.observed) < 0.7 * relative_error(
-        straight, hidden.observed
-    )
+    assert error_ratio(hidden.filled, straight, hidden.observed) < 0.7
 
 
 def test_hidden_months_do_not_reach_the_model(spark, awkward_dir):
+    def fills(rows):
+        return pandas(seasonal.seasonal_gapfill(rows)).sort_values(KEY).filled
+
     rows = settled_rows(Network(spark, awkward_dir), SETTINGS)
-    changed = rows.withColumn(
-        "mf", F.expr("IF(year(date) % 4 = 3 AND month(date) BETWEEN 4 AND 9, 0, mf)")
-    )
-    first, second = (
-        pandas(seasonal.seasonal_gapfill(r)).sort_values(KEY).filled for r in (rows, changed)
-    )
-    np.testing.assert_allclose(first, second)
+    spoiled = F.expr("IF(year(date) % 4 = 3 AND month(date) BETWEEN 4 AND 9, 0, mf)")
+    np.testing.assert_allclose(fills(rows), fills(rows.withColumn("mf", spoiled)))
 
 
 def test_forecasts_beat_the_last_value_and_ignore_the_future(spark, tables):
@@ -164,13 +164,10 @@ def test_forecasts_beat_the_last_value_and_ignore_the_future(spark, tables):
     np.testing.assert_allclose(result.last_mf, active.mf.repeat(12))
 
     judged = result[[day.month <= 8 for day in result.date]].query("observed != 0").dropna()
-    assert relative_error(judged.forecast, judged.observed) < 0.6 * relative_error(
-        judged.last_mf, judged.observed
-    )
-    blind = seasonal.site_forecast(settled_rows(Network(spark, tables), SETTINGS), 2024)
-    np.testing.assert_allclose(
-        pandas(blind).sort_values(KEY).forecast, result.forecast, equal_nan=False
-    )
+    assert error_ratio(judged.forecast, judged.last_mf, judged.observed) < 0.6
+    past = settled_rows(Network(spark, tables), SETTINGS)
+    blind = pandas(seasonal.site_forecast(past, 2024)).sort_values(KEY)
+    np.testing.assert_allclose(blind.forecast, result.forecast, equal_nan=False)
 
 
 def with_outages(rows):
@@ -188,9 +185,7 @@ def test_shared_patterns_beat_straight_lines_over_long_outages(spark, tables):
     np.testing.assert_allclose(both.mf[~both.is_filled], both.mf_straight[~both.is_filled])
 
     judged = both.merge(removed.rename(columns={"mf": "truth"}), on=KEY)
-    assert relative_error(judged.mf, judged.truth) < 0.5 * relative_error(
-        judged.mf_straight, judged.truth
-    )
+    assert error_ratio(judged.mf, judged.mf_straight, judged.truth) < 0.5
 
 
 def test_a_sharded_gas_settles_on_the_same_fills(spark, data_dir):
@@ -206,9 +201,8 @@ def test_a_sharded_gas_settles_on_the_same_fills(spark, data_dir):
 def test_pollution_scores_rank_unseen_labels(spark, data_dir):
     result = pandas(models.pollution_classifier(spark, data_dir)).sort_values("sample_id")
     wanted = "isfinite(mf) AND year(sampled_at) > 2024 AND ifnull(flag, 'ok') IN ('ok', 'polluted')"
-    assert list(result.sample_id) == sorted(
-        frame(f"{sql.SAMPLES} WHERE {wanted}", data_dir).sample_id
-    )
+    expected = frame(f"{sql.SAMPLES} WHERE {wanted}", data_dir)
+    assert list(result.sample_id) == sorted(expected.sample_id)
     labelled = result.dropna(subset="flag")
     assert result.score.between(0, 1).all()
     assert pair_wins(labelled.score, labelled.flag == "polluted") > 0.95
@@ -223,13 +217,8 @@ def test_pollution_scores_rank_unseen_labels(spark, data_dir):
 def test_pollution_is_scored_even_without_labels(spark):
     rows = [sample(n, "2025-01-05", mf, flag=None) for n, mf in enumerate([10, 10.1, 10.2, 15])]
     rows += [sample(8, "2025-01-05", 0, site="alone"), sample(9, "2025-01-05", np.nan)]
-    scores = dict(
-        tuples(
-            pollution.pollution_scores(small_table(spark, "air_samples", rows), 2024),
-            "sample_id",
-            "score",
-        )
-    )
+    result = pollution.pollution_scores(small_table(spark, "air_samples", rows), 2024)
+    scores = dict(tuples(result, "sample_id", "score"))
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] < 1 and set(scores) == {0, 1, 2, 3, 8}
 
 
@@ -237,9 +226,8 @@ def test_background_scores_rank_stations_without_their_own_label(spark, data_dir
     result = pandas(models.background_site_classifier(spark, data_dir))
     assert pair_wins(result.score, result.is_background) > 0.9
 
-    net, outsider = Network(spark, data_dir), result.query("not is_background").nlargest(
-        1, "score"
-    ).iloc[0]
+    net = Network(spark, data_dir)
+    outsider = result.query("not is_background").nlargest(1, "score").iloc[0]
     rules = net["site_rules"].union(small_table(spark, "site_rules", [(None, [outsider.site])]))
     again = background.background_scores(settled_rows(net, SETTINGS), net["sites"], rules)
     own_row = again.where(F.col("site") == outsider.site)
@@ -254,9 +242,8 @@ def test_every_well_measured_station_gets_a_score(spark, tables):
              GROUP BY site HAVING n_values >= 24)""",
         tables,
     )
-    assert tuples(result.where("score BETWEEN 0 AND 1").drop("score")) == sorted(
-        map(tuple, expected.values)
-    )
+    scored = result.where("score BETWEEN 0 AND 1").drop("score")
+    assert tuples(scored) == sorted(map(tuple, expected.values))
 
 
 def test_clusters_are_tight_and_stable(spark, data_dir):
@@ -274,9 +261,8 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
     centres = np.array([shape[result.cluster == n].mean(axis=0) for n in range(6)])
     distances = ((shape[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == result.cluster) >= 0.98
-    assert ((shape - centres[result.cluster]) ** 2).sum() < 0.4 * (
-        (shape - shape.mean(axis=0)) ** 2
-    ).sum()
+    within = ((shape - centres[result.cluster]) ** 2).sum()
+    assert within < 0.4 * ((shape - shape.mean(axis=0)) ** 2).sum()
 
 
 @pytest.mark.parametrize("peaked", [[], ["peak"]])

@@ -107,3 +107,12 @@ def test_the_command_line_passes_its_settings_on(spark, awkward_dir, folder):
     cli.main([awkward_dir, f"file:{folder}", *options], spark)
     lines = texts(folder)["007_jul_yearly.csv"].splitlines()
     assert "# 2030-01-02 00:00:00" in lines and lines[-1].startswith("2020,")
+
+
+@pytest.mark.parametrize("method", cli.GAP_FILLS)
+def test_filling_gaps_saves_a_year_without_rows(spark, awkward_dir, folder, method):
+    options = ["--gas", "AB", "--as-of", "2025-09-15", "--corrected", "--fill-gaps", method]
+    cli.main([awkward_dir, folder, *options], spark)
+    means = Release(spark, folder).published_means().where("period = 'jul'")
+    by_year = dict(tuples(means, "year", "global_mean"))
+    assert by_year[2020] < by_year[2021] < by_year[2022]

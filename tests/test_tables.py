@@ -39,6 +39,9 @@ def test_a_failed_write_changes_nothing(spark, folder):
         table.upsert(failing, "broken")
     assert tuples(table.read()) == [("a", 1)] and not table.has_batch("broken")
 
+    (abandoned,) = table.upsert(rows(spark, ("a", 2)), "mended").superseded_folders()
+    assert "-broken-" in abandoned
+
 
 def test_many_upserts_are_folded_into_one_folder(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 3)

@@ -8,6 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from zonalis.models.low_rank import low_rank_gapfill
+from zonalis.operators.gaps import gapfill_monthly
 from zonalis.plans.corrections import corrected
 from zonalis.plans.means import gapfilled
 from zonalis.plans.publish import publish_all, refresh_gas
@@ -16,6 +18,8 @@ from zonalis.session import start_session
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
 
+GAP_FILLS = {"linear": gapfill_monthly, "shared": low_rank_gapfill}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command line, in the given session or in a new one."""
@@ -28,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.corrected:
         network = corrected(network)
     if args.fill_gaps:
-        network = gapfilled(network)
+        network = gapfilled(network, GAP_FILLS[args.fill_gaps])
 
     if args.gas is None:
         publish_all(network, args.output, settings)
@@ -44,11 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time; default: now")
     parser.add_argument("--end-year", type=int, help="last year to average; default: last year")
     parser.add_argument("--band-edge", type=float, help="latitude between bands; default: 30")
-    switches = {
-        "--halocarbons": "use the built-in catalog, rules and headers",
-        "--corrected": "apply the standing revisions to the long source first",
-        "--fill-gaps": "interpolate the gaps inside the long source's series first",
-    }
-    for switch, meaning in switches.items():
-        parser.add_argument(switch, action="store_true", help=meaning)
+    parser.add_argument(
+        "--halocarbons", action="store_true", help="use the built-in catalog, rules and headers"
+    )
+    parser.add_argument(
+        "--corrected", action="store_true", help="apply the standing revisions to the long source"
+    )
+    parser.add_argument(
+        "--fill-gaps",
+        choices=GAP_FILLS,
+        help="fill the long source's gaps by straight lines, or from the other stations",
+    )
     return parser

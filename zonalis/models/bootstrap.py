@@ -56,7 +56,7 @@ def _reweighted_sums(block: Block, replicates: int, seed: int) -> np.ndarray:
 
 
 def _annual_spread(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
-    slots = np.arange(group["first"], group["last"] + 1)
+    slots = group["months"]
     weighted_mf, weight = total.reshape(2, len(slots), -1)
     years, band_months = np.unique(slots[weight[:, 0] > 0] // BAND_MONTHS, return_counts=True)
     years = years[band_months == BAND_MONTHS]

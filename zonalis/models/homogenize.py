@@ -6,7 +6,8 @@ For each gas and band, a level per month and an offset per station minimise::
 
 Given the levels, each offset has a closed form. Substituting it leaves one linear system with an
 equation per month, to which every station adds its own term. That system is solved exactly, and
-its size depends on the calendar alone.
+its size depends on the calendar alone. A band with fewer stations than months is solved the other
+way, for the offsets first.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ def homogenized_band_means(contributing: DataFrame, shard_sites: int = SHARD_SIT
     """``(gas, band, date, level, n_sites)`` for every band month with rows."""
     packed = pack_years(contributing, ["gas", "band", "site"], **WEIGHTED_SUMS)
     panel = Panel(packed, ["gas", "band"], list(WEIGHTED_SUMS), shard_sites)
-    levels = panel.solve(_equations, _levels, "month int, level double, n_sites bigint")
+    schema = "month int, level double, n_sites bigint"
+    levels = panel.solve(_equations, _levels, schema, shortcut=_levels_of_whole_band)
     return levels.select("gas", "band", month_date("month").alias("date"), "level", "n_sites")
 
 
 def _equations(block: Block) -> np.ndarray:
     """Per month: these stations' coefficients, their right-hand side and their number."""
-    weight, weighted_mf = (np.nan_to_num(block.layers[name]) for name in ("weight", "weighted_mf"))
+    weight, weighted_mf = (np.nan_to_num(block.layers[name]) for name in WEIGHTED_SUMS)
     absorbed = (weight / (weight.sum(axis=1, keepdims=True) + 1)).T
     coefficients = np.diag(weight.sum(axis=0)) - absorbed @ weight
     right_side = weighted_mf.sum(axis=0) - absorbed @ weighted_mf.sum(axis=1)
@@ -41,9 +43,21 @@ def _equations(block: Block) -> np.ndarray:
 
 
 def _levels(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
-    equations = total.reshape(group["last"] - group["first"] + 1, -1)
+    equations = total.reshape(len(group["months"]), -1)
     n_sites = equations[:, -1].astype(np.int64)
     used = np.flatnonzero(n_sites)
     # Scaling to a unit diagonal keeps months exact whose only station has next to no weight.
     scaled = equations[used] / equations[used, used][:, None]
-    return group["first"] + used, np.linalg.solve(scaled[:, used], scaled[:, -2]), n_sites[used]
+    return group["months"][used], np.linalg.solve(scaled[:, used], scaled[:, -2]), n_sites[used]
+
+
+def _levels_of_whole_band(block: Block) -> Columns:
+    if len(block.sites) > len(block.group["months"]):
+        return _levels(_equations(block), block.group)
+    n_sites = (block.layers["weight"] > 0).sum(axis=0)
+    used = np.flatnonzero(n_sites)
+    weight, weighted_mf = (np.nan_to_num(block.layers[name][:, used]) for name in WEIGHTED_SUMS)
+    shares, means = weight / weight.sum(axis=0), weighted_mf.sum(axis=0) / weight.sum(axis=0)
+    coefficients = np.diag(weight.sum(axis=1) + 1) - shares @ weight.T
+    offsets = np.linalg.solve(coefficients, weighted_mf.sum(axis=1) - weight @ means)
+    return block.group["months"][used], means - offsets @ shares, n_sites[used]

@@ -46,7 +46,7 @@ def low_rank_gapfill(observations: DataFrame, shard_sites: int = SHARD_SITES) ->
     Returns ``(gas, site, date, mf, is_filled, gap_months, iterations, settled)``. Measured months
     keep their value. The last two columns tell how the fit of the gas ended.
     """
-    panel = Panel(series_years(observations), ["gas"], ["mf"], shard_sites)
+    panel = Panel(series_years(observations), ["gas"], ["mf"], shard_sites, unbroken=True)
 
     is_moving = f"NOT settled AND iterations < {MAX_ITERATIONS}"
     state = materialize(panel.map_blocks(_fit_one_shard, _STATE, where="shard = 0"))
@@ -121,7 +121,7 @@ def _step(equations: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, bool
 
 def _fit_one_shard(block: Block) -> Columns:
     stations = _Stations(block)
-    angle = 2 * np.pi * np.arange(block.group["first"], block.group["last"] + 1) / 12
+    angle = 2 * np.pi * block.group["months"] / 12
     n_sites = stations.seen.sum(axis=0)
     level = stations.values.sum(axis=0) / np.maximum(n_sites, 1)
     guess = np.column_stack([level, 0.05 * np.cos(angle), 0.05 * np.sin(angle)])
@@ -149,13 +149,21 @@ def _next_state(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
     return [patterns.ravel()], [group["iterations"] + 1], [settled]
 
 
+def _faded(cells: np.ndarray) -> np.ndarray:
+    """For each cell, the sum over its row with weights that fade with the distance in months."""
+    keep = np.exp(-1 / MISFIT_MONTHS)
+    forwards, backwards = cells.copy(), cells.copy()
+    for month in range(1, cells.shape[1]):
+        forwards[:, month] += keep * forwards[:, month - 1]
+        backwards[:, -month - 1] += keep * backwards[:, -month]
+    return forwards + backwards - cells
+
+
 def _fill(block: Block) -> Columns:
     stations, patterns = _Stations(block), _patterns(block.group)
     mixes, weights = stations.fit(patterns)
     fitted = mixes @ patterns.T
-    months = np.arange(len(patterns))
-    fading = np.exp(-months / MISFIT_MONTHS)[np.abs(months[:, None] - months)]
-    fitted += (weights * (stations.values - fitted)) @ fading / (weights @ fading + 1)
+    fitted += _faded(weights * (stations.values - fitted)) / (_faded(weights) + 1)
 
     row, column = np.nonzero(stations.seen | stations.gaps)
     is_seen = stations.seen[row, column]
@@ -165,4 +173,4 @@ def _fill(block: Block) -> Columns:
     gap_months = np.where(is_seen, 0, np.bincount(stretch)[stretch] - 1)
     outcome = [np.full(len(row), block.group[name]) for name in ("iterations", "settled")]
     sites = np.array(block.sites, dtype=object)[row]
-    return sites, block.group["first"] + column, mf, gap_months, *outcome
+    return sites, block.group["months"][column], mf, gap_months, *outcome

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +69,14 @@ def annual_means_from_samples(network: Network, settings: Settings) -> DataFrame
     return annual.strict_mask(averages).drop(*annual.COUNT_COLUMNS)
 
 
-def gapfilled(network: Network) -> Network:
+def gapfilled(
+    network: Network, fill: Callable[[DataFrame], DataFrame] = gaps.gapfill_monthly
+) -> Network:
     """The network with an unbroken monthly record for each background series of the long source.
 
     Repeats are averaged, latitudes come from ``sites``, and ``is_filled`` marks the added values.
     """
-    filled = gaps.gapfill_monthly(background_filter(network["obs_long"], network["site_rules"]))
+    filled = fill(background_filter(network["obs_long"], network["site_rules"]))
     return network.replacing(obs_long=attach_location(filled, network["sites"]))
 
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalis.operators import annual, bands, routing, wide
-from zonalis.operators.rules import apply_rules
-from zonalis.operators.series import drop_missing
 from zonalis.plans import means
 from zonalis.queries import SETTINGS
 from zonalis.queries import sql_terms as sql
 from zonalis.scale.scratch import fresh_folder
-from zonalis.sources.network import Network
+from zonalis.sources.network import Network, small_table
 from zonalis.sources.tables import StoredTable
 
 
@@ -72,9 +70,9 @@ UNLISTED_GAS_MEANS_SQL = f"SELECT * FROM {sql.annual(sql.monthly(sql.background(
 
 def band_means_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly band means over every station, background or not, with the support behind each."""
-    network = Network(spark, data_dir)
-    placed = apply_rules(drop_missing(network["obs_long"]), network.rules)
-    return bands.band_support(bands.weigh(placed.where("weight_lat IS NOT NULL")))
+    admit_all = small_table(spark, "site_rules", [(None, None)])
+    network = Network(spark, data_dir, site_rules=admit_all)
+    return bands.band_support(bands.contributing_values(network["obs_long"], network.rules))
 
 
 BAND_MEANS_ALL_SITES_SQL = f"""

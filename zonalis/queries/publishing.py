@@ -91,8 +91,7 @@ def write_global_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two year-by-gas CSV files and return their lines."""
     network = Network(spark, data_dir)
     release = publish.Release(spark, fresh_folder(spark, "release"))
-    annual = checkpoint(products.global_series(means.catalog_annual_means(network, SETTINGS)))
-    release.write_snapshots(annual, network, SETTINGS)
+    release.write_snapshots(_stored_global_means(network), network, SETTINGS)
     return number_lines(release.snapshot_lines())
 
 
@@ -122,8 +121,7 @@ FROM lines
 def global_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all gases' unrounded global annual means, aligned by year in catalog order."""
     network = Network(spark, data_dir)
-    annual = checkpoint(products.global_series(means.catalog_annual_means(network, SETTINGS)))
-    matrix = products.global_matrix(annual, network["gas_catalog"])
+    matrix = products.global_matrix(_stored_global_means(network), network["gas_catalog"])
     return StoredTable(spark, fresh_folder(spark, "matrix")).replace(matrix).read()
 
 
@@ -134,6 +132,15 @@ FROM {_MATRIX_CELLS} GROUP BY ALL
 """
 
 
+def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-by-gas matrix with one row per cell, for catalogs too large for a row per year."""
+    network = Network(spark, data_dir)
+    return products.matrix_cells(_stored_global_means(network), network["gas_catalog"])
+
+
+MATRIX_CELLS_SQL = f"SELECT * FROM {_MATRIX_CELLS}"
+
+
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data behind each gas's chart: station traces and the calendar-year means."""
     network = Network(spark, data_dir)
@@ -149,3 +156,7 @@ SELECT gas, 'annual', unnest(['HN', 'LN', 'LS', 'HS', 'Global']), make_date(year
        unnest([{sql.MEAN_LIST}])
 FROM {sql.CATALOG_ANNUAL} WHERE period = 'jul'
 """
+
+
+def _stored_global_means(network: Network) -> DataFrame:
+    return checkpoint(products.global_series(means.catalog_annual_means(network, SETTINGS)))

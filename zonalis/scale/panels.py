@@ -52,7 +52,7 @@ def map_series(
         for batch in batches:
             owners, outputs = [], []
             for row, (year, packed) in enumerate(zip(batch["year"], batch["mf"])):
-                month, mf = _slots(year.values), packed.values.to_numpy(zero_copy_only=False)
+                month, mf = _months(year.values), np.asarray(packed.values)
                 output = model(month[~np.isnan(mf)], mf[~np.isnan(mf)])
                 if output is not None:
                     owners.append(np.full(len(output[0]), row))
@@ -67,13 +67,13 @@ def map_series(
 
 
 class Block(NamedTuple):
-    """Some stations of one group, as matrices with a row per station and a column per slot.
+    """Some stations of one group, as matrices with a row per station and a column per month.
 
     Attributes:
         sites: The station of each row, in code order.
-        layers: One matrix per value column, with NaN where a station has no cell.
-        group: The group's keys and parameters, its number of ``shards``, and the ``first`` and
-            ``last`` slot of all its blocks.
+        layers: One matrix per value column, with NaN where a station has no value.
+        group: What all blocks of the group share: its keys and parameters, its number of
+            ``shards``, and the ``months`` of the columns.
     """
 
     sites: list[str]
@@ -82,11 +82,11 @@ class Block(NamedTuple):
 
 
 class Panel:
-    """Station-by-time matrices for every group, in shards of about ``shard_sites`` stations.
+    """Station-by-month matrices for every group, in shards of about ``shard_sites`` stations.
 
     Args:
-        packed: ``(*keys, site, year, *layers)``, with twelve monthly values in each layer. These
-            become the slots from ``12 * year`` on, which are their month numbers.
+        packed: ``(*keys, site, year, *layers)``, with twelve monthly values in each layer.
+        unbroken: Whether the years in which a group has no row get columns too.
     """
 
     def __init__(
@@ -95,21 +95,23 @@ class Panel:
         keys: Sequence[str],
         layers: Sequence[str],
         shard_sites: int = SHARD_SITES,
+        unbroken: bool = False,
     ):
         self._keys, self._layers = list(keys), list(layers)
         stations = materialize(packed.select(*keys, "site", "year", *layers))
-        groups = materialize(
-            stations.groupBy(*keys).agg(
-                F.expr(f"ceil(count(DISTINCT site) / {shard_sites}) AS shards"),
-                F.expr("12 * min(year) AS first"),
-                F.expr("12 * max(year) + 11 AS last"),
-                F.expr("bigint(min(hash(site))) AS origin"),
-            )
+        years = "sequence(min(year), max(year))" if unbroken else "sort_array(collect_set(year))"
+        calendars = stations.groupBy(*keys).agg(F.expr(years).alias("years"))
+        # Counting shards from the least hash of a group makes sure that shard 0 has a station.
+        sizes = stations.groupBy(*keys).agg(
+            F.expr(f"ceil(count(DISTINCT site) / {shard_sites}) AS shards"),
+            F.expr("bigint(min(hash(site))) AS origin"),
         )
-        self._most_shards = groups.agg(F.max("shards")).first()[0] or 1
-        # Counting from the least hash of a group makes sure that it has a shard 0.
-        self._stations = lookup(stations, groups, keys, "inner", spread_by="site").withColumn(
-            "shard", F.expr("(hash(site) - origin) % shards")
+        self._groups = materialize(sizes.join(calendars, self._keys))
+        self._most_shards = self._groups.agg(F.max("shards")).first()[0] or 1
+
+        crowded = self._groups.where("shards > 1").select(*sizes.columns)
+        self._stations = lookup(stations, crowded, keys, spread_by="site").selectExpr(
+            *stations.columns, "ifnull((hash(site) - origin) % shards, 0) AS shard"
         )
 
     def map_blocks(
@@ -119,25 +121,26 @@ class Panel:
         where: str = "true",
         parameters: DataFrame | None = None,
     ) -> DataFrame:
-        """``(*keys, *schema)``: what the model returns for each shard that matches ``where``.
+        """``(*keys, *schema)``: what the model returns for each block.
 
-        With ``parameters``, a row per group, only those groups are run and ``Block.group`` holds
-        their columns as well.
+        ``where`` chooses blocks by ``shard`` and ``shards``. With ``parameters``, a row per group,
+        only those groups are run.
         """
-        keys, layers = self._keys, self._layers
-        result, keyed = self._result(schema)
-        stations = self._stations.where(where)
-        if parameters is not None:
-            # Each shard gets its group's parameters once, as an extra row without a station.
-            stations = lookup(stations, parameters.select(*keys), keys, "semi", spread_by="site")
-            copies = stations.select(*keys, "shard").distinct().join(parameters, keys)
-            stations = stations.unionByName(copies, allowMissingColumns=True)
+        keys, layers, block_key = self._keys, self._layers, [*self._keys, "shard"]
+        result, lay_out = self._result(schema)
 
         def run(rows: pa.Table) -> pa.Table:
+            if len(rows) == 1:
+                return to_arrow_schema(result).empty_table()
             block = _to_block(rows, layers)
-            return keyed(block.group, model(block))
+            return lay_out(block.group, model(block))
 
-        return stations.groupBy(*keys, "shard").applyInArrow(run, result)
+        # Each block gets the facts of its group once, as an extra row without a station.
+        groups = self._groups if parameters is None else self._groups.join(parameters, keys)
+        facts = groups.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")).where(where)
+        stations = self._stations.join(facts.select(*block_key), block_key, "left_semi")
+        blocks = stations.unionByName(facts, allowMissingColumns=True).groupBy(*block_key)
+        return blocks.applyInArrow(run, result)
 
     def solve(
         self,
@@ -145,70 +148,80 @@ class Panel:
         finish: Callable[[np.ndarray, Mapping[str, Any]], Columns],
         schema: str,
         parameters: DataFrame | None = None,
+        shortcut: Callable[[Block], Columns] | None = None,
     ) -> DataFrame:
         """``(*keys, *schema)``: ``finish(total, group)`` of the summed summaries of each group.
 
-        A summary is a flat vector that adds up over stations. A group of one shard is finished in
-        the task that summarizes it; the summaries of a larger one are added in a tree.
+        A summary is a flat vector that adds up over stations, and those of a group are added in a
+        tree. A group of one shard is finished at once, by ``shortcut`` if there is one.
         """
-        keys = self._keys
 
         def solve_alone(block: Block) -> Columns:
             return finish(summarize(block), block.group)
 
-        whole = self.map_blocks(solve_alone, schema, "shards = 1", parameters)
+        whole = self.map_blocks(shortcut or solve_alone, schema, "shards = 1", parameters)
         if self._most_shards == 1:
             return whole
 
-        facts = ("shard", "shards", "first", "last")
+        result, lay_out = self._result(schema)
+
+        def run(total: pa.Table) -> pa.Table:
+            group = _to_group(total)
+            return lay_out(group, finish(np.frombuffer(group["summary"]), group))
+
+        totals = self._add_up(summarize, parameters).join(self._groups, self._keys)
+        if parameters is not None:
+            totals = totals.join(parameters, self._keys)
+        return whole.union(totals.groupBy(*self._keys).applyInArrow(run, result))
+
+    def _add_up(
+        self, summarize: Callable[[Block], np.ndarray], parameters: DataFrame | None
+    ) -> DataFrame:
+        """The total ``summary`` of every group that has several shards."""
         sums = self.map_blocks(
-            lambda block: [*([block.group[name]] for name in facts), [summarize(block).tobytes()]],
-            "shard bigint, shards bigint, first int, last int, summary binary",
+            lambda block: ([block.group["shard"]], [summarize(block).tobytes()]),
+            "shard bigint, summary binary",
             "shards > 1",
             parameters,
         )
         for _ in range(math.ceil(math.log2(self._most_shards) / math.log2(_FAN_IN))):
             branches = sums.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}"))
-            sums = branches.groupBy(*keys, "shard").applyInArrow(_add_summaries, sums.schema)
-
-        result, keyed = self._result(schema)
-
-        def run(total: pa.Table) -> pa.Table:
-            group = total.to_pylist()[0]
-            return keyed(group, finish(np.frombuffer(group["summary"]), group))
-
-        totals = sums if parameters is None else sums.join(parameters, keys)
-        return whole.union(totals.groupBy(*keys).applyInArrow(run, result))
+            sums = branches.groupBy(*self._keys, "shard").applyInArrow(_add_summaries, sums.schema)
+        return sums
 
     def _result(self, schema: str) -> tuple[StructType, Callable[[Mapping, Columns], pa.Table]]:
-        """The schema with the keys in front, and a function that lays out columns in it."""
+        """The schema with the keys in front, and a function that lays out a group's columns so."""
         keys = self._keys
-        result = StructType([*self._stations.select(*keys).schema, *StructType.fromDDL(schema)])
+        result = StructType([*self._groups.select(*keys).schema, *StructType.fromDDL(schema)])
         layout = to_arrow_schema(result)
 
-        def keyed(group: Mapping[str, Any], columns: Columns) -> pa.Table:
+        def lay_out(group: Mapping[str, Any], columns: Columns) -> pa.Table:
             return _to_table([*([group[key]] * len(columns[0]) for key in keys), *columns], layout)
 
-        return result, keyed
+        return result, lay_out
+
+
+def _months(years: Sequence[int]) -> np.ndarray:
+    return (12 * np.asarray(years)[:, None] + np.arange(12)).ravel()
 
 
-def _slots(years: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return (12 * years.to_numpy()[:, None] + np.arange(12)).ravel()
+def _to_group(facts: pa.Table) -> dict[str, Any]:
+    (group,) = facts.to_pylist()
+    return {**group, "months": _months(group["years"])}
 
 
 def _to_block(rows: pa.Table, layers: Sequence[str]) -> Block:
-    rows = rows.sort_by("site")
-    facts = rows.drop_columns(["site", "year", *layers])
-    station, last = facts.take([0, len(rows) - 1]).to_pylist()
-    group = {name: last[name] if value is None else value for name, value in station.items()}
+    is_station = rows["site"].is_valid()
+    group = _to_group(rows.slice(is_station.index(False).as_py(), 1))
+    years = rows.select(["site", "year", *layers]).filter(is_station).sort_by("site")
 
-    years = rows.slice(0, len(rows) - rows["site"].null_count)
     sites = years["site"].combine_chunks().dictionary_encode()
-    cells = sites.indices.to_numpy().repeat(12), _slots(years["year"]) - group["first"]
-    shape = len(sites.dictionary), group["last"] - group["first"] + 1
+    row = sites.indices.to_numpy().repeat(12)
+    column = np.searchsorted(group["months"], _months(years["year"]))
+    shape = len(sites.dictionary), len(group["months"])
     matrices = {name: np.full(shape, np.nan) for name in layers}
     for name, matrix in matrices.items():
-        matrix[cells] = years[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        matrix[row, column] = np.asarray(years[name].combine_chunks().flatten())
     return Block(sites.dictionary.to_pylist(), matrices, group)
 
 

@@ -111,7 +111,7 @@ def station_columns(names: Sequence[str]) -> list[str]:
     """The station codes of a wide table, found from its column names, in code point order.
 
     Raises:
-        SchemaError: If a value column lacks its ``_sd`` partner or the other way round.
+        SchemaError: If a value column lacks its ``_sd`` partner or vice versa.
     """
     cells = set(names) - {*COLUMNS["obs_wide"], *summary_columns(names)}
     sites = {name for name in cells if not name.endswith(SD_SUFFIX)}

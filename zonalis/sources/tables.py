@@ -34,6 +34,7 @@ from zonalis.sources.files import resolve
 MAX_LIVE_FOLDERS = 16
 
 _FULL, _CHANGES = "full", "changes"
+_COMMIT_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})-(\w*)-([0-9a-f]{{32}})")
 
 
 class _Commit(NamedTuple):
@@ -69,8 +70,8 @@ class StoredTable:
         self.keys = list(keys)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
-        self._filesystem, root = resolve(spark, path)
-        self._markers = f"{root}/_committed"
+        self._filesystem, self._root = resolve(spark, path)
+        self._markers = f"{self._root}/_committed"
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -125,14 +126,18 @@ class StoredTable:
         return self
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer reads, for a retention job to expire."""
-        live = self._live_commits()
-        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
+        """Folders of replaced or abandoned writes, for a retention job to expire."""
+        live, under_way = self._live_commits(), len(self._commits())
+        unused = (c for c in self._list(self._root) if c not in live and int(c.number) < under_way)
+        return [f"{self.path}/{commit.name}" for commit in unused]
+
+    def _list(self, folder: str) -> list[_Commit]:
+        listing = self._filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
+        matches = filter(None, (_COMMIT_NAME.fullmatch(entry.base_name) for entry in listing))
+        return sorted((_Commit(*match.groups()) for match in matches), key=lambda c: int(c.number))
 
     def _commits(self) -> list[_Commit]:
-        listing = self._filesystem.get_file_info(FileSelector(self._markers, allow_not_found=True))
-        names = (entry.base_name for entry in listing if not entry.base_name.startswith("."))
-        return sorted((_Commit(*name.split("-")) for name in names), key=lambda c: int(c.number))
+        return self._list(self._markers)
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
