@@ -9,9 +9,10 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.rows import THROUGH_2022, month, months, network, obs, ramp, tuples
+from tests.rows import THROUGH_2022, month, months, network, obs, ramp, sample, tuples
 from zonalis import Settings
 from zonalis.functions.globe import latitude_band
 from zonalis.functions.values import format_value, parse_number
@@ -215,6 +216,14 @@ def test_optional_columns_are_added_and_narrow_numbers_widened(spark):
     ]
 
 
+def test_timestamps_with_a_zone_become_utc(big_spark):
+    zoned = small_table(big_spark, "air_samples", [sample(1, "2024-01-01", 1)]).withColumn(
+        "sampled_at", F.expr("TIMESTAMP '2024-11-03 01:30:00.000001-05:00'")
+    )
+    conformed = network(big_spark, air_samples=zoned)["air_samples"]
+    assert tuples(conformed, "sampled_at") == [(datetime(2024, 11, 3, 6, 30, 0, 1),)]
+
+
 def test_the_end_year_defaults_to_the_year_before():
     assert Settings(as_of=datetime(2031, 1, 1)).end_year == 2030
     assert Settings(as_of=datetime(2031, 1, 1), end_year=2000).end_year == 2000

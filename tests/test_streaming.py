@@ -132,6 +132,12 @@ def test_a_late_number_corrects_earlier_fills(spark, tmp_path, folder):
     assert fills_after({"2020-03": "130"}) == [(72,)]
 
 
+def test_a_flood_of_copies_counts_once(spark, tmp_path, folder):
+    flood = [sample(1, "2024-01-01 00:00", 1)] * 25_000 + [sample(2, "2024-01-01 00:00", 3)]
+    feed = Inbox(spark, tmp_path, "air_samples").deliver(flood)
+    assert tuples(samples.maintain_daily_means(feed, folder).read(), "n", "mean_mf") == [(2, 2)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, folder):
     table, sizes = Network(spark, awkward_dir)["obs_long"], []
     feed = replay("obs_long", table, f"{folder}/feed")

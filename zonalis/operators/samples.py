@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_of, seconds_between
 from zonalis.operators.rules import attach_location
+from zonalis.scale.copies import drop_copies
 from zonalis.scale.ordering import with_neighbours
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
@@ -19,8 +20,7 @@ IS_IN_SITU = "kind = 'insitu'"
 def without_copies(samples: DataFrame, *columns: str) -> DataFrame:
     """``(sample_id, gas, site, sampled_at, mf, *columns)`` with resent copies counted once."""
     narrow = samples.select("sample_id", *SERIES, "sampled_at", "mf", *columns)
-    # A stream then remembers only the id; in a batch, whole rows hash without a sort.
-    return narrow.dropDuplicates(["sample_id"]) if samples.isStreaming else narrow.distinct()
+    return drop_copies(narrow, "sample_id")
 
 
 def usable_samples(samples: DataFrame, *columns: str) -> DataFrame:

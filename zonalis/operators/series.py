@@ -1,7 +1,7 @@
 """A series is one gas at one station.
 
 Raw rows can repeat without limit, so every per-series calculation starts from
-:func:`monthly_values`. That aggregate combines repeats before the shuffle and leaves one row per
+:func:`series_years`. That aggregate combines repeats before the shuffle and leaves one value per
 month, which bounds any window or array over a series by the calendar.
 """
 

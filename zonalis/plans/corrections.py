@@ -14,7 +14,7 @@ from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.revisions import STANDING_COLUMNS, VALUE_COLUMNS
 from zonalis.plans.annual_store import MONTH_KEY, AnnualStore
 from zonalis.scale.joins import join_splittable, lookup
-from zonalis.scale.scratch import checkpoint
+from zonalis.scale.scratch import checkpoint, materialize
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
 from zonalis.sources.schemas import SERIES_MONTH
@@ -125,7 +125,7 @@ def annual_mean_vintages(network: Network, days: Sequence[date], settings: Setti
 
 def release_diff(network: Network, settings: Settings) -> DataFrame:
     """The global annual means that the standing revisions would gain, lose or visibly change."""
-    revised_gases = network["obs_revisions"].select("gas").distinct()
+    revised_gases = materialize(network["obs_revisions"].select("gas").distinct())
     affected = lookup(network["obs_long"], revised_gases, ["gas"], "left_semi", spread_by="date")
     before_and_after = [date.min, date.max]
     monthly = _monthly_vintages(network.replacing(obs_long=affected), before_and_after, settings)

@@ -38,10 +38,19 @@ def stage_downloads(source_files: DataFrame, folder: str) -> None:
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, gas, program, fetched_at, body)`` of staged files; an empty file has no body."""
+    """``(file_id, gas, program, fetched_at, body)``; an empty or missing file has a null body.
+
+    An outer join could not broadcast the manifest and would shuffle all the text, so the files
+    without a body are found apart, from a listing of names.
+    """
+    manifest = StoredTable(spark, f"{folder}/manifest").read()
+    file_id = "bigint(split_part(_metadata.file_name, '.', 1)) AS file_id"
     texts = spark.read.schema("body string").text(f"{folder}/files", wholetext=True)
-    bodies = texts.selectExpr("bigint(split_part(_metadata.file_name, '.', 1)) AS file_id", "body")
-    return StoredTable(spark, f"{folder}/manifest").read().join(bodies, "file_id", "left")
+    listing = spark.read.format("binaryFile").load(f"{folder}/files").where("length > 0")
+
+    found = manifest.join(texts.selectExpr(file_id, "body"), "file_id")
+    absent = manifest.join(listing.selectExpr(file_id), "file_id", "left_anti")
+    return found.unionByName(absent, allowMissingColumns=True)
 
 
 def read_headers(downloads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonalis.operators import revisions, wide
 from zonalis.operators.gaps import bridge
 from zonalis.plans.ingest import quarantine
+from zonalis.scale.copies import drop_copies
 from zonalis.scale.scratch import checkpoint
 from zonalis.sources import downloads
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
@@ -49,7 +50,7 @@ def maintain_revised_months(feed: DataFrame, folder: str) -> StoredTable:
     Deleted months stay, marked, so that an older revision arriving late cannot bring them back.
     """
     cleaned = revisions.clean_revisions(feed).select(*revisions.STANDING_COLUMNS)
-    distinct = cleaned.dropDuplicates(["revision_id"])
+    distinct = drop_copies(cleaned, "revision_id")
     standing = revisions.latest(distinct, extra=[F.count("*").alias("n_revisions")]).select(
         *SERIES_MONTH, "revision_id", "issued_at", "is_deleted", "mf", "sd", "lat", "n_revisions"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalis.functions.months import EPOCH, month_number, seconds_between
+from zonalis.functions.months import EPOCH, month_date, month_number, seconds_between
 from zonalis.operators.samples import IS_IN_SITU, IS_USABLE, usable_samples, without_copies
 from zonalis.operators.series import drop_missing, series_years
 from zonalis.scale.joins import join_splittable
@@ -89,8 +89,8 @@ def raise_spike_alerts(
 def _thresholds(wanted: DataFrame, history: DataFrame, deviations: float) -> DataFrame:
     """The ``threshold`` of each wanted ``(gas, site, sample_month)`` that has enough history."""
     first, last = f"sample_month - {HISTORY_MONTHS}", "sample_month - 1"
-    years = wanted.selectExpr("*", f"explode(sequence(({first}) DIV 12, ({last}) DIV 12)) AS year")
-    years = years.withColumn("year", F.col("year").cast("int"))
+    spanned = F.sequence(F.year(month_date(first)), F.year(month_date(last)))
+    years = wanted.withColumn("year", F.explode(spanned))
     return (
         unpack_years(years.join(history, [*SERIES, "year"]))
         .where(f"month BETWEEN {first} AND {last}")
