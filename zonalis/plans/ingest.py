@@ -11,6 +11,7 @@ from zonalis.operators.rules import attach_location
 from zonalis.plans import means
 from zonalis.scale.joins import lookup
 from zonalis.scale.ordering import with_neighbours
+from zonalis.scale.overlap import run_together
 from zonalis.scale.scratch import materialize
 from zonalis.settings import Settings
 from zonalis.sources import downloads
@@ -26,17 +27,17 @@ def quarantine(opened: DataFrame, folder: str, batch: str | None = None) -> Stor
 
 def load_long(files: DataFrame, folder: str) -> StoredTable:
     """Load every long download into ``folder/long_values``, by gas, quarantining the rest."""
-    values = downloads.long_values(_accepted_lines(files, LONG_PROGRAM, folder))
-    table = StoredTable(files.sparkSession, f"{folder}/long_values", partition_by=["gas"])
-    return table.replace(values.drop("program"))
+    opened = downloads.read_headers(files.where(F.col("program") == LONG_PROGRAM))
+    values = downloads.long_values(downloads.check_lines(opened))
+    return _store(opened, values.drop("program"), folder, "long_values")
 
 
 def load_wide(files: DataFrame, sites: DataFrame, folder: str) -> StoredTable:
     """Load every wide download into ``folder/wide_values``, by gas, quarantining the rest."""
-    values = downloads.wide_values(_accepted_lines(files, WIDE_PROGRAM, folder))
+    opened = downloads.read_headers(files.where(F.col("program") == WIDE_PROGRAM))
+    values = downloads.wide_values(downloads.check_lines(opened))
     located = attach_location(values.select("file_id", "site", "date", "gas", "mf", "sd"), sites)
-    table = StoredTable(files.sparkSession, f"{folder}/wide_values", partition_by=["gas"])
-    return table.replace(located)
+    return _store(opened, located, folder, "wide_values")
 
 
 def annual_means_from_files(
@@ -48,19 +49,23 @@ def annual_means_from_files(
     """
     spark = network.spark
     opened = materialize(downloads.read_headers(files))
-    quarantine(opened, folder)
-
     catalog = catalog_programs(network["gas_catalog"])
     newest = downloads.newest_readable(opened)
     choice = materialize(catalog.join(newest, ["gas", "program"], "left"))
     unserved = choice.where("file_id IS NULL").select(*catalog.columns)
-    StoredTable(spark, f"{folder}/gases_without_download").replace(unserved)
 
     lines = downloads.check_lines(opened.join(choice.select("file_id"), "file_id", "left_semi"))
     filled = interpolate(downloads.wide_values(lines), ["mf"])
     observations = downloads.long_values(lines).union(attach_location(filled, network["sites"]))
-    annual = means.annual_means(observations, network.rules, settings)
-    return StoredTable(spark, f"{folder}/annual").replace(annual)
+
+    annual = StoredTable(spark, f"{folder}/annual")
+    run_together(
+        spark,
+        lambda: quarantine(opened, folder),
+        lambda: StoredTable(spark, f"{folder}/gases_without_download").replace(unserved),
+        lambda: annual.replace(means.annual_means(observations, network.rules, settings)),
+    )
+    return annual
 
 
 def download_diff(files: DataFrame) -> DataFrame:
@@ -104,8 +109,8 @@ def download_diff(files: DataFrame) -> DataFrame:
     return comparisons.join(counts, "file_id", "left").fillna(0)
 
 
-def _accepted_lines(files: DataFrame, program: str, folder: str) -> DataFrame:
-    """The checked lines of one program's downloads, after its refusals have been stored."""
-    opened = downloads.read_headers(files.where(F.col("program") == program))
-    quarantine(opened, folder)
-    return downloads.check_lines(opened)
+def _store(opened: DataFrame, values: DataFrame, folder: str, name: str) -> StoredTable:
+    spark = opened.sparkSession
+    table = StoredTable(spark, f"{folder}/{name}", partition_by=["gas"])
+    run_together(spark, lambda: quarantine(opened, folder), lambda: table.replace(values))
+    return table

@@ -11,6 +11,7 @@ from zonalis.functions.months import PERIODS
 from zonalis.operators import products, routing
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.plans import means
+from zonalis.scale.overlap import run_together
 from zonalis.scale.scratch import checkpoint
 from zonalis.settings import Settings
 from zonalis.sources import files
@@ -85,11 +86,14 @@ def publish_all(network: Network, folder: str, settings: Settings) -> Release:
     """
     release = Release(network.spark, folder)
     annual = checkpoint(means.catalog_annual_means(network, settings))
-    release.report_skipped_gases(annual, network)
+    jobs = [lambda: release.report_skipped_gases(annual, network)]
     if not annual.isEmpty():
-        release.write_gas_files(annual, network, settings)
-        release.chart_data.replace(chart_data(annual, network, settings))
-        release.write_snapshots(annual, network, settings)
+        jobs += [
+            lambda: release.write_gas_files(annual, network, settings),
+            lambda: release.write_snapshots(annual, network, settings),
+            lambda: release.chart_data.replace(chart_data(annual, network, settings)),
+        ]
+    run_together(network.spark, *jobs)
     return release
 
 
@@ -105,8 +109,11 @@ def refresh_gas(network: Network, gas: str, folder: str, settings: Settings) ->
     if annual.isEmpty():
         log.warning("No data for %s; its products are left as they were", gas)
     else:
-        release.write_gas_files(annual, narrowed, settings)
-        release.chart_data.upsert(chart_data(annual, narrowed, settings))
+        run_together(
+            network.spark,
+            lambda: release.write_gas_files(annual, narrowed, settings),
+            lambda: release.chart_data.upsert(chart_data(annual, narrowed, settings)),
+        )
     return release
 
 

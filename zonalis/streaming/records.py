@@ -9,6 +9,7 @@ from zonalis.operators import revisions, wide
 from zonalis.operators.gaps import bridge
 from zonalis.plans.ingest import quarantine
 from zonalis.scale.copies import drop_copies
+from zonalis.scale.overlap import run_together
 from zonalis.scale.scratch import checkpoint
 from zonalis.sources import downloads
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
@@ -27,7 +28,11 @@ def maintain_current_downloads(files: DataFrame, folder: str) -> StoredTable:
     current = StoredTable(spark, f"{folder}/current_files", keys)
 
     def take_in(arrivals: DataFrame, batch: str) -> None:
-        quarantine(arrivals, folder, batch)
+        run_together(
+            spark, lambda: quarantine(arrivals, folder, batch), lambda: supersede(arrivals, batch)
+        )
+
+    def supersede(arrivals: DataFrame, batch: str) -> None:
         winners = downloads.newest_readable(arrivals)
         if current.exists():
             known = current.read().selectExpr(*keys, "struct(fetched_at, file_id) AS known")
