@@ -32,7 +32,8 @@ TOLERANCE = 1e-4
 MAX_ITERATIONS = 100
 
 # Whole steps can swing between two fits for ever, as a borderline spike gains and loses weight.
-STEP_SHARE = 0.75
+# Every second step is therefore a half one, which lands between the two.
+STEP_SHARES = (1.0, 0.5)
 
 # A station's misfit on either side of an outage fades into it over this many months.
 MISFIT_MONTHS = 12.0
@@ -109,14 +110,14 @@ def _bridged(patterns: np.ndarray, measured: np.ndarray) -> np.ndarray:
     return np.column_stack([np.interp(months, months[measured], p[measured]) for p in patterns.T])
 
 
-def _step(equations: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, bool]:
+def _step(equations: np.ndarray, patterns: np.ndarray, iterations: int) -> tuple[np.ndarray, bool]:
     """The patterns moved towards the equations' solution, and whether the fills have settled."""
     widths = [RANK * RANK, RANK * RANK, RANK]
     grams, gap_grams, right_side, n_gaps = np.hsplit(equations, np.cumsum(widths))
     solved = _bridged(_ridge(grams, right_side), grams[:, 0] > 0)
     movement = np.sum(gap_grams * _outer_products(solved - patterns))
     settled = bool(movement <= n_gaps.sum() * TOLERANCE**2)
-    return patterns + STEP_SHARE * (solved - patterns), settled
+    return patterns + STEP_SHARES[iterations % 2] * (solved - patterns), settled
 
 
 def _fit_one_shard(block: Block) -> Columns:
@@ -128,7 +129,7 @@ def _fit_one_shard(block: Block) -> Columns:
     patterns = _bridged(guess, n_sites > 0)
     iterations, settled = 0, False
     while not settled and iterations < MAX_ITERATIONS:
-        patterns, settled = _step(stations.month_equations(patterns), patterns)
+        patterns, settled = _step(stations.month_equations(patterns), patterns, iterations)
         iterations += 1
     if block.group["shards"] > 1:
         iterations, settled = 0, False
@@ -145,7 +146,7 @@ def _month_equations(block: Block) -> np.ndarray:
 
 def _next_state(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
     before = _patterns(group)
-    patterns, settled = _step(total.reshape(len(before), -1), before)
+    patterns, settled = _step(total.reshape(len(before), -1), before, group["iterations"])
     return [patterns.ravel()], [group["iterations"] + 1], [settled]
 
 
