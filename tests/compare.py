@@ -40,13 +40,12 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [
-        c
-        for c in table.columns
-        if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)
-    ]
-    rounded = [pc.round(c, 6) for c in table.columns if pa.types.is_floating(c.type)]
-    keys = pa.table({str(position): key for position, key in enumerate(exact + rounded)})
+    """Sorted by the exact columns, then by the doubles; their last digits only break ties."""
+    scalars = [column for column in table.columns if not pa.types.is_list(column.type)]
+    exact = [column for column in scalars if not pa.types.is_floating(column.type)]
+    doubles = [column for column in scalars if pa.types.is_floating(column.type)]
+    ranked = [*exact, *(pc.round(column, 6) for column in doubles), *doubles]
+    keys = pa.table({str(position): key for position, key in enumerate(ranked)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
