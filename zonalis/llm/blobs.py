@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from zonalis.sources.files import resolve
@@ -35,6 +35,10 @@ class BlobFolder:
             yield stream
         self.filesystem.move(draft, f"{self.root}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the file exists."""
+        return self.filesystem.get_file_info(f"{self.root}/{name}").type == FileType.File
+
     def open(self, name: str) -> pa.NativeFile:
         """On mounted storage the file is memory-mapped, and ``read_buffer`` copies nothing."""
         if isinstance(self.filesystem, LocalFileSystem):

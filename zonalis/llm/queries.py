@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.llm import lines, mixing, quality_rules, simhash, token_files
+from zonalis.llm.decontamination import flag_contaminated
+from zonalis.llm.extraction import extract_main_text
+from zonalis.llm.language_model import train_language_model
+from zonalis.llm.pii import train_tagger
+from zonalis.llm.pii_examples import made_up_examples
+from zonalis.llm.pii_patterns import PATTERN_KINDS
+from zonalis.llm.quality_classifier import train_quality_model
 from zonalis.scale.scratch import fresh_folder
 
 # The sources, in the order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_THRESHOLD = 0.3
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -25,12 +33,48 @@ def tokenizer_file(folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
 
 
+def held_out(folds: int) -> Column:
+    """Whether a ``doc_id`` is in the one fold that a model does not learn from; a null id is."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its markup and furniture."""
+    extracted = extract_main_text(table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels of four folds in five."""
+    docs = table(spark, data_dir, "documents")
+    model = train_quality_model(docs, table(spark, data_dir, "labels").where(~held_out(5)))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out(5), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document repeats or paraphrases an item of the benchmark, and which."""
+    docs = table(spark, data_dir, "documents")
+    return flag_contaminated(docs, table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of nine folds in ten."""
+    docs = table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out(10)), fresh_folder(spark, "language-model"))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes."""
     return mixing.mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS).summary()
@@ -42,6 +86,26 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the proven ones."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = train_tagger(made_up_examples(spark)).find(table(spark, data_dir, "documents"))
+    proven = F.filter("spans", lambda span: span["proven"])
+    return found.select(
+        "doc_id",
+        *(count(proven, kind) for kind in PATTERN_KINDS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from binary token files."""
     folder = fresh_folder(spark, "tokens")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from zonalis.llm import varbyte
 from zonalis.llm.blobs import BlobFolder
-from zonalis.llm.corpus import texts
+from zonalis.llm.corpus import COMPACT, texts
 from zonalis.llm.tokenizing import SharedEncoder
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of
 from zonalis.scale.scratch import materialize
@@ -46,7 +46,6 @@ _HEADER = np.dtype([("n_docs", "<u8"), ("control_bytes", "<u8"), ("data_bytes",
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("id_is_null", "?")])
 _FILES = "file string, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def write_token_files(
@@ -60,7 +59,7 @@ def write_token_files(
 
     tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, width=width)
     encoded = materialize(
-        texts(docs).mapInArrow(tokenize, "doc_id long, checksum long, ids binary"), _COMPACT
+        texts(docs).mapInArrow(tokenize, "doc_id long, checksum long, ids binary"), COMPACT
     )
     ids_by_rank = _ids_by_frequency(encoded, n_ids, width)
 
