@@ -129,6 +129,7 @@ def _cut_at_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the bounds of each text among them."""
     data, bounds = flat_bytes(texts)
     cuts = _cuts(data)
+    cuts[bounds - 1] = False
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     return binary_cells(data, edges), np.searchsorted(edges, bounds)
