@@ -86,6 +86,23 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+LINE_DEDUP_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+       AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the proven ones."""
 
@@ -122,3 +139,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", *counts, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept")
     )
+
+
+TEXT_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT doc_id, place, word, lead(word) OVER w AS second, lead(word, 2) OVER w AS third
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY third IS NOT NULL),
+repeated AS (
+    SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered FROM windows
+    QUALIFY count(*) OVER (PARTITION BY doc_id, word, second, third) > 1)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split
+LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS n FROM repeated GROUP BY ALL) USING (doc_id)
+"""
