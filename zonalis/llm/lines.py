@@ -55,7 +55,8 @@ class LineIndex:
     def add(self, lines: DataFrame) -> LineIndex:
         """Count a batch of :func:`hashed_lines`. A document must lie in a single batch."""
         counted = lines.groupBy("line_hash").agg(F.count_distinct("doc").alias("n_docs"))
-        fresh = counted.join(self._common_in(self.runs), "line_hash", "left_anti")
+        # Unless the counts are stored, Spark moves the join below them, to every copy of a line.
+        fresh = materialize(counted).join(self._common_in(self.runs), "line_hash", "left_anti")
         runs = [*self.runs, self._write(fresh, 0)]
         while len(runs) >= self.fanout > 1 and runs[-self.fanout].level == runs[-1].level:
             runs[-self.fanout :] = [self._merge(runs[-self.fanout :])]
