@@ -36,7 +36,7 @@ from zonalis.llm.blobs import BlobFolder
 from zonalis.llm.corpus import COMPACT, texts
 from zonalis.llm.tokenizing import SharedEncoder
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of
-from zonalis.scale.scratch import materialize
+from zonalis.scale.scratch import WorkingCopy, materialize
 
 END_ID = 2
 BLOCK_BYTES = 1 << 19
@@ -44,6 +44,7 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 
 _HEADER = np.dtype([("n_docs", "<u8"), ("control_bytes", "<u8"), ("data_bytes", "<u8")])
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("id_is_null", "?")])
+_ENCODED = "doc_id long, checksum long, ids binary"
 _FILES = "file string, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -58,18 +59,12 @@ def write_token_files(
     width = np.min_scalar_type(n_ids - 1)
 
     tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, width=width)
-    encoded = materialize(
-        texts(docs).mapInArrow(tokenize, "doc_id long, checksum long, ids binary"), COMPACT
-    )
-    ids_by_rank = _ids_by_frequency(encoded, n_ids, width)
-
-    # Copies of one row are interchangeable, so any number may part them between tasks.
-    numbered = encoded.withColumn("copy", F.monotonically_increasing_id())
-    order = [F.asc_nulls_last("doc_id"), "checksum", "copy"]
-    ordered = numbered.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranks = np.argsort(ids_by_rank).astype(np.uint32)
-    write = partial(_write_file, folder=target, ranks=ranks, width=width)
-    files = materialize(ordered.mapInArrow(write, f"slice int, {_FILES}"))
+    with WorkingCopy(docs.sparkSession) as working:
+        encoded = working.store(texts(docs).mapInArrow(tokenize, _ENCODED), COMPACT)
+        ids_by_rank = _ids_by_frequency(encoded, n_ids, width)
+        ranks = np.argsort(ids_by_rank).astype(np.uint32)
+        write = partial(_write_file, folder=target, ranks=ranks, width=width)
+        files = materialize(_in_id_order(encoded).mapInArrow(write, f"slice int, {_FILES}"))
 
     with target.create("ids_by_rank.u32") as stream:
         stream.write(ids_by_rank.astype("<u4"))
@@ -122,6 +117,13 @@ def _ids_by_frequency(encoded: DataFrame, n_ids: int, width: np.dtype) -> np.nda
     return np.argsort(-counts, kind="stable")
 
 
+def _in_id_order(encoded: DataFrame) -> DataFrame:
+    # Copies of one row are interchangeable, so any number may part them between tasks.
+    numbered = encoded.withColumn("copy", F.monotonically_increasing_id())
+    order = [F.asc_nulls_last("doc_id"), "checksum", "copy"]
+    return numbered.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: BlobFolder, ranks: np.ndarray, width: np.dtype
 ) -> Iterator[pa.RecordBatch]:
