@@ -1,6 +1,13 @@
 """Latitude-band and global means of trace gases from a network of stations, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from zonalis.settings import Settings
 from zonalis.sources.network import Network, StationRules
 
 __all__ = ["Network", "Settings", "StationRules"]
+
+# Code travels with its tasks, so the executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import BANDS, area_weight, latitude_band
-from zonalis.operators.rules import apply_rules
+from zonalis.operators.rules import RuleBook, apply_rules
 from zonalis.operators.series import drop_missing
 from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.settings import DEFAULT_BAND_EDGE
@@ -96,6 +96,26 @@ def monthly_means(
     return with_global_mean(band_columns(weighted, keys, extra))
 
 
+def background_means(
+    observations: DataFrame,
+    rules: StationRules,
+    band_edge: float = DEFAULT_BAND_EDGE,
+    keys: Sequence[str] = ("gas",),
+) -> DataFrame:
+    """The :func:`monthly_means` of the :func:`background_values`, from one scan.
+
+    Where the rules are too large to broadcast, they are joined to packed station years, which are
+    a twelfth of the rows and hold no repeats.
+    """
+    book, values = RuleBook(*rules), drop_missing(observations)
+    if book.is_broadcast:
+        return monthly_means(weigh(book.apply(values).where("is_background"), band_edge), keys)
+    years = pack_years(values, [*keys, "site", "lat"], mf="avg(mf)", n_rows="count(*)")
+    weighted = weigh(book.apply(years).where("is_background"), band_edge)
+    months = unpack_years(weighted).where("n_rows > 0")
+    return monthly_means(months.withColumn("weight", F.expr("weight * n_rows")), keys)
+
+
 def scenario_means(rows: DataFrame, scenarios: Mapping[Any, tuple[Column, Column]]) -> DataFrame:
     """:func:`monthly_means` by gas and ``scenario``, for several ways of treating the same rows.
 

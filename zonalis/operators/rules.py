@@ -10,6 +10,14 @@ from zonalis.scale.joins import fits_broadcast, lookup
 from zonalis.sources.network import StationRules
 from zonalis.sources.schemas import SERIES
 
+# Which rule entries each lookup table is made of.
+_TABLES = {
+    "gases": "site IS NULL",
+    "general": "site IS NOT NULL AND gas IS NULL",
+    "own": "site IS NOT NULL AND gas IS NOT NULL",
+}
+_BYTES_BESIDE_KEY = 24
+
 
 def attach_location(rows: DataFrame, sites: DataFrame, spread_by: str = "date") -> DataFrame:
     """Add each station's ``lat``; it is null for an unknown or unlocated station."""
@@ -24,10 +32,7 @@ def apply_rules(rows: DataFrame, rules: StationRules) -> DataFrame:
     banded and weighted at: the first finite one of its gas's own rule, the rule for every gas and
     its ``lat``. Such rules exist because, for example, a polar station would have no weight.
     """
-    decided = _decide(rows, rules.site_rules, rules.lat_overrides)
-    return decided.withColumns(
-        {"weight_lat": F.coalesce("rule_lat", finite("lat")), "overridden": F.isnotnull("rule_lat")}
-    ).drop("rule_lat")
+    return RuleBook(*rules).apply(rows)
 
 
 def mark_background(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def mark_background(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
     A gas's own lists replace the default lists. An empty list admits no station, a null list
     admits all, and a code that is listed twice counts once.
     """
-    return _decide(rows, site_rules, None).drop("rule_lat")
+    return RuleBook(site_rules).decide(rows).drop("rule_lat")
 
 
 def background_filter(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
@@ -49,7 +54,9 @@ def listed_sites(site_rules: DataFrame) -> DataFrame:
     return site_rules.selectExpr("gas", "explode(sites) AS site").where("site IS NOT NULL")
 
 
-def with_governing_list(rows: DataFrame, site_rules: DataFrame, spread_by: str) -> DataFrame:
+def with_governing_list(
+    rows: DataFrame, site_rules: DataFrame, spread_by: str | list[str], size: int | None = None
+) -> DataFrame:
     """Add whether each row's gas ``has_own_list``, and whether the list in force ``admits_all``."""
     own_lists = (
         site_rules.where("gas IS NOT NULL")
@@ -57,7 +64,7 @@ def with_governing_list(rows: DataFrame, site_rules: DataFrame, spread_by: str)
         .agg(F.expr("bool_or(sites IS NULL) AS admits_all"))
     )
     default_admits_all = site_rules.where("gas IS NULL AND sites IS NULL").exists()
-    return lookup(rows, own_lists, ["gas"], spread_by=spread_by).withColumns(
+    return lookup(rows, own_lists, ["gas"], spread_by=spread_by, size=size).withColumns(
         {
             "has_own_list": F.isnotnull("admits_all"),
             "admits_all": F.coalesce("admits_all", default_admits_all),
@@ -65,40 +72,53 @@ def with_governing_list(rows: DataFrame, site_rules: DataFrame, spread_by: str)
     )
 
 
-def _decide(rows: DataFrame, site_rules: DataFrame, lat_overrides: DataFrame | None) -> DataFrame:
-    """Add ``is_background`` and ``rule_lat``.
+class RuleBook:
+    """The rules as three lookup tables: by gas, by series, and by station for every gas.
 
-    Small rule tables are joined to the rows directly, with no shuffle. Large ones would shuffle
-    monthly rows once per lookup, so each series is decided once and the rows are joined to that.
+    Station lists compress so well that a file's size says nothing about its entries. One small job
+    therefore measures each table, and each is broadcast or shuffled by its own size.
     """
-    entries = listed_sites(site_rules).selectExpr("*", "true AS listed", "double(NULL) AS lat")
-    if lat_overrides is not None:
-        entries = entries.union(lat_overrides.select(*SERIES, F.lit(False), finite("weight_lat")))
-
-    if fits_broadcast(entries) and fits_broadcast(site_rules):
-        # In one partition, tables this small are aggregated without a shuffle of their own.
-        decided = _look_up_rules(rows, site_rules.coalesce(1), entries.coalesce(1))
-    elif rows.isStreaming or "date" not in rows.columns:
-        decided = _look_up_rules(rows, site_rules, entries)
-    else:
-        decisions = _look_up_rules(rows.select(*SERIES).distinct(), site_rules, entries)
-        decided = lookup(rows, decisions, SERIES, "inner", spread_by="date")
-    return decided.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        "admits_all OR IF(has_own_list, own_listed, general_listed) IS TRUE AS is_background",
-        "coalesce(own_lat, general_lat) AS rule_lat",
-    )
-
-
-def _look_up_rules(rows: DataFrame, site_rules: DataFrame, entries: DataFrame) -> DataFrame:
-    """Join what the rules say about each row's gas, its series and its station."""
-
-    def verdicts(scope: str, condition: str) -> DataFrame:
-        listed, lat = f"bool_or(listed) AS {scope}_listed", f"max(lat) AS {scope}_lat"
-        return entries.where(condition).groupBy(*SERIES).agg(F.expr(listed), F.expr(lat))
 
-    own, general = verdicts("own", "gas IS NOT NULL"), verdicts("general", "gas IS NULL")
-    within_gas, within_site = ("date", "date") if "date" in rows.columns else ("site", "gas")
-    rows = with_governing_list(rows, site_rules, spread_by=within_gas)
-    rows = lookup(rows, own, SERIES, spread_by=within_gas)
-    return lookup(rows, general.drop("gas"), ["site"], spread_by=within_site)
+    def __init__(self, site_rules: DataFrame, lat_overrides: DataFrame | None = None):
+        entries = listed_sites(site_rules).selectExpr("*", "true AS listed", "double(NULL) AS lat")
+        if lat_overrides is not None:
+            overrides = lat_overrides.select(*SERIES, F.lit(False), finite("weight_lat"))
+            entries = entries.union(overrides)
+        self._site_rules, self._entries = site_rules, entries
+
+        keys = entries.select(*SERIES).union(site_rules.selectExpr("gas", "NULL"))
+        row_bytes = f"{_BYTES_BESIDE_KEY} + octet_length(concat_ws('', gas, site))"
+        sums = (f"sum(IF({rows}, {row_bytes}, 0)) AS {name}" for name, rows in _TABLES.items())
+        self._bytes = {name: n or 0 for name, n in keys.selectExpr(*sums).first().asDict().items()}
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether rows can be decided without shuffling them."""
+        return fits_broadcast(self._entries, max(self._bytes.values()))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """As :func:`apply_rules`."""
+        weight_lat = F.coalesce("rule_lat", finite("lat"))
+        added = {"weight_lat": weight_lat, "overridden": F.isnotnull("rule_lat")}
+        return self.decide(rows).withColumns(added).drop("rule_lat")
+
+    def decide(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_background`` and ``rule_lat``, reading the rows once."""
+        # A batch of a stream may be a single gas or month, so all that tells rows apart is salt.
+        spread_by = [name for name in (*SERIES, "date", "year", "mf") if name in rows.columns]
+        site_rules = self._gathered(self._site_rules)
+        decided = with_governing_list(rows, site_rules, spread_by, self._bytes["gases"])
+        for name, key in (("general", ["site"]), ("own", SERIES)):
+            listed, lat = f"bool_or(listed) AS {name}_listed", f"max(lat) AS {name}_lat"
+            entries = self._gathered(self._entries.where(_TABLES[name]))
+            verdicts = entries.groupBy(*key).agg(F.expr(listed), F.expr(lat))
+            decided = lookup(decided, verdicts, key, spread_by=spread_by, size=self._bytes[name])
+        return decided.selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            "admits_all OR IF(has_own_list, own_listed, general_listed) IS TRUE AS is_background",
+            "coalesce(own_lat, general_lat) AS rule_lat",
+        )
+
+    def _gathered(self, table: DataFrame) -> DataFrame:
+        """Small rules in one partition, where they are aggregated without a shuffle."""
+        return table.coalesce(1) if self.is_broadcast else table

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.scale.joins import join_splittable
-from zonalis.scale.scratch import materialize
+from zonalis.scale.scratch import WorkingCopy
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    pairs, state = links.toDF("a", "b").where("a != b"), WorkingCopy(links.sparkSession)
+    edges = state.store(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.store(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

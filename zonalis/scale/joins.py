@@ -12,31 +12,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+# How much of a copied table each shuffle partition may be asked to take.
+COPY_BYTES_PER_PARTITION = 64 << 20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    execution = table._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return execution.optimizedPlan().stats().sizeInBytes() <= limit
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate, which is sound for stored tables but ignores exploded arrays."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether the table's ``size``, or else its estimate, is within the broadcast threshold."""
+    limit = table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return (estimated_bytes(table) if size is None else size) <= limit
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str | Sequence[str],
+    size: int | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key.
+    """Join many ``rows`` to a ``table`` that has few rows per key; give its ``size`` if measured.
 
-    If the table is too large to broadcast, the rows of each key are spread over ``SALTS``
-    partitions by the hash of their ``spread_by`` column, which a retried task reproduces exactly.
-    No later step can reuse a salted partitioning, so adaptive execution stays free to split
-    whatever is still too large.
+    If the table is too large to broadcast, the rows of each key are spread over many partitions by
+    the hash of their ``spread_by`` columns, which a retried task reproduces exactly. No later step
+    can reuse a salted partitioning, so adaptive execution stays free to split whatever is still too
+    large.
     """
-    if fits_broadcast(table):
+    size = estimated_bytes(table) if size is None else size
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salts = count_salts(rows, size)
+    columns = [spread_by] if isinstance(spread_by, str) else spread_by
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*columns), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def count_salts(rows: DataFrame, table_bytes: int) -> int:
+    """Enough salts for one key to reach most shuffle partitions, if the copies are affordable.
+
+    All copies of the table together outweigh neither the rows nor what the partitions can take.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    budget = partitions * COPY_BYTES_PER_PARTITION
+    if not rows.isStreaming:
+        budget = min(budget, estimated_bytes(rows))
+    return max(2, min(2 * partitions, budget // max(table_bytes, 1)))
 
 
 def join_splittable(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Whatever is kept there outlives any executor. Results are read from it lazily, so the library
-leaves cleaning to the cluster's retention policy for that folder.
+Whatever is kept there outlives any executor. Results are read from it lazily, so those are left
+to the cluster's retention policy for that folder; a :class:`WorkingCopy` goes sooner.
 """
 
 from __future__ import annotations
@@ -47,7 +47,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later steps prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    rows.write.options(**(options or {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, fresh_folder(rows.sparkSession, "step"), options or {})
+
+
+class WorkingCopy:
+    """A materialized table that is removed as soon as it is replaced or released.
+
+    It holds the state of a loop, or a step that only one job reads. Only the folders that this
+    object created are ever removed. As a context manager, it releases the last one on exit.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Materialize ``rows``, which may be computed from the copy that they replace."""
+        path = fresh_folder(self._spark, "working")
+        stored = _store(rows, path, options or {})
+        self.release()
+        self._path = path
+        return stored
+
+    def release(self) -> None:
+        """Remove the current copy, once nothing will read it again."""
+        if self._path:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._path = None
+
+    def __enter__(self) -> WorkingCopy:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+
+def _store(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
