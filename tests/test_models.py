@@ -195,7 +195,15 @@ def test_a_sharded_gas_settles_on_the_same_fills(spark, data_dir):
         for size in (1000, 15)
     )
     assert sharded.settled.all()
-    assert relative_error(sharded.mf, whole.mf.to_numpy()) < 5e-4
+    assert set(sharded.iterations) == set(whole.iterations)
+    np.testing.assert_allclose(sharded.mf, whole.mf, rtol=1e-9)
+
+
+def test_fills_that_do_not_settle_fail_the_job(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(low_rank, "RUNAWAY_ITERATIONS", 1)
+    rows, _ = with_outages(Network(spark, data_dir)["obs_long"].where("gas = 'XFC21'"))
+    with pytest.raises(Exception, match="do not settle"):
+        low_rank.low_rank_gapfill(rows)
 
 
 def test_pollution_scores_rank_unseen_labels(spark, data_dir):

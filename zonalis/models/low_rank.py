@@ -2,16 +2,16 @@
 
 The station-by-month matrix of a gas is close to a mix of a few patterns in time: the common trend,
 the seasonal cycle and the changing gradient between the hemispheres. Alternating least squares
-finds the patterns and each station's mix of them, until the fills stop moving.
+finds the patterns and each station's mix of them, until the fills stop moving. The weights that
+discount spikes come from the data alone, so every half step lowers one and the same loss.
 
-Each gas is first fitted inside one task, on one shard of its stations. For most gases that is all
-there is. A gas with more shards is then refined on all of them, one distributed step at a time.
+A step needs only sums over stations. A gas of one shard takes its steps inside a task, and a larger
+one takes the same steps as distributed sums, so the fills do not depend on the shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from zonalis.functions.months import month_date
 from zonalis.operators.series import series_years
 from zonalis.scale.panels import SHARD_SITES, Block, Columns, Panel
-from zonalis.scale.scratch import materialize
+from zonalis.scale.scratch import WorkingCopy, materialize
 from zonalis.sources.schemas import SERIES
 
 # The ridge penalty of each pattern. The trend is free; the others must stand out from the noise.
@@ -29,11 +29,8 @@ RANK = len(PENALTIES)
 
 # The fills have settled when a step moves them by less than this share, in root mean square.
 TOLERANCE = 1e-4
-MAX_ITERATIONS = 100
-
-# Whole steps can swing between two fits for ever, as a borderline spike gains and loses weight.
-# Every second step is therefore a half one, which lands between the two.
-STEP_SHARES = (1.0, 0.5)
+# A fit that takes this many steps is broken, and fails its job.
+RUNAWAY_ITERATIONS = 20_000
 
 # A station's misfit on either side of an outage fades into it over this many months.
 MISFIT_MONTHS = 12.0
@@ -48,24 +45,21 @@ def low_rank_gapfill(observations: DataFrame, shard_sites: int = SHARD_SITES) ->
     keep their value. The last two columns tell how the fit of the gas ended.
     """
     panel = Panel(series_years(observations), ["gas"], ["mf"], shard_sites, unbroken=True)
-
-    is_moving = f"NOT settled AND iterations < {MAX_ITERATIONS}"
-    state = materialize(panel.map_blocks(_fit_one_shard, _STATE, where="shard = 0"))
-    finished = []
-    while not state.where(is_moving).isEmpty():
-        finished.append(state.where(f"NOT ({is_moving})"))
-        moving = state.where(is_moving)
-        state = materialize(panel.solve(_month_equations, _next_state, _STATE, moving))
+    start = materialize(panel.solve(_month_sums, _first_state, _STATE, shortcut=_settle_in_task))
+    state, working = start.where("NOT settled"), WorkingCopy(observations.sparkSession)
+    while not (moving := state.where("NOT settled")).isEmpty():
+        stepped = panel.solve_shared(_month_equations, _next_state, _STATE, moving)
+        state = working.store(stepped.union(state.where("settled")))
 
     schema = "site string, month int, mf double, gap_months int, iterations int, settled boolean"
-    filled = panel.map_blocks(_fill, schema, parameters=reduce(DataFrame.union, finished, state))
+    filled = panel.map_blocks(_fill, schema, parameters=start.where("settled").union(state))
     return filled.withColumn("date", month_date("month")).selectExpr(
         *SERIES, "date", "mf", "gap_months > 0 AS is_filled", "gap_months", "iterations", "settled"
     )
 
 
 class _Stations:
-    """A block's values, with each station scaled to size 1."""
+    """A block's values, with each station scaled to size 1, and weights that discount spikes."""
 
     def __init__(self, block: Block):
         mf = block.layers["mf"]
@@ -74,23 +68,30 @@ class _Stations:
         self.values = np.nan_to_num(mf) / np.where(self.scale > 0, self.scale, 1)
         seen_so_far = self.seen.cumsum(axis=1)
         self.gaps = ~self.seen & (seen_so_far > 0) & (seen_so_far < seen_so_far[:, -1:])
+        self.weights = np.zeros(mf.shape)
+        for weights, values, seen in zip(self.weights, self.values, self.seen):
+            weights[seen] = _spike_weights(values[seen])
 
-    def fit(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each station's mix of the patterns, and weights for its cells that discount spikes."""
-        products = _outer_products(patterns)
-        mixes = _ridge(self.seen @ products, self.values @ patterns)
-        misfit = np.abs(self.values - mixes @ patterns.T) * self.seen
-        usual = 2 * misfit.sum(axis=1, keepdims=True) / self.seen.sum(axis=1, keepdims=True) + 1e-12
-        weights = self.seen * usual / np.maximum(misfit, usual)
-        return _ridge(weights @ products, (weights * self.values) @ patterns), weights
+    def fit(self, patterns: np.ndarray) -> np.ndarray:
+        """Each station's best mix of the patterns."""
+        right_side = (self.weights * self.values) @ patterns
+        return _ridge(self.weights @ _outer_products(patterns), right_side)
 
     def month_equations(self, patterns: np.ndarray) -> np.ndarray:
         """Per month: the normal equations of its patterns, and how the gaps depend on these."""
-        mixes, weights = self.fit(patterns)
+        mixes = self.fit(patterns)
         products = _outer_products(mixes)
-        right_side = (weights * self.values).T @ mixes
-        grams, gap_grams = weights.T @ products, self.gaps.T @ products
-        return np.column_stack([grams, gap_grams, right_side, self.gaps.sum(axis=0)])
+        right_side = (self.weights * self.values).T @ mixes
+        grams, gap_grams = self.weights.T @ products, self.gaps.T @ products
+        return np.column_stack([grams, gap_grams, right_side, self.gaps.sum(axis=0)]).ravel()
+
+
+def _spike_weights(series: np.ndarray) -> np.ndarray:
+    """One, or less for a value that sticks out from both neighbours by more than a usual step."""
+    before, after = np.lib.stride_tricks.sliding_window_view(np.pad(series, 1, "reflect"), 3).T[::2]
+    excess = np.abs(series - np.clip(series, np.minimum(before, after), np.maximum(before, after)))
+    usual = 2 * np.median(np.abs(series - before)) + 1e-6
+    return (usual / np.maximum(excess, usual)) ** 2
 
 
 def _outer_products(vectors: np.ndarray) -> np.ndarray:
@@ -110,30 +111,18 @@ def _bridged(patterns: np.ndarray, measured: np.ndarray) -> np.ndarray:
     return np.column_stack([np.interp(months, months[measured], p[measured]) for p in patterns.T])
 
 
-def _step(equations: np.ndarray, patterns: np.ndarray, iterations: int) -> tuple[np.ndarray, bool]:
-    """The patterns moved towards the equations' solution, and whether the fills have settled."""
-    widths = [RANK * RANK, RANK * RANK, RANK]
-    grams, gap_grams, right_side, n_gaps = np.hsplit(equations, np.cumsum(widths))
-    solved = _bridged(_ridge(grams, right_side), grams[:, 0] > 0)
-    movement = np.sum(gap_grams * _outer_products(solved - patterns))
-    settled = bool(movement <= n_gaps.sum() * TOLERANCE**2)
-    return patterns + STEP_SHARES[iterations % 2] * (solved - patterns), settled
+def _month_sums(block: Block) -> np.ndarray:
+    stations = _Stations(block)
+    return np.concatenate([stations.values.sum(axis=0), stations.seen.sum(axis=0)])
 
 
-def _fit_one_shard(block: Block) -> Columns:
-    stations = _Stations(block)
-    angle = 2 * np.pi * block.group["months"] / 12
-    n_sites = stations.seen.sum(axis=0)
-    level = stations.values.sum(axis=0) / np.maximum(n_sites, 1)
+def _first_state(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
+    """Start from the mean of all stations and a faint seasonal cycle."""
+    sums, n_sites = total.reshape(2, -1)
+    angle = 2 * np.pi * group["months"] / 12
+    level = sums / np.maximum(n_sites, 1)
     guess = np.column_stack([level, 0.05 * np.cos(angle), 0.05 * np.sin(angle)])
-    patterns = _bridged(guess, n_sites > 0)
-    iterations, settled = 0, False
-    while not settled and iterations < MAX_ITERATIONS:
-        patterns, settled = _step(stations.month_equations(patterns), patterns, iterations)
-        iterations += 1
-    if block.group["shards"] > 1:
-        iterations, settled = 0, False
-    return [patterns.ravel()], [iterations], [settled]
+    return [_bridged(guess, n_sites > 0).ravel()], [0], [False]
 
 
 def _patterns(group: Mapping[str, Any]) -> np.ndarray:
@@ -141,13 +130,30 @@ def _patterns(group: Mapping[str, Any]) -> np.ndarray:
 
 
 def _month_equations(block: Block) -> np.ndarray:
-    return _Stations(block).month_equations(_patterns(block.group)).ravel()
+    return _Stations(block).month_equations(_patterns(block.group))
 
 
 def _next_state(total: np.ndarray, group: Mapping[str, Any]) -> Columns:
-    before = _patterns(group)
-    patterns, settled = _step(total.reshape(len(before), -1), before, group["iterations"])
-    return [patterns.ravel()], [group["iterations"] + 1], [settled]
+    """The patterns that solve the equations, and whether the fills have settled."""
+    if group["iterations"] >= RUNAWAY_ITERATIONS:
+        raise RuntimeError(f"the fills of {group['gas']} do not settle")
+    before, widths = _patterns(group), [RANK * RANK, RANK * RANK, RANK]
+    equations = total.reshape(len(before), -1)
+    grams, gap_grams, right_side, n_gaps = np.hsplit(equations, np.cumsum(widths))
+    solved = _bridged(_ridge(grams, right_side), grams[:, 0] > 0)
+    movement = np.sum(gap_grams * _outer_products(solved - before))
+    settled = bool(movement <= n_gaps.sum() * TOLERANCE**2)
+    return [solved.ravel()], [group["iterations"] + 1], [settled]
+
+
+def _settle_in_task(block: Block) -> Columns:
+    stations, group = _Stations(block), dict(block.group)
+    state = _first_state(_month_sums(block), group)
+    while True:
+        (group["patterns"],), (group["iterations"],), (settled,) = state
+        if settled:
+            return state
+        state = _next_state(stations.month_equations(_patterns(group)), group)
 
 
 def _faded(cells: np.ndarray) -> np.ndarray:
@@ -162,8 +168,7 @@ def _faded(cells: np.ndarray) -> np.ndarray:
 
 def _fill(block: Block) -> Columns:
     stations, patterns = _Stations(block), _patterns(block.group)
-    mixes, weights = stations.fit(patterns)
-    fitted = mixes @ patterns.T
+    weights, fitted = stations.weights, stations.fit(patterns) @ patterns.T
     fitted += _faded(weights * (stations.values - fitted)) / (_faded(weights) + 1)
 
     row, column = np.nonzero(stations.seen | stations.gaps)

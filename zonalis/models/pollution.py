@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -14,6 +16,11 @@ from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import materialize
 from zonalis.sources.schemas import SERIES
 
+log = logging.getLogger(__name__)
+
+# A fit that takes this many steps is broken, and fails its job.
+RUNAWAY_ITERATIONS = 2_000
+
 # The clean-air levels that a sample is compared with, each giving one feature.
 _BASELINES = ("median", "lower_quartile", "season_median")
 
@@ -32,10 +39,14 @@ def pollution_scores(samples: DataFrame, end_year: int) -> DataFrame:
     current = described.where(~is_past)
 
     if training.select("flag").distinct().count() < 2:
+        log.warning("Flags through %d lack ok or polluted; scoring by excess alone", end_year)
         scored = current.withColumn("score", F.expr("1 / (1 + exp(2 - lower_quartile))"))
     else:
         labelled = training.withColumn("label", F.expr("double(flag = 'polluted')"))
-        model = LogisticRegression(regParam=1e-3, tol=1e-3, maxIter=50).fit(labelled)
+        solver = LogisticRegression(regParam=1e-3, tol=1e-3, maxIter=RUNAWAY_ITERATIONS)
+        model = solver.fit(labelled)
+        if model.summary.totalIterations >= RUNAWAY_ITERATIONS:
+            raise RuntimeError("the pollution classifier does not converge")
         scored = model.transform(current).withColumn("score", vector_to_array("probability")[1])
     return scored.select("sample_id", *SERIES, "flag", "score")
 

@@ -41,6 +41,15 @@ def seasonal_gapfill(observations: DataFrame, hold_out: bool = True) -> DataFram
     return dated.selectExpr(*SERIES_MONTH, f"{status} AS status", "observed", "filled")
 
 
+def seasonal_record(observations: DataFrame) -> DataFrame:
+    """``(gas, site, date, mf, is_filled)``: an unbroken record of every series, however short."""
+    schema = "month int, is_known boolean, observed double, mf double"
+    fill = partial(_fill, hold_out=False, min_values=1)
+    months = map_series(series_years(observations), fill, schema)
+    dated = months.withColumn("date", month_date("month"))
+    return dated.selectExpr(*SERIES_MONTH, "mf", "NOT is_known AS is_filled")
+
+
 def site_forecast(observations: DataFrame, end_year: int) -> DataFrame:
     """Forecast the year after ``end_year`` for each series that was active in ``end_year``.
 
@@ -53,9 +62,11 @@ def site_forecast(observations: DataFrame, end_year: int) -> DataFrame:
     return dated.select(*SERIES_MONTH, "observed", "last_mf", "forecast")
 
 
-def _fill(month: np.ndarray, mf: np.ndarray, hold_out: bool) -> Columns | None:
+def _fill(
+    month: np.ndarray, mf: np.ndarray, hold_out: bool, min_values: int = MIN_KNOWN_VALUES
+) -> Columns | None:
     known = ~(hold_out & (month // 12 % 4 == 3) & (month % 12 >= 3) & (month % 12 <= 8))
-    if known.sum() < MIN_KNOWN_VALUES:
+    if known.sum() < min_values:
         return None
     span = np.arange(month[known][0], month[known][-1] + 1)
     is_known = np.isin(span, month[known])

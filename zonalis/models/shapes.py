@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from zonalis.operators.seasons import seasonal_shapes
 from zonalis.scale.scratch import checkpoint
 
+# A fit that takes this many steps is broken, and fails its job.
+RUNAWAY_ITERATIONS = 2_000
+
 
 def seasonal_shape_clusters(observations: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """``(gas, site, n_years, peak_month, cluster)``, by k-means on the unit-length shapes."""
@@ -19,4 +22,7 @@ def seasonal_shape_clusters(observations: DataFrame, clusters: int = 6, seed: in
         return shapes.withColumn("cluster", F.lit(0)).drop("shape")
     vectors = shapes.withColumn("shape", array_to_vector("shape"))
     kmeans = KMeans(featuresCol="shape", predictionCol="cluster", k=clusters, seed=seed)
-    return kmeans.setMaxIter(100).setTol(5e-3).fit(vectors).transform(vectors).drop("shape")
+    model = kmeans.setMaxIter(RUNAWAY_ITERATIONS).setTol(5e-3).fit(vectors)
+    if model.summary.numIter >= RUNAWAY_ITERATIONS:
+        raise RuntimeError("the clusters of seasonal shapes do not settle")
+    return model.transform(vectors).drop("shape")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonalis.models import (
     background,
@@ -53,9 +52,8 @@ def site_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_rank_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long outages filled from the other stations of the gas. Forecast rows are left out."""
-    measured = Network(spark, data_dir)["obs_long"].where(F.col("date") <= SETTINGS.as_of.date())
-    return low_rank.low_rank_gapfill(measured)
+    """Long outages filled from the other stations of the gas."""
+    return low_rank.low_rank_gapfill(Network(spark, data_dir)["obs_long"])
 
 
 def homogenized_band_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,15 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import zonalis
 from zonalis.scale.joins import lookup
 from zonalis.scale.scratch import materialize
 from zonalis.sources.schemas import SERIES
 
-# Models travel with their tasks, so the executors do not need this package installed.
-cloudpickle.register_pickle_by_value(zonalis)
-
 # Thirty years of this many stations make a matrix of 14 MB.
 SHARD_SITES = 5000
 
@@ -162,7 +157,16 @@ class Panel:
         whole = self.map_blocks(shortcut or solve_alone, schema, "shards = 1", parameters)
         if self._most_shards == 1:
             return whole
+        return whole.union(self.solve_shared(summarize, finish, schema, parameters))
 
+    def solve_shared(
+        self,
+        summarize: Callable[[Block], np.ndarray],
+        finish: Callable[[np.ndarray, Mapping[str, Any]], Columns],
+        schema: str,
+        parameters: DataFrame | None = None,
+    ) -> DataFrame:
+        """:meth:`solve` for just the groups that have several shards."""
         result, lay_out = self._result(schema)
 
         def run(total: pa.Table) -> pa.Table:
@@ -172,7 +176,7 @@ class Panel:
         totals = self._add_up(summarize, parameters).join(self._groups, self._keys)
         if parameters is not None:
             totals = totals.join(parameters, self._keys)
-        return whole.union(totals.groupBy(*self._keys).applyInArrow(run, result))
+        return totals.groupBy(*self._keys).applyInArrow(run, result)
 
     def _add_up(
         self, summarize: Callable[[Block], np.ndarray], parameters: DataFrame | None
