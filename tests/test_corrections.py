@@ -113,3 +113,14 @@ def test_a_vintage_knows_only_what_had_arrived_before_its_day(spark):
     assert dict(tuples(vintages, "known_at", "global_mean")) == approx(
         dict(zip(days, [6.5, 7.5, 7.5]))
     )
+
+
+def test_a_batch_of_one_month_reads_only_the_sections_around_it(spark, folder):
+    job = corrections.IncrementalAnnualMeans(network(spark, obs_long=ramp()), folder, THROUGH_2022)
+    job.initialize()
+    for table in ("source", "monthly"):
+        latest = max(Path(folder, table).glob("*/section=*/*.parquet"))
+        latest.write_text("the year 2022, unreadable on purpose")
+    batch = small_table(spark, "obs_revisions", [revision(1, "hn", "2020-09", 9 + 48)])
+    means = job.apply("one", batch).read().where("period = 'jul'")
+    assert dict(tuples(means, "year", "global_mean")) == approx({2020: 7.5, 2021: 18.5, 2022: 30.5})

@@ -15,6 +15,7 @@ from tests.stops import stopping_after, stopping_before
 from zonalis import Network
 from zonalis.queries import SETTINGS, streams
 from zonalis.sources.network import small_table
+from zonalis.sources.tables import StoredTable
 from zonalis.streaming import means, records, samples
 from zonalis.streaming.feeds import read_feed, replay
 from zonalis.streaming.sinks import STATE_ON_DISK, handle_each_batch
@@ -32,7 +33,7 @@ class Inbox:
             rows = small_table(self._spark, self._name, rows).toArrow()
         pq.write_table(rows, self._path / f"{len(list(self._path.iterdir()))}.parquet")
         schema = self._spark.read.parquet(str(self._path)).schema
-        return read_feed(self._spark, self._name, str(self._path), schema, files_per_batch=1)
+        return read_feed(self._spark, self._name, str(self._path), schema, batch_bytes=1)
 
 
 def thirds(awkward_dir, name):
@@ -63,6 +64,11 @@ JOBS = {
     ),
     "fills": ("obs_wide", alone(records.maintain_fills), streams.STREAM_INTERPOLATE_SQL),
     "daily": ("air_samples", alone(samples.maintain_daily_means), streams.STREAM_DAILY_MEANS_SQL),
+    "alerts": (
+        "air_samples",
+        lambda feed, net, folder: samples.raise_spike_alerts(feed, net["obs_long"], folder),
+        streams.STREAM_SPIKE_ALERTS_SQL,
+    ),
     "runs": (
         "air_samples", alone(samples.maintain_instrument_runs), streams.STREAM_INSTRUMENT_RUNS_SQL
     ),
@@ -75,6 +81,7 @@ JOBS = {
         *((table, stopping_after) for table in JOBS),
         ("annual", stopping_before),
         ("daily", stopping_before),
+        ("alerts", stopping_before),
     ],
 )
 def test_a_stopped_stream_loses_and_doubles_nothing(
@@ -95,10 +102,21 @@ def test_a_resent_sample_raises_no_second_alert(spark, awkward_dir, tmp_path, fo
     history, inbox = Network(spark, awkward_dir)["obs_long"], Inbox(spark, tmp_path, "air_samples")
     everything = pq.read_table(f"{awkward_dir}/air_samples.parquet")
     samples.raise_spike_alerts(inbox.deliver(everything.slice(0, 700)), history, folder)
-    alerts = samples.raise_spike_alerts(inbox.deliver(everything), history, folder)
+    alerts = samples.raise_spike_alerts(inbox.deliver(everything), None, folder)
     assert_same_rows(alerts.read().toArrow(), run_sql(streams.STREAM_SPIKE_ALERTS_SQL, awkward_dir))
 
 
+def test_refused_downloads_are_quarantined_once_as_they_arrive(spark, tmp_path, folder):
+    # Damaged files, made up for the test.
+    bodies = enumerate(["site,date,mf,sd,lat\ncut,line", "junk"])
+    arrivals = [(number, "G", "msd", datetime(2023, 1, 1), body) for number, body in bodies]
+    inbox = Inbox(spark, tmp_path, "source_files")
+    inbox.deliver(arrivals[:1])
+    records.maintain_current_downloads(inbox.deliver(arrivals), folder)
+    refused = StoredTable(spark, f"{folder}/quarantine").read()
+    assert tuples(refused, "file_id", "reason") == [(0, "field_count"), (1, "bad_header")]
+
+
 def test_a_year_is_released_with_its_last_month_and_amended_later(spark, tmp_path, folder):
     rules, inbox, year = network(spark).rules, Inbox(spark, tmp_path, "obs_long"), ramp()[:48]
     seen = []

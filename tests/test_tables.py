@@ -67,3 +67,33 @@ def test_replacing_a_table_leaves_other_files_in_its_folder(spark, tmp_path):
         table.read()
     table.replace(rows(spark, ("a", 1))).replace(rows(spark, ("b", 2)))
     assert tuples(table.read()) == [("b", 2)] and (tmp_path / "notes.txt").exists()
+
+
+def test_keys_are_stored_and_checked(spark, folder):
+    StoredTable(spark, folder, ["gas"]).upsert(rows(spark, ("a", 1))).upsert(rows(spark, ("a", 2)))
+    assert tuples(StoredTable(spark, folder).read()) == [("a", 2)]
+    with pytest.raises(ValueError, match="has the keys"):
+        StoredTable(spark, folder, ["value"]).read()
+    with pytest.raises(ValueError, match="no keys"):
+        StoredTable(spark, f"{folder}/other").upsert(rows(spark, ("a", 1)))
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 3)
+    large = spark.range(20_000).selectExpr("string(id) AS gas", "int(id) AS value")
+    table = StoredTable(spark, folder, ["gas"]).replace(large)
+    table.upsert(rows(spark, ("1", -1)), clear=rows(spark, ("0", 0)))
+    table.upsert(rows(spark, ("1", -2))).upsert(rows(spark, ("2", -3)))
+    assert tuples(table.read().where("value < 4")) == [("1", -2), ("2", -3), ("3", 3)]
+    assert len(list(Path(folder).glob("*-full-*"))) == 1 and len(table.superseded_folders()) == 4
+
+
+def test_a_key_is_read_from_its_own_section_alone(spark, folder):
+    many = spark.range(400).selectExpr("string(id) AS gas", "int(id) AS value")
+    StoredTable(spark, folder, ["gas"], section="int(gas) DIV 100").replace(many)
+    table = StoredTable(spark, folder).upsert(rows(spark, ("5", -1), ("205", -2)))
+    for path in Path(folder).glob("*/section=[123]/*.parquet"):
+        path.write_text("unreadable on purpose")
+    near = table.read(near=rows(spark, ("7", 0)))
+    assert near.columns == many.columns
+    assert tuples(near.selectExpr("count(*)", "min(value)")) == [(100, -1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonalis.operators import annual
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.bands import MEAN_COLUMNS
-from zonalis.sources.tables import StoredTable
+from zonalis.sources.tables import StoredTable, sections_by
 
 MONTH_KEY = ("gas", "date")
 
@@ -21,7 +21,8 @@ class AnnualStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.monthly = StoredTable(spark, f"{folder}/monthly", MONTH_KEY)
+        section = sections_by(spark, ["gas"], "date")
+        self.monthly = StoredTable(spark, f"{folder}/monthly", MONTH_KEY, section=section)
         self.annual = StoredTable(spark, f"{folder}/annual", ANNUAL_KEY)
 
     def amend(self, monthly: DataFrame, batch: str, touched: DataFrame | None = None) -> None:
@@ -30,12 +31,15 @@ class AnnualStore:
         ``touched`` lists the ``(gas, date)`` that were recomputed, if some may have lost all
         their values. Such months are deleted, and so are windows that are left without any.
         """
-        stored = annual.label_windows(self.monthly.upsert(monthly, batch, clear=touched).read())
+        self.monthly.upsert(monthly, batch, clear=touched)
         if not self.annual.exists():
-            self.annual.replace(annual_rows(stored), batch)
+            self.annual.replace(annual_rows(annual.label_windows(self.monthly.read())), batch)
             return
-        changed = annual.label_windows(monthly if touched is None else touched)
-        windows = changed.select(*ANNUAL_KEY).distinct()
+        changed = monthly if touched is None else touched
+        windows = annual.label_windows(changed).select(*ANNUAL_KEY).distinct()
+        # A month's two windows lie in the years of the dates half a year before and after it.
+        ends = F.explode(F.array(F.add_months("date", -6), F.add_months("date", 6))).alias("date")
+        stored = annual.label_windows(self.monthly.read(near=changed.select("gas", ends)))
         rows = annual_rows(stored.join(windows, list(ANNUAL_KEY), "left_semi"))
         self.annual.upsert(rows, batch, clear=None if touched is None else windows)
 

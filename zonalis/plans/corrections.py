@@ -14,11 +14,12 @@ from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.revisions import STANDING_COLUMNS, VALUE_COLUMNS
 from zonalis.plans.annual_store import MONTH_KEY, AnnualStore
 from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.overlap import run_together
 from zonalis.scale.scratch import checkpoint, materialize
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
-from zonalis.sources.schemas import SERIES_MONTH
-from zonalis.sources.tables import StoredTable
+from zonalis.sources.schemas import SERIES, SERIES_MONTH
+from zonalis.sources.tables import StoredTable, sections_by
 
 # Half a unit of the last published decimal.
 VISIBLE_CHANGE = 0.0005
@@ -32,7 +33,8 @@ class ObservationTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, SERIES_MONTH)
+        section = sections_by(spark, SERIES, "date")
+        self._table = StoredTable(spark, path, SERIES_MONTH, section=section)
 
     def load(self, obs_long: DataFrame) -> ObservationTable:
         """Store the uncorrected rows, unless that has been done before."""
@@ -49,7 +51,7 @@ class ObservationTable:
 
     def merge(self, batch: DataFrame) -> ObservationTable:
         """Merge revisions in one atomic commit that writes only the months they change."""
-        applied = self._table.read().where("revision_id IS NOT NULL")
+        applied = self._table.read(near=batch).where("revision_id IS NOT NULL")
         news = checkpoint(revisions.newer_than(revisions.standing_revisions(batch), applied))
         if not news.isEmpty():
             self._table.upsert(news)
@@ -64,20 +66,30 @@ class ObservationTable:
 class IncrementalAnnualMeans:
     """Annual means of the long source, kept current as named batches of revisions arrive.
 
-    The source itself is not copied. A batch recomputes the months it names, from the source and
-    the standing revisions so far, and then the annual windows that hold these months.
+    A batch recomputes the months it names, from the source and the standing revisions so far, and
+    then the annual windows that hold these months. All three are stored in sections by gas and
+    year, so a batch reads only the sections that it touches.
     """
 
     def __init__(self, network: Network, folder: str, settings: Settings):
         self._network = network
         self._settings = settings
         self._store = AnnualStore(network.spark, folder)
-        self._standing = StoredTable(network.spark, f"{folder}/standing_revisions", SERIES_MONTH)
+        section = sections_by(network.spark, ["gas"], "date")
+        self._source, self._standing = (
+            StoredTable(network.spark, f"{folder}/{name}", SERIES_MONTH, section=section)
+            for name in ("source", "standing_revisions")
+        )
 
     def initialize(self) -> IncrementalAnnualMeans:
-        """Write the means of the uncorrected source, unless that has been done before."""
-        if not self._store.annual.exists():
-            self._store.amend(self._monthly(self._network["obs_long"]), "initial")
+        """Store the uncorrected source and its means, unless that has been done before."""
+        if not (self._source.exists() and self._store.annual.exists()):
+            source = annual.year_cutoff(self._network["obs_long"], self._settings.end_year)
+            run_together(
+                self._network.spark,
+                lambda: self._source.replace(source, "initial"),
+                lambda: self._store.amend(self._monthly(source), "initial"),
+            )
         return self
 
     def apply(self, name: str, batch: DataFrame) -> IncrementalAnnualMeans:
@@ -89,13 +101,13 @@ class IncrementalAnnualMeans:
         batch = annual.year_cutoff(batch, self._settings.end_year)
         news = revisions.standing_revisions(batch)
         if self._standing.exists():
-            news = revisions.newer_than(news, self._standing.read())
-        standing = self._standing.upsert(news, name).read()
+            news = revisions.newer_than(news, self._standing.read(near=batch))
+        self._standing.upsert(news, name)
 
-        touched = batch.select(*MONTH_KEY).distinct()
+        touched = materialize(batch.select(*MONTH_KEY).distinct())
         source, standing = (
-            join_splittable(rows, touched, MONTH_KEY, "left_semi")
-            for rows in (self._network["obs_long"], standing)
+            join_splittable(table.read(near=touched), touched, MONTH_KEY, "left_semi")
+            for table in (self._source, self._standing)
         )
         self._store.amend(self._monthly(revisions.apply_revisions(source, standing)), name, touched)
         return self

@@ -126,7 +126,8 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""
-SELECT sample_id, gas, site, sampled_at, s.mf, avg(h.mf) + 3 * stddev_samp(h.mf) AS threshold
+SELECT sample_id, gas, site, sampled_at, s.mf,
+       greatest(avg(h.mf), min(h.mf)) + 3 * stddev_samp(h.mf) AS threshold
 FROM {sql.SAMPLES} s JOIN {sql.series_values()} h USING (gas, site)
 WHERE isfinite(s.mf) AND year(sampled_at) * 12 + month(sampled_at) - 1 - h.month BETWEEN 1 AND 12
 GROUP BY sample_id, gas, site, sampled_at, s.mf HAVING count(*) >= 6 AND s.mf > threshold

@@ -7,6 +7,10 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from zonalis.scale.scratch import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; any session can be passed to the library.
 RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -21,4 +25,8 @@ RECOMMENDED = {
 def start_session(name: str = "zonalis", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing are spark-submit's."""
     conf = SparkConf().setAppName(name).setAll(list({**RECOMMENDED, **(options or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # The usual 200 partitions, each with a state store in a stream, swamp a single machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonalis.scale.scratch import is_local
 from zonalis.sources.schemas import COLUMNS, conform
 
 # The two measurement programs: one delivers obs_long, the other obs_wide.
@@ -53,7 +48,8 @@ class Network:
         if name not in self._tables:
             if self._folder is None:
                 raise KeyError(f"{name} was not given, and there is no folder to read it from")
-            self._tables[name] = conform(name, _read(self.spark, f"{self._folder}/{name}.parquet"))
+            stored = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+            self._tables[name] = conform(name, stored)
         return self._tables[name]
 
     @property
@@ -71,12 +67,3 @@ def small_table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFr
     schema = StructType.fromDDL(", ".join(map(" ".join, COLUMNS[name].items())))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, sparing the job that finds the schema if one local footer has it."""
-    reader = spark.read
-    if os.path.isfile(path) and is_local(spark):
-        with suppress(PySparkTypeError):
-            reader.schema(from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True))
-    return reader.parquet(path)

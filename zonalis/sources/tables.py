@@ -6,7 +6,8 @@ table::
     annual/
         000000-full-initial-5f3a.../       the whole table
         000001-changes-batch1-9c41.../     the keys that batch1 changed or removed
-        _committed/                        one marker per finished folder, holding its schema
+        000016-folded--77d0.../            all changes since the last full write, as one
+        _committed/                        one marker per finished folder, with its schema and keys
 
 A write that is stopped leaves no marker and so changes nothing. The markers also record which
 batches have been applied, which lets a restarted job repeat its last batch harmlessly. A table
@@ -16,6 +17,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -23,18 +25,18 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonalis.scale.joins import join_splittable
+from zonalis.scale.joins import estimated_bytes, join_splittable
 from zonalis.sources.files import resolve
 
-# An upsert rewrites the table once readers would have to merge this many folders.
+# An upsert folds the changes together once readers would have to merge this many folders.
 MAX_LIVE_FOLDERS = 16
 
-_FULL, _CHANGES = "full", "changes"
-_COMMIT_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})-(\w*)-([0-9a-f]{{32}})")
+_FULL, _FOLDED, _CHANGES = "full", "folded", "changes"
+_COMMIT_NAME = re.compile(rf"(\d+)-({_FULL}|{_FOLDED}|{_CHANGES})-(\w*)-([0-9a-f]{{32}})")
 
 
 class _Commit(NamedTuple):
@@ -48,13 +50,25 @@ class _Commit(NamedTuple):
         return "-".join(self)
 
 
+def sections_by(spark: SparkSession, key: Sequence[str], date: str | None = None) -> str:
+    """A ``section`` expression: a hash bucket of the key and, if given, the year of a date.
+
+    There is a bucket for each core of the cluster, or for every eight if years divide them further.
+    """
+    buckets = math.ceil(spark.sparkContext.defaultParallelism / (8 if date else 1))
+    bucket = f"pmod(hash({', '.join(key)}), {buckets})"
+    return f"year({date}) * {buckets} + {bucket}" if date else bucket
+
+
 class StoredTable:
-    """A result table in ``path``.
+    """A result table in ``path``. The first write fixes ``keys`` and ``section`` for all readers.
 
     Args:
         keys: Non-null columns by which :meth:`upsert` replaces rows. A key may have many rows.
         partition_by: Columns that become folders, so that a filter on them reads only its own.
         sort_by: The order of the rows within each file.
+        section: An integer SQL expression that is equal for all rows of a key. Each value gets a
+            folder, so that :meth:`read` can keep to the neighbourhood of a few keys.
     """
 
     def __init__(
@@ -64,12 +78,14 @@ class StoredTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        section: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
+        self._section = section
         self._filesystem, self._root = resolve(spark, path)
         self._markers = f"{self._root}/_committed"
 
@@ -79,30 +95,34 @@ class StoredTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch of this name has been applied."""
-        return any(commit.batch == batch for commit in self._commits())
+        return _has_batch(self._commits(), batch)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: for each key, those of the latest write that named it.
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the latest write that named it."""
-        live = self._live_commits()
+        With ``near``, only the sections that those rows fall in are read.
+        """
+        live = _live(self._commits())
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        base = self._read_folder(live[0])
+        wanted = F.lit(True)
+        if near is not None and self._section:
+            sections = near.selectExpr(self._section).distinct().collect()
+            wanted = F.col("section").isin([number for number, in sections])
+        base = self._read_folder(live[0], wanted)
         if len(live) == 1:
             return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read_folder(c).withColumn("_commit", F.lit(int(c.number))) for c in live[1:]),
-        )
-        latest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        untouched = join_splittable(base, latest, self.keys, "left_anti")
-        written = changes.where("NOT _removed")
-        changed = join_splittable(written, latest, latest.columns, "left_semi")
-        return untouched.select(*base.columns).union(changed.select(*base.columns))
+        changes = self._read_changes(live[1:], wanted)
+        named = changes.select(*self.keys).distinct()
+        untouched = join_splittable(base, named, self.keys, "left_anti")
+        written = (self._latest(changes) if len(live) > 2 else changes).where("NOT _removed")
+        return untouched.select(*base.columns).union(written.select(*base.columns))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Make ``rows`` the whole table, unless ``batch`` has been applied already."""
-        if not (batch and self.has_batch(batch)):
-            self._commit(rows, _FULL, batch)
+        commits = self._commits()
+        if not _has_batch(commits, batch):
+            self._commit(commits, rows, _FULL, batch)
         return self
 
     def upsert(
@@ -112,57 +132,106 @@ class StoredTable:
 
         The keys in ``clear`` lose their old rows even if ``rows`` has none for them.
         """
-        if batch and self.has_batch(batch):
-            return self
-        if not self.exists():
+        commits = self._commits()
+        if not self.keys:
+            raise ValueError(f"{self.path} has no keys to upsert by")
+        if not commits:
             return self.replace(rows, batch)
+        if _has_batch(commits, batch):
+            return self
         changes = rows.withColumn("_removed", F.lit(False))
         if clear is not None:
             removals = clear.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, _CHANGES, batch)
-        if len(self._live_commits()) >= MAX_LIVE_FOLDERS:
-            self.replace(self.read())
+        self._commit(commits, changes, _CHANGES, batch)
+        if len(_live(commits)) >= MAX_LIVE_FOLDERS:
+            self._fold(commits)
         return self
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to expire."""
-        live, under_way = self._live_commits(), len(self._commits())
+        commits = self._commits()
+        live, under_way = _live(commits), len(commits)
         unused = (c for c in self._list(self._root) if c not in live and int(c.number) < under_way)
         return [f"{self.path}/{commit.name}" for commit in unused]
 
+    def _fold(self, commits: list[_Commit]) -> None:
+        """Merge the changes with each other, and with the table only once they rival its size."""
+        first, *others = _live(commits)
+        changes = self._read_changes(others, F.lit(True))
+        if 2 * estimated_bytes(changes) >= estimated_bytes(self._read_folder(first, F.lit(True))):
+            self._commit(commits, self.read(), _FULL)
+        else:
+            self._commit(commits, self._latest(changes).drop("_commit"), _FOLDED)
+
     def _list(self, folder: str) -> list[_Commit]:
         listing = self._filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
         matches = filter(None, (_COMMIT_NAME.fullmatch(entry.base_name) for entry in listing))
         return sorted((_Commit(*match.groups()) for match in matches), key=lambda c: int(c.number))
 
     def _commits(self) -> list[_Commit]:
-        return self._list(self._markers)
+        """All commits. If there are any, their keys are checked and their layout is taken over."""
+        commits = self._list(self._markers)
+        if commits:
+            stored = self._marker(commits[-1])
+            if self.keys and stored["keys"] and self.keys != stored["keys"]:
+                raise ValueError(f"{self.path} has the keys {stored['keys']}, not {self.keys}")
+            self.keys, self._section = stored["keys"] or self.keys, stored["section"]
+        return commits
+
+    def _marker(self, commit: _Commit) -> dict:
+        with self._filesystem.open_input_stream(f"{self._markers}/{commit.name}") as marker:
+            return json.loads(marker.read())
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        starts = [position for position, commit in enumerate(commits) if commit.kind == _FULL]
-        return commits[max(starts, default=0) :]
+    def _read_folder(self, commit: _Commit, wanted: Column) -> DataFrame:
+        schema = StructType.fromJson(self._marker(commit)["schema"])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{commit.name}").where(wanted)
+        return rows.select(*schema.names[: -1 if self._section else None])
 
-    def _read_folder(self, commit: _Commit) -> DataFrame:
-        with self._filesystem.open_input_stream(f"{self._markers}/{commit.name}") as marker:
-            schema = StructType.fromJson(json.loads(marker.read()))
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{commit.name}")
-        return rows.select(*schema.names)
+    def _read_changes(self, commits: Sequence[_Commit], wanted: Column) -> DataFrame:
+        numbered = (
+            self._read_folder(commit, wanted).withColumn("_commit", F.lit(int(commit.number)))
+            for commit in commits
+        )
+        return reduce(DataFrame.unionByName, numbered)
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        return join_splittable(changes, latest, latest.columns, "left_semi")
+
+    def _commit(
+        self, commits: list[_Commit], rows: DataFrame, kind: str, batch: str | None = None
+    ) -> None:
+        """Write the next commit and append it to ``commits``."""
         if batch and not re.fullmatch(r"\w+", batch, re.ASCII):
             raise ValueError(f"a batch name has only letters, digits and underscores: {batch!r}")
-        commit = _Commit(f"{len(self._commits()):06d}", kind, batch or "", uuid.uuid4().hex)
-        if self._partition_by:
+        commit = _Commit(f"{len(commits):06d}", kind, batch or "", uuid.uuid4().hex)
+        folders = self._partition_by
+        if self._section:
+            rows, folders = rows.withColumn("section", F.expr(self._section)), [*folders, "section"]
+        if folders:
             # Rebalancing gives small partitions one file each and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", *folders)
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.name}")
+            rows = rows.sortWithinPartitions(*folders, *self._sort_by)
+        rows.write.partitionBy(*folders).parquet(f"{self.path}/{commit.name}")
 
+        described = {"schema": rows.schema.jsonValue(), "keys": self.keys, "section": self._section}
         self._filesystem.create_dir(self._markers)
         draft = f"{self._markers}/.{commit.name}"
         with self._filesystem.open_output_stream(draft) as marker:
-            marker.write(rows.schema.json().encode())
+            marker.write(json.dumps(described).encode())
         self._filesystem.move(draft, f"{self._markers}/{commit.name}")
+        commits.append(commit)
+
+
+def _has_batch(commits: Sequence[_Commit], batch: str | None) -> bool:
+    return bool(batch) and any(commit.batch == batch for commit in commits)
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The last full write, the last folding after it, and the changes after both."""
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*live[: {_FULL: 0, _FOLDED: 1}.get(commit.kind)], commit]
+    return live

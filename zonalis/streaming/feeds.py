@@ -7,25 +7,35 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from zonalis.scale.joins import estimated_bytes
 from zonalis.sources.schemas import conform
 
+BATCH_BYTES = 8 << 30
+
 
 def read_feed(
     spark: SparkSession,
     name: str,
     folder: str,
     schema: StructType | str,
-    files_per_batch: int = 1000,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files arriving in ``folder``, as a checked stream of the input table ``name``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files arriving in ``folder``, as a checked stream of the input table ``name``.
+
+    A batch is one file, or as many as fit in ``batch_bytes``.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return conform(name, reader.parquet(folder))
 
 
-def replay(name: str, table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill: copy a table to a new ``folder`` and stream it in about so many batches."""
+def replay(
+    name: str, table: DataFrame, folder: str, min_batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Backfill: copy a table to a new ``folder`` and stream it in batches of bounded size."""
     spark = table.sparkSession
-    rows_per_file = max(1, math.ceil(table.count() / batches))
+    rows_per_file = max(1, math.ceil(table.count() / min_batches))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, name, folder, table.schema, max(1, round(n_files / batches)))
+    total = estimated_bytes(spark.read.schema(table.schema).parquet(folder))
+    # One batch fewer of this size cannot hold the whole table.
+    share = (total - 1) // max(min_batches - 1, 1)
+    return read_feed(spark, name, folder, table.schema, max(1, min(batch_bytes, share)))

@@ -13,7 +13,7 @@ from zonalis.scale.overlap import run_together
 from zonalis.scale.scratch import checkpoint
 from zonalis.sources import downloads
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
-from zonalis.sources.tables import StoredTable
+from zonalis.sources.tables import StoredTable, sections_by
 from zonalis.streaming.sinks import handle_each_batch, upsert_each_batch
 
 
@@ -68,7 +68,8 @@ def maintain_fills(wide_rows: DataFrame, folder: str) -> StoredTable:
     The state of a series is its cells, one per month. A batch refills only the series it touches,
     and writes only the fills that are new or that a late number has changed.
     """
-    fills = StoredTable(wide_rows.sparkSession, f"{folder}/fills", SERIES_MONTH)
+    spark = wide_rows.sparkSession
+    fills = StoredTable(spark, f"{folder}/fills", SERIES_MONTH, section=sections_by(spark, ["gas"]))
     cells = wide.cell_values(wide.station_cells(wide_rows))
     records = cells.groupBy(*SERIES).agg(F.expr("collect_set(struct(date, mf)) AS cells"))
 
@@ -78,7 +79,7 @@ def maintain_fills(wide_rows: DataFrame, folder: str) -> StoredTable:
             *SERIES_MONTH, "mf", "mf_before.date AS before_date", "mf_after.date AS after_date"
         )
         if fills.exists():
-            news = news.join(fills.read(), news.columns, "left_anti")
+            news = news.join(fills.read(near=touched), news.columns, "left_anti")
         fills.upsert(news, batch)
 
     handle_each_batch(records, folder, refill)

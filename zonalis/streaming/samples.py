@@ -10,14 +10,15 @@ from zonalis.operators.samples import IS_IN_SITU, IS_USABLE, usable_samples, wit
 from zonalis.operators.series import drop_missing, series_years
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.packing import unpack_years
-from zonalis.scale.scratch import checkpoint, materialize
+from zonalis.scale.scratch import checkpoint
 from zonalis.sources.schemas import SERIES
-from zonalis.sources.tables import StoredTable
+from zonalis.sources.tables import StoredTable, sections_by
 from zonalis.streaming.sinks import handle_each_batch, upsert_each_batch
 
 # A sample is judged against this many months before its own, if at least half have a value.
 HISTORY_MONTHS = 12
 
+_NEW_YEAR = "make_date(year, 1, 1)"
 _RUN = (*SERIES, "started_at", "ended_at", "n_samples", "n_usable")
 
 
@@ -44,13 +45,14 @@ def maintain_instrument_runs(
     Spark's session windows need a watermark, after which a late reading could no longer join two
     runs. Here each batch is merged with the stored runs, and those it absorbs are removed.
     """
-    runs = StoredTable(samples.sparkSession, f"{folder}/runs", [*SERIES, "started_at"])
+    spark, keys = samples.sparkSession, [*SERIES, "started_at"]
+    runs = StoredTable(spark, f"{folder}/runs", keys, section=sections_by(spark, SERIES))
 
     def extend(readings: DataFrame, batch: str) -> None:
         pieces = _short_runs(readings, pause_minutes).withColumn("is_new", F.lit(True))
         if runs.exists():
             series = readings.select(*SERIES).distinct()
-            stored = join_splittable(runs.read(), series, SERIES, "left_semi")
+            stored = join_splittable(runs.read(near=series), series, SERIES, "left_semi")
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
         merged = checkpoint(_join_runs(pieces, pause_minutes).where("is_new"))
         absorbed = merged.selectExpr(*SERIES, "explode(stored_starts) AS started_at")
@@ -61,15 +63,22 @@ def maintain_instrument_runs(
 
 
 def raise_spike_alerts(
-    samples: DataFrame, observations: DataFrame, folder: str, deviations: float = 3.0
+    samples: DataFrame, observations: DataFrame | None, folder: str, deviations: float = 3.0
 ) -> StoredTable:
     """Add to ``folder/alerts`` each sample that lies far above its station's recent record.
 
     The threshold is the mean plus so many standard deviations of the monthly values before the
     sample's month. The job keeps no state: the alerts themselves tell which copies to ignore.
+
+    The station years in ``observations`` are stored in ``folder/history``, so later runs need to
+    pass only the years that have changed, or None.
     """
-    alerts = StoredTable(samples.sparkSession, f"{folder}/alerts", ["sample_id"])
-    history = materialize(series_years(observations))
+    spark = samples.sparkSession
+    by_time, by_year = (sections_by(spark, SERIES, day) for day in ("sampled_at", _NEW_YEAR))
+    alerts = StoredTable(spark, f"{folder}/alerts", ["sample_id"], section=by_time)
+    history = StoredTable(spark, f"{folder}/history", [*SERIES, "year"], section=by_year)
+    if observations is not None:
+        history.upsert(series_years(observations))
 
     def check(arrivals: DataFrame, batch: str) -> None:
         key = [*SERIES, "sample_month"]
@@ -77,7 +86,7 @@ def raise_spike_alerts(
         compared = join_splittable(arrivals, thresholds, key, "inner")
         spikes = without_copies(compared.where("mf > threshold"), "threshold")
         if alerts.exists():
-            spikes = spikes.join(alerts.read(), "sample_id", "left_anti")
+            spikes = spikes.join(alerts.read(near=arrivals), "sample_id", "left_anti")
         alerts.upsert(spikes, batch)
 
     sample_month = month_number("date(sampled_at)").alias("sample_month")
@@ -86,16 +95,18 @@ def raise_spike_alerts(
     return alerts
 
 
-def _thresholds(wanted: DataFrame, history: DataFrame, deviations: float) -> DataFrame:
+def _thresholds(wanted: DataFrame, history: StoredTable, deviations: float) -> DataFrame:
     """The ``threshold`` of each wanted ``(gas, site, sample_month)`` that has enough history."""
     first, last = f"sample_month - {HISTORY_MONTHS}", "sample_month - 1"
     spanned = F.sequence(F.year(month_date(first)), F.year(month_date(last)))
     years = wanted.withColumn("year", F.explode(spanned))
+    # The mean of equal values can come out a hair below them.
+    threshold = f"greatest(avg(mf), min(mf)) + {deviations} * stddev(mf)"
     return (
-        unpack_years(years.join(history, [*SERIES, "year"]))
+        unpack_years(years.join(history.read(near=years), [*SERIES, "year"]))
         .where(f"month BETWEEN {first} AND {last}")
         .groupBy(*wanted.columns)
-        .agg(F.expr("count(mf) AS n"), F.expr(f"avg(mf) + {deviations} * stddev(mf) AS threshold"))
+        .agg(F.expr("count(mf) AS n"), F.expr(f"{threshold} AS threshold"))
         .where(f"n >= {HISTORY_MONTHS // 2}")
     )
 
