@@ -6,7 +6,10 @@ Clipping only ever takes from the top, so what is left is always the lowest read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_of
@@ -33,7 +36,7 @@ def clipped_baseline(samples: DataFrame, max_task_readings: int = MAX_TASK_READI
     accepted = drop_missing(samples.where(f"{IS_IN_SITU} AND NOT flag <=> 'reject'"))
     dated = without_copies(accepted).withColumn("date", month_of("sampled_at"))
     readings = materialize(dated.drop("sampled_at"))
-    sizes = readings.groupBy(*SERIES_MONTH).agg(F.count("*").alias("n"))
+    sizes = readings.groupBy(*SERIES_MONTH).agg(F.expr("count(*) AS n"), F.expr("min(mf) AS lowest"))
     crowded = sizes.where(F.col("n") > max_task_readings)
     if crowded.isEmpty():
         return _clip_in_tasks(readings)
@@ -43,7 +46,7 @@ def clipped_baseline(samples: DataFrame, max_task_readings: int = MAX_TASK_READI
         lookup(readings, crowded, SERIES_MONTH, how, spread_by="sample_id")
         for how in ("left_anti", "left_semi")
     )
-    return _clip_in_tasks(few).union(_clip_across_tasks(materialize(many), crowded))
+    return _clip_in_tasks(few).union(_clip_across_tasks(many, crowded, max_task_readings))
 
 
 def _clip_in_tasks(readings: DataFrame) -> DataFrame:
@@ -55,47 +58,80 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
             "baseline": F.avg("mf").over(lowest),
             "sd": F.stddev_samp("mf").over(lowest),
         }
-    ).withColumn("ceiling", F.expr(_ceiling("baseline", "sd")))
-    months = remainders.groupBy(*SERIES_MONTH).agg(
-        F.expr("sort_array(collect_set(struct(mf, n_kept, baseline, ceiling)), false) AS tops")
+    )
+    walked = _walk_down(remainders.withColumns(_before_first_pass()))
+    return walked.withColumn("n", F.expr("tops[0].n_kept")).select(*_RESULT)
+
+
+def _clip_across_tasks(readings: DataFrame, months: DataFrame, slice_readings: int) -> DataFrame:
+    """Sort the readings once into slices, then walk down one slice of each month at a time.
+
+    The sums of all lower slices come along as one row, so a step reads only the slices it walks.
+    """
+    n_slices = months.agg(F.ceil(F.sum("n") / slice_readings)).first()[0]
+    values = readings.groupBy(*SERIES_MONTH, "mf").agg(F.count("*").alias("times"))
+    # Measured from the month's lowest value, equal readings have a variance of exactly zero.
+    shifted = lookup(values, months, SERIES_MONTH, "inner", spread_by="mf").selectExpr(
+        "*", "times * (mf - lowest) AS excess", "times * pow(mf - lowest, 2) AS squares"
+    )
+    ranged = shifted.repartitionByRange(n_slices, *SERIES_MONTH, "mf")
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+
+    sums = ("times", "excess", "squares")
+    by_slice, by_value = (Window.partitionBy(*SERIES_MONTH).orderBy(c) for c in ("slice", "mf"))
+    slices = materialize(
+        sliced.groupBy(*SERIES_MONTH, "slice")
+        .agg(F.min("mf").alias("floor"), *(F.sum(name).alias(name) for name in sums))
+        .withColumns({f"{name}_below": F.sum(name).over(by_slice) - F.col(name) for name in sums})
+        .drop(*sums)
+    )
+    n_kept, excess, squares = (F.col(f"{name}_below") + F.sum(name).over(by_value) for name in sums)
+    variance = F.try_divide(squares - excess * excess / n_kept, n_kept - 1)
+    statistics = {
+        "n_kept": n_kept,
+        "baseline": F.col("lowest") + excess / n_kept,
+        "sd": F.sqrt(F.greatest(variance, F.lit(0.0))),
+    }
+
+    unsettled, finished = months.select(*SERIES_MONTH).withColumns(_before_first_pass()), []
+    while not unsettled.isEmpty():
+        reached = slices.join(unsettled, list(SERIES_MONTH)).where("floor <= limit")
+        highest = reached.withColumn("above", F.lead("slice").over(by_slice)).where("above IS NULL")
+        numbers = [number for number, in highest.select("slice").distinct().collect()]
+        part = sliced.where(F.col("slice").isin(numbers)).join(highest, [*SERIES_MONTH, "slice"])
+        state = materialize(_walk_down(part.withColumns(statistics), "n").drop("tops"))
+        finished.append(state.where("top <= limit").select(*_RESULT))
+        unsettled = state.where("top > limit").select(*unsettled.columns)
+    return reduce(DataFrame.union, finished)
+
+
+def _before_first_pass() -> dict[str, Column]:
+    return {"rounds": F.lit(-1), "limit": F.lit(sys.float_info.max)}
+
+
+def _walk_down(remainders: DataFrame, *carried: str) -> DataFrame:
+    """Continue each month's ``rounds`` below its ``limit``, as far as these remainders reach."""
+    top = f"struct(mf, n_kept, baseline, {_ceiling('baseline', 'sd')} AS ceiling)"
+    months = remainders.groupBy(*SERIES_MONTH, *carried, "rounds", "limit").agg(
+        F.expr(f"sort_array(collect_set({top}), false) AS tops")
     )
     # The first top under the current ceiling starts the next pass; one under its own ends them.
-    walk = """aggregate(tops, struct(0 AS passes, tops[0] AS kept), (state, top) ->
-                  IF(state.kept.mf > state.kept.ceiling AND top.mf <= state.kept.ceiling,
-                     struct(state.passes + 1 AS passes, top AS kept), state))"""
+    start = "struct(double('inf') AS mf, 0L AS n_kept, 0D AS baseline, limit AS ceiling)"
+    walk = f"""aggregate(tops, struct(rounds AS passes, {start} AS kept), (state, top) ->
+                   IF(state.kept.mf > state.kept.ceiling AND top.mf <= state.kept.ceiling,
+                      struct(state.passes + 1 AS passes, top AS kept), state))"""
     return months.withColumn("last", F.expr(walk)).selectExpr(
         *SERIES_MONTH,
-        "tops[0].n_kept AS n",
+        *carried,
+        "tops",
         "last.kept.n_kept",
         "last.passes AS rounds",
         "last.kept.baseline",
+        "last.kept.mf AS top",
+        "last.kept.ceiling AS limit",
     )
 
 
-def _clip_across_tasks(readings: DataFrame, months: DataFrame) -> DataFrame:
-    """One distributed aggregate per pass, over the months that have not settled yet."""
-    unsettled = months.selectExpr("*", "0 AS rounds", "double('inf') AS ceiling")
-    settled = None
-    while not unsettled.isEmpty():
-        kept = lookup(readings, unsettled, SERIES_MONTH, "inner", spread_by="sample_id")
-        state = (
-            kept.where("mf <= ceiling")
-            .groupBy(*SERIES_MONTH, "n", "rounds")
-            .agg(
-                F.expr("count(*) AS n_kept"),
-                F.expr("avg(mf) AS baseline"),
-                F.expr("max(mf) AS top"),
-                F.expr(f"{_ceiling('avg(mf)', 'stddev_samp(mf)')} AS ceiling"),
-            )
-        )
-        state = materialize(state if settled is None else state.union(settled))
-        settled = state.where("top <= ceiling")
-        unsettled = state.where("top > ceiling").selectExpr(
-            *SERIES_MONTH, "n", "rounds + 1 AS rounds", "ceiling"
-        )
-    return settled.select(*_RESULT)
-
-
 def _ceiling(mean: str, sd: str) -> str:
     # A single reading or equal ones stay, even if their mean comes out a hair below them.
     return f"IF({sd} > 0, {mean} + {DEVIATIONS} * {sd} + {SLACK}, double('inf'))"

@@ -13,6 +13,9 @@ from zonalis.functions.once import once
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.series import months_around
 
+# The share by which sums of the same values can differ.
+_ROUNDING = 1e-12
+
 
 def annual_growth(annual: DataFrame) -> DataFrame:
     """Each global mean's change from the year before, in ppt and percent; null after a blank."""
@@ -27,18 +30,26 @@ def annual_growth(annual: DataFrame) -> DataFrame:
 
 
 def peak_and_decline(years: DataFrame) -> DataFrame:
-    """From complete calendar years: each gas's peak, latest value and unbroken years of decline."""
-    year_before = Window.partitionBy("gas").orderBy("year").rangeBetween(-1, -1)
+    """From complete calendar years: each gas's peak, latest value and unbroken years of decline.
+
+    Means that differ only by rounding are equal, and of equal peaks the earliest counts.
+    """
+    by_gas = Window.partitionBy("gas")
+    rivals = {
+        "earlier": F.max("global_mean").over(by_gas.orderBy("year").rangeBetween(-1, -1)),
+        "highest": F.max("global_mean").over(by_gas),
+        "reach": F.expr(f"global_mean + {_ROUNDING} * abs(global_mean)"),
+    }
     gases = (
-        years.withColumn("earlier", F.max("global_mean").over(year_before))
+        years.withColumns(rivals)
         .groupBy("gas")
         .agg(
             F.expr("int(count(*)) AS n_years"),
-            F.expr("max_by(year, struct(global_mean, -year)) AS peak_year"),
+            F.expr("min(IF(reach >= highest, year, NULL)) AS peak_year"),
             F.expr("max(global_mean) AS peak_mean"),
             F.expr("max(year) AS latest_year"),
             F.expr("max_by(global_mean, year) AS latest_mean"),
-            F.expr("max(IF(global_mean < earlier, NULL, year)) AS last_not_falling"),
+            F.expr("max(IF(reach < earlier, NULL, year)) AS last_not_falling"),
         )
     )
     return gases.selectExpr(

@@ -33,9 +33,10 @@ EXCLUDED_SITES = {
 }
 
 # Weighting latitudes. The South Pole is moved north for every gas, so that it has a weight at all.
-# The Antarctic Peninsula station is moved south for the gases with exclusions, to lessen its own.
+# The Antarctic Peninsula station is moved south for certain gases, to lessen its own.
 POLE_OVERRIDE = ("spo", -65.0)
 PENINSULA_OVERRIDE = ("psa", -80.0)
+PENINSULA_GASES = "CH2Cl2 HFC32 HFC125 HFC134a HFC143a HFC152a HFC227ea HFC365mfc HFC236fa".split()
 
 HEADER_TEMPLATES = {
     "per_gas": (
@@ -67,7 +68,7 @@ def halocarbon_tables(spark: SparkSession) -> dict[str, DataFrame]:
         "site_rules": [(None, BACKGROUND_SITES), *own_lists],
         "lat_overrides": [
             (None, *POLE_OVERRIDE),
-            *((gas, *PENINSULA_OVERRIDE) for gas in EXCLUDED_SITES),
+            *((gas, *PENINSULA_OVERRIDE) for gas in PENINSULA_GASES),
         ],
         "header_templates": list(HEADER_TEMPLATES.items()),
     }

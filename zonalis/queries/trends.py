@@ -34,13 +34,16 @@ def peak_and_decline(spark: SparkSession, data_dir: str) -> DataFrame:
 _CATALOG_YEARS = sql.complete_years(sql.CATALOG_MONTHS)
 
 PEAK_AND_DECLINE_SQL = f"""
-WITH known AS {_CATALOG_YEARS}
-SELECT gas, count(*)::INT AS n_years, first(year ORDER BY global_mean DESC, year) AS peak_year,
+WITH known AS (
+    SELECT *, 1e-12 * abs(global_mean) AS rounding,
+           max(global_mean) OVER (PARTITION BY gas) - global_mean AS below_peak
+    FROM {_CATALOG_YEARS})
+SELECT gas, count(*)::INT AS n_years, min(year) FILTER (below_peak <= rounding) AS peak_year,
        max(global_mean) AS peak_mean, max(year) AS latest_year,
        arg_max(global_mean, year) AS latest_mean,
        latest_mean / nullif(peak_mean, 0) AS share_of_peak,
-       list_position(list(coalesce(global_mean < earlier, false) ORDER BY year DESC), false) - 1
-           AS years_falling
+       list_position(list(coalesce(earlier - global_mean > rounding, false) ORDER BY year DESC),
+                     false) - 1 AS years_falling
 FROM known LEFT JOIN (SELECT gas, year + 1 AS year, global_mean AS earlier FROM known)
 USING (gas, year) GROUP BY gas
 """
