@@ -144,7 +144,7 @@ def _long_rows(chance: random.Random):
                     continue
                 here = -1.0 if (site, day.year) == ("equator", 2019) else lat
                 for _ in range(chance.choice([1] * 20 + [2, 3])):
-                    mf = {"Flat": 8.0, "Zero": 0.0}.get(gas, _level(chance, site, day))
+                    mf = {"Flat": 231.7, "Zero": 0.0}.get(gas, _level(chance, site, day))
                     mf = -mf if gas == "Free" else mf
                     sd = None if site == "ice" else _spoiled(chance, chance.random(), 0.1)
                     row = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tests.rows import THROUGH_2022, month, network, tuples
+from tests.rows import THROUGH_2022, month, months, network, tuples
 from zonalis.plans import ingest
 from zonalis.sources import downloads
 from zonalis.sources.network import small_table
@@ -78,3 +78,42 @@ def test_gases_without_a_readable_download_are_reported(spark, folder):
     annual = ingest.annual_means_from_files(source, net, folder, THROUGH_2022).read()
     assert tuples(annual, "period", "year") == [("jan", 2020), ("jul", 2020)]
     assert tuples(StoredTable(spark, f"{folder}/gases_without_download").read(), "gas") == [("H",)]
+    refused = StoredTable(spark, f"{folder}/quarantine").read()
+    assert tuples(refused, "file_id", "reason") == [(2, "bad_header")]
+
+
+def test_a_file_of_thousands_of_stations_is_read_without_searching_or_shuffling(spark):
+    sites = range(4000)
+    header = ",".join(["date", *(f"s{n}" for n in sites), *(f"s{n}_sd" for n in reversed(sites))])
+    cells = ",".join([*(str(n) for n in sites), *(str(-n) for n in reversed(sites))])
+    body = "\n".join([header, *(f"{day},{cells}" for day in months("2015-01", 60))])
+    opened = downloads.read_headers(files(spark, body, program="combined"))
+    values = downloads.wide_values(downloads.check_lines(opened))
+    assert values.where("site = 's' || int(mf) AND sd = -mf").count() == 4000 * 60
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "array_position(names" not in plan
+
+
+def test_a_plain_folder_is_loaded_by_names_and_headers(spark, tmp_path, folder):
+    bodies = {
+        "G.v2 (1%).csv": LONG + "x,2020-01-01,1,2,3",
+        "H_a.b.csv": "date,hn_sd,hn\r\n2020-01-01,5,4\r\n2020-01-01,0,0\r\n",
+        "G_empty.csv": "",
+        "G_other.csv": "date,hn\n",
+        "notes.txt": LONG + "x,2020-01-01,1,2,3",
+    }
+    source = tmp_path / "my files"
+    source.mkdir()
+    for name, body in bodies.items():
+        (source / name).write_bytes(body.encode())
+    loaded = ingest.load_csv_folder(str(source), network(spark)["sites"], folder).read()
+    assert tuples(loaded) == [
+        ("G.v2 (1%).csv", 2, "x", "G", "msd", month("2020-01"), 1, 2, 3),
+        ("H_a.b.csv", 2, "hn", "H", "combined", month("2020-01"), 4, 5, 45),
+    ]
+    assert tuples(StoredTable(spark, f"{folder}/quarantine").read(), "file_id", "reason") == [
+        ("G_empty.csv", "empty_file"),
+        ("G_other.csv", "bad_header"),
+        ("H_a.b.csv", "repeated_date"),
+    ]
+    assert {path.name: path.read_bytes().decode() for path in source.iterdir()} == bodies

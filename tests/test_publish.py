@@ -6,11 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pytest import approx
 
-from tests.rows import THROUGH_2022, network, ramp, tuples
+from tests.rows import STATIONS, THROUGH_2022, month, months, network, obs, ramp, tuples
 from zonalis import cli
-from zonalis.plans.publish import Release, publish_all, refresh_gas
+from zonalis.operators.gaps import gapfill_monthly
+from zonalis.plans.ingest import publish_from_files
+from zonalis.plans.means import gas_means
+from zonalis.plans.publish import Release, publish_all, publish_observations, refresh_gas
+from zonalis.sources.downloads import read_csv_folder
 from zonalis.sources.files import write_text_files
+from zonalis.sources.tables import StoredTable
 
 CATALOG = [("B", 1, "msd"), ("A", 2, None), ("Empty", 0, "combined")]
 TEMPLATES = [
@@ -62,6 +68,103 @@ def test_a_refresh_touches_only_its_gas(spark, folder):
     assert chart_peaks(release) == {"A": 37, "B": 136}
 
 
+def without_b(spark):
+    return network(spark, obs_long=ramp("A"), gas_catalog=CATALOG, header_templates=TEMPLATES)
+
+
+def test_a_gas_that_lost_its_data_keeps_no_value_in_the_next_release(spark, folder):
+    publish_all(two_gases(spark), folder, THROUGH_2022)
+    foreign = Path(folder, "data_files", "Empty_jul_yearly.csv")
+    foreign.write_text("# put here by hand\n")
+    release = publish_all(without_b(spark), folder, THROUGH_2022)
+    assert tuples(release.published_means().select("gas").distinct()) == [("A",)]
+    assert texts(folder)["B_jul_yearly.csv"].endswith("°\nyear,HN,LN,LS,HS,Global\n")
+    assert chart_peaks(release) == {"A": 36} and foreign.read_text() == "# put here by hand\n"
+
+    release = publish_all(network(spark, header_templates=TEMPLATES), folder, THROUGH_2022)
+    assert release.published_means().isEmpty() and chart_peaks(release) == {}
+    assert texts(folder)["global_jan_annual_means.csv"] == "# all\nyear\n"
+
+
+def test_a_refresh_without_data_withdraws_only_its_gas(spark, folder):
+    publish_all(two_gases(spark), folder, THROUGH_2022)
+    before = texts(folder)
+    release = refresh_gas(without_b(spark), "B", folder, THROUGH_2022)
+    changed = {name for name, text in texts(folder).items() if text != before[name]}
+    assert changed == {"B_jan_yearly.csv", "B_jul_yearly.csv"}
+    assert tuples(release.published_means().select("gas").distinct()) == [("A",)]
+    assert chart_peaks(release) == {"A": 36}
+
+
+def test_a_release_reads_its_observations_once(spark, folder):
+    net, n_read = two_gases(spark), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = net["obs_long"].mapInArrow(count, net["obs_long"].schema)
+    publish_observations(rows, net, folder, THROUGH_2022)
+    assert n_read.value == net["obs_long"].count()
+
+
+def test_a_gap_filled_release_fills_both_sources(spark, folder):
+    ends = {"2020-01": 0, "2021-01": 366}
+    columns = [f"{site}{end}" for site in STATIONS for end in ("", "_sd")]
+    cells = [("W", month(day), *[str(mf), ""] * 4) for day, mf in ends.items()]
+    net = network(
+        spark,
+        obs_long=[obs(site, day, mf) for day, mf in ends.items() for site in STATIONS],
+        obs_wide=spark.createDataFrame(cells, ["gas", "date", *columns]),
+        gas_catalog=[("G", 0, "msd"), ("W", 1, "combined")],
+        header_templates=TEMPLATES,
+    )
+    release = publish_all(net, folder, THROUGH_2022, gapfill_monthly)
+    # The firsts of the months of 2020 lie 2,008 days into the year, all taken together.
+    assert texts(folder)["global_jul_annual_means.csv"] == (
+        "# all\nyear,G,W\n2020,167.333,167.333\n2021,NaN,NaN\n"
+    )
+    filled = release.annual.read().where("gas = 'W'")
+    assert tuples(filled, "period", "year", "n_filled") == [
+        ("jan", 2020, 20),
+        ("jan", 2021, 24),
+        ("jul", 2020, 44),
+        ("jul", 2021, 0),
+    ]
+    assert release.chart_data.read().where("kind = 'site'").count() == 2 * 4 * 13
+
+
+def test_a_folder_of_csv_files_is_published(spark, tmp_path, folder):
+    lines = [f"{site},{day},{mf},,{lat}" for _, site, day, mf, _, lat, _ in ramp()[:48]]
+    names = ",".join(f"{site},{site}_sd" for site in STATIONS)
+    cells = [f"{day}" + (",nd," if day.month == 5 else ",7,") * 4 for day in months("2020-01", 12)]
+    (tmp_path / "A.csv").write_text("\n".join(["site,date,mf,sd,lat", *lines, "cut,line"]))
+    (tmp_path / "W_new.csv").write_text("\n".join([f"date,{names}", *cells]))
+    catalog = [("W", 0, "combined"), ("A", 1, "msd"), ("B", 2, "msd")]
+    net = network(spark, gas_catalog=catalog, header_templates=TEMPLATES)
+    release = publish_from_files(read_csv_folder(spark, str(tmp_path)), net, folder, THROUGH_2022)
+
+    files = texts(folder)
+    assert len(files) == 6
+    assert files["global_jul_annual_means.csv"] == "# all\nyear,W,A\n2020,7.000,6.500\n"
+    assert files["A_jul_yearly.csv"] == (
+        "# A: Jan 1 to Dec 31\n# 2023-06-15 08:30:00 °\n"
+        "year,HN,LN,LS,HS,Global\n2020,6.500,6.500,6.500,6.500,6.500\n"
+    )
+    assert chart_peaks(release) == {"A": 12, "W": approx(7)}
+    assert tuples(release.gases_without_data.read(), "gas") == [("B",)]
+    refused = StoredTable(spark, f"{folder}/quarantine").read()
+    assert tuples(refused, "file_id", "line_no", "reason") == [("A.csv", 50, "field_count")]
+
+
+def test_one_gas_is_returned_with_all_its_values_or_reported(spark, caplog):
+    net = network(spark, obs_long=[*ramp("U"), obs("town", "2030-01", 1, 3.0, "U")] + ramp())
+    found = gas_means(net, "U", THROUGH_2022)
+    assert found.observations.count() == 145 and found.annual.count() == 7
+    assert gas_means(net, "Absent").annual.isEmpty() and "No data for Absent" in caplog.text
+
+
 def test_a_gas_outside_the_catalog_can_be_published_alone(spark, folder):
     for gas in ("Unlisted", "Empty"):
         refresh_gas(two_gases(spark), gas, folder, THROUGH_2022)

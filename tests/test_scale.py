@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import tuples
+from zonalis.operators.rules import background_filter, with_governing_list
 from zonalis.queries import corrections, gaps, means, quality, sensitivity, stations, trends
-from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.joins import count_salts, fits_broadcast, join_splittable, lookup
 from zonalis.scale.ordering import with_neighbours
-from zonalis.scale.scratch import fresh_folder, shared_folder
+from zonalis.scale.scratch import WorkingCopy, fresh_folder, shared_folder
+from zonalis.sources.network import small_table
 
 
 def plan(result) -> str:
@@ -71,6 +75,47 @@ def test_the_annual_means_shuffle_station_rows_only_as_partial_sums(spark, data_
     assert not any(re.search(r"[,_]sd:", read) for read in re.findall("ReadSchema: .*", text))
 
 
+def test_each_source_is_scanned_once_even_with_large_rules(big_spark, data_dir):
+    text = plan(means.annual_means(big_spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bdate#", text)) == 2
+
+
+def test_the_catalog_is_applied_below_the_interpolation(spark, data_dir):
+    above, below = plan(means.monthly_means(spark, data_dir)).split("Window [lag", 1)
+    assert above.count("LeftSemi") == 1 and below.index("LeftSemi") > below.index("posexplode")
+
+
+def test_a_small_file_of_millions_of_list_entries_is_not_broadcast(spark, folder):
+    lists = "transform(sequence(1, 2000), n -> 's' || n) AS sites"
+    spark.range(1500, numPartitions=1).selectExpr("'g' || id AS gas", lists).write.parquet(folder)
+    site_rules = spark.read.parquet(folder)
+    assert fits_broadcast(site_rules)
+    rows = spark.range(10).selectExpr("'g' || id AS gas", "'s' || id AS site")
+    text = plan(background_filter(rows, site_rules))
+    assert "Coalesce 1" not in text and re.search(r"SortMergeJoin \[gas#\d+, site#", text)
+
+
+def test_a_batch_of_one_gas_and_month_is_spread_without_adaptive_execution(unmerged):
+    unmerged.conf.set("spark.sql.adaptive.enabled", "false")
+    unmerged.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = unmerged.range(50_000).selectExpr(
+        "'G' AS gas", "string(id) AS site", "DATE '2020-01-01' AS date"
+    )
+    site_rules = small_table(unmerged, "site_rules", [("G", None)])
+    assert count_salts(rows, table_bytes=100) == 128
+    assert largest_share(with_governing_list(rows, site_rules, ["site", "date"])) < 0.1
+    assert "hash(G, site#" in plan(background_filter(rows, site_rules))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with WorkingCopy(spark) as working:
+        first = working.store(spark.range(3))
+        second = working.store(first.selectExpr("id + 1 AS id"))
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (first, second)]
+        assert tuples(second) == [(1,), (2,), (3,)] and not files[0].exists()
+    assert not files[1].parent.exists()
+
+
 def test_the_yearly_top_ten_is_cut_before_the_shuffle(spark, data_dir):
     assert re.search(
         "WindowGroupLimit.*Partial", plan(trends.fastest_growing_gases(spark, data_dir))

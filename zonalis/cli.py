@@ -9,16 +9,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from zonalis.models.low_rank import low_rank_gapfill
+from zonalis.models.seasonal import seasonal_record
 from zonalis.operators.gaps import gapfill_monthly
 from zonalis.plans.corrections import corrected
-from zonalis.plans.means import gapfilled
+from zonalis.plans.ingest import publish_from_files
 from zonalis.plans.publish import publish_all, refresh_gas
 from zonalis.presets import halocarbon_tables
 from zonalis.session import start_session
 from zonalis.settings import Settings
+from zonalis.sources.downloads import read_csv_folder
 from zonalis.sources.network import Network
 
-GAP_FILLS = {"linear": gapfill_monthly, "shared": low_rank_gapfill}
+GAP_FILLS = {"linear": gapfill_monthly, "seasonal": seasonal_record, "shared": low_rank_gapfill}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -31,20 +33,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     network = Network(spark, args.tables, **(halocarbon_tables(spark) if args.halocarbons else {}))
     if args.corrected:
         network = corrected(network)
-    if args.fill_gaps:
-        network = gapfilled(network, GAP_FILLS[args.fill_gaps])
 
-    if args.gas is None:
-        publish_all(network, args.output, settings)
+    fill = GAP_FILLS.get(args.fill_gaps)
+    if args.csv_folder is not None:
+        files = read_csv_folder(spark, args.csv_folder)
+        publish_from_files(files, network, args.output, settings, fill)
+    elif args.gas is not None:
+        refresh_gas(network, args.gas, args.output, settings, fill)
     else:
-        refresh_gas(network, args.gas, args.output, settings)
+        publish_all(network, args.output, settings, fill)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonalis", description=__doc__)
     parser.add_argument("tables", help="folder of the input tables")
     parser.add_argument("output", help="folder of the release")
-    parser.add_argument("--gas", help="refresh only this gas; the year-by-gas files are kept")
+    scope = parser.add_mutually_exclusive_group()
+    scope.add_argument("--gas", help="refresh only this gas; the year-by-gas files are kept")
+    scope.add_argument("--csv-folder", help="take each gas from its newest CSV file in this folder")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time; default: now")
     parser.add_argument("--end-year", type=int, help="last year to average; default: last year")
     parser.add_argument("--band-edge", type=float, help="latitude between bands; default: 30")
@@ -57,6 +63,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--fill-gaps",
         choices=GAP_FILLS,
-        help="fill the long source's gaps by straight lines, or from the other stations",
+        help="fill gaps by straight lines, from a station's own seasons, or from the other stations",
     )
     return parser

@@ -67,9 +67,9 @@ def year_spine(annual: DataFrame) -> DataFrame:
     return spine.selectExpr("gas", "period", "label AS year", *values)
 
 
-def annual_means(monthly: DataFrame) -> DataFrame:
-    """``(gas, period, year, hn, ln, ls, hs, global_mean)`` over the whole span of each gas."""
-    return year_spine(strict_mask(_both_periods(monthly)).drop(*COUNT_COLUMNS))
+def annual_means(monthly: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """``(gas, period, year, hn, ln, ls, hs, global_mean, *extra)`` over each gas's whole span."""
+    return year_spine(strict_mask(_both_periods(monthly, extra)).drop(*COUNT_COLUMNS))
 
 
 def month_coverage(monthly: DataFrame) -> DataFrame:
@@ -100,6 +100,6 @@ def running_annual_means(monthly: DataFrame) -> DataFrame:
     return runs.where("months = 12").drop("months")
 
 
-def _both_periods(monthly: DataFrame) -> DataFrame:
+def _both_periods(monthly: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     # One shuffle by gas serves this aggregate and the spine that follows it.
-    return window_averages(label_windows(monthly.repartition("gas")))
+    return window_averages(label_windows(monthly.repartition("gas")), extra=extra)

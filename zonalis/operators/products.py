@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.globe import BANDS
@@ -59,14 +59,31 @@ def format_rows(annual: DataFrame) -> DataFrame:
 
 def gas_file_pieces(annual: DataFrame, template: str, generated_on: datetime) -> DataFrame:
     """The text of each gas's two files, to be sorted by ``GAS_FILE_ORDER``."""
-    names = ",".join(("year", *SERIES_NAMES))
-    head = F.concat(header_text(template, generated_on), F.lit(f"{names}\n"))
+    head = _gas_file_head(template, generated_on)
     is_first = F.row_number().over(Window.partitionBy("file").orderBy("year")) == 1
     lines = format_rows(annual).withColumn("file", F.format_string(GAS_FILE, "gas", "period"))
     text = F.concat(F.when(is_first, head).otherwise(""), "line", F.lit("\n"))
     return lines.select("file", "year", text.alias("text"))
 
 
+def empty_gas_files(gases: DataFrame, template: str, generated_on: datetime) -> DataFrame:
+    """``(file, text)``: each gas's two files with their header but without any year."""
+    files = gases.select("gas", F.explode(F.lit(list(PERIODS))).alias("period"))
+    name = F.format_string(GAS_FILE, "gas", "period")
+    return files.select(name.alias("file"), _gas_file_head(template, generated_on).alias("text"))
+
+
+def empty_snapshot_files(spark: SparkSession, template: str, generated_on: datetime) -> DataFrame:
+    """``(file, text)``: the two year-by-gas files with their header but without any gas."""
+    files = spark.range(1).select(F.explode(F.lit(list(PERIODS))).alias("period"))
+    text = F.concat(header_text(template, generated_on, per_gas=False), F.lit("year\n"))
+    return files.select(F.format_string(SNAPSHOT_FILE, "period").alias("file"), text.alias("text"))
+
+
+def _gas_file_head(template: str, generated_on: datetime) -> Column:
+    return F.concat(header_text(template, generated_on), F.lit(f"year,{','.join(SERIES_NAMES)}\n"))
+
+
 def global_series(annual: DataFrame) -> DataFrame:
     """``(gas, period, year, global_mean)``."""
     return annual.select("gas", "period", "year", "global_mean")

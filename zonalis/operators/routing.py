@@ -9,8 +9,9 @@ from zonalis.functions.values import finite
 from zonalis.operators import wide
 from zonalis.operators.gaps import interpolate
 from zonalis.operators.rules import attach_location
-from zonalis.scale.joins import lookup
+from zonalis.scale.joins import fits_broadcast, lookup
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM
+from zonalis.sources.schemas import SERIES_MONTH
 
 
 def catalog_programs(catalog: DataFrame) -> DataFrame:
@@ -49,18 +50,23 @@ def prepare_observations(
 
 
 def values_of_both_sources(obs_long: DataFrame, obs_wide: DataFrame, sites: DataFrame) -> DataFrame:
-    """``(gas, program, site, date, mf, lat)`` of all gases: no more than a mean needs.
-
-    Averaging these and then calling :func:`route_means` joins the catalog to one row per gas and
-    month instead of to every measurement.
-    """
+    """``(gas, program, site, date, mf, lat)`` of two sources: no more than a mean needs."""
     return _stacked(obs_long, wide.cells_by_gas(obs_wide), sites, ["mf"])
 
 
+def measured_values(obs_long: DataFrame, obs_wide: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(gas, site, date, mf)`` of each catalog gas from its own source, with nothing filled."""
+    cells = wide.cell_values(wide.station_cells(route_source(obs_wide, catalog, WIDE_PROGRAM)))
+    rows = route_source(obs_long, catalog, LONG_PROGRAM)
+    return rows.select(*SERIES_MONTH, "mf").union(cells.drop("sd"))
+
+
 def source_row_counts(obs_long: DataFrame, obs_wide: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(gas, ordinal, program, source_rows, other_source_rows)`` for every catalog gas."""
     counted = catalog_programs(catalog)
     for name, source in (("long_rows", obs_long), ("wide_rows", obs_wide)):
+        if fits_broadcast(catalog):
+            source = source.join(F.broadcast(catalog.select("gas")), "gas", "left_semi")
         counted = counted.join(source.groupBy("gas").agg(F.count("*").alias(name)), "gas", "left")
     is_wide = f"program = '{WIDE_PROGRAM}'"
     return counted.selectExpr(

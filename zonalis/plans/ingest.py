@@ -1,14 +1,15 @@
-"""Jobs over raw downloads: loading them, comparing them and averaging the newest ones."""
+"""Jobs over raw downloads: loading them, comparing them and publishing the newest ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.operators.gaps import interpolate
 from zonalis.operators.routing import catalog_programs
 from zonalis.operators.rules import attach_location
 from zonalis.plans import means
+from zonalis.plans.publish import Release, publish_observations
 from zonalis.scale.joins import lookup
 from zonalis.scale.ordering import with_neighbours
 from zonalis.scale.overlap import run_together
@@ -40,32 +41,66 @@ def load_wide(files: DataFrame, sites: DataFrame, folder: str) -> StoredTable:
     return _store(opened, located, folder, "wide_values")
 
 
-def annual_means_from_files(
-    files: DataFrame, network: Network, folder: str, settings: Settings
-) -> StoredTable:
-    """Write ``folder/annual`` from each catalog gas's newest readable download.
+def load_csv_folder(source: str, sites: DataFrame, folder: str) -> StoredTable:
+    """Load the CSV files of ``source``, in either layout, into ``folder/station_values``, by gas.
 
-    Gases that have none are listed in ``folder/gases_without_download``.
+    Refused files and lines go to ``folder/quarantine``, and ``source`` is only read.
     """
-    spark = network.spark
-    opened = materialize(downloads.read_headers(files))
-    catalog = catalog_programs(network["gas_catalog"])
-    newest = downloads.newest_readable(opened)
-    choice = materialize(catalog.join(newest, ["gas", "program"], "left"))
-    unserved = choice.where("file_id IS NULL").select(*catalog.columns)
-
-    lines = downloads.check_lines(opened.join(choice.select("file_id"), "file_id", "left_semi"))
+    opened = downloads.read_headers(downloads.read_csv_folder(sites.sparkSession, source))
+    lines = downloads.check_lines(opened)
+    located = attach_location(downloads.wide_values(lines), sites)
+    values = downloads.long_values(lines).union(located).withColumnRenamed("file_id", "file")
+    columns = ("file", "line_no", "site", "gas", "program", "date", "mf", "sd", "lat")
+    return _store(opened, values.select(*columns), folder, "station_values")
+
+
+def downloads_used(spark: SparkSession, folder: str) -> StoredTable:
+    """``(gas, file_id)``: the download that each gas of a folder's results came from."""
+    return StoredTable(spark, f"{folder}/downloads_used")
+
+
+def newest_observations(files: DataFrame, network: Network, folder: str) -> DataFrame:
+    """The station values of each catalog gas's newest readable download, wide ones interpolated.
+
+    The choice is made from the headers and kept in :func:`downloads_used`. Gases that have no such
+    download are listed in ``folder/gases_without_download``, and all refusals are quarantined.
+    """
+    spark, opened = network.spark, downloads.read_headers(files)
+    catalog, used = catalog_programs(network["gas_catalog"]), downloads_used(spark, folder)
+
+    def choose() -> None:
+        newest = downloads.newest_readable(opened).join(catalog, ["gas", "program"], "left_semi")
+        served = used.replace(newest.select("gas", "file_id")).read()
+        unserved = catalog.join(served, "gas", "left_anti")
+        StoredTable(spark, f"{folder}/gases_without_download").replace(unserved)
+
+    run_together(spark, choose, lambda: quarantine(opened, folder))
+    chosen = files.join(used.read(), "file_id", "left_semi")
+    lines = downloads.check_lines(downloads.read_headers(chosen))
     filled = interpolate(downloads.wide_values(lines), ["mf"])
-    observations = downloads.long_values(lines).union(attach_location(filled, network["sites"]))
-
-    annual = StoredTable(spark, f"{folder}/annual")
-    run_together(
-        spark,
-        lambda: quarantine(opened, folder),
-        lambda: StoredTable(spark, f"{folder}/gases_without_download").replace(unserved),
-        lambda: annual.replace(means.annual_means(observations, network.rules, settings)),
-    )
-    return annual
+    return downloads.long_values(lines).union(attach_location(filled, network["sites"]))
+
+
+def annual_means_from_files(
+    files: DataFrame, network: Network, folder: str, settings: Settings
+) -> StoredTable:
+    """Write ``folder/annual`` from the :func:`newest_observations`."""
+    rows = means.annual_means(newest_observations(files, network, folder), network.rules, settings)
+    return StoredTable(network.spark, f"{folder}/annual").replace(rows)
+
+
+def publish_from_files(
+    files: DataFrame,
+    network: Network,
+    folder: str,
+    settings: Settings,
+    fill: means.GapFill | None = None,
+) -> Release:
+    """Publish a whole release in ``folder`` from the :func:`newest_observations`."""
+    observations = newest_observations(files, network, folder)
+    if fill:
+        observations = means.gapfilled(observations, network, fill)
+    return publish_observations(observations, network, folder, settings)
 
 
 def download_diff(files: DataFrame) -> DataFrame:

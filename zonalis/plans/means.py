@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalis.functions.months import CALENDAR_YEAR
 from zonalis.operators import annual, bands, gaps, routing, samples
 from zonalis.operators.rules import attach_location, background_filter
+from zonalis.scale.joins import fits_broadcast
+from zonalis.scale.scratch import checkpoint
 from zonalis.settings import Settings
-from zonalis.sources.network import Network, StationRules
+from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM, Network, StationRules
+
+log = logging.getLogger(__name__)
+
+# Turns ``(gas, site, date, mf)`` into one row per series and month, with ``is_filled``.
+GapFill = Callable[[DataFrame], DataFrame]
+
+
+class GasMeans(NamedTuple):
+    """One gas's prepared station values, of all sites and dates, and its annual means."""
+
+    observations: DataFrame
+    annual: DataFrame
 
 
 def catalog_observations(network: Network) -> DataFrame:
@@ -21,13 +38,18 @@ def catalog_observations(network: Network) -> DataFrame:
 
 
 def catalog_monthly_means(network: Network, settings: Settings) -> DataFrame:
-    """Band and global means of the catalog gases, for every month with a background value."""
-    values = routing.values_of_both_sources(
-        network["obs_long"], network["obs_wide"], network["sites"]
-    )
-    weighted = bands.background_values(values, network.rules, settings.band_edge)
-    monthly = bands.monthly_means(weighted, ["gas", "program"])
-    return routing.route_means(monthly, network["gas_catalog"])
+    """Band and global means of the catalog gases, for every month with a background value.
+
+    Other gases are dropped at the scan. Only a catalog too large to broadcast meets the long source
+    later, as one row per gas and month.
+    """
+    rows, catalog = network["obs_long"], network["gas_catalog"]
+    wide = routing.route_source(network["obs_wide"], catalog, WIDE_PROGRAM)
+    if is_small := fits_broadcast(catalog):
+        rows = routing.route_source(rows, catalog, LONG_PROGRAM)
+    values = routing.values_of_both_sources(rows, wide, network["sites"])
+    monthly = bands.background_means(values, network.rules, settings.band_edge, ["gas", "program"])
+    return monthly.drop("program") if is_small else routing.route_means(monthly, catalog)
 
 
 def catalog_months(network: Network, settings: Settings) -> DataFrame:
@@ -43,8 +65,34 @@ def catalog_annual_means(network: Network, settings: Settings) -> DataFrame:
 def annual_means(observations: DataFrame, rules: StationRules, settings: Settings) -> DataFrame:
     """Calendar-year and July-June means of any table of ``(gas, site, date, mf, lat)``."""
     kept = annual.year_cutoff(observations, settings.end_year)
-    weighted = bands.background_values(kept, rules, settings.band_edge)
-    return annual.annual_means(bands.monthly_means(weighted))
+    return annual.annual_means(bands.background_means(kept, rules, settings.band_edge))
+
+
+def only_gas(network: Network, gas: str) -> Network:
+    """A network whose catalog is this gas alone, with the filter placed on both source scans."""
+    is_gas = F.col("gas") == gas
+    # An aggregate has one row even if the catalog has none, and a null program is the long one.
+    own = (F.lit(gas).alias("gas"), *(F.max(name).alias(name) for name in ("ordinal", "program")))
+    return network.replacing(
+        gas_catalog=network["gas_catalog"].where(is_gas).agg(*own),
+        obs_long=network["obs_long"].where(is_gas),
+        obs_wide=network["obs_wide"].where(is_gas),
+    )
+
+
+def gas_means(network: Network, gas: str, settings: Settings | None = None) -> GasMeans:
+    """The values and means of any one gas, without writing a product.
+
+    A gas outside the catalog is taken from the long source, and one without data is logged and has
+    no rows. ``start_date`` is the first day of an annual row's window.
+    """
+    narrowed = only_gas(network, gas)
+    years = checkpoint(catalog_annual_means(narrowed, settings or Settings()))
+    if years.isEmpty():
+        log.warning("No data for %s", gas)
+    start = f"add_months(make_date(year, 1, 1), IF(period = '{CALENDAR_YEAR}', 0, -6))"
+    dated = years.selectExpr(*annual.ANNUAL_KEY, f"{start} AS start_date", *bands.MEAN_COLUMNS)
+    return GasMeans(catalog_observations(narrowed), dated)
 
 
 def settled_rows(network: Network, settings: Settings) -> DataFrame:
@@ -69,15 +117,18 @@ def annual_means_from_samples(network: Network, settings: Settings) -> DataFrame
     return annual.strict_mask(averages).drop(*annual.COUNT_COLUMNS)
 
 
-def gapfilled(
-    network: Network, fill: Callable[[DataFrame], DataFrame] = gaps.gapfill_monthly
-) -> Network:
-    """The network with an unbroken monthly record for each background series of the long source.
+def gapfilled(rows: DataFrame, network: Network, fill: GapFill = gaps.gapfill_monthly) -> DataFrame:
+    """An unbroken monthly record for each background series among ``rows``.
 
     Repeats are averaged, latitudes come from ``sites``, and ``is_filled`` marks the added values.
     """
-    filled = fill(background_filter(network["obs_long"], network["site_rules"]))
-    return network.replacing(obs_long=attach_location(filled, network["sites"]))
+    return attach_location(fill(background_filter(rows, network["site_rules"])), network["sites"])
+
+
+def gapfilled_catalog(network: Network, fill: GapFill = gaps.gapfill_monthly) -> DataFrame:
+    """The :func:`gapfilled` series of every catalog gas, each from its own source."""
+    rows = routing.measured_values(network["obs_long"], network["obs_wide"], network["gas_catalog"])
+    return gapfilled(rows, network, fill)
 
 
 def gapfilled_annual_means(network: Network, settings: Settings) -> DataFrame:
@@ -86,7 +137,8 @@ def gapfilled_annual_means(network: Network, settings: Settings) -> DataFrame:
     ``n_values`` counts the station months behind a year and ``n_filled`` the interpolated ones.
     """
     counts = [F.expr("count(*) AS n_values"), F.expr("count_if(is_filled) AS n_filled")]
-    monthly = bands.monthly_means(settled_values(gapfilled(network), settings), extra=counts)
+    unbroken = network.replacing(obs_long=gapfilled(network["obs_long"], network))
+    monthly = bands.monthly_means(settled_values(unbroken, settings), extra=counts)
     totals = [F.sum(name).alias(name) for name in ("n_values", "n_filled")]
     years = annual.window_averages(annual.label_windows(monthly), extra=totals)
     return years.where(annual.IS_COMPLETE).drop(*annual.COUNT_COLUMNS)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import PERIODS
-from zonalis.operators import products, routing
-from zonalis.operators.annual import ANNUAL_KEY
+from zonalis.operators import bands, products, routing
+from zonalis.operators.annual import ANNUAL_KEY, annual_means, year_cutoff
+from zonalis.operators.rules import apply_rules
+from zonalis.operators.series import drop_missing
 from zonalis.plans import means
 from zonalis.scale.overlap import run_together
-from zonalis.scale.scratch import checkpoint
+from zonalis.scale.scratch import WorkingCopy, checkpoint, materialize
 from zonalis.settings import Settings
 from zonalis.sources import files
 from zonalis.sources.network import Network
+from zonalis.sources.schemas import SERIES_MONTH
 from zonalis.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -26,18 +30,23 @@ class Release:
 
         data_files/{gas}_{period}_yearly.csv    band and global means of one gas
         global_{period}_annual_means.csv        snapshot of all gases' global means
+        annual/                                 the unrounded means, and how many values were filled
         chart_data/                             station traces and annual series, by gas
         gases_without_data/                     catalog gases that the last full run skipped
+        gases_with_files/                       gases whose files may hold values
 
-    Every file and table is replaced in one step, so a run can be stopped and started again.
+    Every file and table is replaced in one step, so a run can be stopped and started again. Nothing
+    is deleted: the files of a gas that lost its data are replaced by ones without any year.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.data_files = f"{folder}/data_files"
+        self.annual = StoredTable(spark, f"{folder}/annual", ["gas"])
         self.chart_data = StoredTable(spark, f"{folder}/chart_data", ["gas"], partition_by=["gas"])
         self.gases_without_data = StoredTable(spark, f"{folder}/gases_without_data")
+        self.gases_with_files = StoredTable(spark, f"{folder}/gases_with_files", ["gas"])
 
     def write_gas_files(self, annual: DataFrame, network: Network, settings: Settings) -> None:
         """Write the two yearly files of every gas in ``annual``."""
@@ -45,6 +54,25 @@ class Release:
         pieces = products.gas_file_pieces(annual, template, settings.as_of)
         files.write_text_files(pieces, self.data_files, products.GAS_FILE_ORDER)
 
+    def replace_gas_files(
+        self, annual: DataFrame, network: Network, settings: Settings, gas: str | None = None
+    ) -> None:
+        """Write the files of ``annual``, and empty those of all other gases, or just of ``gas``.
+
+        Gases are recorded before their files are written, so that no stopped run leaves any behind
+        unknown, and files that no run wrote are never touched.
+        """
+        gases, record = annual.select("gas").distinct(), self.gases_with_files
+        earlier = record.read() if record.exists() else None
+        record.upsert(gases)
+        self.write_gas_files(annual, network, settings)
+        if earlier is not None:
+            stale = earlier.subtract(gases).where(F.col("gas") == gas if gas else F.lit(True))
+            template = header_template(network, "per_gas")
+            emptied = products.empty_gas_files(stale, template, settings.as_of)
+            files.write_text_files(emptied, self.data_files)
+            record.upsert(gases, clear=stale)
+
     def write_snapshots(self, annual: DataFrame, network: Network, settings: Settings) -> None:
         """Write the two year-by-gas files. ``annual`` is read repeatedly; store it first."""
         template = header_template(network, "all_gases")
@@ -52,12 +80,19 @@ class Release:
         pieces = products.snapshot_file_pieces(annual, catalog, template, settings.as_of)
         files.write_text_files(pieces, self.folder, products.SNAPSHOT_FILE_ORDER)
 
-    def report_skipped_gases(self, annual: DataFrame, network: Network) -> None:
-        """List the catalog gases that ``annual`` lacks, with their row counts in both sources."""
-        counts = routing.source_row_counts(
-            network["obs_long"], network["obs_wide"], network["gas_catalog"]
-        )
-        skipped = counts.join(annual.select("gas").distinct(), "gas", "left_anti")
+    def empty_snapshots(self, network: Network, settings: Settings) -> None:
+        """Replace the two year-by-gas files by ones without any gas."""
+        template = header_template(network, "all_gases")
+        emptied = products.empty_snapshot_files(self.spark, template, settings.as_of)
+        files.write_text_files(emptied, self.folder)
+
+    def report_skipped_gases(
+        self, annual: DataFrame, catalog: DataFrame, sources: tuple[DataFrame, ...] = ()
+    ) -> None:
+        """List the catalog gases that ``annual`` lacks, with their rows in both ``sources``."""
+        skipped = routing.catalog_programs(catalog).join(annual.select("gas"), "gas", "left_anti")
+        if sources:
+            skipped = routing.source_row_counts(*sources, materialize(skipped))
         report = self.gases_without_data.replace(skipped)
         if n_skipped := report.read().count():
             log.warning("No data for %d catalog gases; see %s", n_skipped, report.path)
@@ -78,41 +113,74 @@ class Release:
             snapshot.withColumnRenamed("global_mean", "snapshot_mean"), list(ANNUAL_KEY), "left"
         )
 
+    def audited_means(self) -> DataFrame:
+        """The stored annual table, with the ``file_mean`` and ``snapshot_mean`` read from files."""
+        stated = self.published_means().selectExpr(
+            *ANNUAL_KEY, "global_mean AS file_mean", "snapshot_mean"
+        )
+        return self.annual.read().join(stated, list(ANNUAL_KEY), "left")
+
+
+def publish_all(
+    network: Network, folder: str, settings: Settings, fill: means.GapFill | None = None
+) -> Release:
+    """Publish every catalog gas from the network's sources, with their gaps filled by ``fill``."""
+    sources = network["obs_long"], network["obs_wide"]
+    return publish_observations(_observations(network, fill), network, folder, settings, sources)
+
 
-def publish_all(network: Network, folder: str, settings: Settings) -> Release:
-    """Publish every catalog gas, replacing earlier products of the same names.
+def publish_observations(
+    observations: DataFrame,
+    network: Network,
+    folder: str,
+    settings: Settings,
+    sources: tuple[DataFrame, ...] = (),
+) -> Release:
+    """Replace the release in ``folder`` by that of ``(gas, site, date, mf, lat)`` rows.
 
-    Gases without data are reported and skipped. If no gas has data, no product is touched.
+    The rows are read once. Catalog gases without data are reported and skipped. If no gas has
+    data, no product is created, and those of an earlier release are emptied.
     """
     release = Release(network.spark, folder)
-    annual = checkpoint(means.catalog_annual_means(network, settings))
-    jobs = [lambda: release.report_skipped_gases(annual, network)]
-    if not annual.isEmpty():
-        jobs += [
-            lambda: release.write_gas_files(annual, network, settings),
-            lambda: release.write_snapshots(annual, network, settings),
-            lambda: release.chart_data.replace(chart_data(annual, network, settings)),
+    with WorkingCopy(network.spark) as working:
+        values = working.store(_background(observations, network))
+        annual = checkpoint(_annual(values, settings))
+        jobs = [
+            lambda: release.annual.replace(annual),
+            lambda: release.report_skipped_gases(annual, network["gas_catalog"], sources),
         ]
-    run_together(network.spark, *jobs)
+        has_data = not annual.isEmpty()
+        if has_data or release.gases_with_files.exists():
+            jobs += [
+                lambda: release.replace_gas_files(annual, network, settings),
+                lambda: release.chart_data.replace(_charts(values, annual, settings)),
+                partial(release.write_snapshots, annual, network, settings)
+                if has_data
+                else partial(release.empty_snapshots, network, settings),
+            ]
+        run_together(network.spark, *jobs)
     return release
 
 
-def refresh_gas(network: Network, gas: str, folder: str, settings: Settings) -> Release:
-    """Publish one gas again: its two yearly files and its chart data, and nothing else.
+def refresh_gas(
+    network: Network, gas: str, folder: str, settings: Settings, fill: means.GapFill | None = None
+) -> Release:
+    """Publish one gas again: its two yearly files, its means and its chart data.
 
     The year-by-gas files are snapshots of one full run and stay as they are. A gas outside the
-    catalog is taken from the long source.
+    catalog is taken from the long source. A gas without data loses its earlier values.
     """
-    release = Release(network.spark, folder)
-    narrowed = _only_gas(network, gas)
-    annual = checkpoint(means.catalog_annual_means(narrowed, settings))
-    if annual.isEmpty():
-        log.warning("No data for %s; its products are left as they were", gas)
-    else:
+    release, narrowed = Release(network.spark, folder), means.only_gas(network, gas)
+    with WorkingCopy(network.spark) as working:
+        values = working.store(_background(_observations(narrowed, fill), network))
+        annual, key = checkpoint(_annual(values, settings)), narrowed["gas_catalog"]
+        if annual.isEmpty():
+            log.warning("No data for %s", gas)
         run_together(
             network.spark,
-            lambda: release.write_gas_files(annual, narrowed, settings),
-            lambda: release.chart_data.upsert(chart_data(annual, narrowed, settings)),
+            lambda: release.replace_gas_files(annual, network, settings, gas),
+            lambda: release.annual.upsert(annual, clear=key),
+            lambda: release.chart_data.upsert(_charts(values, annual, settings), clear=key),
         )
     return release
 
@@ -132,13 +200,23 @@ def header_template(network: Network, product: str) -> str:
     return row["template"]
 
 
-def _only_gas(network: Network, gas: str) -> Network:
-    """A network whose catalog is this gas alone, with the filter placed on both source scans."""
-    is_gas = F.col("gas") == gas
-    # An aggregate has one row even if the catalog has none, and a null program is the long one.
-    own = (F.lit(gas).alias("gas"), *(F.max(name).alias(name) for name in ("ordinal", "program")))
-    return network.replacing(
-        gas_catalog=network["gas_catalog"].where(is_gas).agg(*own),
-        obs_long=network["obs_long"].where(is_gas),
-        obs_wide=network["obs_wide"].where(is_gas),
-    )
+def _observations(network: Network, fill: means.GapFill | None) -> DataFrame:
+    return means.gapfilled_catalog(network, fill) if fill else means.catalog_observations(network)
+
+
+def _background(observations: DataFrame, network: Network) -> DataFrame:
+    """All that the means and the charts need of the background stations' rows."""
+    is_filled = F.col("is_filled") if "is_filled" in observations.columns else F.lit(False)
+    ruled = apply_rules(observations, network.rules).where("is_background")
+    return ruled.select(*SERIES_MONTH, "mf", "weight_lat", is_filled.alias("is_filled"))
+
+
+def _annual(values: DataFrame, settings: Settings) -> DataFrame:
+    weighted = bands.weigh(drop_missing(year_cutoff(values, settings.end_year)), settings.band_edge)
+    n_filled = F.expr("count_if(is_filled AND weight IS NOT NULL) AS n_filled")
+    monthly = bands.monthly_means(weighted, extra=[n_filled])
+    return annual_means(monthly, [F.expr("sum(n_filled) AS n_filled")]).fillna(0, ["n_filled"])
+
+
+def _charts(values: DataFrame, annual: DataFrame, settings: Settings) -> DataFrame:
+    return products.chart_series(values.where(F.col("date") <= settings.as_of.date()), annual)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalis.operators.annual import ANNUAL_KEY
+from zonalis.operators.bands import MEAN_COLUMNS
 from zonalis.plans import ingest
 from zonalis.queries import SETTINGS
 from zonalis.queries import sql_terms as sql
 from zonalis.scale.scratch import fresh_folder
 from zonalis.sources.downloads import read_headers, read_staged, stage_downloads
+from zonalis.sources.files import write_text_files
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM, Network
 
 _NOT_STATIONS = "('date', 'NH', 'NH_sd', 'SH', 'SH_sd', 'Global', 'Global_sd', 'Programs')"
@@ -89,6 +92,26 @@ SELECT file_id, site, date, gas, mf, sd, lat FROM {sql.located(_WIDE_VALUES.form
 """
 
 
+def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the downloads as a plain folder of CSV files, and load it by names and headers alone."""
+    network, source = Network(spark, data_dir), fresh_folder(spark, "csv")
+    named = "format_string('%s_%d.csv', gas, file_id) AS file"
+    write_text_files(network["source_files"].selectExpr(named, "ifnull(body, '') AS text"), source)
+    return ingest.load_csv_folder(source, network["sites"], fresh_folder(spark, "loaded")).read()
+
+
+def _loaded_as(program: str) -> str:
+    files = f"(SELECT * REPLACE ('{program}' AS program) FROM source_files)"
+    return f"({PARSED_DOWNLOADS_SQL.replace('source_files', files)} SELECT * FROM loaded)"
+
+
+LOAD_CSV_FOLDER_SQL = f"""
+SELECT gas || '_' || file_id || '.csv' AS file, line_no, site, gas, program, date, mf, sd,
+       CASE program WHEN 'msd' THEN v.lat ELSE {sql.finite("s.lat")} END AS lat
+FROM ({_loaded_as("msd")} UNION ALL {_loaded_as("combined")}) v LEFT JOIN sites s USING (site)
+"""
+
+
 def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every download and line that the loaders refuse, with the reason, for the supplier."""
     opened = read_headers(Network(spark, data_dir)["source_files"])
@@ -111,14 +134,32 @@ def annual_means_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.annual_means_from_files(files, network, folder, SETTINGS).read()
 
 
-ANNUAL_MEANS_FROM_FILES_SQL = f"""{PARSED_DOWNLOADS_SQL},
+_NEWEST_MEANS = f"""{PARSED_DOWNLOADS_SQL},
 chosen AS (
     SELECT * FROM loaded
     WHERE file_id IN (SELECT file_id FROM newest JOIN {sql.CATALOG} USING (gas, program))),
 observations AS (
     SELECT * FROM chosen WHERE program = 'msd'
-    UNION ALL SELECT * FROM {sql.located(sql.interpolated(_WIDE_VALUES.format("chosen")))})
-SELECT * FROM {sql.annual(sql.monthly(sql.background("observations")))}
+    UNION ALL SELECT * FROM {sql.located(sql.interpolated(_WIDE_VALUES.format("chosen")))}),
+means AS {sql.annual(sql.monthly(sql.background("observations")))}
+"""
+
+ANNUAL_MEANS_FROM_FILES_SQL = f"{_NEWEST_MEANS} SELECT * FROM means"
+
+
+def publish_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From staged downloads to a whole release; each mean names the download that it came from."""
+    network, folder = Network(spark, data_dir), fresh_folder(spark, "release")
+    files = _staged(network, fresh_folder(spark, "downloads"), LONG_PROGRAM, WIDE_PROGRAM)
+    audited = ingest.publish_from_files(files, network, folder, SETTINGS).audited_means()
+    return audited.join(ingest.downloads_used(spark, folder).read(), "gas").select(
+        *ANNUAL_KEY, "file_id", *MEAN_COLUMNS, "file_mean", "snapshot_mean"
+    )
+
+
+PUBLISH_FROM_FILES_SQL = f"""{_NEWEST_MEANS}
+SELECT gas, period, year, file_id, {sql.MEAN_LIST}, {sql.READ_BACK}
+FROM means JOIN (SELECT DISTINCT gas, file_id FROM chosen) USING (gas)
 """
 
 

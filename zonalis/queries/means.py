@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonalis.operators import annual, bands, routing, wide
+from zonalis.operators import annual, bands, routing, splice, wide
 from zonalis.plans import means
-from zonalis.queries import SETTINGS
+from zonalis.queries import LEAD_GAS, SETTINGS
 from zonalis.queries import sql_terms as sql
 from zonalis.scale.scratch import fresh_folder
 from zonalis.sources.network import Network, small_table
@@ -68,6 +70,26 @@ _UNLISTED = "(SELECT * FROM obs_long ANTI JOIN gas_catalog USING (gas))"
 UNLISTED_GAS_MEANS_SQL = f"SELECT * FROM {sql.annual(sql.monthly(sql.background(_UNLISTED)))}"
 
 
+def single_gas_means(
+    spark: SparkSession, data_dir: str, gas: str = LEAD_GAS, end_year: int | None = 2023
+) -> DataFrame:
+    """Both annual tables of one named gas up to an end year, without writing any product."""
+    settings = replace(SETTINGS, end_year=end_year)
+    return means.gas_means(Network(spark, data_dir), gas, settings).annual
+
+
+_LEAD_GAS_VALUES = f"""(
+    SELECT gas, site, date, mf, lat FROM {sql.prepared()} WHERE gas = '{LEAD_GAS}'
+    UNION ALL SELECT gas, site, date, mf, lat FROM {_UNLISTED} WHERE gas = '{LEAD_GAS}')"""
+
+SINGLE_GAS_MEANS_SQL = f"""
+SELECT gas, period, year,
+       CASE period WHEN 'jul' THEN make_date(year, 1, 1) ELSE make_date(year - 1, 7, 1) END
+       AS start_date, {sql.MEAN_LIST}
+FROM {sql.annual(sql.monthly(sql.background(_LEAD_GAS_VALUES)), kept="year(date) <= 2023")}
+"""
+
+
 def band_means_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly band means over every station, background or not, with the support behind each."""
     admit_all = small_table(spark, "site_rules", [(None, None)])
@@ -91,6 +113,29 @@ def prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARE_OBSERVATIONS_SQL = f"SELECT * FROM {sql.prepared()}"
 
 
+def splice_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record per gas from both programs, on the long source's calibration scale."""
+    network = Network(spark, data_dir)
+    record = splice.splice_sources(network["obs_long"], network["obs_wide"], network["sites"])
+    table = StoredTable(spark, fresh_folder(spark, "spliced"), partition_by=["gas"])
+    return table.replace(record).read()
+
+
+SPLICE_SOURCES_SQL = f"""
+WITH paired AS (
+    SELECT gas, site, date, l.mf AS long_mf, w.mf AS wide_mf,
+           CASE WHEN l.mf > 0 AND w.mf > 0 THEN l.mf / w.mf END AS ratio
+    FROM {sql.series_values()} l
+    FULL JOIN (SELECT * FROM {sql.CELLS} WHERE mf IS NOT NULL) w USING (gas, site, date)),
+scales AS (
+    SELECT gas, coalesce(median(ratio), 1) AS scale, count(ratio) AS n_overlap
+    FROM paired GROUP BY gas)
+SELECT gas, site, date, coalesce(long_mf, wide_mf * scale) AS mf, lat,
+       CASE WHEN long_mf IS NULL THEN 'combined' ELSE 'msd' END AS program, scale, n_overlap
+FROM {sql.located("paired")} JOIN scales USING (gas)
+"""
+
+
 def normalize_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide source as typed, located long rows."""
     network = Network(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalis.operators import products
+from zonalis.operators.gaps import gapfill_monthly
 from zonalis.plans import corrections, means, publish
 from zonalis.queries import LEAD_GAS, SETTINGS
 from zonalis.queries import sql_terms as sql
@@ -47,6 +48,33 @@ def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_ALL_SQL = _read_back(sql.CATALOG_ANNUAL)
 
 
+def publish_gapfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full run from station series whose gaps are interpolated, with the count of fills."""
+    network, folder = Network(spark, data_dir), fresh_folder(spark, "release")
+    return publish.publish_all(network, folder, SETTINGS, gapfill_monthly).audited_means()
+
+
+_FILLED_COUNTS = f"{sql.STRICT_AVERAGES}, coalesce(sum(n_filled), 0)::BIGINT AS n_filled"
+
+PUBLISH_GAPFILLED_SQL = f"""
+WITH known AS (
+    SELECT gas, site, date, mf
+    FROM (SELECT gas, site, date, mf, 'msd' AS program FROM {sql.series_values()}
+          UNION ALL SELECT gas, site, date, mf, 'combined' FROM {sql.CELLS} WHERE mf IS NOT NULL)
+    JOIN {sql.CATALOG} USING (gas, program)),
+spans AS (
+    SELECT gas, site, unnest(generate_series(min(date), max(date), INTERVAL 1 MONTH))::DATE AS date
+    FROM known GROUP BY gas, site),
+unbroken AS (SELECT *, mf IS NULL AS is_filled FROM spans LEFT JOIN known USING (gas, site, date)),
+used AS {sql.background(sql.located(sql.interpolated("unbroken")))},
+months AS (
+    SELECT * FROM {sql.monthly("used")}
+    JOIN (SELECT gas, date, count(weight) FILTER (is_filled) AS n_filled FROM used GROUP BY ALL)
+    USING (gas, date))
+SELECT *, {sql.READ_BACK} FROM {sql.annual("months", _FILLED_COUNTS)}
+"""
+
+
 def refresh_gas(spark: SparkSession, data_dir: str, gas: str = LEAD_GAS) -> DataFrame:
     """Publish everything, then one gas again with corrections; only that gas's files change."""
     network, folder = Network(spark, data_dir), fresh_folder(spark, "release")

@@ -17,6 +17,7 @@ IS_COMPLETE = "least(count(hn), count(ln), count(ls), count(hs)) = 12"
 STRICT_AVERAGES = ", ".join(
     f"CASE WHEN {IS_COMPLETE} THEN avg({name}) END AS {name}" for name in MEANS
 )
+READ_BACK = "printf('%.3f', global_mean)::DOUBLE AS file_mean, file_mean AS snapshot_mean"
 BAND_NAMES = "(VALUES ('HN'), ('LN'), ('LS'), ('HS')) band_names(band)"
 
 

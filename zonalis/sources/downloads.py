@@ -3,20 +3,22 @@
 A download is comma-separated text without quoting. Empty lines and ``#`` comments carry nothing,
 and the first other line is the header. Long files have a fixed header; wide files name their own
 stations. Spark's CSV reader has one layout for all files and no line numbers, so the files are
-taken apart with array functions instead, all layouts in one plan.
+taken apart with array functions instead, all layouts in one plan and without a shuffle.
 
 Nothing is dropped silently: each data line either yields values or is refused with a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import parse_month
 from zonalis.functions.once import once
 from zonalis.functions.values import parse_number
-from zonalis.sources.files import write_text_files
+from zonalis.sources.files import resolve, write_text_files
 from zonalis.sources.network import LONG_PROGRAM, WIDE_PROGRAM
 from zonalis.sources.schemas import SD_SUFFIX, SUMMARY_COLUMNS
 from zonalis.sources.tables import StoredTable
@@ -45,32 +47,57 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = StoredTable(spark, f"{folder}/manifest").read()
     file_id = "bigint(split_part(_metadata.file_name, '.', 1)) AS file_id"
-    texts = spark.read.schema("body string").text(f"{folder}/files", wholetext=True)
     listing = spark.read.format("binaryFile").load(f"{folder}/files").where("length > 0")
 
-    found = manifest.join(texts.selectExpr(file_id, "body"), "file_id")
+    found = manifest.join(listing.selectExpr(file_id, "string(content) AS body"), "file_id")
     absent = manifest.join(listing.selectExpr(file_id), "file_id", "left_anti")
     return found.unionByName(absent, allowMissingColumns=True)
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, gas, fetched_at, body)`` of any folder's ``*.csv`` files, without a manifest.
+
+    A file's id is its name, its gas the part before the first underscore or dot, and ``fetched_at``
+    the time when it was last changed.
+    """
+    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv").where("length > 0")
+    texts = found.selectExpr(
+        "substring_index(path, '/', -1) AS file_id",
+        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        "string(content) AS body",
+    )
+    # Spark's readers pass over files without a byte, and these must be refused too.
+    filesystem, root = resolve(spark, folder)
+    listing = filesystem.get_file_info(FileSelector(root))
+    empty = [file.base_name for file in listing if file.size == 0]
+    names = spark.createDataFrame(pa.table({"file_id": pa.array(empty, pa.string())}))
+    files = texts.unionByName(names.where("endswith(file_id, '.csv')"), allowMissingColumns=True)
+    return files.withColumn("gas", F.regexp_extract("file_id", "^[^_.]*", 0))
+
+
 def read_headers(downloads: DataFrame) -> DataFrame:
     """One row per download of a known program, with its ``lines`` and its header examined.
 
-    Adds ``header_no`` (0 without a header), ``header``, its ``names``, the ``stations`` of a wide
-    file, and ``is_readable``.
+    Adds ``header_no`` (0 without a header), ``header``, its ``names``, ``is_readable``, and the
+    ``stations`` of a wide file with the positions of their two fields. Without a ``program``
+    column, a download belongs to the program that its header is sound for, if any.
     """
     lines = F.split(F.ifnull("body", F.lit("")), r"\r?\n")
     opened = (
-        downloads.where(f"{_IS_LONG} OR {_IS_WIDE}")
-        .select(*_FILE, "fetched_at", lines.alias("lines"))
+        downloads.withColumn("lines", lines)
         .withColumn("header_no", once(_first_content_line()))
         .withColumn("header", F.expr("get(lines, header_no - 1)"))
         .withColumn("names", F.split("header", ","))
-        .withColumn("cells", F.array_except("names", F.lit(["date", *SUMMARY_COLUMNS])))
-        .withColumn("stations", F.expr(f"filter(cells, c -> NOT endswith(c, '{SD_SUFFIX}'))"))
+        .withColumn("stations", once(_station_fields()))
     )
-    is_sound = F.when(F.expr(_IS_LONG), F.col("header") == LONG_HEADER).otherwise(_is_wide_header())
-    return opened.withColumn("is_readable", once(F.ifnull(is_sound, F.lit(False)))).drop("cells")
+    sound_for = F.when(F.col("header") == LONG_HEADER, LONG_PROGRAM)
+    opened = opened.withColumn("sound_for", once(sound_for.when(_is_wide_header(), WIDE_PROGRAM)))
+    if "program" in downloads.columns:
+        opened = opened.where(f"{_IS_LONG} OR {_IS_WIDE}")
+    else:
+        opened = opened.withColumn("program", F.col("sound_for"))
+    kept = (*_FILE, "fetched_at", "lines", "header_no", "header", "names", "stations")
+    return opened.selectExpr(*kept, "(sound_for = program) IS TRUE AS is_readable")
 
 
 def newest_readable(opened: DataFrame) -> DataFrame:
@@ -82,38 +109,32 @@ def newest_readable(opened: DataFrame) -> DataFrame:
 
 def check_lines(opened: DataFrame) -> DataFrame:
     """One row per data line and per unreadable file, with the ``reason`` if it is refused."""
-    unreadable = "IF(header_no = 0, 'empty_file', 'bad_header')"
-    lines = (
-        opened.selectExpr(
+    return (
+        opened.withColumn("entries", once(_data_lines()))
+        .selectExpr(
             *_FILE,
-            "names",
+            "size(names) AS n_names",
             "stations",
             "is_readable",
             "header_no",
-            "posexplode(IF(is_readable, slice(lines, header_no + 1, size(lines)), array(header)))"
-            " AS (position, line)",
+            """inline(transform(entries, (entry, n) -> named_struct(
+                   'line_no', entry.line_no, 'line', entry.line,
+                   'is_repeat', entry.shape = get(entries, n - 1).shape)))""",
         )
         .where("NOT is_readable OR (line != '' AND NOT startswith(line, '#'))")
-        .withColumn("line_no", F.expr("header_no + position + int(is_readable)"))
         .withColumn("fields", once(F.split("line", ",")))
         .withColumn("date", once(parse_month(f"get(fields, IF({_IS_LONG}, 1, 0))")))
+        .withColumn(
+            "reason",
+            F.expr(
+                f"""CASE WHEN NOT is_readable THEN IF(header_no = 0, 'empty_file', 'bad_header')
+                         WHEN size(fields) != n_names THEN 'field_count'
+                         WHEN date IS NULL THEN 'bad_date'
+                         WHEN {_IS_LONG} AND get(fields, 0) = '' THEN 'no_site'
+                         WHEN is_repeat THEN 'repeated_date' END"""
+            ),
+        )
     )
-    checked = lines.withColumn(
-        "reason",
-        F.expr(
-            f"""CASE WHEN NOT is_readable THEN {unreadable}
-                     WHEN size(fields) != size(names) THEN 'field_count'
-                     WHEN date IS NULL THEN 'bad_date'
-                     WHEN {_IS_LONG} AND get(fields, 0) = '' THEN 'no_site' END"""
-        ),
-    )
-    # Only wide files forbid a repeated date, so only their lines are shuffled to find one.
-    first_sound = F.expr("min(IF(reason IS NULL, line_no, NULL))")
-    is_repeat = F.col("line_no") > first_sound.over(Window.partitionBy("file_id", "date"))
-    wide = checked.where(_IS_WIDE).withColumn(
-        "reason", F.coalesce("reason", F.when(is_repeat, "repeated_date"))
-    )
-    return checked.where(_IS_LONG).union(wide)
 
 
 def refusals(lines: DataFrame) -> DataFrame:
@@ -137,15 +158,17 @@ def long_values(lines: DataFrame) -> DataFrame:
 
 def wide_values(lines: DataFrame) -> DataFrame:
     """``(file_id, line_no, gas, program, site, date, mf, sd)`` per sound wide line and station."""
-    cells = lines.where(f"reason IS NULL AND {_IS_WIDE}").withColumn("site", F.explode("stations"))
-    return cells.select(
+    pairs = """transform(stations, station -> named_struct('site', station.site,
+                   'mf_text', get(fields, station.mf), 'sd_text', get(fields, station.sd)))"""
+    sound = lines.where(f"reason IS NULL AND {_IS_WIDE}")
+    return sound.select(*LINE_KEY, "gas", "program", "date", F.inline(F.expr(pairs))).select(
         *LINE_KEY,
         "gas",
         "program",
         "site",
         "date",
-        parse_number(_field_under("site")).alias("mf"),
-        parse_number(_field_under(f"site || '{SD_SUFFIX}'")).alias("sd"),
+        parse_number("mf_text").alias("mf"),
+        parse_number("sd_text").alias("sd"),
     )
 
 
@@ -154,8 +177,19 @@ def station_values(lines: DataFrame) -> DataFrame:
     return long_values(lines).drop("lat").union(wide_values(lines))
 
 
-def _field_under(name: str) -> str:
-    return f"get(fields, int(array_position(names, {name})) - 1)"
+def _data_lines() -> Column:
+    """A readable file's numbered lines after the header, or else just the header.
+
+    Wide lines are sorted by their ``shape``, the date and the number of commas. Lines of one shape
+    are all sound or all refused, so a sound line that follows its like repeats a date.
+    """
+    commas = "octet_length(line) - octet_length(replace(line, ','))"
+    shape = f"IF({_IS_WIDE}, concat_ws(',', substring_index(line, ',', 1), {commas}), NULL)"
+    lines = "IF(is_readable, slice(lines, header_no + 1, size(lines)), array(header))"
+    return F.expr(
+        f"""sort_array(transform({lines}, (line, n) -> named_struct(
+                'shape', {shape}, 'line_no', header_no + n + int(is_readable), 'line', line)))"""
+    )
 
 
 def _first_content_line() -> Column:
@@ -163,11 +197,24 @@ def _first_content_line() -> Column:
     return F.expr(f"int(array_position({has_content}, true))")
 
 
+def _station_fields() -> Column:
+    """``(site, mf, sd)`` per station. Sorting both kinds of column pairs them without a search."""
+    others = ", ".join(f"'{name}'" for name in ("date", *SUMMARY_COLUMNS))
+    numbered = f"""transform(names, (name, n) -> named_struct(
+        'site', regexp_replace(name, '{SD_SUFFIX}\\\\z', ''), 'place', n, 'name', name))"""
+    values, spreads = (
+        f"sort_array(filter({numbered}, c -> c.name NOT IN ({others}) AND c.name {test} c.site))"
+        for test in ("=", "!=")
+    )
+    return F.expr(
+        f"""zip_with({values}, {spreads}, (mf, sd) -> named_struct(
+                'site', IF(mf.site = sd.site, mf.site, ''), 'mf', mf.place, 'sd', sd.place))"""
+    )
+
+
 def _is_wide_header() -> Column:
     """Distinct names: ``date``, then summaries and whole station pairs in any order."""
-    partners = f"transform(stations, site -> site || '{SD_SUFFIX}')"
     return F.expr(
         "names[0] = 'date' AND size(array_distinct(names)) = size(names) "
-        "AND NOT array_contains(stations, '') "
-        f"AND sort_array(cells) = sort_array(concat(stations, {partners}))"
+        "AND NOT array_contains(stations.site, '')"
     )
