@@ -94,6 +94,16 @@ def test_an_article_loses_only_what_most_pages_repeat(spark):
     assert plan.count("MapInArrow _parse") == 1
 
 
+def test_unique_adverts_and_comments_in_other_frames_go(spark):
+    title, first, second, advert, comment = (prose(seed, 20) for seed in range(5))
+    html = (
+        f"<div class=a>{advert}</div><div class=b><h1>{title}</h1></div>"
+        f"<div class=c><p>{first}</div><div class=c><p>{second}</div><div class=d><p>{comment}"
+    )
+    result = extract_main_text(pages(spark, [(1, "//a.example", html)]))
+    assert tuples(result, "text") == [(f"{title}\n\n{first}\n\n{second}",)]
+
+
 def test_odd_pages_each_get_a_row(big_spark):
     long_text, copy = prose(1, 100_000), prose(2, 40)
     cases = [

@@ -5,7 +5,7 @@ A host's pages are dealt into shards of bounded size, and go through three steps
 1. A suffix array of each shard finds the runs of words that are frequent there. A run that is
    frequent on the host is so in some shard, so none is missed.
 2. Every shard counts its pages with each of those runs, and the counts are added up by host.
-3. Text covered by the host's frequent runs is removed, and the unique runs stay.
+3. Text covered by the host's frequent runs is removed, and the unique runs of the article stay.
 
 The result is that of one suffix array per host, whatever the size of the shards.
 
@@ -16,6 +16,7 @@ empty is a copy of others, and keeps its text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -111,7 +112,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = []
         for html in batch["html"]:
-            lines = (f"{b.zone}{b.is_title:d}{b.text}\n" for b in text_blocks(html.as_py()))
+            blocks = text_blocks(html.as_py())
+            lines = (f"{b.zone}{b.is_title:d}{b.frame:08x}{b.text}\n" for b in blocks)
             packed.append(compressor.compress("".join(lines).encode()))
         table = pa.table(batch.drop_columns("html"))
         table = table.append_column("blocks", pa.array(packed, pa.binary()))
@@ -123,8 +125,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack(shard: pa.Table) -> list[list[Block]]:
     texts = (zstandard.decompress(cell).decode() for cell in shard["blocks"].to_pylist())
     return [
-        [Block(line[2:], int(line[0]), line[1] == "1") for line in text.split("\n")[:-1]]
-        for text in texts
+        [Block(line[10:], int(line[0]), line[1] == "1", int(line[2:10], 16)) for line in lines]
+        for lines in (text.split("\n")[:-1] for text in texts)
     ]
 
 
@@ -166,7 +168,7 @@ def _keep_unique(shard: pa.Table, lists: pa.Table) -> pa.Table:
         covers = (stream.covered_by(_listed(lists, name)) for name in ("runs", "article_runs"))
         masks = zip(*(np.split(covered, stream.bounds[1:-1]) for covered in covers))
         pages = [_without_repeats(blocks, masks) for blocks in pages]
-    joined = ["\n\n".join(block.text for block in _innermost(blocks)) for blocks in pages]
+    joined = ["\n\n".join(block.text for block in _article(blocks)) for blocks in pages]
     result = shard.select(["page_id", "url"]).append_column("text", pa.array(joined, pa.string()))
     return result.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
 
@@ -183,13 +185,25 @@ def _without_repeats(blocks: list[Block], masks: Iterator[tuple]) -> list[Block]
     return kept or blocks
 
 
-def _innermost(blocks: list[Block]) -> list[Block]:
-    """The article, or else the main element, if it has the title or a quarter of the text."""
-    total = sum(len(block.text) for block in blocks)
-    for zone in (ARTICLE, MAIN):
+def _article(blocks: list[Block]) -> list[Block]:
+    """Narrow a page's unique text to its article, as far as the markup or the layout shows one."""
+    for zone in (MAIN, ARTICLE):
         inside = [block for block in blocks if block.zone >= zone]
-        if any(block.is_title for block in inside):
-            return inside
-        if 4 * sum(len(block.text) for block in inside) >= total:
-            return [b for b in blocks if b.zone >= zone or (b.is_title and b.zone == MAIN)]
-    return blocks
+        has_title = any(block.is_title for block in inside)
+        if has_title or 4 * _length(inside) >= _length(blocks):
+            blocks = [b for b in blocks if b.zone >= zone or (b.is_title and not has_title)]
+            if zone == ARTICLE:
+                return blocks
+
+    # The body is the first frame with a quarter of the text; comments and teasers come in others.
+    lengths, total = Counter(), _length(blocks)
+    for block in blocks:
+        lengths[block.frame] += 0 if block.is_title else len(block.text)
+    title = next((place for place, block in enumerate(blocks) if block.is_title), None)
+    body = next((b.frame for b in blocks[title:] if 4 * lengths[b.frame] >= total), None)
+    places = [place for place, block in enumerate(blocks) if block.frame == body or place == title]
+    return blocks if body is None else blocks[places[0] : places[-1] + 1]
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
