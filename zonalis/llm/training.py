@@ -33,7 +33,10 @@ def train_by_mixing(
     n_rows = stored.count()
     if not n_rows:
         return state
-    shards = stored.withColumn("shard", F.pmod("lot", F.lit(ceil(n_rows / shard_rows))))
+    n_shards = ceil(n_rows / shard_rows)
+    numbered = stored.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+    # The shards are small in bytes, so adaptive execution would otherwise give all to one task.
+    shards = numbered.repartitionById(n_shards, "shard")
 
     for _ in range(rounds):
         start = examples.sparkSession.sparkContext.broadcast(state)
@@ -44,7 +47,7 @@ def train_by_mixing(
             weighted = local * (len(shard) / n_rows)
             return pa.table({"shard": shard["shard"][:1], "state": [weighted.tobytes()]})
 
-        learned = shards.groupBy("shard").applyInArrow(learn_shard, "shard long, state binary")
+        learned = shards.groupBy("shard").applyInArrow(learn_shard, "shard int, state binary")
         parts = (np.frombuffer(part, state.dtype) for _, part in sorted(learned.collect()))
         state = sum(parts).reshape(state.shape)
         start.unpersist()
