@@ -18,7 +18,9 @@ from zonalis.llm.pii_patterns import digits_of, is_card, is_ip
 from zonalis.llm.semi_crf import Candidates
 
 FEATURE_BITS = 16
+# The longest entity, in tokens and in words between white space.
 MAX_ENTITY_TOKENS = 18
+MAX_ENTITY_WORDS = 7
 
 # Forms of address, common given names, kinds of street, and months.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Sr Sra Dear".split()
@@ -86,15 +88,21 @@ class Region:
         """A segment lies on one line, cuts no compound and has no two plain words in a row."""
         if not self.tokens[end - 1][0].isalnum() or self._joins(end):
             return
+        n_words = 0
         for start in range(end - 1, max(end - MAX_ENTITY_TOKENS, 0) - 1, -1):
             first = self.tokens[start][0]
             lead = 0 if self._shapes[start] == "lower" else 2
             anchored = self._anchors_before[end] > self._anchors_before[max(start - lead, 0)]
             if anchored and (first.isalnum() or first in "+(") and not self._joins(start - 1):
                 yield start
-            if self._gaps[start] == "\n" or self._shapes[start - 1 : start + 1] == ["lower"] * 2:
+            n_words += self._gaps[start] != ""
+            in_prose = start > 0 and self._is_plain(start - 1) and self._is_plain(start)
+            if in_prose or n_words == MAX_ENTITY_WORDS or self._gaps[start] == "\n":
                 return
 
+    def _is_plain(self, place: int) -> bool:
+        return self._shapes[place].startswith(("lower", "mixed"))
+
     def _joins(self, place: int) -> bool:
         """Whether a token is a mark that ties the words on both sides into one."""
         return (
