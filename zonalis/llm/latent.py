@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from zonalis.llm.words import BY_PUNCTUATION, Words, chunks, offsets_of, run_starts
+from zonalis.llm.words import BY_PUNCTUATION, Words, chunks, offsets_of
 
 PASSAGE_WORDS = 32
 TERM_BITS = 18
@@ -136,15 +136,15 @@ def _gram_product(rows: DataFrame, space: LatentSpace, idf: np.ndarray) -> np.nd
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, idf = shared.value
         product = np.zeros(space.vectors.shape)
-        for chunk in chunks(batches, 1 << 17):
+        for chunk in chunks(batches):
             passages = Passages.cut(chunk["text"])
             scale = chunk["weight"].to_numpy()[passages.owners] / (idf[passages.terms] ** 2).sum(1)
-            embedded = space.embed(passages.terms) * scale[:, None]
-            terms = space.rows[passages.terms].ravel()
-            order = np.argsort(terms)
-            firsts = run_starts(terms[order])
-            sums = np.add.reduceat(embedded[order // PASSAGE_WORDS], firsts)
-            product[terms[order[firsts]]] += sums
+            for first in range(0, len(scale), _ROWS_AT_ONCE):
+                some = slice(first, first + _ROWS_AT_ONCE)
+                terms, columns = np.unique(space.rows[passages.terms[some]], return_inverse=True)
+                counts = np.zeros((len(columns), len(terms)))
+                np.add.at(counts, (np.arange(len(columns))[:, None], columns), 1)
+                product[terms] += counts.T @ (counts @ space.vectors[terms] * scale[some, None])
         yield from _in_parts(product)
 
     total = _add_up(rows.mapInArrow(multiply, _PARTS), space.vectors.shape)
