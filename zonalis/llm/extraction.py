@@ -34,6 +34,7 @@ from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+_FAN_OUT = 4_096
 _SHARD = ("host", "shard")
 _HOST_FACTS = ("host", "n_shards", "common_pages", "article_pages")
 _RUNS = "host string, n_shards long, common_pages long, article_pages long, run long"
@@ -75,7 +76,10 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         listed = found.groupBy("host", "n_shards").agg(
             *(F.collect_set(column).alias(name) for name, column in lists.items())
         )
-        copies = listed.selectExpr("host", "explode(sequence(0, n_shards - 1)) AS shard", *lists)
+        # Copying in two steps keeps the lists of a huge host from being written by one task.
+        firsts = listed.selectExpr("*", f"explode(sequence(0, n_shards - 1, {_FAN_OUT})) AS first")
+        numbers = f"explode(sequence(first, least(first + {_FAN_OUT}, n_shards) - 1)) AS shard"
+        copies = firsts.repartition("host", "first").selectExpr("host", numbers, *lists)
         return shards.cogroup(copies.groupBy(*_SHARD))
 
     run = F.col("run")
