@@ -7,6 +7,7 @@ from functools import cache
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,8 +15,8 @@ from pytest import approx
 
 from tests.llm.texts import ascii_lower, documents, in_order, odd_rows, prose, words
 from tests.rows import tuples
-from zonalis.llm import elias_fano
-from zonalis.llm.language_model import DISCOUNTS, train_language_model
+from zonalis.llm import elias_fano, parcels
+from zonalis.llm.language_model import DISCOUNTS, load_language_model, train_language_model
 from zonalis.llm.ngram_trie import WORD_BITS, NgramTrie, build_trie
 
 
@@ -98,13 +99,28 @@ def test_scores_equal_those_of_a_plain_model(big_spark, folder, min_count, shard
     rows = [*training, (20, prose(20, 300)), (21, "never seen ONE")]
     plain = PlainModel([row[1] for row in training], min_count)
     max_words = sum(n >= min_count for n in plain.counts.values())
-    model = train_language_model(documents(big_spark, training), folder, max_words, shard_tokens)
+    train_language_model(documents(big_spark, training), folder, max_words, shard_tokens)
+    model = load_language_model(big_spark, folder)
     expected = in_order((row[0], *plain.row(row[1])) for row in rows)
     found = tuples(model.score(documents(big_spark, rows)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-6)
 
 
+def test_the_counts_of_a_hot_address_are_added_up_before_they_meet(spark):
+    sent = [parcels.post(*np.array([[0, 0, n], [5, 9, 9], [1, n, 2]])) for n in range(1, 41)]
+    table = spark.createDataFrame(pa.Table.from_batches(sent))
+
+    def totals(address, received):
+        received = list(received)
+        sums = parcels.sum_by_key(received)[1].tolist()
+        yield pa.record_batch({"address": [address], "few": [len(received) <= 4], "sums": [sums]})
+
+    with parcels.evened_out(table, max_task_bytes=10) as even:
+        found = tuples(parcels.deliver(even, totals, "address long, few boolean, sums array<long>"))
+    assert found == [(0, True, [40, 820]), *((n, True, [2]) for n in range(1, 41))]
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark, folder):
     training = documents(spark, list(enumerate(["", "a", "b", "a b", "a"] * 30)))
     texts, longest = [""], [""]

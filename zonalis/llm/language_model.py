@@ -14,6 +14,7 @@ probability one. Scores do not depend on shards or partitions.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from zonalis.llm.blobs import BlobFolder
 from zonalis.llm.corpus import COMPACT, texts
 from zonalis.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie, build_trie
-from zonalis.llm.parcels import PARCELS, Pairs, bundles, deliver, post, sum_by_key
+from zonalis.llm.parcels import PARCELS, Pairs, bundles, deliver, evened_out, post, sum_by_key
 from zonalis.llm.vocabulary import DISCOUNT, RARE, START, Vocabulary, count_tokens, tokens_of
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of, run_starts, scramble
 from zonalis.scale.joins import join_splittable
@@ -42,6 +43,10 @@ DISCOUNTS = {3: (1.0, 1.6, 2.0), 2: (0.9, 1.5, 2.0)}
 # The pseudo-count of the additive unigram model that scores are set against.
 BASELINE_COUNT = 0.1
 
+# The file that is written last, and so marks a model as complete.
+_SETTINGS = "settings.json"
+# A shard that receives several times the usual three bytes a token has a hot context.
+_TASK_BYTES_PER_TOKEN = 16
 _ROWS_PER_ADDRESS = 1 << 12
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
@@ -181,11 +186,12 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, folder: str, max_words: int = MAX_WORDS, shard_tokens: int = SHARD_TOKENS
 ) -> LanguageModel:
-    """Count all texts of ``docs`` and write the tries to a new shared ``folder``."""
+    """Count all texts of ``docs`` and write the model to a new shared ``folder``."""
     if not 0 < max_words < WORD_MASK:
         raise ValueError(f"max_words must lie between 1 and {WORD_MASK - 1}")
     spark, rows = docs.sparkSession, texts(docs).select("text")
-    counts = count_tokens(rows)
+    count_tokens(rows).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     vocabulary = Vocabulary.of(counts, max_words)
     per_core = ceil((vocabulary.n_tokens + 1) / spark.sparkContext.defaultParallelism)
     shards = spark.sparkContext.broadcast(
@@ -210,11 +216,26 @@ def train_language_model(
         shards.value.write(2, shard, *sum_by_key(parcels))
         yield from ()
 
-    bigrams = deliver(rows.mapInArrow(count, PARCELS), store_trigrams, PARCELS)
-    deliver(bigrams, store_bigrams, PARCELS).write.format("noop").mode("append").save()
+    task_bytes = _TASK_BYTES_PER_TOKEN * shard_tokens
+    with (
+        evened_out(rows.mapInArrow(count, PARCELS), task_bytes) as trigrams,
+        evened_out(deliver(trigrams, store_trigrams, PARCELS), task_bytes) as bigrams,
+    ):
+        deliver(bigrams, store_bigrams, PARCELS).write.format("noop").mode("append").save()
+    with shards.value.folder.create(_SETTINGS) as stream:
+        stream.write(json.dumps([max_words, shards.value.shard_tokens]).encode())
     return LanguageModel(shards, counts)
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that an earlier job trained into ``folder``."""
+    files, counts = BlobFolder.at(spark, folder), spark.read.parquet(f"{folder}/counts")
+    with files.open(_SETTINGS) as source:
+        max_words, shard_tokens = json.loads(source.read())
+    shards = Shards(files, Vocabulary.of(counts, max_words), shard_tokens)
+    return LanguageModel(spark.sparkContext.broadcast(shards), counts)
+
+
 def _trigrams(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each token as the path: previous word, the word before that, the token itself."""
     previous = np.roll(ids, 1).astype(np.int64)

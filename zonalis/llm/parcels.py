@@ -7,6 +7,8 @@ stored byte plane by byte plane, which shrinks a counted trigram to about three
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -14,11 +16,16 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonalis.llm.words import run_starts
+from zonalis.scale.joins import join_splittable
+from zonalis.scale.scratch import WorkingCopy
 
 PARCELS = "address long, parcel binary"
 _PAIRS_AT_ONCE = 1 << 19
+_MIN_FAN_IN = 4
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 Pairs = tuple[np.ndarray, np.ndarray]
 Handler = Callable[[int, Iterator[Pairs]], Iterable[pa.RecordBatch]]
@@ -39,13 +46,43 @@ def deliver(parcels: DataFrame, handle: Handler, schema: str, whole: bool = True
 
     Unless it needs an address ``whole``, adaptive execution may split a hot one between tasks.
     """
+    dealt = parcels.repartition("address") if whole else parcels.hint("rebalance", "address")
+    return _open(dealt, handle, schema)
+
+
+@contextmanager
+def evened_out(counts: DataFrame, max_task_bytes: int) -> Iterator[DataFrame]:
+    """Store parcels of counts, with those of a hot address added up in a tree of tasks.
+
+    Afterwards no address has more than ``max_task_bytes``, unless in just a few parcels.
+    """
+
+    def combine(address: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"address": [address], "parcel": [_pack(*sum_by_key(parcels))]})
 
+    by_size = F.ceil(F.sum(F.octet_length("parcel")) / max_task_bytes)
+    ways = F.least(by_size, F.ceil(F.count("*") / _MIN_FAN_IN)).alias("ways")
+    with ExitStack() as stack:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(WorkingCopy(rows.sparkSession)).store(rows, _AS_THEY_ARE)
+
+        stored, light = store(counts), []
+        while not (hot := store(stored.groupBy("address").agg(ways).where("ways > 1"))).isEmpty():
+            light.append(join_splittable(stored, hot, ["address"], "left_anti"))
+            numbered = stored.withColumn("number", F.monotonically_increasing_id())
+            heavy = join_splittable(numbered, hot, ["address"], "inner")
+            dealt = heavy.repartition("address", F.pmod(F.xxhash64("number"), "ways"))
+            stored = store(_open(dealt.select("address", "parcel"), combine, PARCELS))
+        yield reduce(DataFrame.unionByName, light, stored)
+
+
+def _open(dealt: DataFrame, handle: Handler, schema: str) -> DataFrame:
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
         for address, group in groupby(rows, itemgetter(0)):
             yield from handle(address, (_unpack(parcel.as_py()) for _, parcel in group))
 
-    dealt = parcels.repartition("address") if whole else parcels.hint("rebalance", "address")
     return dealt.sortWithinPartitions("address").mapInArrow(open_all, schema)
 
 

@@ -39,7 +39,7 @@ def count_tokens(rows: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": words, "n": counts})
 
     partial_counts = rows.select("text").mapInArrow(count, "word long, n long")
-    return materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
