@@ -85,7 +85,7 @@ def test_a_match_that_fails_its_check_is_not_tried_again():
 def test_unseen_examples_are_tagged_with_exact_boundaries(tagger):
     examples = [made_up_example(number) for number in range(100_000, 100_500)]
     truth = {(n, Span(**span)) for n, example in enumerate(examples) for span in example["spans"]}
-    found = {(n, span) for n, example in enumerate(examples) for span in tagger.tag(example["text"])}
+    found = {(n, span) for n, each in enumerate(examples) for span in tagger.tag(each["text"])}
     assert len(found & truth) > 0.93 * max(len(found), len(truth))
 
 

@@ -26,7 +26,8 @@ from zonalis.llm.pii_segments import ANCHOR, FEATURE_BITS, regions
 from zonalis.llm.training import train_by_mixing
 
 MAX_EXAMPLES = 20_000
-_SHARD_ROWS = 700
+_SHARD_ROWS = 1_000
+_PASSES_PER_ROUND = 2
 _LABELS = (None, *KINDS)
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "proven": pa.bool_()})
@@ -74,7 +75,7 @@ class Tagger:
 
 
 def train_tagger(
-    examples: DataFrame, rounds: int = 3, rate: float = 0.3, max_examples: int = MAX_EXAMPLES
+    examples: DataFrame, rounds: int = 3, rate: float = 0.25, max_examples: int = MAX_EXAMPLES
 ) -> Tagger:
     """Fit to at most ``max_examples`` rows of ``text`` and ``spans (kind, start, end)``.
 
@@ -82,10 +83,9 @@ def train_tagger(
     """
 
     def learn(weights: np.ndarray, shard: pa.Table) -> None:
-        for example in shard.to_pylist():
-            spans = [Span(**span) for span in example["spans"] or ()]
-            for lattice, entities in _labelled_lattices(example["text"], spans):
-                semi_crf.learn_from(weights, lattice, entities, rate)
+        labelled = [pair for row in shard.to_pylist() for pair in _labelled_lattices(row)]
+        for lattice, entities in labelled * _PASSES_PER_ROUND:
+            semi_crf.learn_from(weights, lattice, entities, rate)
 
     rows = examples.select(whole_text(), "spans")
     picked = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples)
@@ -93,8 +93,9 @@ def train_tagger(
     return Tagger(train_by_mixing(picked, start, learn, rounds, _SHARD_ROWS))
 
 
-def _labelled_lattices(text: str, spans: list[Span]) -> Iterator[tuple[list, list]]:
-    for region in regions(text):
+def _labelled_lattices(example: dict) -> Iterator[tuple[list, list]]:
+    spans = [Span(*(span[name] for name in Span._fields)) for span in example["spans"] or ()]
+    for region in regions(example["text"]):
         starts = {token.start(): place for place, token in enumerate(region.tokens)}
         ends = {token.end(): place for place, token in enumerate(region.tokens, 1)}
         entities = [

@@ -15,58 +15,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalis.llm.pii_patterns import is_card
-from zonalis.llm.pii_segments import GIVEN_NAMES, MONTHS, STREETS, TITLES
-
-N_EXAMPLES = 4_000
-
-# For each kind: phrases that may lead up to it, and its forms. `#` is any digit, and a name in
-# braces is one of the fields below.
-_ENTITIES = {
-    "email": (
-        ["", "", "", "email ", "write to ", "contact: ", "reach me at "],
+from zonalis.llm.pii_segments import DOMAINS, GIVEN_NAMES, MONTHS, STREETS, TITLES
+
+N_EXAMPLES = 6_000
+
+# A kind, phrases that may lead up to it, and its forms. `#` is any digit, and a name in braces is
+# one of the fields below.
+_MAIL_LEADS = ["", "", "", "email ", "write to ", "contact: ", "reach me at "]
+_PHONE_LEADS = ["call ", "call me at ", "tel. ", "phone: ", "mobile ", "fax "]
+_ENTITIES = [
+    (
+        "email",
+        _MAIL_LEADS,
         ["{user}@{word}.{tld}", "{user}@{word}#.{word}.{tld}", "{user} @ {word}.{tld}"]
-        + ["{user}{at}{word}{dot}{tld}", "{word}{dot}{word}{at}{word}{dot}{tld}"] * 2
-        + ["{user}{at}{word}#{dot}{word}{dot}{tld}", "{user}(at){word}.{tld}"]
-        + ["{user} [at] {word}.{tld}", "{user}[at]{word}.{word}.{tld}"],
+        + ["{user} @ {word} . {tld}", "{user}{at}{word}.{tld}", "{user}{at}{word}#.{word}.{tld}"],
+    ),
+    (
+        "email",
+        _MAIL_LEADS,
+        ["{user}{at}{word}{dot}{tld}", "{word}{dot}{word}{at}{word}{dot}{tld}"],
     ),
-    "ip": (
+    (
+        "email",
+        _MAIL_LEADS,
+        ["{user}{at}{word}#{dot}{word}{dot}{tld}", "{user}{at}{word}{dot}{word}{dot}{tld}"]
+        + ["{word}{dot}##{at}{word}#{dot}{word}{dot}{tld}", "{user}@{word}{dot}{tld}"],
+    ),
+    (
+        "ip",
         ["", "", "ip ", "from ", "host: "],
-        ["{octet}.{octet}.{octet}.{octet}", "{octet}[.]{octet}[.]{octet}[.]{octet}"]
-        + [":".join(["{hex}"] * 8), "2001:db8::{hex}:{hex}", "fe80::{hex}:{hex}:{hex}:{hex}"],
+        [separator.join(["{octet}"] * 4) for separator in (".", "[.]", "{dot}")]
+        + [":".join(["{hex}"] * 8), "2001:0db8:{hex}:0000:0000:{hex}:####:####", "2001:db8::#"]
+        + ["2001:db8::{hex}:{hex}", "fe80::{hex}:{hex}:{hex}:{hex}"],
     ),
-    "card": (["", "", "card ", "card number: ", "visa "], ["{card}"]),
-    "phone": (
-        ["", "", "", "call ", "call me at ", "tel. ", "phone: ", "mobile ", "fax "],
+    ("card", ["", "", "card ", "card number: ", "visa "], ["{card}"]),
+    (
+        "phone",
+        [""] * 6 + _PHONE_LEADS,
         ["(###) ###-####", "(###) ### ####", "###-###-####", "###.###.####", "### ### ####"]
-        + ["1-###-###-####", "+# (###) ###-####", "+## ## #### ####", "+## ### #######"]
-        + ["+###########", "+#-###-###-####", "0# ## ## ## ##", "0## #### ####", "0#### ######"],
+        + ["1-###-###-####", "+# (###) ###-####", "+#-###-###-####"],
+    ),
+    (
+        "phone",
+        [""] * 6 + _PHONE_LEADS,
+        ["+## ## #### ####", "+## ### #######", "+###########", "00## ## #######", "0##/########"]
+        + ["0# ## ## ## ##", "0## #### ####", "0#### ######"],
     ),
-    "name": (
+    ("phone", _PHONE_LEADS, ["##########", "###-####", "### ### ###", "#### ####"]),
+    (
+        "name",
         ["{title}. ", "{title} ", "my name is ", "Name: "],
         ["{Word}", "{Word} {Word}", "{given} {Word}"],
     ),
-    "address": (
+    ("name", ["Contact ", "contact: ", "signed, ", "Regards, "], ["{Word} {Word}"]),
+    ("name", ["", "", "by "], ["{given} {Word}", "{given} {given}"]),
+    (
+        "address",
         ["", "", "lives at ", "address: "],
         ["{house} {Word} {street}", "{house} {Word} {Word} {street}"],
     ),
-    "birthdate": (["born ", "born on ", "date of birth: ", "DOB ", "birthday is "], ["{date}"]),
-    "ssn": (["", "SSN ", "social security number "], ["###-##-####"]),
-    "iban": (["", "IBAN "], ["{XX}## #### #### #### #### ##", "{XX}## {XX}{XX} #### #### #### ##"]),
-    "secret": (
+    ("birthdate", ["born ", "born on ", "date of birth: ", "DOB ", "birthday is "], ["{date}"]),
+    ("ssn", ["", "SSN ", "social security number "], ["###-##-####", "###-##-####", "### ## ####"]),
+    (
+        "iban",
+        ["", "IBAN "],
+        ["{XX}## #### #### #### #### ##", "{XX}## {XX}{XX} #### #### #### ##", "{XX}" + "#" * 20]
+        + ["{XX}## #### #### #### #### #### ###"],
+    ),
+    (
+        "secret",
         ['token = "', "token: ", "api_key=", 'secret = "', "password: ", "Bearer ", "key = '"],
-        ["{hex}" * 10, "{hex}" * 8, "{code}"],
+        ["{hex}" * 10, "{hex}" * 8, "{code}", "{word}#{word}", "{word}-{code}"],
     ),
-}
-_BARE_NAME = (["", "", "by ", "signed, "], ["{given} {Word}", "{given} {given}"])
+]
 _DECOYS = (
+    None,
     ["", "", "", "", "on ", "in ", "order ", "version ", "page ", "at ", "no. ", "total: ", "id "],
-    ["#", "##", "###", "####", "#####", "########", "#.#", "#.##.#", "v#.#.#", "$#,###.##", "##%"]
+    ["#", "##", "###", "####", "#####", "########", "##########", "#.#", "#.##.#", "v#.#.#"]
     + ["{date}", "{date}", "{date}", "##:##", "##:##:##", "19##-20##", "###-###", "#,###,###"]
     + ["{serial}"] * 4
+    + ["{house} {house} {house} {house} {house}", "#### #### #### #### #### ####", "### ### ###"]
     + ["{big}.{octet}.{octet}.{octet}", "{octet}.{big}.{big}.{octet}", "##.####, ##.####"]
     + ["ISBN 978-#-###-#####-#", "{XX}-#####", "{Word} {Word} #.#", "{XX} {XX}-{XX} #.#"]
     + ["commit " + "{hex}" * 10, "{word}#", "@{word}", "{word} dot {word}", "## {word} {word}"]
-    + ["{title} {word}", "name {word}", "name of {Word}", "## {Word} {word}", "# ## ### ##"],
+    + ["{title} {word}", "name {word}", "name of {Word}", "contact {word}", "## {Word} {word}"]
+    + ["$#,###.##", "##%", "www.{word}.{tld}", "see {word}.{tld}", "{word} at {word} dot {word}"],
 )
 _FILLERS = "the of and to in is at on for with as by it that was a de la der die en el".split()
 _MARKS = ["", "", "", "", "", "", ",", ".", ".", "!!", ";", " |", "***", ")", "\n"]
@@ -91,10 +124,7 @@ def made_up_example(number: int) -> dict:
     random = Random(number)
     text, spans = _filler(random, random.randrange(4)), []
     for _ in range(random.choice([1, 1, 2])):
-        kind = random.choice([*_ENTITIES, "email", "phone", "name", *[None] * 10])
-        leads, forms = _ENTITIES.get(kind, _DECOYS)
-        if kind == "name" and random.random() < 0.3:
-            leads, forms = _BARE_NAME
+        kind, leads, forms = random.choice(_ENTITIES) if random.random() < 0.6 else _DECOYS
         lead, value = (_fill(random.choice(each), random) for each in (leads, forms))
         if kind:
             start = len(text + lead)
@@ -122,7 +152,7 @@ def _fill(template: str, random: Random) -> str:
             pass
         return random.choice(["", "", " ", "-", "."]).join(re.findall("....", number))
 
-    disguise = random.choice([" [{}] ", " ({}) ", "[{}]", "({})", " {} ", " {} ", " {{{}}} "])
+    disguise = random.choice([" [{}] ", " ({}) ", "[{}]", "({})", " {} ", " {} ", " <{}> "])
     case = random.choice([str.lower, str.lower, str.upper])
     fields = {
         "word": lambda: some(ascii_lowercase, 3, 9),
@@ -131,7 +161,7 @@ def _fill(template: str, random: Random) -> str:
         "hex": lambda: some(digits + "abcdef", 4, 4),
         "code": lambda: some(ascii_letters + digits, 9, 32) + some(digits, 1, 1),
         "user": lambda: one_of("{word}", "{word}.{word}", "{word}##", "{word}.##", "{word}_{word}"),
-        "tld": lambda: one_of("com", "org", "net", "de"),
+        "tld": lambda: one_of(*DOMAINS, "de", "fr", "es"),
         "at": lambda: disguise.format(case("at")),
         "dot": lambda: disguise.format(case("dot")),
         "octet": lambda: str(random.randrange(random.choice([20, 256, 256]))),

@@ -1,8 +1,8 @@
 """The candidate segments of a text, and the features of each as a whole.
 
-Every entity holds or closely follows an anchor: a digit, an at sign in some spelling, a title or a
-given name. Far from all anchors the only possible label is outside, so the text is decoded region
-by region.
+Every entity holds or closely follows an anchor: a digit, an at sign in some spelling, a domain, or
+a word that goes with names. Far from all anchors the only possible label is outside, so the text is
+decoded region by region.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from zonalis.llm.semi_crf import Candidates
 
 FEATURE_BITS = 16
 # The longest entity, in tokens and in words between white space.
-MAX_ENTITY_TOKENS = 18
-MAX_ENTITY_WORDS = 7
+MAX_ENTITY_TOKENS = 20
+MAX_ENTITY_WORDS = 9
 
-# Forms of address, common given names, kinds of street, and months.
+# Forms of address, common given names, kinds of street, months, and top-level domains.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Sr Sra Dear".split()
 GIVEN_NAMES = (
     "Ahmed Alice Ana Andrew Anna Barbara Bob Carlos Charles Daniel David Elena Elizabeth Emily "
@@ -30,15 +30,17 @@ GIVEN_NAMES = (
     "Linda Lisa Maria Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Priya Richard "
     "Robert Sarah Sofia Susan Thomas Wei William"
 ).split()
-STREETS = "Street St Avenue Ave Road Rd Lane Ln Drive Boulevard Blvd Court Way Place".split()
+STREETS = "Street St Avenue Ave Road Rd Lane Ln Drive Boulevard Court Way Place Terrace".split()
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+DOMAINS = "com org net edu gov io uk".split()
 
 # This pattern is valid both for Python and for RE2.
 ANCHOR = (
     r"[0-9@]|[\[({<] ?(?:at|AT) ?[\])}>]| (?:dot|DOT) |"
-    rf"\b(?:{'|'.join(TITLES + GIVEN_NAMES)}|[Nn]ame)\b"
+    rf"\.(?:{'|'.join(DOMAINS)})\b|"
+    rf"\b(?:{'|'.join(TITLES + GIVEN_NAMES)}|[Nn]ame|[Cc]ontact|[Ss]igned|[Rr]egards)\b"
 )
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
@@ -46,6 +48,7 @@ _TOKEN = re.compile(r"[^\W_]+|\S")
 _MARGIN = 64
 _CLASSES = (
     {word: word for word in ("at", "dot")}
+    | dict.fromkeys(DOMAINS, "domain")
     | dict.fromkeys(map(str.lower, STREETS), "street")
     | dict.fromkeys(map(str.lower, MONTHS), "month")
     | dict.fromkeys(map(str.lower, TITLES), "title")
@@ -154,6 +157,6 @@ def _shape(token: str) -> str:
     if not token.isalpha():
         return f"mixed{min(len(token).bit_length(), 5)}"
     known = _CLASSES.get(token.lower())
-    if known in ("at", "dot") or (known and token[0].isupper()):
+    if known in ("at", "dot", "domain") or (known and token[0].isupper()):
         return known
     return "lower" if token[0].islower() else "upper" if token.isupper() else "capital"
