@@ -63,6 +63,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--fill-gaps",
         choices=GAP_FILLS,
-        help="fill gaps by straight lines, from a station's own seasons, or from the other stations",
+        help="fill gaps by straight lines, from a station's own seasons or from other stations",
     )
     return parser

@@ -36,7 +36,9 @@ def clipped_baseline(samples: DataFrame, max_task_readings: int = MAX_TASK_READI
     accepted = drop_missing(samples.where(f"{IS_IN_SITU} AND NOT flag <=> 'reject'"))
     dated = without_copies(accepted).withColumn("date", month_of("sampled_at"))
     readings = materialize(dated.drop("sampled_at"))
-    sizes = readings.groupBy(*SERIES_MONTH).agg(F.expr("count(*) AS n"), F.expr("min(mf) AS lowest"))
+    sizes = readings.groupBy(*SERIES_MONTH).agg(
+        F.expr("count(*) AS n"), F.expr("min(mf) AS lowest")
+    )
     crowded = sizes.where(F.col("n") > max_task_readings)
     if crowded.isEmpty():
         return _clip_in_tasks(readings)
