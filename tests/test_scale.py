@@ -16,7 +16,13 @@ from zonalis.operators.rules import background_filter, with_governing_list
 from zonalis.queries import corrections, gaps, means, quality, sensitivity, stations, trends
 from zonalis.scale.joins import count_salts, fits_broadcast, join_splittable, lookup
 from zonalis.scale.ordering import with_neighbours
-from zonalis.scale.scratch import WorkingCopy, fresh_folder, shared_folder
+from zonalis.scale.scratch import (
+    WorkingCopy,
+    fresh_folder,
+    materialize,
+    shared_folder,
+    temporary_space,
+)
 from zonalis.sources.network import small_table
 
 
@@ -116,6 +122,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not files[1].parent.exists()
 
 
+def test_a_temporary_space_takes_only_its_own_steps_with_it(spark):
+    before = materialize(spark.range(1))
+    with temporary_space(spark):
+        inside = Path(urlparse(materialize(before).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.parent.parent.exists() and materialize(before).count() == 1
+
+
 def test_the_yearly_top_ten_is_cut_before_the_shuffle(spark, data_dir):
     assert re.search(
         "WindowGroupLimit.*Partial", plan(trends.fastest_growing_gases(spark, data_dir))

@@ -15,6 +15,7 @@ from zonalis.plans.corrections import corrected
 from zonalis.plans.ingest import publish_from_files
 from zonalis.plans.publish import publish_all, refresh_gas
 from zonalis.presets import halocarbon_tables
+from zonalis.scale.scratch import temporary_space
 from zonalis.session import start_session
 from zonalis.settings import Settings
 from zonalis.sources.downloads import read_csv_folder
@@ -35,13 +36,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         network = corrected(network)
 
     fill = GAP_FILLS.get(args.fill_gaps)
-    if args.csv_folder is not None:
-        files = read_csv_folder(spark, args.csv_folder)
-        publish_from_files(files, network, args.output, settings, fill)
-    elif args.gas is not None:
-        refresh_gas(network, args.gas, args.output, settings, fill)
-    else:
-        publish_all(network, args.output, settings, fill)
+    with temporary_space(spark):
+        if args.csv_folder is not None:
+            files = read_csv_folder(spark, args.csv_folder)
+            publish_from_files(files, network, args.output, settings, fill)
+        elif args.gas is not None:
+            refresh_gas(network, args.gas, args.output, settings, fill)
+        else:
+            publish_all(network, args.output, settings, fill)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,7 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 Whatever is kept there outlives any executor. Results are read from it lazily, so those are left
-to the cluster's retention policy for that folder; a :class:`WorkingCopy` goes sooner.
+to the cluster's retention policy for that folder, unless a :func:`temporary_space` or a
+:class:`WorkingCopy` knows when they are no longer needed.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_JOB_FOLDER_SETTING = "zonalis.jobFolder"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,7 +39,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/zonalis/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_JOB_FOLDER_SETTING, None) or f"{shared_folder(spark)}/zonalis"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_space(spark: SparkSession) -> Iterator[None]:
+    """Give a session's enclosed jobs a new working folder, and remove that folder afterwards.
+
+    Write or collect all results inside, as later reads would find their steps gone.
+    """
+    outer, folder = spark.conf.get(_JOB_FOLDER_SETTING, ""), fresh_folder(spark, "job")
+    spark.conf.set(_JOB_FOLDER_SETTING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_JOB_FOLDER_SETTING, outer)
+        _remove(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -72,8 +91,7 @@ class WorkingCopy:
     def release(self) -> None:
         """Remove the current copy, once nothing will read it again."""
         if self._path:
-            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(self._spark, self._path)
             self._path = None
 
     def __enter__(self) -> WorkingCopy:
@@ -86,3 +104,8 @@ class WorkingCopy:
 def _store(rows: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
