@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import documents, in_order, odd_rows, prose, words
 from tests.rows import tuples
 from zonalis.llm import quality_rules
+from zonalis.llm.corpus import words_of
 from zonalis.llm.quality_rules import RULES, Rule
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -26,6 +27,10 @@ SPOILED = {
 }
 
 
+def measures():
+    return quality_rules.measures(F.col("text"), words_of(F.col("text")))
+
+
 def plain_counts(text: str | None) -> tuple[int, ...]:
     tokens = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
@@ -46,16 +51,14 @@ def test_measures_equal_plain_counts(spark):
 
 def test_each_rule_rejects_its_own_kind_of_junk_in_any_order(spark):
     docs = documents(spark, list(enumerate(SPOILED.values())))
-    known = quality_rules.measures(F.col("text"))
     for cascade in (RULES, RULES[::-1]):
-        verdicts = docs.select("doc_id", quality_rules.first_failure(cascade, known).alias("rule"))
-        assert tuples(verdicts) == list(enumerate(SPOILED))
+        rule = quality_rules.first_failure(cascade, measures()).alias("rule")
+        assert tuples(docs.select("doc_id", rule)) == list(enumerate(SPOILED))
 
 
 def test_a_rejected_document_never_reaches_later_rules(spark):
     trap = Rule("trap", lambda m: F.raise_error(m["n_words"].cast("string")).isNull())
-    known = quality_rules.measures(F.col("text"))
-    verdict = quality_rules.first_failure([quality_rules.TOO_SHORT, trap], known)
+    verdict = quality_rules.first_failure([quality_rules.TOO_SHORT, trap], measures())
     assert documents(spark, [(1, "short")]).select(verdict).first()[0] == "too_short"
 
 

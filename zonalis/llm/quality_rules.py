@@ -65,9 +65,8 @@ RULES = (
 )
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Counts over a text. Each stands alone, so it costs nothing until a rule reaches it."""
-    words = words_of(text)
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """Counts over a text and its words. None costs anything until a rule reaches it."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     counts = {
         "n_words": F.size(words),
@@ -104,7 +103,9 @@ def drop_rejected(
 ) -> DataFrame:
     """The rows that pass every rule, with all their columns. Nothing is shuffled."""
     cascade = plan_cascade(docs, rules, sample_rows=sample_rows)
-    return docs.where(first_failure(cascade, measures(whole_text())).isNull())
+    text = whole_text()
+    verdict = _once(words_of(text), lambda words: first_failure(cascade, measures(text, words)))
+    return docs.where(verdict.isNull())
 
 
 def first_failure(cascade: Sequence[Rule], known: Measures) -> Column:
@@ -128,7 +129,7 @@ def plan_cascade(
     sample = materialize(sample)
     verdicts = [F.coalesce(rule.fails(known), F.lit(False)) for rule in rules]
     outcomes = sample.groupBy(F.array(*verdicts).alias("failed")).count().collect()
-    reading = _seconds(sample, F.octet_length("text"))
+    reading = _seconds(sample, F.lit(False))
     costs = [max(_seconds(sample, verdict) - reading, CLOCK_NOISE_SECONDS) for verdict in verdicts]
     return [rules[index] for index in order_by_yield(outcomes, costs)]
 
@@ -151,14 +152,15 @@ def order_by_yield(
 
 
 def _with_measures(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Measures]:
-    """Add some measures as columns; the returned measures read those and compute the others."""
-    lazy = measures(F.col("text"))
-    added = rows.select("*", *(lazy[name].alias(name) for name in names))
+    """Add the words and some measures as columns; the returned measures make use of those."""
+    split = rows.withColumn("words", words_of(F.col("text")))
+    lazy = measures(F.col("text"), F.col("words"))
+    added = split.select("*", *(lazy[name].alias(name) for name in names))
     return added, lazy | {name: F.col(name) for name in names}
 
 
 def _seconds(sample: DataFrame, column: Column) -> float:
-    writer = sample.select(column.alias("value")).write.format("noop").mode("append")
+    writer = sample.select("*", column.alias("verdict")).write.format("noop").mode("append")
     start = time.perf_counter()
     writer.save()
     return time.perf_counter() - start
