@@ -83,6 +83,13 @@ def test_positions_continue_across_many_files(spark, folder):
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark, folder):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    write_token_files(docs, folder, tokenizer_file())
+    expected = plain_tokenizer(tokenizer_file()).encode("a\ufffd").ids
+    assert read_token_files(spark, folder).first().token_ids == [*expected, 2]
+
+
 def test_an_empty_table_gives_no_files(no_docs, folder):
     write_token_files(no_docs, folder, tokenizer_file())
     assert read_token_files(no_docs.sparkSession, folder).collect() == []

@@ -21,8 +21,8 @@ def doc_id() -> Column:
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null reads as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column in which null reads as empty, and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def words_of(text: Column) -> Column:
