@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # Parquet options for intermediate tables that are about as large as the corpus.
-COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+COMPACT = {"compression": "zstd"}
 
 
 def doc_id() -> Column:
