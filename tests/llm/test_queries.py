@@ -2,21 +2,61 @@
 
 from __future__ import annotations
 
+import html
 import re
+import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.texts import words
-from tests.rows import tuples
 from zonalis.llm import queries
+from zonalis.llm.pii_patterns import pattern_spans
+from zonalis.llm.simhash import fingerprint
 from zonalis.scale.scratch import materialize
 
+QUERIES = (
+    queries.line_dedup,
+    queries.quality_verdicts,
+    queries.main_text,
+    queries.simhash_groups,
+    queries.quality_scores,
+    queries.language_model_scores,
+    queries.source_mix,
+    queries.personal_data,
+    queries.token_output,
+)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir):
+    """The result of every query; several run at once, as each leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in QUERIES}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def beside(outcomes, data_dir):
+    """A query's rows in the order of their ids, each beside its row of an input table."""
+
+    def pair(query, table: str = "documents") -> list[tuple[dict, dict]]:
+        given = pq.read_table(f"{data_dir}/{table}.parquet")
+        key = given.column_names[0]
+        found = {row[key]: row for row in outcomes[query].result().to_pylist()}
+        return [(found[row[key]], row) for row in given.sort_by(key).to_pylist()]
+
+    return pair
+
 
 @pytest.mark.parametrize(
     ("query", "statement"),
@@ -26,18 +66,62 @@ from zonalis.scale.scratch import materialize
     ],
     ids=["lines", "counts"],
 )
-def test_query_matches_its_sql(spark, data_dir, query, statement):
+def test_query_matches_its_sql(outcomes, data_dir, query, statement):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         expected = pa.table(connection.sql(statement).arrow())
-    assert_same_rows(query(spark, data_dir).select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(outcomes[query].result().select(expected.column_names), expected)
+
+
+def test_the_main_text_is_the_article(beside):
+    for row, page in beside(queries.main_text, "pages"):
+        blocks = re.split("</?(?:p|h1)>", re.split("</?article>", page["html"])[1])
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        expected = "\n\n".join(filter(None, texts))
+        assert (row["text"], row["n_chars"]) == (expected, len(expected))
+
+
+def test_fingerprints_are_sixteen_hex_digits(beside):
+    for row, doc in beside(queries.simhash_groups):
+        assert row["fingerprint"] == f"{fingerprint(doc['text'].encode()) % 2**64:016x}"
+
+
+def test_held_out_quality_labels_are_predicted(beside):
+    pairs = beside(queries.quality_scores, "labels")
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row, _ in pairs)
+    seen = Counter((label["quality"], row["predicted"]) for row, label in pairs if row["held_out"])
+    assert seen[0, 0] > 9 * seen[0, 1] and seen[1, 1] > 19 * seen[1, 0]
+
+
+def test_contexts_make_held_out_texts_likelier(beside):
+    rows = [row for row, _ in beside(queries.language_model_scores)]
+    assert rows[0]["train_tokens"] == sum(row["n_tokens"] for row in rows if not row["held_out"])
+    assert all(row["held_out"] or row["n_known"] == row["n_tokens"] for row in rows)
+    assert np.mean([row["score"] > row["base_score"] for row in rows if row["held_out"]]) > 0.9
+
+
+def test_each_source_comes_near_its_target(outcomes):
+    sources = outcomes[queries.source_mix].result().to_pandas().groupby("source")
+    miss = (sources.taken.sum() - sources.target.max()).abs()
+    assert (miss < sources["size"].max() + 0.05 * sources.target.max()).all()
+
+
+def test_proven_spans_are_counted_digested_and_kept(beside):
+    for row, doc in beside(queries.personal_data):
+        proven = pattern_spans(doc["text"])
+        listed = [":".join(map(str, span)) for span in proven]
+        assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
+        assert row["n_card"] == sum(span.kind == "card" for span in proven)
+        assert set(listed) <= set(row["spans"].split(","))
+        assert not row["spans"] or re.search("[0-9@]", doc["text"])
 
 
-def test_held_out_quality_labels_are_predicted(spark, data_dir):
-    scores = queries.quality_scores(spark, data_dir).where("held_out")
-    judged = scores.join(queries.table(spark, data_dir, "labels"), "doc_id")
-    outcomes = Counter(tuples(judged, "quality", "predicted"))
-    assert outcomes[0, 0] > 9 * outcomes[0, 1] and outcomes[1, 1] > 19 * outcomes[1, 0]
+def test_token_checksums_and_positions_are_the_tokenizers(beside):
+    tokenizer, start = Tokenizer.from_file(queries.tokenizer_file()), 0
+    for row, doc in beside(queries.token_output):
+        ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2], "<u4")
+        assert tuple(row.values()) == (doc["doc_id"], start, len(ids), zlib.crc32(ids))
+        start += len(ids)
 
 
 def run_stages(docs, data_dir):

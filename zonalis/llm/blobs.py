@@ -16,7 +16,7 @@ from zonalis.sources.files import resolve
 
 @dataclass(frozen=True)
 class BlobFolder:
-    """A folder that is resolved on the driver and can be handed to tasks."""
+    """A folder that is resolved once and can be handed to tasks."""
 
     filesystem: FileSystem
     root: str

@@ -1,7 +1,7 @@
 """Latent semantic analysis: TF-IDF passages and their distributed randomised SVD.
 
-Terms are hashed into a fixed number of buckets, so everything that reaches the driver or is
-broadcast has a size that does not depend on the corpus.
+Terms are hashed into a fixed number of buckets, so everything that is collected or broadcast
+has a size that does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def fit_latent_space(
     The matrix ``A`` has a column per bucket of ``vocabulary`` and a row per passage, scaled to the
     squared length ``weight``. As in Halko, Martinsson and Tropp, "Finding Structure with
     Randomness" (2011), a random subspace is refined by products with ``A'A``. Tasks form those
-    from their own rows, and the driver factors only a thin matrix.
+    from their own rows, and only a thin matrix is collected and factored.
     """
     places = np.full(PAD + 1, len(vocabulary), dtype=np.int32)
     places[vocabulary] = np.arange(len(vocabulary))

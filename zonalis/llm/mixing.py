@@ -6,7 +6,7 @@ queues by that time interleaves them so that every prefix has the target proport
 document per source, and the mix is the longest prefix within the budget.
 
 Running sums come from range-sorted slices, so neither a hot source nor a great number of sources
-passes through one task or the driver.
+is ever gathered in one place.
 
 Null is a source of its own and sorts last. Documents without words are never taken. Every row is
 a document, even if it repeats. The shuffle is a hash of id and text, so reruns agree.

@@ -27,7 +27,7 @@ from zonalis.llm.training import train_by_mixing
 
 MAX_EXAMPLES = 20_000
 _SHARD_ROWS = 1_000
-_PASSES_PER_ROUND = 2
+_PASSES_PER_EPOCH = 2
 _LABELS = (None, *KINDS)
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "proven": pa.bool_()})
@@ -75,7 +75,7 @@ class Tagger:
 
 
 def train_tagger(
-    examples: DataFrame, rounds: int = 3, rate: float = 0.25, max_examples: int = MAX_EXAMPLES
+    examples: DataFrame, epochs: int = 3, rate: float = 0.25, max_examples: int = MAX_EXAMPLES
 ) -> Tagger:
     """Fit to at most ``max_examples`` rows of ``text`` and ``spans (kind, start, end)``.
 
@@ -84,13 +84,13 @@ def train_tagger(
 
     def learn(weights: np.ndarray, shard: pa.Table) -> None:
         labelled = [pair for row in shard.to_pylist() for pair in _labelled_lattices(row)]
-        for lattice, entities in labelled * _PASSES_PER_ROUND:
+        for lattice, entities in labelled * _PASSES_PER_EPOCH:
             semi_crf.learn_from(weights, lattice, entities, rate)
 
     rows = examples.select(whole_text(), "spans")
     picked = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples)
     start = np.zeros(((1 << FEATURE_BITS) + len(_LABELS), len(_LABELS)), dtype=np.float32)
-    return Tagger(train_by_mixing(picked, start, learn, rounds, _SHARD_ROWS))
+    return Tagger(train_by_mixing(picked, start, learn, epochs, _SHARD_ROWS))
 
 
 def _labelled_lattices(example: dict) -> Iterator[tuple[list, list]]:

@@ -111,7 +111,7 @@ def train_quality_model(
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = MAX_EXAMPLES,
-    rounds: int = 3,
+    epochs: int = 3,
     features: HashedNgrams = HashedNgrams(),
     learner: Ftrl = Ftrl(),
 ) -> QualityModel:
@@ -131,7 +131,7 @@ def train_quality_model(
             for (first, end), y in zip(pairwise(bounds), chunk["y"].to_pylist()):
                 learner.update(state, buckets[first:end], values[first:end], y)
 
-    state = train_by_mixing(examples, np.zeros((2, 1 << features.bits)), learn, rounds, _SHARD_ROWS)
+    state = train_by_mixing(examples, np.zeros((2, 1 << features.bits)), learn, epochs, _SHARD_ROWS)
     return QualityModel(features, learner.weights(state))
 
 

@@ -102,7 +102,7 @@ def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _ids_by_frequency(encoded: DataFrame, n_ids: int, width: np.dtype) -> np.ndarray:
-    """All ids, the most frequent first. The driver receives one count per id."""
+    """All ids, the most frequent first. Only one count per id is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, dtype=np.int64)

@@ -21,13 +21,13 @@ def train_by_mixing(
     examples: DataFrame,
     state: np.ndarray,
     learn: Callable[[np.ndarray, pa.Table], None],
-    rounds: int,
+    epochs: int,
     shard_rows: int,
 ) -> np.ndarray:
-    """The ``state`` after ``rounds`` passes of ``learn``, which updates it in place from a shard.
+    """The ``state`` after ``epochs`` calls of ``learn``, which updates it in place from a shard.
 
-    The caller bounds the number of ``examples``; the driver receives one state per shard. Shards
-    and their order are a hash of the examples, so reruns agree. Without examples nothing changes.
+    The caller bounds the number of ``examples``; one state per shard is collected. Shards and
+    their order are a hash of the examples, so reruns agree. Without examples nothing changes.
     """
     stored = materialize(examples.withColumn("lot", F.xxhash64(*examples.columns)))
     n_rows = stored.count()
@@ -38,7 +38,7 @@ def train_by_mixing(
     # The shards are small in bytes, so adaptive execution would otherwise give all to one task.
     shards = numbered.repartitionById(n_shards, "shard")
 
-    for _ in range(rounds):
+    for _ in range(epochs):
         start = examples.sparkSession.sparkContext.broadcast(state)
 
         def learn_shard(shard: pa.Table) -> pa.Table:
