@@ -43,11 +43,14 @@ def texts(docs: DataFrame) -> DataFrame:
 def take_documents(docs: DataFrame, picks: DataFrame, *also: Column) -> DataFrame:
     """The rows of ``docs`` that ``picks (doc, copies)`` names, each exactly ``copies`` times.
 
-    Of several rows with one :func:`identity`, any one stands for all.
+    Of several rows with one :func:`identity`, any one stands for all. A single aggregate both
+    drops those and joins, so the texts are shuffled once.
     """
-    rows = docs.select(identity(*also), F.struct("*").alias("row")).dropDuplicates(["doc"])
-    picked = rows.join(picks.where("copies > 0"), "doc")
-    return picked.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select(identity(*also), F.struct("*").alias("row"))
+    both = rows.unionByName(picks, allowMissingColumns=True).groupBy("doc")
+    picked = both.agg(F.first("row", True).alias("row"), F.max("copies").alias("copies"))
+    repeats = F.explode(F.sequence(F.lit(1), "copies"))
+    return picked.where("copies > 0 AND row IS NOT NULL").select("row", repeats).select("row.*")
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
