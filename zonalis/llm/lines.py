@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.llm.corpus import BLANKS, identity, whole_text
-from zonalis.scale.scratch import fresh_folder, materialize
+from zonalis.scale.scratch import WorkingCopy, fresh_folder, materialize
 
 MIN_DOCS = 10
 FANOUT = 3
@@ -56,8 +56,9 @@ class LineIndex:
         """Count a batch of :func:`hashed_lines`. A document must lie in a single batch."""
         counted = lines.groupBy("line_hash").agg(F.count_distinct("doc").alias("n_docs"))
         # Unless the counts are stored, Spark moves the join below them, to every copy of a line.
-        fresh = materialize(counted).join(self._common_in(self.runs), "line_hash", "left_anti")
-        runs = [*self.runs, self._write(fresh, 0)]
+        with WorkingCopy(self.spark) as batch:
+            fresh = batch.store(counted).join(self._common_in(self.runs), "line_hash", "left_anti")
+            runs = [*self.runs, self._write(fresh, 0)]
         while len(runs) >= self.fanout > 1 and runs[-self.fanout].level == runs[-1].level:
             runs[-self.fanout :] = [self._merge(runs[-self.fanout :])]
         return replace(self, runs=tuple(runs))
