@@ -9,17 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonalis.sources.schemas import COLUMNS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(statement).arrow())
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.rows import tuples
+from zonalis.queries.means import order_observations
 from zonalis.sources import tables
 from zonalis.sources.tables import StoredTable
 
@@ -97,3 +99,11 @@ def test_a_key_is_read_from_its_own_section_alone(spark, folder):
     near = table.read(near=rows(spark, ("7", 0)))
     assert near.columns == many.columns
     assert tuples(near.selectExpr("count(*)", "min(value)")) == [(100, -1)]
+
+
+def test_ordered_observations_lie_in_their_files_by_gas_and_position(spark, data_dir):
+    paths = order_observations(spark, data_dir).inputFiles()
+    for path in paths:
+        stored = pq.read_table(path, columns=["gas", "position"])
+        assert stored == stored.sort_by([("gas", "ascending"), ("position", "ascending")])
+    assert paths
