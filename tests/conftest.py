@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,6 +25,16 @@ LOCAL_SESSION = {
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the SQL comparisons first, so that their threads work beside the tests of subfolders.
+
+    All other tests come after their end, because some of these patch the code that they run.
+    """
+    compared = [item for item in items if item.path.name == "test_queries_match_sql.py"]
+    beside = [item for item in items if item.path.parent != Path(__file__).parent]
+    items[:] = dict.fromkeys([*compared[:1], *beside, *compared, *items])
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = start_session("zonalis-tests", LOCAL_SESSION)

@@ -26,7 +26,7 @@ def _stated_queries() -> dict:
 STATED = _stated_queries()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def outcomes(request, spark, big_spark, data_dir, awkward_dir):
     """Both results of every selected case. A small job leaves most cores idle, so several overlap.
 
@@ -40,7 +40,7 @@ def outcomes(request, spark, big_spark, data_dir, awkward_dir):
         return query(session, folder).toArrow(), run_sql(statement, folder)
 
     cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
+        item.callspec.params for item in request.session.items if item.module.__name__ == __name__
     ]
     pool = ThreadPoolExecutor(6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
