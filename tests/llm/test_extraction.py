@@ -33,11 +33,12 @@ def pages(spark, rows):
         ("<header><h1>Site</h1></header><nav>n</nav>body<form>f</form><aside>s", ["body"]),
         ("<article><header><h1>T</h1>by me</header>a<div id=comments><article>c", ["T", "a"]),
         ("<ul><li><a href=/>Home</a><li>see <a href=/x>this</a> too</ul>", ["see this too"]),
-        ("<form><div class='has-sidebar'><article><h1>T</h1>a</article>b</form>", ["T", "a"]),
+        ("<form><div class='has-sidebar'><article><h1>T</h1>a</article>b</form>", ["T", "a", "b"]),
+        ("<div class=sidebar-left><h1>T</h1>a<div class=ad>buy</div></div>", ["T", "a"]),
         ("<b><p>one</b> block</p><p hidden>no</p></div><p>cut <a href='", ["one block", "cut"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_becomes_blocks(html, expected):
     assert [block.text for block in text_blocks(html)] == expected
@@ -100,8 +101,10 @@ def test_unique_adverts_and_comments_in_other_frames_go(spark):
         f"<div class=a>{advert}</div><div class=b><h1>{title}</h1></div>"
         f"<div class=c><p>{first}</div><div class=c><p>{second}</div><div class=d><p>{comment}"
     )
-    result = extract_main_text(pages(spark, [(1, "//a.example", html)]))
-    assert tuples(result, "text") == [(f"{title}\n\n{first}\n\n{second}",)]
+    wrapped = "<form><article><h1>T</h1>a</article>b</form>"
+    result = extract_main_text(pages(spark, [(1, "//a.example", html), (2, None, wrapped)]))
+    expected = [(1, f"{title}\n\n{first}\n\n{second}"), (2, "T\n\na")]
+    assert tuples(result, "page_id", "text") == expected
 
 
 def test_odd_pages_each_get_a_row(big_spark):

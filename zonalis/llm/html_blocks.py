@@ -1,4 +1,4 @@
-"""Turning HTML into its blocks of text, in one linear pass that tolerates broken markup.
+"""Turning HTML into its blocks of text, in linear time and tolerating broken markup.
 
 What the markup itself declares to be furniture is left out here: menus, footers, forms, adverts,
 comments and the like. What it does not declare is found later, by repetition.
@@ -69,51 +69,61 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_header: bool = False
     in_furniture: bool = False
-    # An article inside furniture: a teaser or a comment, unless the furniture wraps the page.
-    wrapped: bool = False
     frame: int = 0
+    position: int = -1
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page that are not declared furniture, in page order."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            page.close(markup["tag"].lower())
-        elif markup["tag"]:
-            page.open(markup["tag"].lower(), markup["attributes"])
-    page.add_text(html[position:])
-    return page.finish()
+    """The non-empty blocks of a page that are not declared furniture, in page order.
+
+    If that leaves no sign of an article, the furniture around the title only wraps the page.
+    """
+    page = _Page(html, wrappers=set())
+    if page.around_title and not any(block.zone or block.is_title for block in page.blocks):
+        page = _Page(html, page.around_title)
+    return page.blocks
 
 
 class _Page:
-    """The open elements and the finished blocks of a page being read."""
+    """A page read into ``blocks``. The elements that start at ``wrappers`` are never furniture."""
 
-    def __init__(self) -> None:
-        self._stack, self._open = [_Element()], Counter()
+    def __init__(self, html: str, wrappers: set[int]) -> None:
+        self.blocks: list[Block] = []
+        self.around_title: set[int] = set()
+        self._wrappers, self._stack, self._open = wrappers, [_Element()], Counter()
         self._pieces: list[str] = []
-        self._linked = 0
-        self._blocks: dict[bool, list[Block]] = {False: [], True: []}
+        self._linked = position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self._end(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"], position)
+        self._add_text(html[position:])
+        self._end_block()
 
-    def add_text(self, raw: str) -> None:
+    def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].in_furniture:
             self._pieces.append(text := _decode(raw))
             self._linked += len(text.strip()) if self._stack[-1].in_link else 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, position: int) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
             while tag in _SIBLINGS.get(self._stack[-1].block, ()):
-                self.close(self._stack[-1].block)
+                self._end(self._stack[-1].block)
         if tag == "br":
-            self.add_text(" ")
+            self._add_text(" ")
         if tag not in VOID_TAGS and not attributes.endswith(('"/', "'/", " /")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            child = _child(self._stack[-1], tag, attributes, position)
+            if tag == "h1" and child.in_furniture and not self.around_title:
+                self.around_title = {element.position for element in self._stack}
+            is_wrapper = position in self._wrappers
+            self._stack.append(child._replace(in_furniture=False) if is_wrapper else child)
             self._open[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         # The end of an inline element never closes a block that began within it.
         while self._open[tag] and (tag in BLOCK_TAGS or self._stack[-1].tag not in BLOCK_TAGS):
             if self._stack[-1].tag in BLOCK_TAGS:
@@ -123,12 +133,6 @@ class _Page:
             if closed == tag:
                 break
 
-    def finish(self) -> list[Block]:
-        self._end_block()
-        free, wrapped = self._blocks[False], self._blocks[True]
-        has_article = any(block.zone or block.is_title for block in free)
-        return wrapped if not has_article and any(block.is_title for block in wrapped) else free
-
     def _end_block(self) -> None:
         if not self._pieces:
             return
@@ -136,8 +140,7 @@ class _Page:
         is_prose = here.block in ("h1", "h2", "h3", "h4", "h5", "h6", "p") and here.zone == ARTICLE
         is_menu = self._linked > _MAX_LINK_SHARE * len(text.replace(" | ", "")) and not is_prose
         if text and not is_menu and (not here.in_header or (here.zone and here.block == "h1")):
-            block = Block(text, here.zone, here.block == "h1", here.frame)
-            self._blocks[here.wrapped].append(block)
+            self.blocks.append(Block(text, here.zone, here.block == "h1", here.frame))
         self._pieces, self._linked = [], 0
 
 
@@ -148,7 +151,7 @@ def _decode(raw: str) -> str:
     return unescape(raw)
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
     words, hidden = _describe(attributes) if tag not in ("html", "body") else (set(), False)
     is_article = tag == "article" or "articlebody" in words
     zone = ARTICLE if is_article else MAIN if tag == "main" or words == {"main"} else UNMARKED
@@ -160,9 +163,9 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         max(zone, parent.zone),
         parent.in_link or (tag == "a" and "href" in attributes.lower()),
         is_header or (parent.in_header and not zone),
-        furniture or (parent.in_furniture and not zone),
-        parent.wrapped or (parent.in_furniture and zone != UNMARKED),
+        furniture or parent.in_furniture,
         crc32(f"{tag}{sorted(words)}".encode(), parent.frame) if tag in _LAYOUT else parent.frame,
+        position,
     )
 
 
