@@ -22,14 +22,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalis.llm.blobs import BlobFolder
 from zonalis.llm.corpus import COMPACT, texts
 from zonalis.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie, build_trie
 from zonalis.llm.parcels import PARCELS, Pairs, bundles, deliver, evened_out, post, sum_by_key
+from zonalis.llm.shared import Shared
 from zonalis.llm.vocabulary import DISCOUNT, RARE, START, Vocabulary, count_tokens, tokens_of
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of, run_starts, scramble
 from zonalis.scale.joins import join_splittable
@@ -108,7 +108,7 @@ class Shards:
 class LanguageModel:
     """A trained model: its broadcast :class:`Shards` and its table of all word counts."""
 
-    shards: Broadcast
+    shards: Shared
     counts: DataFrame
 
     @property
@@ -194,9 +194,8 @@ def train_language_model(
     counts = spark.read.parquet(f"{folder}/counts")
     vocabulary = Vocabulary.of(counts, max_words)
     per_core = ceil((vocabulary.n_tokens + 1) / spark.sparkContext.defaultParallelism)
-    shards = spark.sparkContext.broadcast(
-        Shards(BlobFolder.at(spark, folder), vocabulary, min(shard_tokens, per_core))
-    )
+    layout = Shards(BlobFolder.at(spark, folder), vocabulary, min(shard_tokens, per_core))
+    shards = Shared(spark, lambda: layout)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
@@ -222,8 +221,8 @@ def train_language_model(
         evened_out(deliver(trigrams, store_trigrams, PARCELS), task_bytes) as bigrams,
     ):
         deliver(bigrams, store_bigrams, PARCELS).write.format("noop").mode("append").save()
-    with shards.value.folder.create(_SETTINGS) as stream:
-        stream.write(json.dumps([max_words, shards.value.shard_tokens]).encode())
+    with layout.folder.create(_SETTINGS) as stream:
+        stream.write(json.dumps([max_words, layout.shard_tokens]).encode())
     return LanguageModel(shards, counts)
 
 
@@ -233,7 +232,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     with files.open(_SETTINGS) as source:
         max_words, shard_tokens = json.loads(source.read())
     shards = Shards(files, Vocabulary.of(counts, max_words), shard_tokens)
-    return LanguageModel(spark.sparkContext.broadcast(shards), counts)
+    return LanguageModel(Shared(spark, lambda: shards), counts)
 
 
 def _trigrams(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from zonalis.llm.shared import Shared
 from zonalis.llm.words import BY_PUNCTUATION, Words, chunks, offsets_of
 
 PASSAGE_WORDS = 32
@@ -131,7 +132,7 @@ def fit_latent_space(
 
 def _gram_product(rows: DataFrame, space: LatentSpace, idf: np.ndarray) -> np.ndarray:
     """For each term, the sum of the scaled embeddings of the passages that it occurs in."""
-    shared = rows.sparkSession.sparkContext.broadcast((space, idf))
+    shared = Shared(rows.sparkSession, lambda: (space, idf))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, idf = shared.value

@@ -23,6 +23,7 @@ from zonalis.llm import semi_crf
 from zonalis.llm.corpus import texts, whole_text
 from zonalis.llm.pii_patterns import KINDS, Span, pattern_spans
 from zonalis.llm.pii_segments import ANCHOR, FEATURE_BITS, regions
+from zonalis.llm.shared import Shared
 from zonalis.llm.training import train_by_mixing
 
 MAX_EXAMPLES = 20_000
@@ -59,7 +60,7 @@ class Tagger:
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, spans)`` for every row; a span is ``(kind, start, end, proven)``."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(docs.sparkSession, lambda: self)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

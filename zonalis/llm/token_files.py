@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from zonalis.llm import varbyte
 from zonalis.llm.blobs import BlobFolder
 from zonalis.llm.corpus import COMPACT, texts
-from zonalis.llm.tokenizing import SharedEncoder
+from zonalis.llm.shared import Shared
+from zonalis.llm.tokenizing import Encoder
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of
 from zonalis.scale.scratch import WorkingCopy, materialize
 
@@ -54,8 +55,8 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id`` and write the ids to a new shared ``folder``."""
     target = BlobFolder.at(docs.sparkSession, folder)
-    encoder = SharedEncoder(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"))
-    n_ids = max(encoder.get().size, end_id + 1)
+    encoder = Shared(docs.sparkSession, partial(Encoder, Path(tokenizer_file).read_text("utf-8")))
+    n_ids = max(encoder.value.size, end_id + 1)
     width = np.min_scalar_type(n_ids - 1)
 
     tokenize = partial(_tokenize, encoder=encoder, end_id=end_id, width=width)
@@ -87,10 +88,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], encoder: SharedEncoder, end_id: int, width: np.dtype
+    batches: Iterator[pa.RecordBatch], encoder: Shared, end_id: int, width: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
-        ids, bounds = encoder.get().encode(chunk["text"])
+        ids, bounds = encoder.value.encode(chunk["text"])
         ended = np.insert(ids.astype(width), bounds[1:], end_id)
         bounds += np.arange(len(bounds))
         columns = [chunk["doc_id"], _checksums(ended, bounds), binary_cells(ended, bounds)]

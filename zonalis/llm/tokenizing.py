@@ -9,7 +9,6 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from zonalis.llm.words import binary_cells, flat_bytes, offsets_of
@@ -93,20 +92,6 @@ class Encoder:
         return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
 
 
-class SharedEncoder:
-    """An encoder for tasks. Each worker builds it once, so its tasks share the learned pieces."""
-
-    def __init__(self, spark: SparkSession, definition: str) -> None:
-        self._slot = spark.sparkContext.broadcast({"definition": definition})
-
-    def get(self) -> Encoder:
-        """This process's encoder."""
-        slot = self._slot.value
-        if "encoder" not in slot:
-            slot["encoder"] = Encoder(slot["definition"])
-        return slot["encoder"]
-
-
 def _splits_at_blanks(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
