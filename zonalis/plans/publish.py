@@ -185,11 +185,10 @@ def refresh_gas(
     return release
 
 
-def chart_data(annual: DataFrame, network: Network, settings: Settings) -> DataFrame:
-    """The rows behind each gas's chart."""
-    observations = means.catalog_observations(network)
-    traces = products.background_traces(observations, network["site_rules"], settings.as_of)
-    return products.chart_series(traces, annual)
+def chart_data(network: Network, settings: Settings) -> DataFrame:
+    """The rows behind each catalog gas's chart, from one scan of the sources."""
+    values = materialize(_background(means.catalog_observations(network), network))
+    return _charts(values, _annual(values, settings), settings)
 
 
 def header_template(network: Network, product: str) -> str:

@@ -171,8 +171,7 @@ MATRIX_CELLS_SQL = f"SELECT * FROM {_MATRIX_CELLS}"
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data behind each gas's chart: station traces and the calendar-year means."""
-    network = Network(spark, data_dir)
-    rows = publish.chart_data(means.catalog_annual_means(network, SETTINGS), network, SETTINGS)
+    rows = publish.chart_data(Network(spark, data_dir), SETTINGS)
     return publish.Release(spark, fresh_folder(spark, "release")).chart_data.replace(rows).read()
 
 
