@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -81,3 +82,21 @@ def test_tables_without_words_give_an_empty_mix(spark, no_docs):
     assert mix_sources(no_docs, (1,)).summary().collect() == []
     summary = mix_sources(documents(spark, [(1, None)]), (1,)).summary()
     assert tuples(summary) == [(1, 0, 0, 0.0, 0, "web", 0)]
+
+
+def test_the_copies_of_a_row_that_is_a_third_of_the_corpus_come_from_many_tasks(big_spark):
+    docs = big_spark.range(60_003).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS doc_id", "'a b c' AS text", "'web' AS source", "1 AS part"
+    )
+    mixed = mix_sources(docs, (1,)).apply(docs)
+    assert mixed.dtypes == docs.dtypes
+    rows = tuples(mixed.select("doc_id", F.spark_partition_id()))
+    assert [row[:1] for row in rows] == tuples(docs, "doc_id")
+    by_task = Counter(task for doc_id, task in rows if doc_id == 0)
+    assert max(by_task.values()) < by_task.total() / 2
+
+
+@pytest.mark.parametrize("weights", [(), (0, 0), (1, -1), {"web": float("nan")}, [float("inf")]])
+def test_weights_without_a_meaning_are_refused(no_docs, weights):
+    with pytest.raises(ValueError, match="weights"):
+        mix_sources(no_docs, weights)

@@ -13,6 +13,7 @@ BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # Parquet options for intermediate tables that are about as large as the corpus.
 COMPACT = {"compression": "zstd"}
+_COPIES_AT_ONCE = 1_024
 
 
 def doc_id() -> Column:
@@ -44,16 +45,32 @@ def take_documents(docs: DataFrame, picks: DataFrame, *also: Column) -> DataFram
     """The rows of ``docs`` that ``picks (doc, copies)`` names, each exactly ``copies`` times.
 
     Of several rows with one :func:`identity`, any one stands for all. A single aggregate both
-    drops those and joins, so the texts are shuffled once.
+    drops those and joins, so the texts are shuffled once. Only rows with very many copies are
+    shuffled again, to share the copying among tasks.
     """
     rows = docs.select(identity(*also), F.struct("*").alias("row"))
     both = rows.unionByName(picks, allowMissingColumns=True).groupBy("doc")
     picked = both.agg(F.first("row", True).alias("row"), F.max("copies").alias("copies"))
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return picked.where("copies > 0 AND row IS NOT NULL").select("row", repeats).select("row.*")
+    drawn, many = picked.where("copies > 0 AND row IS NOT NULL"), F.col("copies") > _COPIES_AT_ONCE
+    if not picks.where(many).isEmpty():
+        drawn = drawn.where(~many).select("row", "copies").union(_in_lots(drawn.where(many)))
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose :func:`identity` is not in the ``doc`` column of ``unwanted``."""
     rows = docs.select(identity(), F.struct("*").alias("row"))
     return rows.join(unwanted.select("doc"), "doc", "left_anti").select("row.*")
+
+
+def _in_lots(drawn: DataFrame) -> DataFrame:
+    """Deal each row's ``copies`` out to the shuffle partitions, and cut them into small lots."""
+    n_tasks = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = f"least(ceil(copies / {_COPIES_AT_ONCE}), {n_tasks})"
+    return (
+        drawn.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS part")
+        .repartition(n_tasks, "doc", "part")
+        .selectExpr("row", f"(copies + part) div {n_parts} AS share")
+        .selectExpr("row", f"explode(sequence(share, 1, -{_COPIES_AT_ONCE})) AS remaining")
+        .selectExpr("row", f"least(remaining, {_COPIES_AT_ONCE}) AS copies")
+    )

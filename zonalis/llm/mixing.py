@@ -16,11 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.llm.corpus import identity, take_documents, whole_text, words_of
+from zonalis.llm.totals import running_totals
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import materialize
 
@@ -58,7 +60,7 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed corpus: each with all its columns, as often as it is drawn."""
         picks = self.schedule.groupBy("doc").agg(F.count("*").alias("copies"))
-        return take_documents(docs, picks, _source())
+        return take_documents(docs, materialize(picks), _source())
 
 
 def mix_sources(
@@ -73,6 +75,9 @@ def mix_sources(
     A source's target is its weight's share of the budget, but at most ``max_repeats`` times its
     size; what it cannot supply is shared among the others by weight.
     """
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not any(given) or not all(0 <= weight < inf for weight in given):
+        raise ValueError(f"weights must be finite, not negative and not all zero: {weights}")
     sized = materialize(
         docs.select(
             identity(_source()),
@@ -97,24 +102,6 @@ def mix_sources(
     return Mix(documents, served.where(F.col("total") <= budget))
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
-    """Add the sums of ``values`` over each row and all rows before it in a global order."""
-    # Range boundaries come from a sample, so they are fixed before anything depends on them.
-    ranged = rows.repartitionByRange(*order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    sums = sliced.groupBy("_slice").agg(*(F.sum(values[name]).alias(name) for name in values))
-    earlier = Window.orderBy("_slice")
-    offsets = sums.select(
-        "_slice", *((F.sum(name).over(earlier) - F.col(name)).alias(name) for name in values)
-    )
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # There is one row of offsets per shuffle partition.
-    return sliced.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns,
-        *((F.col(name) + F.sum(value).over(within)).alias(name) for name, value in values.items()),
-    )
-
-
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
