@@ -32,13 +32,14 @@ class Passages:
     """Texts cut evenly into passages of at most ``PASSAGE_WORDS`` words.
 
     Case and punctuation are ignored. ``terms`` has a row of buckets per passage, ``owners`` names
-    its text and ``bounds`` its words.
+    its text, and ``starts`` and ``ends`` its words.
     """
 
     words: Words
     terms: np.ndarray
     owners: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @classmethod
     def cut(cls, cells: pa.Array) -> Passages:
@@ -51,7 +52,18 @@ class Passages:
         bounds = np.append(firsts, len(words.hashes))
         terms = np.full((len(owners), PASSAGE_WORDS), PAD, dtype=np.int32)
         terms[np.arange(PASSAGE_WORDS) < np.diff(bounds)[:, None]] = buckets_of(words.hashes)
-        return cls(words, terms, owners, bounds)
+        return cls(words, terms, owners, bounds[:-1], bounds[1:])
+
+    def with_seams(self) -> Passages:
+        """These passages, and then one across each cut, from middle to middle."""
+        middles = (self.starts + self.ends) // 2
+        cuts = np.flatnonzero(self.owners[1:] == self.owners[:-1])
+        starts = np.append(self.starts, middles[cuts])
+        ends = np.append(self.ends, middles[cuts + 1])
+        places = starts[:, None] + np.arange(PASSAGE_WORDS)
+        buckets = buckets_of(self.words.hashes).take(places, mode="clip")
+        terms = np.where(places < ends[:, None], buckets, PAD)
+        return Passages(self.words, terms, np.append(self.owners, self.owners[cuts]), starts, ends)
 
 
 @dataclass(frozen=True)
