@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from zonalis.sources.files import resolve
@@ -39,6 +39,11 @@ class BlobFolder:
         """Whether the file exists."""
         return self.filesystem.get_file_info(f"{self.root}/{name}").type == FileType.File
 
+    def names(self) -> list[str]:
+        """The finished files; a folder that does not exist has none."""
+        entries = self.filesystem.get_file_info(FileSelector(self.root, allow_not_found=True))
+        return [entry.base_name for entry in entries if not entry.base_name.startswith(".")]
+
     def open(self, name: str) -> pa.NativeFile:
         """On mounted storage the file is memory-mapped, and ``read_buffer`` copies nothing."""
         if isinstance(self.filesystem, LocalFileSystem):
