@@ -15,7 +15,7 @@ from pytest import approx
 
 from tests.llm.texts import ascii_lower, documents, in_order, odd_rows, prose, words
 from tests.rows import tuples
-from zonalis.llm import elias_fano, parcels
+from zonalis.llm import elias_fano, gram_keys, parcels
 from zonalis.llm.language_model import DISCOUNTS, load_language_model, train_language_model
 from zonalis.llm.ngram_trie import WORD_BITS, NgramTrie, build_trie
 
@@ -31,23 +31,21 @@ def rounded(probability: float) -> float:
 
 
 class PlainModel:
-    """Words seen fewer than ``min_count`` times stand in n-grams as one class."""
+    """Every word stands in n-grams as itself."""
 
-    def __init__(self, texts: list[str | None], min_count: int):
+    def __init__(self, texts: list[str | None]):
         self.counts = Counter(token for text in texts for token in tokens(text))
-        self.total, self.min_count = self.counts.total(), min_count
+        self.total = self.counts.total()
         self.after = defaultdict(Counter)
         for text in texts:
             for a, b, word in self.trigrams(text):
                 self.after[b,][word] += word not in self.after[a, b]
                 self.after[a, b][word] += 1
-        rare = [word for word, n in self.counts.items() if n < min_count]
-        self.rare_mass = sum(map(self.unigram, [*rare, " unseen"]))
         self.context = cache(self.context)
 
     def trigrams(self, text):
-        classes = [word if self.counts[word] >= self.min_count else None for word in tokens(text)]
-        return zip([" ", " ", *classes], [" ", *classes], classes)
+        own = tokens(text)
+        return zip([" ", " ", *own], [" ", *own], own)
 
     def unigram(self, word):
         floor = (0.75 * len(self.counts) + 1) / (len(self.counts) + 1)
@@ -61,11 +59,11 @@ class PlainModel:
 
     def row(self, text):
         score = 0
-        for token, (a, b, word) in zip(tokens(text), self.trigrams(text)):
-            alone = probability = self.unigram(word) if word else self.rare_mass
+        for a, b, word in self.trigrams(text):
+            probability = self.unigram(word)
             for shares, backoff in map(self.context, [(b,), (a, b)]):
                 probability = rounded(shares.get(word, 0)) + rounded(backoff) * probability
-            score += log10(probability * self.unigram(token) / alone)
+            score += log10(probability)
         counts = [self.counts[token] for token in tokens(text)]
         base = sum(log10((n + 0.1) / (self.total + 0.1 * (len(self.counts) + 1))) for n in counts)
         return len(counts), sum(map(bool, counts)), base, score
@@ -97,7 +95,7 @@ def test_a_trie_takes_few_bytes_a_gram_and_finds_only_its_own():
 def test_scores_equal_those_of_a_plain_model(big_spark, folder, min_count, shard_tokens):
     training = odd_rows()
     rows = [*training, (20, prose(20, 300)), (21, "never seen ONE")]
-    plain = PlainModel([row[1] for row in training], min_count)
+    plain = PlainModel([row[1] for row in training])
     max_words = sum(n >= min_count for n in plain.counts.values())
     train_language_model(documents(big_spark, training), folder, max_words, shard_tokens)
     model = load_language_model(big_spark, folder)
@@ -107,6 +105,21 @@ def test_scores_equal_those_of_a_plain_model(big_spark, folder, min_count, shard
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-6)
 
 
+def test_a_word_that_is_not_broadcast_is_likelier_in_its_own_context(spark, folder):
+    training = documents(spark, list(enumerate(["a ripe plum", "a loud bell"] * 3)))
+    model = train_language_model(training, folder, max_words=1)
+    scored = model.score(documents(spark, [(1, "a ripe plum"), (2, "a ripe bell")]))
+    (_, seen), (_, swapped) = tuples(scored, "doc_id", "score")
+    assert seen > swapped + 0.5
+
+
+def test_rows_are_sorted_even_if_their_words_outnumber_the_short_ids():
+    codes = [1, 2, gram_keys.WORD_MASK - 1, 2**40, 2**62, -(2**50), -1]
+    grams = np.random.default_rng(0).choice(codes, (500, 3))
+    unsigned = grams.view(np.uint64)
+    assert unsigned[gram_keys.key_order(grams)].tolist() == sorted(unsigned.tolist())
+
+
 def test_the_counts_of_a_hot_address_are_added_up_before_they_meet(spark):
     sent = [parcels.post(*np.array([[0, 0, n], [5, 9, 9], [1, n, 2]])) for n in range(1, 41)]
     table = spark.createDataFrame(pa.Table.from_batches(sent))

@@ -4,8 +4,9 @@ All n-grams of the training texts are counted. The model grows with them, so it
 it lies in files of bounded size, one per shard of contexts, and the n-grams to be scored travel to
 the task that maps their file. The contexts of a frequent word are spread over many shards.
 
-The ``max_words`` most frequent words have ids of their own, and only that table is broadcast. All
-others stand in n-grams as one class, and divide its probability by their exact counts.
+Every word stands in n-grams as itself. At most ``max_words`` frequent ones have short ids, and only
+that table is broadcast. The others travel as their hashes, get ids within each trie, and find their
+counts by a join. So ``max_words`` trades memory against traffic, and changes no score.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token; a null text is just the
 end. Every row counts and is scored, even if it repeats. A model of no text gives every text
@@ -27,10 +28,20 @@ from pyspark.sql import functions as F
 
 from zonalis.llm.blobs import BlobFolder
 from zonalis.llm.corpus import COMPACT, texts
-from zonalis.llm.ngram_trie import WORD_BITS, WORD_MASK, NgramTrie, build_trie
-from zonalis.llm.parcels import PARCELS, Pairs, bundles, deliver, evened_out, post, sum_by_key
+from zonalis.llm.gram_keys import WORD_MASK, is_wide, key_order, key_starts, packed, wide_codes
+from zonalis.llm.ngram_trie import NgramTrie, build_trie
+from zonalis.llm.parcels import (
+    PARCELS,
+    Pairs,
+    bundles,
+    deliver,
+    evened_out,
+    post,
+    sum_by_key,
+    sum_neighbours,
+)
 from zonalis.llm.shared import Shared
-from zonalis.llm.vocabulary import DISCOUNT, RARE, START, Vocabulary, count_tokens, tokens_of
+from zonalis.llm.vocabulary import RARE, START, Vocabulary, count_tokens, tokens_of
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of, run_starts, scramble
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import materialize
@@ -56,11 +67,16 @@ _ENCODED = (
     "doc_id long, n_tokens long, n_known long, base_score double, unigram_score double, "
     "rare array<long>, ids binary"
 )
+_RARE_TOKENS = "row long, previous long, earlier long, word long"
+_RARE_TERMS = "row long, n_known long, base_score double, unigram_score double"
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Which file holds which contexts. Words get stretches of a line as long as their counts."""
+    """Which file holds which contexts. Words get stretches of a line as long as their counts.
+
+    The words without an id are spread over one common stretch by their hashes.
+    """
 
     folder: BlobFolder
     vocabulary: Vocabulary
@@ -68,18 +84,16 @@ class Shards:
 
     def of_trigrams(self, grams: np.ndarray) -> np.ndarray:
         """The shard of the previous word, at a place that the word before it picks."""
-        previous, context = grams >> 2 * WORD_BITS, (grams >> WORD_BITS).view(np.uint64)
-        length = np.maximum(self.vocabulary.counts[previous], 1)
-        place = (scramble(context) >> 1).view(np.int64) % length
-        return (self._stretches[previous] + place) // self.shard_tokens
+        previous, earlier, _ = grams.view(np.uint64).T
+        return self._at(grams[:, 0], scramble(scramble(previous) ^ earlier))
 
     def of_bigrams(self, grams: np.ndarray) -> np.ndarray:
         """The first shard of the previous word; the vocabulary bounds its successors."""
-        return self._stretches[grams >> WORD_BITS] // self.shard_tokens
+        return self._at(grams[:, 0], np.uint64(0))
 
     def write(self, order: int, shard: int, grams: np.ndarray, counts: np.ndarray) -> None:
         """Smooth the counts of a shard and store them."""
-        firsts = run_starts(grams >> WORD_BITS)
+        firsts = key_starts(grams[:, :-1])
         left = counts - np.array(DISCOUNTS[order])[np.minimum(counts, 3) - 1]
         if not left.any():
             return
@@ -99,6 +113,12 @@ class Shards:
         with self.folder.open(name) as source:
             return NgramTrie(order, source.read_buffer()).interpolate(grams, lower)
 
+    def _at(self, words: np.ndarray, picks: np.ndarray) -> np.ndarray:
+        wide = is_wide(words)
+        ids, picks = np.where(wide, RARE, words), np.where(wide, words.view(np.uint64), picks)
+        places = (picks >> 1).view(np.int64) % np.maximum(self.vocabulary.counts[ids], 1)
+        return (self._stretches[ids] + places) // self.shard_tokens
+
     @cached_property
     def _stretches(self) -> np.ndarray:
         return offsets_of(self.vocabulary.counts)
@@ -129,10 +149,11 @@ class LanguageModel:
 
         rows = texts(docs).mapInArrow(encode, _ENCODED)
         encoded = materialize(rows.withColumn("row", F.monotonically_increasing_id()), COMPACT)
+        rare = self._rare_tokens(encoded)
         parts = (
             encoded.drop("rare", "ids")
-            .unionByName(self._rare_words(encoded), allowMissingColumns=True)
-            .unionByName(self._lifts(encoded), allowMissingColumns=True)
+            .unionByName(self._rare_terms(rare), allowMissingColumns=True)
+            .unionByName(self._lifts(encoded, rare), allowMissingColumns=True)
         )
         return (
             parts.groupBy("row")
@@ -144,41 +165,63 @@ class LanguageModel:
             .drop("row")
         )
 
-    def _rare_words(self, encoded: DataFrame) -> DataFrame:
-        """The unigram terms of the words without an id, from their counts in the table."""
-        vocabulary, n = self.vocabulary, F.coalesce("n", F.lit(0))
-        words = encoded.select("row", F.explode("rare").alias("word"))
-        smoothed = F.greatest(n - DISCOUNT, F.lit(0.0)) + vocabulary.floor
-        return join_splittable(words, self.counts, ["word"], "left").select(
-            "row",
-            (n > 0).cast("long").alias("n_known"),
-            F.log10((n + BASELINE_COUNT) / _baseline_total(vocabulary)).alias("base_score"),
-            F.log10(smoothed / (vocabulary.n_tokens + 1)).alias("unigram_score"),
-        )
+    def _rare_tokens(self, encoded: DataFrame) -> DataFrame:
+        """Each token without an id, with its context and its count ``n`` from the table."""
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, _ID_BYTES_AT_ONCE, "ids"):
+                grams, rows = _decode(chunk)
+                rare = np.flatnonzero(is_wide(grams[:, 2]))
+                columns = [rows[rare], grams[rare, 0], grams[rare, 1], chunk["rare"].flatten()]
+                yield pa.record_batch(columns, ["row", "previous", "earlier", "word"])
+
+        tokens = encoded.select("row", "ids", "rare").mapInArrow(pick, _RARE_TOKENS)
+        return join_splittable(tokens, self.counts, ["word"], "left").fillna(0, "n")
+
+    def _rare_terms(self, rare: DataFrame) -> DataFrame:
+        """The unigram terms of the tokens without an id."""
+        shards = self.shards
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms = _unigram_terms(batch["n"].to_numpy(), shards.value.vocabulary)
+                yield pa.record_batch({"row": batch["row"]} | terms)
 
-    def _lifts(self, encoded: DataFrame) -> DataFrame:
+        return rare.mapInArrow(weigh, _RARE_TERMS)
+
+    def _lifts(self, encoded: DataFrame, rare: DataFrame) -> DataFrame:
         """``(row, lift)``: how much likelier contexts make a row's tokens than their counts do."""
         shards = self.shards
 
+        def address(grams: np.ndarray, rows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(packed(grams))
+            grams, notes = grams.take(order, 0), np.column_stack([rows[order], n[order]])
+            return post(shards.value.of_trigrams(grams), grams, notes)
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, _ID_BYTES_AT_ONCE, "ids"):
-                data, bounds = flat_bytes(chunk["ids"])
-                grams = _trigrams(data.view(np.int32), bounds // 4)
-                rows = np.repeat(chunk["row"].to_numpy(), np.diff(bounds) // 4)
-                order = np.argsort(grams)
-                yield post(shards.value.of_trigrams(grams[order]), grams[order], rows[order])
+                grams, rows = _decode(chunk)
+                frequent = np.flatnonzero(~is_wide(grams[:, 2]))
+                # Every task knows the counts of these words, so they need not travel.
+                yield address(grams.take(frequent, 0), rows[frequent], np.zeros_like(frequent))
+
+        def ask_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for grams, notes in bundles(map(_rare_questions, batches)):
+                yield address(grams, *notes.T)
 
         def answer(shard: int, questions: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
-            for grams, rows in bundles(questions):
+            for grams, notes in bundles(questions):
+                rows, n = notes.T
                 order = np.argsort(rows)
-                lifts = _lift(shards.value, shard, grams)
+                lifts = _lift(shards.value, shard, grams, n)
                 rows, sums = sum_by_key([(rows[order], lifts[order])])
                 yield post(rows // _ROWS_PER_ADDRESS, rows, sums)
 
         def add_up(_: int, answers: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(sum_by_key(answers)), ["row", "lift"])
 
-        questions = encoded.select("row", "ids").mapInArrow(ask, PARCELS)
+        questions = encoded.select("row", "ids", "rare").mapInArrow(ask, PARCELS)
+        questions = questions.union(rare.mapInArrow(ask_rare, PARCELS))
         answers = deliver(questions, answer, PARCELS, whole=False)
         return deliver(answers, add_up, "row long, lift long")
 
@@ -199,16 +242,20 @@ def train_language_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
-            parts = [tokens_of(part["text"]) for part in chunks([chunk])]
-            found = [_trigrams(shards.value.vocabulary.ids(each), bounds) for each, bounds in parts]
-            grams, n = np.unique(np.concatenate(found), return_counts=True)
+            found = []
+            for hashes, bounds in (tokens_of(part["text"]) for part in chunks([chunk])):
+                ids = shards.value.vocabulary.ids(hashes)
+                found.append(_trigrams(ids, hashes[ids == RARE], bounds))
+            grams = np.concatenate(found)
+            grams = grams.take(np.argsort(packed(grams)), 0)
+            grams, n = sum_neighbours(grams, np.ones(len(grams), np.int64))
             yield post(shards.value.of_trigrams(grams), grams, n)
 
     def store_trigrams(shard: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
         grams, n = sum_by_key(parcels)
         shards.value.write(3, shard, grams, n)
         # A bigram counts once for each different word before it.
-        bigrams, continuations = np.unique(_bigrams(grams), return_counts=True)
+        bigrams, continuations = sum_by_key([(_bigrams(grams), np.ones_like(n))])
         yield post(shards.value.of_bigrams(bigrams), bigrams, continuations)
 
     def store_bigrams(shard: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
@@ -235,33 +282,53 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(Shared(spark, lambda: shards), counts)
 
 
-def _trigrams(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _trigrams(ids: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each token as the path: previous word, the word before that, the token itself."""
-    previous = np.roll(ids, 1).astype(np.int64)
+    codes = ids.astype(np.int64)
+    codes[ids == RARE] = wide_codes(rare)
+    previous = np.roll(codes, 1)
     previous[bounds[:-1]] = START
     earlier = np.roll(previous, 1)
     earlier[bounds[:-1]] = START
-    return (previous << WORD_BITS | earlier) << WORD_BITS | ids
+    return np.column_stack([previous, earlier, codes])
 
 
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+    return np.column_stack([trigrams[:, 0], trigrams[:, 2]])
+
+
+def _rare_questions(tokens: pa.RecordBatch) -> Pairs:
+    names = ("previous", "earlier", "word", "row", "n")
+    previous, earlier, word, row, n = (tokens[name].to_numpy() for name in names)
+    return np.column_stack([previous, earlier, wide_codes(word)]), np.column_stack([row, n])
 
 
-def _lift(shards: Shards, shard: int, grams: np.ndarray) -> np.ndarray:
+def _lift(shards: Shards, shard: int, grams: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
     """For sorted trigrams of a shard: the log of their probability over their word's own."""
-    bigrams, places = np.unique(_bigrams(grams), return_inverse=True)
-    alone = shards.vocabulary.probabilities[bigrams & WORD_MASK]
+    bigrams = _bigrams(grams)
+    order, places = key_order(bigrams), np.empty(len(grams), np.int64)
+    firsts = key_starts(bigrams.take(order, 0))
+    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(grams)))
+    bigrams, counts = bigrams.take(order[firsts], 0), rare_counts[order[firsts]]
+    frequent = ~is_wide(bigrams[:, 1])
+    counts[frequent] = shards.vocabulary.counts[bigrams[frequent, 1]]
+    alone = shards.vocabulary.probabilities(counts)
     homes, after_one = shards.of_bigrams(bigrams), np.empty(len(bigrams))
-    for home in homes[run_starts(homes)]:
-        here = homes == home
-        after_one[here] = shards.interpolate(2, home, bigrams[here], alone[here])
+    for home in np.unique(homes[run_starts(homes)]):
+        here = np.flatnonzero(homes == home)
+        after_one[here] = shards.interpolate(2, home, bigrams.take(here, 0), alone[here])
     after_two = shards.interpolate(3, shard, grams, after_one[places])
     return np.rint(np.log10(after_two / alone[places]) / _LOG_UNIT).astype(np.int64)
 
 
-def _baseline_total(vocabulary: Vocabulary) -> float:
-    return vocabulary.n_tokens + BASELINE_COUNT * (vocabulary.n_types + 1)
+def _unigram_terms(counts: np.ndarray, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """What tokens with these training counts add to their texts, whatever their contexts."""
+    baseline_total = vocabulary.n_tokens + BASELINE_COUNT * (vocabulary.n_types + 1)
+    return {
+        "n_known": (counts > 0).astype(np.int64),
+        "base_score": np.log10((counts + BASELINE_COUNT) / baseline_total),
+        "unigram_score": np.log10(vocabulary.probabilities(counts)),
+    }
 
 
 def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
@@ -269,19 +336,19 @@ def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
     hashes, bounds = tokens_of(chunk["text"])
     ids = vocabulary.ids(hashes)
     frequent = ids != RARE
-
-    def per_text(probabilities: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.log10(probabilities) * frequent, bounds[:-1])
-
-    rare_bounds = offsets_of(~frequent)[bounds]
-    baseline = (vocabulary.counts[ids] + BASELINE_COUNT) / _baseline_total(vocabulary)
+    terms = _unigram_terms(vocabulary.counts[ids], vocabulary)
     columns = {
         "doc_id": chunk["doc_id"],
         "n_tokens": np.diff(bounds),
-        "n_known": np.diff(bounds - rare_bounds),
-        "base_score": per_text(baseline),
-        "unigram_score": per_text(vocabulary.probabilities[ids]),
-        "rare": pa.ListArray.from_arrays(rare_bounds, hashes[~frequent]),
+        **{name: np.add.reduceat(each * frequent, bounds[:-1]) for name, each in terms.items()},
+        "rare": pa.ListArray.from_arrays(offsets_of(~frequent)[bounds], hashes[~frequent]),
         "ids": binary_cells(ids, bounds),
     }
     return pa.record_batch(columns)
+
+
+def _decode(chunk: pa.RecordBatch) -> Pairs:
+    """The trigram and the row of every encoded token."""
+    data, bounds = flat_bytes(chunk["ids"])
+    grams = _trigrams(data.view(np.int32), chunk["rare"].flatten().to_numpy(), bounds // 4)
+    return grams, np.repeat(chunk["row"].to_numpy(), np.diff(bounds) // 4)

@@ -5,8 +5,9 @@ The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive
 and the children's words, made monotone by adding the last value of the preceding siblings. Finding
 a child is a successor search relative to that value.
 
-An n-gram is one integer: its path of word ids from the root, ``WORD_BITS`` bits each. The last
-word is the one predicted, and the others are its context.
+An n-gram is its path of word codes from the root, as a row or packed into one integer. The last
+word is the one predicted, and the others are its context. Each trie lists the wide codes that it
+holds, and their places in that list give them ids of their own.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import numpy as np
 
 from zonalis.llm import elias_fano
 from zonalis.llm.elias_fano import EliasFano
+from zonalis.llm.gram_keys import WORD_BITS, is_wide, key_starts, numbered, unpacked
 from zonalis.llm.words import offsets_of, run_starts
 
-WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
+_FIRST_LOCAL_ID = 1 << WORD_BITS
 
 # One byte spans sixteen decades, in steps that are finest near a probability of one.
 _DECADES = 16
@@ -33,16 +34,17 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 def build_trie(order: int, grams: np.ndarray, shares: np.ndarray, backoffs: np.ndarray) -> bytes:
     """Store sorted distinct ``grams`` with a share each, and a back-off weight per context."""
+    nodes, codes = numbered(_as_rows(grams, order), _FIRST_LOCAL_ID)
     sections = [quantise(shares).tobytes(), quantise(backoffs).tobytes()]
-    nodes = grams
     for _ in range(order):
-        firsts = run_starts(nodes >> WORD_BITS)
+        firsts = key_starts(nodes[:, :-1])
         pointers = np.append(firsts, len(nodes))
-        words = (nodes & WORD_MASK) + 1
+        words = nodes[:, -1] + 1
         bases = offsets_of(words[pointers[1:] - 1])[:-1]
         monotone = np.append(0, words + np.repeat(bases, np.diff(pointers)))
         sections[:0] = elias_fano.encode(pointers), elias_fano.encode(monotone)
-        nodes = nodes[firsts] >> WORD_BITS
+        nodes = nodes.take(firsts, 0)[:, :-1]
+    sections.insert(0, codes.astype("<u8").tobytes())
     sizes = np.array([len(section) for section in sections], "<i8")
     return b"".join([sizes.tobytes(), *sections])
 
@@ -51,28 +53,41 @@ class NgramTrie:
     """A view of a trie of the given ``order`` in a buffer, such as a memory-mapped file."""
 
     def __init__(self, order: int, buffer: memoryview | bytes) -> None:
-        sizes, body = np.split(np.frombuffer(buffer, np.uint8), [16 * (order + 1)])
-        *levels, self._shares, self._backoffs = np.split(body, np.cumsum(sizes.view("<i8"))[:-1])
+        sizes, body = np.split(np.frombuffer(buffer, np.uint8), [8 * (2 * order + 3)])
+        sections = np.split(body, np.cumsum(sizes.view("<i8"))[:-1])
+        codes, *levels, self._shares, self._backoffs = sections
+        self._codes = codes.view("<u8")
         self._pointers = [EliasFano(section) for section in levels[0::2]]
         self._words = [EliasFano(section) for section in levels[1::2]]
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """``share + back-off * lower`` for each n-gram; just ``lower`` in an unknown context."""
         depth = len(self._words) - 1
-        contexts = self._find(grams >> WORD_BITS, depth - 1)
-        leaves = self._children(contexts, grams & WORD_MASK, depth)
+        paths = self._ids(_as_rows(grams, depth + 1))
+        contexts = self._find(paths[:, :-1], depth - 1)
+        leaves = self._children(contexts, paths[:, -1], depth)
         result = lower.copy()
         result[contexts >= 0] *= _PROBABILITIES[self._backoffs[contexts[contexts >= 0]]]
         result[leaves >= 0] += _PROBABILITIES[self._shares[leaves[leaves >= 0]]]
         return result
 
+    def _ids(self, grams: np.ndarray) -> np.ndarray:
+        """The rows in this trie's ids; a wide code that it lacks gets one that no node has."""
+        ids, places = grams.copy(), np.flatnonzero(is_wide(grams))
+        codes, repeats = np.unique(ids.take(places).view(np.uint64), return_inverse=True)
+        ranks = np.searchsorted(self._codes, codes)
+        if len(self._codes):
+            ranks[self._codes.take(ranks, mode="clip") != codes] = len(self._codes)
+        ids.put(places, _FIRST_LOCAL_ID + ranks[repeats])
+        return ids
+
     def _find(self, paths: np.ndarray, depth: int) -> np.ndarray:
         """The node at the end of each path, or -1. Equal neighbours are searched once."""
         if depth < 0:
             return np.zeros(len(paths), dtype=np.int64)
-        firsts = run_starts(paths)
-        parents = self._find(paths[firsts] >> WORD_BITS, depth - 1)
-        nodes = self._children(parents, paths[firsts] & WORD_MASK, depth)
+        firsts = key_starts(paths)
+        parents = self._find(paths[firsts, :-1], depth - 1)
+        nodes = self._children(parents, paths[firsts, -1], depth)
         return np.repeat(nodes, np.diff(firsts, append=len(paths)))
 
     def _children(self, parents: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
@@ -86,3 +101,7 @@ class NgramTrie:
         children = np.full(len(parents), -1)
         children[known] = np.where(exact & (places <= ends), places - 1, -1)
         return children
+
+
+def _as_rows(grams: np.ndarray, order: int) -> np.ndarray:
+    return unpacked(grams, order) if grams.ndim == 1 else grams

@@ -2,6 +2,8 @@
 
 A parcel holds ``(key, value)`` pairs for one address, sorted by key. Key differences and values are
 stored byte plane by byte plane, which shrinks a counted trigram to about three bytes.
+
+Keys and values may also be rows of integers. The wide codes of such keys are stored apart.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalis.llm.gram_keys import is_wide, key_order, key_starts, packed, unpacked
 from zonalis.llm.words import run_starts
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import WorkingCopy
@@ -37,8 +40,8 @@ def post(addresses: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Reco
     order = np.argsort(narrow, kind="stable")
     firsts = run_starts(narrow[order])
     parts = (order[first:end] for first, end in pairwise([*firsts, len(order)]))
-    packed = pa.array([_pack(keys[part], values[part]) for part in parts], pa.binary())
-    return pa.record_batch({"address": addresses[order[firsts]], "parcel": packed})
+    sealed = pa.array([_pack(keys.take(p, 0), values.take(p, 0)) for p in parts], pa.binary())
+    return pa.record_batch({"address": addresses[order[firsts]], "parcel": sealed})
 
 
 def deliver(parcels: DataFrame, handle: Handler, schema: str, whole: bool = True) -> DataFrame:
@@ -101,32 +104,47 @@ def bundles(parcels: Iterable[Pairs]) -> Iterator[Pairs]:
 
 def sum_by_key(parcels: Iterable[Pairs]) -> Pairs:
     """The distinct keys and the sums of their values. Memory follows the distinct keys."""
-    total = np.empty(0, np.int64), np.empty(0, np.int64)
-    for bundle in bundles(parcels):
-        keys, values = _merged([total, bundle])
-        firsts = run_starts(keys)
-        total = keys[firsts], np.add.reduceat(values, firsts)
-    return total
+    waiting, room = [], _PAIRS_AT_ONCE
+    for parcel in parcels:
+        waiting.append(parcel)
+        room -= len(parcel[0])
+        if room <= 0:
+            waiting = [sum_neighbours(*_merged(waiting))]
+            room = max(_PAIRS_AT_ONCE, 2 * len(waiting[0][0]))
+    return sum_neighbours(*_merged(waiting)) if waiting else (np.empty(0, np.int64),) * 2
+
+
+def sum_neighbours(keys: np.ndarray, values: np.ndarray) -> Pairs:
+    """One pair for each run of equal keys."""
+    firsts = key_starts(keys)
+    return keys.take(firsts, 0), np.add.reduceat(values, firsts)
 
 
 def _merged(parcels: list[Pairs]) -> Pairs:
     keys, values = map(np.concatenate, zip(*parcels))
-    order = np.argsort(keys, kind="stable")
-    return keys[order], values[order]
+    order = key_order(keys)
+    return keys.take(order, 0), values.take(order, 0)
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    pairs = np.column_stack([np.diff(keys, prepend=0), values]).astype("<i8", copy=False)
+    narrow, wide = (keys, keys[:0]) if keys.ndim == 1 else (packed(keys), keys[is_wide(keys)])
+    header = [sum(keys.shape[1:]), sum(values.shape[1:]), len(wide)]
+    pairs = np.column_stack([np.diff(narrow, prepend=0), values]).astype("<i8", "C", copy=False)
     stream = zstandard.ZstdCompressor(level=1).compressobj(pairs.nbytes)
     # Ending a block after each plane gives every plane its own entropy code.
     blocks = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for plane in pairs.view(np.uint8).T
     ]
-    return b"".join(blocks) + stream.flush()
+    return b"".join([np.append(header, wide).astype("<i8").tobytes(), *blocks, stream.flush()])
 
 
 def _unpack(parcel: bytes) -> Pairs:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(16, -1)
-    steps, values = planes.T.copy().view("<i8").T
-    return np.cumsum(steps), values.copy()
+    key_width, value_width, n_wide = np.frombuffer(parcel, "<i8", 3).tolist()
+    planes = np.frombuffer(zstandard.decompress(parcel[8 * (3 + n_wide) :]), np.uint8)
+    pairs = planes.reshape(8 + 8 * max(value_width, 1), -1).T.copy().view("<i8")
+    keys = np.cumsum(pairs[:, 0])
+    if key_width:
+        keys = unpacked(keys, key_width)
+        keys[is_wide(keys)] = np.frombuffer(parcel, "<i8", 3 + n_wide)[3:]
+    return keys, (pairs[:, 1:] if value_width else pairs[:, 1]).copy()

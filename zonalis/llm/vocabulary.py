@@ -16,7 +16,7 @@ from zonalis.llm.parcels import sum_by_key
 from zonalis.llm.words import Words, chunks
 from zonalis.scale.scratch import materialize
 
-# Word ids: the class of all infrequent words, the start of a text, then words by frequency.
+# Word ids: the mark of a word known by its hash, the start of a text, then words by frequency.
 RARE, START, FIRST_WORD = 0, 1, 2
 DISCOUNT = 0.75
 _END_HASH = 0
@@ -65,7 +65,7 @@ class Vocabulary:
         return cls(words, np.append(special, n), n_tokens or 0, n_types or 0)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of each token."""
+        """The id of each frequent token, and ``RARE`` in the place of any other."""
         places = self._index.get_indexer(hashes)
         return np.where(places < 0, RARE, places + FIRST_WORD).astype(np.int32)
 
@@ -74,14 +74,9 @@ class Vocabulary:
         """The count that every word, and the unseen word, gets back from discounting."""
         return (DISCOUNT * self.n_types + 1) / (self.n_types + 1)
 
-    @cached_property
-    def probabilities(self) -> np.ndarray:
-        """The smoothed unigram probability of each id; that of ``RARE`` covers its whole class."""
-        mass = self.counts - DISCOUNT + self.floor
-        n_rare = self.n_types - len(self.words)
-        mass[RARE] = self.counts[RARE] + n_rare * (self.floor - DISCOUNT) + self.floor
-        mass[START] = 0
-        return mass / (self.n_tokens + 1)
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The smoothed unigram probabilities of words with these counts."""
+        return (np.maximum(counts - DISCOUNT, 0) + self.floor) / (self.n_tokens + 1)
 
     @cached_property
     def _index(self) -> pd.Index:
