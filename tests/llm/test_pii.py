@@ -17,7 +17,8 @@ from tests.llm.texts import documents, odd_rows
 from zonalis.llm import semi_crf
 from zonalis.llm.pii import train_tagger
 from zonalis.llm.pii_examples import made_up_example, made_up_examples
-from zonalis.llm.pii_patterns import Span, pattern_spans
+from zonalis.llm.pii_patterns import KINDS, Span, pattern_spans
+from zonalis.llm.pii_segments import Tokens
 
 LATTICE = [
     [(start, np.array([start, 4 + end])) for start in range(max(end - 2, 0), end + 1)]
@@ -110,6 +111,32 @@ def test_handwritten_sentences(tagger, kind, sentence):
     assert tagger.spans(re.sub("[«»]", "", sentence)) == expected
 
 
+def test_entities_are_found_far_from_any_digit_or_listed_word(spark, tagger):
+    lead = "and so it went on " * 20
+    rows = [(1, "write to kim at example.de"), (2, f"7 {lead}\nMY NAME IS JOHN SMITH")]
+    found = tagger.find(documents(spark, rows)).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == {
+        1: [("email", 9, 26, False)],
+        2: [("name", 374, 384, False)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("text", "start", "end"), [("Kevin Okafor called", 0, 2), ("password: correcthorse", 2, 3)]
+)
+def test_any_word_can_be_a_candidate(text, start, end):
+    assert start in dict(Tokens([text]).lattices()[0][end - 1])
+
+
+def test_pruned_decoding_of_a_batch_equals_full_decoding_of_each_text(tagger):
+    texts = [made_up_example(number)["text"] for number in range(200_000, 200_300)]
+    texts += ["", " ".join(texts)]
+    for text, found in zip(texts, tagger._tag_all(texts), strict=True):
+        tokens = Tokens([text])
+        best = semi_crf.best_segments(tagger.weights, tokens.lattices()[0])
+        assert found == [(KINDS[n - 1], tokens.starts[a], tokens.ends[b - 1]) for a, b, n in best]
+
+
 def test_odd_rows_are_tagged_to_their_end(spark, no_docs, tagger):
     long_text = "7" * 50_000 + " " + "é " * 50_000 + "a@b.example"
     found = tagger.find(documents(spark, [*odd_rows(), (50, long_text)])).collect()

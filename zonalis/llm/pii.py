@@ -2,7 +2,8 @@
 
 Patterns prove the plain e-mails, IPs, cards and phone numbers. The tagger adds what they miss:
 disguised addresses, local phone numbers, names, street addresses, birth dates, account numbers and
-secrets. It scores whole candidate segments and picks boundaries and kinds together.
+secrets. It scores whole candidate segments and picks boundaries and kinds together. Every
+candidate of a text is scored, and only its own score can keep one out of the decoding.
 
 A null text is an empty one and has no spans. Every row is tagged alone and nothing is shuffled, so
 repeated rows and null ids need no special case.
@@ -10,25 +11,26 @@ repeated rows and null ids need no special case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.llm import semi_crf
 from zonalis.llm.corpus import texts, whole_text
 from zonalis.llm.pii_patterns import KINDS, Span, pattern_spans
-from zonalis.llm.pii_segments import ANCHOR, FEATURE_BITS, regions
+from zonalis.llm.pii_segments import FEATURE_BITS, Tokens
 from zonalis.llm.shared import Shared
 from zonalis.llm.training import train_by_mixing
+from zonalis.llm.words import chunks
 
 MAX_EXAMPLES = 20_000
 _SHARD_ROWS = 1_000
 _PASSES_PER_EPOCH = 2
+_TEXT_BYTES_AT_ONCE = 1 << 19
 _LABELS = (None, *KINDS)
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "proven": pa.bool_()})
@@ -43,48 +45,50 @@ class Tagger:
 
     def tag(self, text: str) -> list[Span]:
         """The entities of the best labelling of a text, from left to right."""
-        return [
-            Span(_LABELS[label], region.tokens[start].start(), region.tokens[end - 1].end())
-            for region in regions(text)
-            for start, end, label in semi_crf.best_segments(self.weights, region.lattice())
-        ]
+        return self._tag_all([text])[0]
 
     def spans(self, text: str) -> list[tuple[str, int, int, bool]]:
         """All pattern spans, marked as proven, and the tagged ones that overlap none of them."""
-        proven, taken = pattern_spans(text), np.zeros(len(text), dtype=bool)
-        for span in proven:
-            taken[span.start : span.end] = True
-        added = [span for span in self.tag(text) if not taken[span.start : span.end].any()]
-        found = [(*span, True) for span in proven] + [(*span, False) for span in added]
-        return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
+        return _with_proven(text, self.tag(text))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, spans)`` for every row; a span is ``(kind, start, end, proven)``."""
         shared = Shared(docs.sparkSession, lambda: self)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                anchored = pc.match_substring_regex(batch["text"], ANCHOR).to_pylist()
-                found = [
-                    shared.value.spans(text.as_py()) if has_anchor else []
-                    for text, has_anchor in zip(batch["text"], anchored)
-                ]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, _SPANS)})
+            for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
+                cells = chunk["text"].to_pylist()
+                found = list(map(_with_proven, cells, shared.value._tag_all(cells)))
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": pa.array(found, _SPANS)})
 
         span = "struct<kind: string, start: long, end: long, proven: boolean>"
         return texts(docs).mapInArrow(scan, f"doc_id long, spans array<{span}>")
 
+    def _tag_all(self, cells: Sequence[str]) -> list[list[Span]]:
+        tokens, contenders = Tokens(cells), [[] for _ in cells]
+        for starts, length, features in tokens.segments():
+            kept = semi_crf.may_win(self.weights, features, length)
+            for start, rows in zip(starts[kept].tolist(), features.T[kept]):
+                contenders[tokens.owners[start]].append((start, start + length, rows))
+        return [
+            [
+                Span(_LABELS[label], int(tokens.starts[start]), int(tokens.ends[end - 1]))
+                for start, end, label in semi_crf.best_among(self.weights, candidates)
+            ]
+            for candidates in contenders
+        ]
+
 
 def train_tagger(
     examples: DataFrame, epochs: int = 3, rate: float = 0.25, max_examples: int = MAX_EXAMPLES
 ) -> Tagger:
     """Fit to at most ``max_examples`` rows of ``text`` and ``spans (kind, start, end)``.
 
-    A region teaches nothing if one of its spans is not a candidate segment.
+    An example teaches nothing if one of its spans is not a candidate segment.
     """
 
     def learn(weights: np.ndarray, shard: pa.Table) -> None:
-        labelled = [pair for row in shard.to_pylist() for pair in _labelled_lattices(row)]
+        labelled = list(_labelled_lattices(shard))
         for lattice, entities in labelled * _PASSES_PER_EPOCH:
             semi_crf.learn_from(weights, lattice, entities, rate)
 
@@ -94,16 +98,24 @@ def train_tagger(
     return Tagger(train_by_mixing(picked, start, learn, epochs, _SHARD_ROWS))
 
 
-def _labelled_lattices(example: dict) -> Iterator[tuple[list, list]]:
-    spans = [Span(*(span[name] for name in Span._fields)) for span in example["spans"] or ()]
-    for region in regions(example["text"]):
-        starts = {token.start(): place for place, token in enumerate(region.tokens)}
-        ends = {token.end(): place for place, token in enumerate(region.tokens, 1)}
+def _with_proven(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+    proven, taken = pattern_spans(text), np.zeros(len(text), dtype=bool)
+    for span in proven:
+        taken[span.start : span.end] = True
+    added = [span for span in tagged if not taken[span.start : span.end].any()]
+    found = [(*span, True) for span in proven] + [(*span, False) for span in added]
+    return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
+
+
+def _labelled_lattices(examples: pa.Table) -> Iterator[tuple[list, list]]:
+    tokens = Tokens(examples["text"].to_pylist())
+    for lattice, first, spans in zip(tokens.lattices(), tokens.bounds, examples["spans"]):
+        own = slice(first, first + len(lattice))
+        starts = {start: place for place, start in enumerate(tokens.starts[own].tolist())}
+        ends = {end: place for place, end in enumerate(tokens.ends[own].tolist(), 1)}
         entities = [
-            (starts.get(span.start), ends.get(span.end), _LABELS.index(span.kind))
-            for span in spans
-            if span.start < max(ends) and span.end > min(starts)
+            (starts.get(span["start"]), ends.get(span["end"]), _LABELS.index(span["kind"]))
+            for span in spans.as_py() or ()
         ]
-        lattice = list(region.lattice())
         if all(end and start in dict(lattice[end - 1]) for start, end, _ in entities):
             yield lattice, entities

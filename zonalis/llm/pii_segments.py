@@ -1,23 +1,24 @@
-"""The candidate segments of a text, and the features of each as a whole.
+"""The candidate segments of texts, and the features of each as a whole.
 
-Every entity holds or closely follows an anchor: a digit, an at sign in some spelling, a domain, or
-a word that goes with names. Far from all anchors the only possible label is outside, so the text is
-decoded region by region.
+Segments are formed over all tokens, whatever their words. They are bounded in length, lie on one
+line, cut no compound and have no two plain words in a row. All those of one length are handled at
+once, as arrays.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
-import xxhash
 
 from zonalis.llm.pii_patterns import digits_of, is_card, is_ip
 from zonalis.llm.semi_crf import Candidates
+from zonalis.llm.words import offsets_of, scramble
 
 FEATURE_BITS = 16
+# The row of a feature that a segment lacks. It is never trained, so its weights stay zero.
+ABSENT = 0
 # The longest entity, in tokens and in words between white space.
 MAX_ENTITY_TOKENS = 20
 MAX_ENTITY_WORDS = 9
@@ -36,127 +37,220 @@ MONTHS = (
 ).split()
 DOMAINS = "com org net edu gov io uk".split()
 
-# This pattern is valid both for Python and for RE2.
-ANCHOR = (
-    r"[0-9@]|[\[({<] ?(?:at|AT) ?[\])}>]| (?:dot|DOT) |"
-    rf"\.(?:{'|'.join(DOMAINS)})\b|"
-    rf"\b(?:{'|'.join(TITLES + GIVEN_NAMES)}|[Nn]ame|[Cc]ontact|[Ss]igned|[Rr]egards)\b"
-)
-
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_MARGIN = 64
-_CLASSES = (
-    {word: word for word in ("at", "dot")}
-    | dict.fromkeys(DOMAINS, "domain")
-    | dict.fromkeys(map(str.lower, STREETS), "street")
-    | dict.fromkeys(map(str.lower, MONTHS), "month")
-    | dict.fromkeys(map(str.lower, TITLES), "title")
-    | dict.fromkeys(map(str.lower, GIVEN_NAMES), "given")
-)
-
-
-def regions(text: str) -> Iterator[Region]:
-    """The stretches of a text around its anchors; they do not overlap."""
-    start = end = 0
-    for anchor in _ANCHOR.finditer(text):
-        if anchor.start() - _MARGIN > end:
-            if end:
-                yield Region(text, start, end)
-            start = anchor.start() - _MARGIN
-        end = anchor.end() + _MARGIN
-    if end:
-        yield Region(text, start, end)
-
-
-class Region:
-    """The tokens of a stretch of text: runs of letters and digits, and single other marks."""
-
-    def __init__(self, text: str, start: int, end: int) -> None:
-        self.text = text
-        self.tokens = list(_TOKEN.finditer(text, start, end))
-        self._shapes = [_shape(token[0]) for token in self.tokens]
+# The traits of a character, a bit each.
+_ALNUM, _ALPHA, _NO_DIGIT, _NO_ALPHA, _SMALL, _LARGE, _SPACE, _NEWLINE = (1 << n for n in range(8))
+# The shape of a mark is its code point, and those of words come after all code points.
+_LOWER, _UPPER, _CAPITAL, _NUMBER, _MIXED = range(0x110000, 0x110005)
+_AT, _DOT, _DOMAIN, _STREET, _MONTH, _TITLE, _GIVEN = range(0x110005, 0x11000C)
+_CLASSES = {_AT: ["at"], _DOT: ["dot"], _DOMAIN: DOMAINS}
+_CAPITAL_CLASSES = {_STREET: STREETS, _MONTH: MONTHS, _TITLE: TITLES, _GIVEN: GIVEN_NAMES}
+_NO_GAP, _BLANK, _LINE_BREAK = range(3)
+# Cues are the nearest words among the tokens before a segment.
+_CUES, _CUE_TOKENS = 3, 5
+_BASE, _MIXER = 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D
+_SEGMENTS_AT_ONCE = 1 << 14
+
+
+class Tokens:
+    """The tokens of several texts: runs of letters and digits, and single other marks.
+
+    ``owners`` has the text of each token, and ``starts`` and ``ends`` its place in that text.
+    ``bounds`` has the first token of each text.
+    """
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self._texts = texts
+        points = _code_points("\n".join(texts) + "\n")
+        traits, folded = _characters(points)
+        alnum, solid = traits & _ALNUM > 0, traits & _SPACE == 0
+        tied = np.concatenate([[False], alnum[1:] & alnum[:-1], [False]])
+        starts, ends = np.flatnonzero(solid & ~tied[:-1]), np.flatnonzero(solid & ~tied[1:]) + 1
+        offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
+        self.bounds = np.searchsorted(starts, offsets)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        self.starts, self.ends = starts - offsets[self.owners], ends - offsets[self.owners]
+
+        # The traits of all characters of each token, and of the white space after it.
+        held, self._initials = np.bitwise_or.reduceat(traits, starts), points[starts]
+        self._words = _slice_hashes(folded)(starts, ends)
+        self._outlines = _outlines(self._words, self._initials, traits[starts], held)
+        numbers, mixed = self._outlines == _NUMBER, self._outlines == _MIXED
+        sizes = np.minimum(ends - starts, 20)
+        self._shapes = self._outlines | (numbers * sizes + mixed * np.frexp(sizes)[1]) << 21
+
         # The white space before each token, and after the last.
-        between = (text[a.end() : b.start()] for a, b in pairwise(self.tokens))
-        self._gaps = [" ", *("\n" if "\n" in gap else gap and " " for gap in between), " "]
-        anchors = [anchor.start() for anchor in _ANCHOR.finditer(text, start, end)]
-        self._anchors_before = [0, *np.searchsorted(anchors, [t.end() for t in self.tokens])]
-
-    def lattice(self) -> Iterator[Candidates]:
-        """For each token, the candidate segments that end with it."""
-        for end in range(1, len(self.tokens) + 1):
-            yield [(start, self._feature_rows(start, end)) for start in self._starts(end)]
-
-    def _starts(self, end: int) -> Iterator[int]:
-        """A segment lies on one line, cuts no compound and has no two plain words in a row."""
-        if not self.tokens[end - 1][0].isalnum() or self._joins(end):
-            return
-        n_words = 0
-        for start in range(end - 1, max(end - MAX_ENTITY_TOKENS, 0) - 1, -1):
-            first = self.tokens[start][0]
-            lead = 0 if self._shapes[start] == "lower" else 2
-            anchored = self._anchors_before[end] > self._anchors_before[max(start - lead, 0)]
-            if anchored and (first.isalnum() or first in "+(") and not self._joins(start - 1):
-                yield start
-            n_words += self._gaps[start] != ""
-            in_prose = start > 0 and self._is_plain(start - 1) and self._is_plain(start)
-            if in_prose or n_words == MAX_ENTITY_WORDS or self._gaps[start] == "\n":
-                return
-
-    def _is_plain(self, place: int) -> bool:
-        return self._shapes[place].startswith(("lower", "mixed"))
-
-    def _joins(self, place: int) -> bool:
-        """Whether a token is a mark that ties the words on both sides into one."""
-        return (
-            0 < place < len(self.tokens) - 1
-            and self.tokens[place][0] in ".-_@"
-            and self._gaps[place] == self._gaps[place + 1] == ""
-            and (self.tokens[place - 1][0] + self.tokens[place + 1][0]).isalnum()
-        )
-
-    def _feature_rows(self, start: int, end: int) -> np.ndarray:
-        hashes = map(xxhash.xxh32_intdigest, map(str.encode, self._features(start, end)))
-        return np.fromiter({value >> 32 - FEATURE_BITS for value in hashes}, np.intp)
-
-    def _features(self, start: int, end: int) -> Iterator[str]:
-        span = self.text[self.tokens[start].start() : self.tokens[end - 1].end()]
-        digits, shapes = digits_of(span), self._shapes[start:end]
-        spaced = [shapes[0], *map(str.__add__, self._gaps[start + 1 : end], shapes[1:])]
-        form, lettered = "|".join(spaced), any(map(str.isalpha, span))
-        content = f"{min(len(digits), 24)} {lettered}"
-        before = (self._shapes[start - 1] if start else "lower") + self._gaps[start]
-        after = self._gaps[end] + (self._shapes[end] if end < len(self.tokens) else "lower")
-
-        yield "segment"
-        yield f"form {form}"
-        yield f"outline {re.sub('[0-9]', '', form)}"
-        yield f"tokens {len(shapes)}"
-        yield f"digits {content}"
-        yield f"digits from {content} {span[0] if span[0] in '0+(' else ''} {len(shapes) > 1}"
-        if len(digits) >= 13:
-            yield from (f"luhn {is_card(digits)} {view}" for view in ("", lettered, content, form))
-        if sum(shape.startswith("number") for shape in shapes) == 4:
-            yield from (f"octets {is_ip(span)} {view}" for view in ("", lettered, len(shapes)))
-        yield f"mailbox {shapes.count('at') + shapes.count('@')} {'dot' in shapes or '.' in shapes}"
-        yield f"balance {sum(map(span.count, '([{<')) - sum(map(span.count, ')]}>'))}"
-        yield from (f"pair {a}|{b}" for a, b in zip(shapes, spaced[1:]))
-        yield from (f"first {shapes[0]}", f"opens {before}|{shapes[0]}")
-        yield from (f"last {shapes[-1]}", f"closes {shapes[-1]}|{after}")
-        cues = [t[0].lower() for t in self.tokens[max(start - 5, 0) : start] if t[0].isalpha()]
-        for cue in cues[-3:]:
-            yield f"cue {cue} {bool(digits)}"
-        yield f"nearest cue {cues[-1:]} {shapes[0]}"
-
-
-def _shape(token: str) -> str:
-    if not token.isalnum():
-        return token
-    if token.isdigit():
-        return f"number{min(len(token), 20)}"
-    if not token.isalpha():
-        return f"mixed{min(len(token).bit_length(), 5)}"
-    known = _CLASSES.get(token.lower())
-    if known in ("at", "dot", "domain") or (known and token[0].isupper()):
-        return known
-    return "lower" if token[0].islower() else "upper" if token.isupper() else "capital"
+        self._edges = np.zeros(len(starts) + 1, dtype=bool)
+        self._gaps = np.zeros(len(starts) + 1, np.int64)
+        self._gaps[1:] = np.where(held & _NEWLINE, _LINE_BREAK, held & _SPACE > 0)
+        self._edges[self.bounds], self._gaps[self.bounds] = True, _BLANK
+        self._describe_neighbours(held & (_ALPHA | _NO_ALPHA) == _ALPHA)
+
+        # Running totals over the tokens.
+        digits = np.flatnonzero((points >= ord("0")) & (points <= ord("9")))
+        holders = np.searchsorted(starts, digits, "right") - 1
+        self._digits = offsets_of(np.bincount(holders, minlength=len(starts)))
+        self._lettered, self._numbers = offsets_of(held & _ALPHA > 0), offsets_of(numbers)
+        self._ats = offsets_of((self._shapes == _AT) | self._begin_with("@"))
+        self._dots = offsets_of((self._shapes == _DOT) | self._begin_with("."))
+        self._brackets = offsets_of(1 * self._begin_with("([{<") - self._begin_with(")]}>"))
+        self._leads = self._initials * self._begin_with("0+(")
+
+    def segments(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """All candidates in lots: their first tokens, their length, and a column of rows each."""
+        words, gaps = self._outlines >= _LOWER, self._gaps
+        plain = (self._outlines == _LOWER) | (self._outlines == _MIXED)
+        # Marks that tie the words on both sides into one.
+        joins = self._begin_with(".-_@") & (gaps[:-1] == _NO_GAP) & (gaps[1:] == _NO_GAP)
+        joins &= np.roll(words, 1) & np.roll(words, -1)
+        may_end = words & ~np.roll(joins, -1)
+        stops = self._edges | (gaps == _LINE_BREAK) | np.append(plain & np.roll(plain, 1), True)
+        blanks = np.cumsum(gaps != _NO_GAP)
+        growing = np.flatnonzero((words | self._begin_with("+(")) & ~np.roll(joins, 1))
+        for length in range(1, MAX_ENTITY_TOKENS + 1):
+            whole = growing[may_end[growing + length - 1]]
+            for first in range(0, len(whole), _SEGMENTS_AT_ONCE):
+                starts = whole[first : first + _SEGMENTS_AT_ONCE]
+                yield starts, length, np.array(list(self._features(starts, length)))
+            ends = growing + length
+            growing = growing[~stops[ends] & (blanks[ends] - blanks[growing] < MAX_ENTITY_WORDS)]
+
+    def lattices(self) -> list[list[Candidates]]:
+        """For each token of each text, all the candidate segments that end with it."""
+        lattices = [[[] for _ in range(n_tokens)] for n_tokens in np.diff(self.bounds)]
+        for starts, length, features in self.segments():
+            owners = self.owners[starts]
+            places = (starts - self.bounds[owners]).tolist()
+            for owner, start, rows in zip(owners, places, features.T):
+                lattices[owner][start + length - 1].append((start, rows[rows != ABSENT]))
+        return lattices
+
+    def _begin_with(self, characters: str) -> np.ndarray:
+        return np.logical_or.reduce([self._initials == ord(each) for each in characters])
+
+    def _describe_neighbours(self, is_cue: np.ndarray) -> None:
+        shapes, gaps, edges = self._shapes, self._gaps, self._edges
+        spaced = shapes << 2 | gaps[:-1]
+        self._form_of = _slice_hashes(spaced)
+        self._outline_of = _slice_hashes(self._outlines << 2 | gaps[:-1])
+        self._pairs = _rows("pair", np.roll(shapes, 1), spaced)
+        self._before = np.where(edges[:-1], _LOWER, np.roll(shapes, 1)) << 2 | gaps[:-1]
+        self._after = np.where(edges[1:], _LOWER, np.roll(shapes, -1)) << 2 | gaps[1:]
+        seen, cues = offsets_of(is_cue)[:-1], np.append(0, self._words[is_cue])
+        reach = np.maximum(np.arange(len(shapes)) - _CUE_TOKENS, self.bounds[self.owners])
+        in_reach = seen - seen[reach]
+        self._cues = [cues[(seen - back) * (back < in_reach)] for back in range(_CUES)]
+
+    def _features(self, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        ends, lasts = starts + length, starts + length - 1
+
+        def within(totals: np.ndarray) -> np.ndarray:
+            return totals[ends] - totals[starts]
+
+        first, last = self._shapes[starts], self._shapes[lasts]
+        digits, lettered = within(self._digits), within(self._lettered) > 0
+        content = 2 * np.minimum(digits, 24) + lettered
+        form = self._form_of(starts + 1, ends) * _BASE + first
+
+        yield _rows("segment", np.zeros_like(starts))
+        yield _rows("form", form)
+        yield _rows("outline", self._outlines[starts], self._outline_of(starts + 1, ends))
+        yield _rows("tokens", ends - starts)
+        yield _rows("digits", content)
+        yield _rows("digits from", content, self._leads[starts], length > 1)
+        if (long := digits >= 13).any():
+            valid = self._passing(lambda span: is_card(digits_of(span)), starts, lasts, long)
+            for n, view in enumerate([0, lettered, content, form]):
+                yield _rows(f"luhn {n}", valid, view) * long
+        if (quads := within(self._numbers) == 4).any():
+            valid = self._passing(is_ip, starts, lasts, quads)
+            for n, view in enumerate([0, lettered, length]):
+                yield _rows(f"octets {n}", valid, view) * quads
+        yield _rows("mailbox", within(self._ats), within(self._dots) > 0)
+        yield _rows("balance", within(self._brackets))
+        pairs = np.sort(self._pairs[starts[:, None] + np.arange(1, length)])
+        pairs[:, 1:][pairs[:, 1:] == pairs[:, :-1]] = ABSENT
+        yield from pairs.T
+        yield from (_rows("first", first), _rows("opens", self._before[starts], first))
+        yield from (_rows("last", last), _rows("closes", last, self._after[lasts]))
+        cues = [each[starts] for each in self._cues]
+        for n, cue in enumerate(cues):
+            is_new = np.logical_and.reduce([cue != other for other in (0, *cues[:n])])
+            yield _rows("cue", cue, digits > 0) * is_new
+        yield _rows("nearest cue", cues[0], first)
+
+    def _passing(
+        self, check: Callable[[str], bool], starts: np.ndarray, lasts: np.ndarray, asked: np.ndarray
+    ) -> np.ndarray:
+        """One for each of the ``asked`` segments whose text passes ``check``, else zero."""
+        passing, starts, lasts = np.zeros_like(starts), starts[asked], lasts[asked]
+        places = zip(self.owners[starts], self.starts[starts], self.ends[lasts])
+        passing[asked] = [check(self._texts[owner][start:end]) for owner, start, end in places]
+        return passing
+
+
+def _rows(name: str, first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
+    """The row in the weight matrix of a feature with the given values; never ``ABSENT``."""
+    hashes = (first + (crc32(name.encode()) << 30)) * _MIXER
+    for values in others:
+        hashes += values
+        hashes *= _MIXER
+    return np.maximum((hashes.view(np.uint64) >> 64 - FEATURE_BITS).view(np.int64), ABSENT + 1)
+
+
+def _slice_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes slices of ``values`` as polynomials, each in constant time."""
+    sums = offsets_of(values * _powers(_BASE, len(values)))
+    inverses = _powers(pow(_BASE, -1, 1 << 64), len(sums))
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base``, modulo ``2 ** 64``."""
+    fine, coarse = np.arange(512, dtype=np.uint64), np.arange(0, count, 512, dtype=np.uint64)
+    return np.outer(base**coarse, base**fine).ravel()[:count].view(np.int64)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+
+
+def _characters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The traits of each character, and a hash of its lower case."""
+    counts = np.bincount(points)
+    traits, folded = np.zeros(len(counts), np.uint8), np.zeros(len(counts), np.uint64)
+    present = np.flatnonzero(counts)
+    traits[present] = [_traits(chr(point)) for point in present]
+    folded[present] = scramble(np.array([ord(chr(p).lower()[0]) for p in present], np.uint64))
+    return traits[points], folded.view(np.int64)[points]
+
+
+def _traits(character: str) -> int:
+    if not character.isalnum():
+        return _SPACE * character.isspace() | _NEWLINE * (character == "\n")
+    kind = (_ALPHA if character.isalpha() else _NO_ALPHA) | _NO_DIGIT * (not character.isdigit())
+    return _ALNUM | kind | _SMALL * character.islower() | _LARGE * character.isupper()
+
+
+def _outlines(
+    words: np.ndarray, initials: np.ndarray, leading: np.ndarray, held: np.ndarray
+) -> np.ndarray:
+    """Each token's shape but for its size, from the traits of its first and of all characters."""
+    cases = [
+        (held & _ALNUM == 0, initials),
+        (held & _NO_DIGIT == 0, _NUMBER),
+        (held & _NO_ALPHA > 0, _MIXED),
+        (leading & _SMALL > 0, _LOWER),
+        (held & (_SMALL | _LARGE) == _LARGE, _UPPER),
+    ]
+    outlines = np.select(*zip(*cases), _CAPITAL)
+    for shape, members in _CLASSES.items():
+        outlines[np.isin(words, _word_hashes(members))] = shape
+    capitals = np.flatnonzero(leading & _LARGE)
+    for shape, members in _CAPITAL_CLASSES.items():
+        outlines[capitals[np.isin(words[capitals], _word_hashes(members))]] = shape
+    return outlines
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    bounds = offsets_of(np.array([len(word) for word in words]))
+    return _slice_hashes(_characters(_code_points("".join(words)))[1])(bounds[:-1], bounds[1:])

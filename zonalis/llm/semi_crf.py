@@ -7,16 +7,21 @@ features. The last rows of the weight matrix score the change from one label to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 
 OUTSIDE = 0
+# Sums of weights may be off by their rounding, which must not rule a segment out.
+_ROUNDING = 1e-3
 
 # The segments that end with one token, each as its first token and its rows in the weight matrix.
 Candidates = Sequence[tuple[int, np.ndarray]]
 # First token, token after the last, and label.
 Segment = tuple[int, int, int]
+# First token, token after the last, and rows in the weight matrix.
+Candidate = tuple[int, int, np.ndarray]
 
 
 def best_segments(weights: np.ndarray, lattice: Iterable[Candidates]) -> list[Segment]:
@@ -45,6 +50,32 @@ def best_segments(weights: np.ndarray, lattice: Iterable[Candidates]) -> list[Se
     return found[::-1]
 
 
+def may_win(weights: np.ndarray, features: np.ndarray, length: int) -> np.ndarray:
+    """Which segments of one length, given as a column of rows each, a best labelling may hold.
+
+    Any other one scores less than its tokens would outside, whatever its label and its neighbours.
+    """
+    moves = weights[-weights.shape[1] :]
+    entering = (moves - moves[:, [OUTSIDE]]).max(axis=0)
+    leaving = (moves - moves[OUTSIDE]).max(axis=1)
+    needed = (length - 1) * moves[OUTSIDE, OUTSIDE] - entering - leaving - _ROUNDING
+    needed[OUTSIDE] = np.inf
+    scores = np.zeros((features.shape[1], len(moves)), weights.dtype)
+    for rows in features:
+        scores += weights.take(rows, axis=0)
+    return np.unique(np.flatnonzero(scores >= needed) // len(moves))
+
+
+def best_among(weights: np.ndarray, candidates: Iterable[Candidate]) -> Iterator[Segment]:
+    """Like :func:`best_segments`, for candidates that cover few of the tokens.
+
+    A token that none covers is outside, so the stretches between such tokens are independent.
+    """
+    for first, lattice in _stretches(candidates):
+        for start, end, label in best_segments(weights, lattice):
+            yield first + start, first + end, label
+
+
 def learn_from(
     weights: np.ndarray, lattice: Sequence[Candidates], entities: Sequence[Segment], rate: float
 ) -> None:
@@ -80,6 +111,18 @@ def learn_from(
         token, label = end, following
 
 
+def _stretches(candidates: Iterable[Candidate]) -> Iterator[tuple[int, list[Candidates]]]:
+    """The first token and the lattice of each run of tokens that candidates cover."""
+    first, lattice = 0, []
+    for start, end, rows in sorted(candidates, key=itemgetter(0)):
+        if start > first + len(lattice):
+            yield first, lattice
+            first, lattice = start, []
+        lattice += [[] for _ in range(end - first - len(lattice))]
+        lattice[end - first - 1].insert(0, (start - first, rows))
+    yield first, lattice
+
+
 def _scored_arcs(weights: np.ndarray, lattice: Sequence[Candidates]) -> list[list[tuple]]:
     """For each boundary: the outside token and then the candidates that end there, with scores."""
     is_outside = np.arange(weights.shape[1]) == OUTSIDE
