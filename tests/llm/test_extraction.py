@@ -95,15 +95,28 @@ def test_an_article_loses_only_what_most_pages_repeat(spark):
     assert plan.count("MapInArrow _parse") == 1
 
 
-def test_unique_adverts_and_comments_in_other_frames_go(spark):
+def test_an_article_in_differently_named_sections_stays_whole(spark):
+    parts = {name: prose(seed, 30) for seed, name in enumerate(["intro", "methods", "results"])}
+    body = "".join(f"<section id={name}><p>{text}</section>" for name, text in parts.items())
+    layouts = ["<main><h1>T</h1>{}</main><div>outside</div>", "<div><h1>T</h1>{}", "<h1>T</h1>{}"]
+    rows = [(n, f"//{n}.example", layout.format(body)) for n, layout in enumerate(layouts)]
+    result = extract_main_text(pages(spark, rows))
+    assert tuples(result, "text") == [("\n\n".join(["T", *parts.values()]),)] * 3
+
+
+def test_unique_adverts_and_comments_go_only_if_the_markup_sets_them_apart(spark):
     title, first, second, advert, comment = (prose(seed, 20) for seed in range(5))
     html = (
         f"<div class=a>{advert}</div><div class=b><h1>{title}</h1></div>"
         f"<div class=c><p>{first}</div><div class=c><p>{second}</div><div class=d><p>{comment}"
     )
     wrapped = "<form><article><h1>T</h1>a</article>b</form>"
-    result = extract_main_text(pages(spark, [(1, "//a.example", html), (2, None, wrapped)]))
-    expected = [(1, f"{title}\n\n{first}\n\n{second}"), (2, "T\n\na")]
+    named = html.replace("class=a", "class=advert").replace("class=d", "class=comments")
+    outside = html.replace("<div class=b", "<main><div").replace("<div class=d", "</main><div")
+    rows = [(n, f"//{n}.example", page) for n, page in enumerate([named, outside, html])]
+    result = extract_main_text(pages(spark, [*rows, (3, None, wrapped)]))
+    text = f"{title}\n\n{first}\n\n{second}"
+    expected = [(0, text), (1, text), (2, f"{advert}\n\n{text}\n\n{comment}"), (3, "T\n\na")]
     assert tuples(result, "page_id", "text") == expected
 
 

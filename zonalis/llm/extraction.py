@@ -16,7 +16,6 @@ empty is a copy of others, and keeps its text.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -117,7 +116,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = []
         for html in batch["html"]:
             blocks = text_blocks(html.as_py())
-            lines = (f"{b.zone}{b.is_title:d}{b.frame:08x}{b.text}\n" for b in blocks)
+            lines = (f"{b.zone}{b.is_title:d}{b.text}\n" for b in blocks)
             packed.append(compressor.compress("".join(lines).encode()))
         table = pa.table(batch.drop_columns("html"))
         table = table.append_column("blocks", pa.array(packed, pa.binary()))
@@ -129,7 +128,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack(shard: pa.Table) -> list[list[Block]]:
     texts = (zstandard.decompress(cell).decode() for cell in shard["blocks"].to_pylist())
     return [
-        [Block(line[10:], int(line[0]), line[1] == "1", int(line[2:10], 16)) for line in lines]
+        [Block(line[2:], int(line[0]), line[1] == "1") for line in lines]
         for lines in (text.split("\n")[:-1] for text in texts)
     ]
 
@@ -190,23 +189,13 @@ def _without_repeats(blocks: list[Block], masks: Iterator[tuple]) -> list[Block]
 
 
 def _article(blocks: list[Block]) -> list[Block]:
-    """Narrow a page's unique text to its article, as far as the markup or the layout shows one."""
+    """Narrow a page's unique text to its article, as far as the markup declares one."""
     for zone in (MAIN, ARTICLE):
         inside = [block for block in blocks if block.zone >= zone]
         has_title = any(block.is_title for block in inside)
         if has_title or 4 * _length(inside) >= _length(blocks):
             blocks = [b for b in blocks if b.zone >= zone or (b.is_title and not has_title)]
-            if zone == ARTICLE:
-                return blocks
-
-    # The body is the first frame with a quarter of the text; comments and teasers come in others.
-    lengths, total = Counter(), _length(blocks)
-    for block in blocks:
-        lengths[block.frame] += 0 if block.is_title else len(block.text)
-    title = next((place for place, block in enumerate(blocks) if block.is_title), None)
-    body = next((b.frame for b in blocks[title:] if 4 * lengths[b.frame] >= total), None)
-    places = [place for place, block in enumerate(blocks) if block.frame == body or place == title]
-    return blocks if body is None else blocks[places[0] : places[-1] + 1]
+    return blocks
 
 
 def _length(blocks: list[Block]) -> int:

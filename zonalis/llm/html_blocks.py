@@ -10,7 +10,6 @@ import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
-from zlib import crc32
 
 # Where a block lies: anywhere, within the page's main element, or within an article.
 UNMARKED, MAIN, ARTICLE = range(3)
@@ -46,20 +45,15 @@ _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 # Elements that the start of a sibling closes.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _SIBLINGS |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "p": BLOCK_TAGS}
-_LAYOUT = ("div", "section", "td", "main", "article")
 _MAX_LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
-    """A block's text with single spaces, where it lies, and whether it is a top heading.
-
-    ``frame`` is a hash of the tags and classes of the layout elements around it.
-    """
+    """A block's text with single spaces, where it lies, and whether it is a top heading."""
 
     text: str
     zone: int
     is_title: bool
-    frame: int
 
 
 class _Element(NamedTuple):
@@ -69,7 +63,6 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_header: bool = False
     in_furniture: bool = False
-    frame: int = 0
     position: int = -1
 
 
@@ -140,7 +133,7 @@ class _Page:
         is_prose = here.block in ("h1", "h2", "h3", "h4", "h5", "h6", "p") and here.zone == ARTICLE
         is_menu = self._linked > _MAX_LINK_SHARE * len(text.replace(" | ", "")) and not is_prose
         if text and not is_menu and (not here.in_header or (here.zone and here.block == "h1")):
-            self.blocks.append(Block(text, here.zone, here.block == "h1", here.frame))
+            self.blocks.append(Block(text, here.zone, here.block == "h1"))
         self._pieces, self._linked = [], 0
 
 
@@ -164,7 +157,6 @@ def _child(parent: _Element, tag: str, attributes: str, position: int) -> _Eleme
         parent.in_link or (tag == "a" and "href" in attributes.lower()),
         is_header or (parent.in_header and not zone),
         furniture or parent.in_furniture,
-        crc32(f"{tag}{sorted(words)}".encode(), parent.frame) if tag in _LAYOUT else parent.frame,
         position,
     )
 
