@@ -16,7 +16,7 @@ from pytest import approx
 from tests.llm.texts import ascii_lower, documents, in_order, odd_rows, prose, words
 from tests.rows import tuples
 from zonalis.llm import elias_fano, gram_keys, parcels
-from zonalis.llm.language_model import DISCOUNTS, load_language_model, train_language_model
+from zonalis.llm.language_model import load_language_model, train_language_model
 from zonalis.llm.ngram_trie import WORD_BITS, NgramTrie, build_trie
 
 
@@ -41,7 +41,15 @@ class PlainModel:
             for a, b, word in self.trigrams(text):
                 self.after[b,][word] += word not in self.after[a, b]
                 self.after[a, b][word] += 1
-        self.context = cache(self.context)
+        self.context, self.discounts = cache(self.context), cache(self.discounts)
+
+    def discounts(self, width):
+        seen = (after for context, after in self.after.items() if len(context) == width)
+        n = Counter(count for after in seen for count in after.values())
+        if not all(n[k] for k in (1, 2, 3, 4)):
+            return 0.5, 1, 1.5
+        found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+        return found if min(found) > 0 else (0.5, 1, 1.5)
 
     def trigrams(self, text):
         own = tokens(text)
@@ -52,7 +60,7 @@ class PlainModel:
         return (max(self.counts[word] - 0.75, 0) + floor) / (self.total + 1)
 
     def context(self, context):
-        seen, discounts = self.after[context], DISCOUNTS[len(context) + 1]
+        seen, discounts = self.after[context], self.discounts(len(context))
         total = seen.total()
         shares = {word: (n - discounts[min(n, 3) - 1]) / total for word, n in seen.items()}
         return shares, 1 - sum(shares.values())
@@ -113,6 +121,21 @@ def test_a_word_that_is_not_broadcast_is_likelier_in_its_own_context(spark, fold
     assert seen > swapped + 0.5
 
 
+def test_a_trigram_seen_once_is_likelier_than_an_unseen_one(spark, folder):
+    model = train_language_model(documents(spark, [(1, "a b c"), (2, "x b y")]), folder)
+    scored = model.score(documents(spark, [(1, "a b c"), (2, "a b y")]))
+    (_, seen), (_, unseen) = tuples(scored, "doc_id", "score")
+    assert seen > unseen + 0.3
+
+
+def test_discounts_follow_the_counts_of_counts_of_all_shards(spark, folder):
+    texts = [" ".join(map(str, row)) for row in np.random.default_rng(0).zipf(1.5, (100, 30))]
+    plain, docs = PlainModel(texts), documents(spark, list(enumerate(texts)))
+    assert 0.5 < plain.discounts(1)[0] < plain.discounts(2)[0] < 1
+    found = tuples(train_language_model(docs, folder, 20, 500).score(docs), "doc_id", "score")
+    assert [score for _, score in found] == approx([plain.row(text)[3] for text in texts])
+
+
 def test_rows_are_sorted_even_if_their_words_outnumber_the_short_ids():
     codes = [1, 2, gram_keys.WORD_MASK - 1, 2**40, 2**62, -(2**50), -1]
     grams = np.random.default_rng(0).choice(codes, (500, 3))

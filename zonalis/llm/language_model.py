@@ -1,8 +1,9 @@
 """An interpolated Kneser-Ney trigram model, kept in sharded Elias-Fano tries.
 
-All n-grams of the training texts are counted. The model grows with them, so it is never broadcast:
+All n-grams of the training texts are stored. The model grows with them, so it is never broadcast:
 it lies in files of bounded size, one per shard of contexts, and the n-grams to be scored travel to
 the task that maps their file. The contexts of a frequent word are spread over many shards.
+The discounts of each order are estimated from its counts of counts over all shards.
 
 Every word stands in n-grams as itself. At most ``max_words`` frequent ones have short ids, and only
 that table is broadcast. The others travel as their hashes, get ids within each trie, and find their
@@ -19,6 +20,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -34,6 +36,7 @@ from zonalis.llm.parcels import (
     PARCELS,
     Pairs,
     bundles,
+    contents,
     deliver,
     evened_out,
     post,
@@ -44,13 +47,12 @@ from zonalis.llm.shared import Shared
 from zonalis.llm.vocabulary import RARE, START, Vocabulary, count_tokens, tokens_of
 from zonalis.llm.words import binary_cells, chunks, flat_bytes, offsets_of, run_starts, scramble
 from zonalis.scale.joins import join_splittable
-from zonalis.scale.scratch import materialize
+from zonalis.scale.scratch import WorkingCopy, materialize
 
 MAX_WORDS = 1 << 20
 SHARD_TOKENS = 1 << 21
-# What a count of one, two, or more gives to the order below. A trigram that was seen once gives all
-# it has, and so needs no entry.
-DISCOUNTS = {3: (1.0, 1.6, 2.0), 2: (0.9, 1.5, 2.0)}
+# What a count of one, two, or more gives to the order below, if the texts allow no estimate.
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The pseudo-count of the additive unigram model that scores are set against.
 BASELINE_COUNT = 0.1
 
@@ -58,6 +60,12 @@ BASELINE_COUNT = 0.1
 _SETTINGS = "settings.json"
 # A shard that receives several times the usual three bytes a token has a hot context.
 _TASK_BYTES_PER_TOKEN = 16
+# A row holds the counts of a whole shard, so Parquet must not buffer many of them.
+_ROW_BY_ROW = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": "1",
+}
 _ROWS_PER_ADDRESS = 1 << 12
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _ID_BYTES_AT_ONCE = 4 << 20
@@ -91,17 +99,15 @@ class Shards:
         """The first shard of the previous word; the vocabulary bounds its successors."""
         return self._at(grams[:, 0], np.uint64(0))
 
-    def write(self, order: int, shard: int, grams: np.ndarray, counts: np.ndarray) -> None:
+    def write(self, order: int, shard: int, counted: Pairs, discounts: tuple[float, ...]) -> None:
         """Smooth the counts of a shard and store them."""
+        grams, counts = counted
         firsts = key_starts(grams[:, :-1])
-        left = counts - np.array(DISCOUNTS[order])[np.minimum(counts, 3) - 1]
-        if not left.any():
-            return
+        left = counts - np.array(discounts)[np.minimum(counts, 3) - 1]
         totals, kept = np.add.reduceat(counts, firsts), np.add.reduceat(left, firsts)
         shares = left / np.repeat(totals, np.diff(firsts, append=len(grams)))
-        backoffs = (1 - kept / totals)[kept > 0]
         with self.folder.create(f"{order}-grams-{shard}.trie") as stream:
-            stream.write(build_trie(order, grams[left > 0], shares[left > 0], backoffs))
+            stream.write(build_trie(order, grams, shares, 1 - kept / totals))
 
     def interpolate(
         self, order: int, shard: int, grams: np.ndarray, lower: np.ndarray
@@ -251,23 +257,16 @@ def train_language_model(
             grams, n = sum_neighbours(grams, np.ones(len(grams), np.int64))
             yield post(shards.value.of_trigrams(grams), grams, n)
 
-    def store_trigrams(shard: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
-        grams, n = sum_by_key(parcels)
-        shards.value.write(3, shard, grams, n)
-        # A bigram counts once for each different word before it.
-        bigrams, continuations = sum_by_key([(_bigrams(grams), np.ones_like(n))])
-        yield post(shards.value.of_bigrams(bigrams), bigrams, continuations)
-
-    def store_bigrams(shard: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
-        shards.value.write(2, shard, *sum_by_key(parcels))
-        yield from ()
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (grams, n) in chain.from_iterable(map(contents, batches)):
+            # A bigram counts once for each different word before it.
+            bigrams, continuations = sum_by_key([(_bigrams(grams), np.ones_like(n))])
+            yield post(shards.value.of_bigrams(bigrams), bigrams, continuations)
 
     task_bytes = _TASK_BYTES_PER_TOKEN * shard_tokens
-    with (
-        evened_out(rows.mapInArrow(count, PARCELS), task_bytes) as trigrams,
-        evened_out(deliver(trigrams, store_trigrams, PARCELS), task_bytes) as bigrams,
-    ):
-        deliver(bigrams, store_bigrams, PARCELS).write.format("noop").mode("append").save()
+    with WorkingCopy(spark) as totals:
+        trigrams = _store_order(3, rows.mapInArrow(count, PARCELS), shards, totals, task_bytes)
+        _store_order(2, trigrams.mapInArrow(shorten, PARCELS), shards, totals, task_bytes)
     with layout.folder.create(_SETTINGS) as stream:
         stream.write(json.dumps([max_words, layout.shard_tokens]).encode())
     return LanguageModel(shards, counts)
@@ -282,6 +281,42 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(Shared(spark, lambda: shards), counts)
 
 
+def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
+    """Chen and Goodman's three discounts, from the numbers of n-grams seen one to four times."""
+    if not (n1 and n2 and n3 and n4):
+        return FALLBACK_DISCOUNTS
+    y = n1 / (n1 + 2 * n2)
+    discounts = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
+    return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
+
+
+def _store_order(
+    order: int, counts: DataFrame, shards: Shared, totals: WorkingCopy, task_bytes: int
+) -> DataFrame:
+    """Write the tries of one order; its summed counts are kept in ``totals`` and returned."""
+    names = ["n1", "n2", "n3", "n4"]
+
+    def add_up(shard: int, parcels: Iterator[Pairs]) -> Iterator[pa.RecordBatch]:
+        grams, n = sum_by_key(parcels)
+        summed = post(np.full(len(n), shard), grams, n)
+        for times, name in enumerate(names, 1):
+            summed = summed.append_column(name, pa.array([np.count_nonzero(n == times)]))
+        yield summed
+
+    with evened_out(counts, task_bytes) as even:
+        schema = ", ".join([PARCELS, *(f"{name} long" for name in names)])
+        summed = totals.store(deliver(even, add_up, schema), _ROW_BY_ROW)
+    discounts = estimate_discounts(*summed.select(*map(F.sum, names)).first())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, counted in chain.from_iterable(map(contents, batches)):
+            shards.value.write(order, shard, counted, discounts)
+        yield from ()
+
+    summed.mapInArrow(write, PARCELS).write.format("noop").mode("append").save()
+    return summed
+
+
 def _trigrams(ids: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each token as the path: previous word, the word before that, the token itself."""
     codes = ids.astype(np.int64)

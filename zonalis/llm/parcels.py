@@ -80,6 +80,12 @@ def evened_out(counts: DataFrame, max_task_bytes: int) -> Iterator[DataFrame]:
         yield reduce(DataFrame.unionByName, light, stored)
 
 
+def contents(parcels: pa.RecordBatch) -> Iterator[tuple[int, Pairs]]:
+    """The address and the pairs of each parcel in a batch."""
+    for address, parcel in zip(parcels["address"].to_pylist(), parcels["parcel"]):
+        yield address, _unpack(parcel.as_py())
+
+
 def _open(dealt: DataFrame, handle: Handler, schema: str) -> DataFrame:
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
