@@ -141,3 +141,37 @@ def test_empty_tables_leak_nothing(spark, no_docs):
     assert flag_contaminated(no_docs, benchmark(spark, [(1, ITEMS[0])])).collect() == []
     flags = flag_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark(spark, []))
     assert tuples(flags) == [(1, False, None, 0)]
+
+
+def test_rows_that_are_read_once_shape_the_space_as_in_an_exact_svd(spark):
+    heavy = [prose(seed % 12, 25) + " " + prose(seed, 5) for seed in range(200)]
+    light = [heavy[seed % 3] for seed in range(150)]
+    rows, bulk = (
+        documents(spark, list(enumerate(texts))).selectExpr("text", "1d AS weight")
+        for texts in (heavy, light)
+    )
+    terms = latent.Passages.cut(pa.array(heavy + light)).terms
+    vocabulary, idf = np.unique(terms)[:-1], latent.inverse_frequencies(rows.union(bulk))
+    counts = (terms[:, :, None] == vocabulary).sum(axis=1)
+    lengths = np.linalg.norm(idf[terms], axis=1, keepdims=True)
+    exact = np.linalg.svd(counts * idf[vocabulary] / lengths, compute_uv=False)[:10]
+    space = latent.fit_latent_space(rows, vocabulary, idf, rank=10, bulk=bulk)
+    assert np.linalg.norm(space.embed(terms) / lengths, axis=0) == approx(exact, rel=1e-2)
+
+
+def fitted_texts(spark, monkeypatch, operator) -> int:
+    """How many of 2,500 different documents enter the fit of the latent space."""
+    multiply, seen = latent._gram_product, set()
+
+    def recording(rows, space, idf):
+        seen.update(text for text, in tuples(rows, "text"))
+        return multiply(rows, space, idf)
+
+    monkeypatch.setattr(latent, "_gram_product", recording)
+    texts = [f"{prose(number % 10, 8)} {number}" for number in range(2500)]
+    operator(documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(ITEMS[:5])))
+    return len(seen.intersection(texts))
+
+
+def test_flags_come_from_a_space_fitted_to_every_document(spark, monkeypatch):
+    assert fitted_texts(spark, monkeypatch, flag_contaminated) == 2500

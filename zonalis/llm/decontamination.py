@@ -6,9 +6,9 @@ weighted by their IDF, covers most of the item's passage, half of its wider cont
 that context while the document also gives the item's answer. So is a quotation of ``quote_words``
 words in a row, however long the item. The items' passages overlap, so that no cut hides one.
 
-Term frequencies and the search cover the whole corpus. The space is fitted to the benchmark and to
-about ``sample_docs`` documents. The benchmark is indexed in blocks that exceed ``block_bytes`` by one
-item at most. One pass over the corpus searches ``blocks_per_pass`` of them, and shuffles no text.
+Term frequencies, the fit of the space and the search all cover the whole corpus, and shuffle no
+text. The benchmark is indexed in blocks that exceed ``block_bytes`` by one item at most. Each block
+takes one pass over the corpus to fit its space, and one more searches ``blocks_per_pass`` of them.
 
 Null and wordless documents are clean. Items of fewer than ``min_item_words`` words prove nothing
 and are ignored. Repeated rows get the same verdict, and ties go to the lowest ``item_id``.
@@ -52,6 +52,8 @@ _LEAKS = (
 _EVIDENCE = np.dtype([("cosine", "f8"), ("overlap", "f8"), ("has_answer", "?")])
 _CONTEXT_WORDS = 2 * PASSAGE_WORDS
 _WINDOWS_AT_ONCE = 128
+# Each task of a fit sends a matrix of several megabytes, however little text it streams through.
+_FIT_BYTES_PER_TASK = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,6 @@ class Search:
     """The settings of the search. Overlaps are shares of an item's IDF weight."""
 
     rank: int = 256
-    sample_docs: int = 1_000
     block_bytes: int = 1 << 19
     blocks_per_pass: int = 4
     min_item_words: int = 5
@@ -81,11 +82,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """
     corpus = texts(docs)
     idf = inverse_frequencies(corpus)
-    n_lots = ceil(max(corpus.count(), 1) / search.sample_docs)
-    drawn = corpus.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_lots)) == 0)
-    sample = materialize(drawn.select("text").distinct())
-
-    indexes = (_index_block(block, sample, idf, search) for block in _blocks(benchmark, search))
+    n_bytes = _text_bytes(corpus)
+    blocks = _blocks(benchmark, search)
+    indexes = (_index_block(block, corpus, n_bytes, idf, search) for block in blocks)
     found = [_search(docs, some) for some in batched(indexes, search.blocks_per_pass)]
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAKS)])
 
@@ -240,15 +239,17 @@ def _text_bytes(rows: DataFrame) -> int:
 
 
 def _index_block(
-    block: pa.Table, sample: DataFrame, idf: np.ndarray, search: Search
+    block: pa.Table, corpus: DataFrame, corpus_bytes: int, idf: np.ndarray, search: Search
 ) -> BenchmarkIndex:
-    """Fit a space over the block's vocabulary, in which the block outweighs the sample."""
+    """Fit a space over the block's vocabulary, in which the block outweighs the corpus."""
     item_ids, cells, answers = (column.combine_chunks() for column in block.columns)
-    items = Passages.cut(cells).with_seams()
-    weight = 1 + _text_bytes(sample) / len(items.words.data)
-    ours = sample.sparkSession.createDataFrame(block.select(["text"])).coalesce(1)
-    rows = ours.withColumn("weight", F.lit(weight)).union(sample.withColumn("weight", F.lit(1.0)))
-    space = fit_latent_space(rows, np.unique(buckets_of(items.words.hashes)), idf, search.rank)
+    items, spark = Passages.cut(cells).with_seams(), corpus.sparkSession
+    weight = F.lit(1 + corpus_bytes / len(items.words.data))
+    ours = spark.createDataFrame(block.select(["text"])).coalesce(1).withColumn("weight", weight)
+    n_tasks = max(spark.sparkContext.defaultParallelism, ceil(corpus_bytes / _FIT_BYTES_PER_TASK))
+    theirs = corpus.select("text", F.lit(1.0).alias("weight")).coalesce(n_tasks)
+    vocabulary = np.unique(buckets_of(items.words.hashes))
+    space = fit_latent_space(ours, vocabulary, idf, search.rank, bulk=theirs)
     vectors = space.embed(items.terms)
     return BenchmarkIndex(item_ids, items, plain_words(answers), idf, space, vectors, search)
 

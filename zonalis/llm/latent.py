@@ -23,7 +23,10 @@ TERM_BITS = 18
 PAD = 1 << TERM_BITS
 _PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _ROWS_AT_ONCE = 64
+# Passages that are multiplied as one dense matrix; with more, it holds little but zeros.
+_DENSE_ROWS = 16
 _TERMS_PER_PART = 1_024
+_SHIFT = 1e-5
 _PARTS = "first long, cells binary"
 
 
@@ -119,6 +122,7 @@ def fit_latent_space(
     rank: int,
     oversampling: int = 16,
     power_steps: int = 1,
+    bulk: DataFrame | None = None,
 ) -> LatentSpace:
     """The leading right singular vectors of the TF-IDF passages of ``rows (text, weight)``.
 
@@ -126,6 +130,10 @@ def fit_latent_space(
     squared length ``weight``. As in Halko, Martinsson and Tropp, "Finding Structure with
     Randomness" (2011), a random subspace is refined by products with ``A'A``. Tasks form those
     from their own rows, and only a thin matrix is collected and factored.
+
+    ``bulk`` holds further rows of ``A``, which together weigh less than ``rows``. They are all read
+    once, in the last product, and the space is that of the Nyström approximation of the whole
+    ``A'A`` (section 5.4 there), which turns the subspace towards them without another pass.
     """
     places = np.full(PAD + 1, len(vocabulary), dtype=np.int32)
     places[vocabulary] = np.arange(len(vocabulary))
@@ -138,8 +146,13 @@ def fit_latent_space(
     for _ in range(power_steps + 2):
         basis = np.linalg.qr(product).Q
         product = idf[vocabulary, None] * _gram_product(rows, space(basis), idf)[:-1]
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors
-    return space(basis @ rotation[:, ::-1][:, :rank])
+    if bulk is not None:
+        product += idf[vocabulary, None] * _gram_product(bulk, space(basis), idf)[:-1]
+    # Adding a multiple of the identity moves no eigenvector, and keeps a low rank factorable.
+    product += _SHIFT * (np.linalg.norm(product) or 1) * basis
+    energies, rotation = np.linalg.eigh(basis.T @ product)
+    factor = product @ rotation / np.sqrt(energies)
+    return space(np.linalg.svd(factor, full_matrices=False).U[:, :rank])
 
 
 def _gram_product(rows: DataFrame, space: LatentSpace, idf: np.ndarray) -> np.ndarray:
@@ -152,12 +165,7 @@ def _gram_product(rows: DataFrame, space: LatentSpace, idf: np.ndarray) -> np.nd
         for chunk in chunks(batches):
             passages = Passages.cut(chunk["text"])
             scale = chunk["weight"].to_numpy()[passages.owners] / (idf[passages.terms] ** 2).sum(1)
-            for first in range(0, len(scale), _ROWS_AT_ONCE):
-                some = slice(first, first + _ROWS_AT_ONCE)
-                terms, columns = np.unique(space.rows[passages.terms[some]], return_inverse=True)
-                counts = np.zeros((len(columns), len(terms)))
-                np.add.at(counts, (np.arange(len(columns))[:, None], columns), 1)
-                product[terms] += counts.T @ (counts @ space.vectors[terms] * scale[some, None])
+            product += _scaled_sums(space, passages.terms, scale.astype(np.float32))
         yield from _in_parts(product)
 
     total = _add_up(rows.mapInArrow(multiply, _PARTS), space.vectors.shape)
@@ -165,6 +173,19 @@ def _gram_product(rows: DataFrame, space: LatentSpace, idf: np.ndarray) -> np.nd
     return total
 
 
+def _scaled_sums(space: LatentSpace, terms: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """What some passages add to :func:`_gram_product`."""
+    rows, sums = space.rows[terms], np.zeros_like(space.vectors)
+    for first in range(0, len(rows), _DENSE_ROWS):
+        some = slice(first, first + _DENSE_ROWS)
+        present, columns = np.unique(rows[some], return_inverse=True)
+        cells = columns + len(present) * np.arange(len(columns))[:, None]
+        counts = np.bincount(cells.ravel(), minlength=len(columns) * len(present))
+        counts = counts.reshape(len(columns), -1).astype(np.float32)
+        sums[present] += counts.T @ (counts @ space.vectors[present] * scale[some, None])
+    return sums
+
+
 def _in_parts(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's share of a sum of matrices, in bands of rows that other tasks add up."""
     for first in range(0, len(matrix), _TERMS_PER_PART):
