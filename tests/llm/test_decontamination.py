@@ -175,3 +175,7 @@ def fitted_texts(spark, monkeypatch, operator) -> int:
 
 def test_flags_come_from_a_space_fitted_to_every_document(spark, monkeypatch):
     assert fitted_texts(spark, monkeypatch, flag_contaminated) == 2500
+
+
+def test_documents_are_dropped_by_a_space_fitted_to_all_of_them(spark, monkeypatch):
+    assert fitted_texts(spark, monkeypatch, drop_contaminated) == 2500
