@@ -46,7 +46,8 @@ def low_rank_gapfill(observations: DataFrame, shard_sites: int = SHARD_SITES) ->
     """
     panel = Panel(series_years(observations), ["gas"], ["mf"], shard_sites, unbroken=True)
     start = materialize(panel.solve(_month_sums, _first_state, _STATE, shortcut=_settle_in_task))
-    state, working = start.where("NOT settled"), WorkingCopy(observations.sparkSession)
+    working = WorkingCopy(observations.sparkSession)
+    state = working.store(start.where("NOT settled"))
     while not (moving := state.where("NOT settled")).isEmpty():
         stepped = panel.solve_shared(_month_equations, _next_state, _STATE, moving)
         state = working.store(stepped.union(state.where("settled")))

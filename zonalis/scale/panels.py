@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,6 +28,9 @@ SHARD_SITES = 5000
 # How many shard summaries one task adds up.
 _FAN_IN = 16
 
+# A stored row holds a whole shard, so Parquet must not buffer many of them.
+_ROW_BY_ROW = {"parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "1"}
+
 # What a model returns: equally long columns, in the order of its schema.
 Columns = Sequence[Sequence[Any]]
 
@@ -104,9 +108,11 @@ class Panel:
         self._groups = materialize(sizes.join(calendars, self._keys))
         self._most_shards = self._groups.agg(F.max("shards")).first()[0] or 1
 
-        crowded = self._groups.where("shards > 1").select(*sizes.columns)
+        crowded = materialize(self._groups.where("shards > 1").select(*sizes.columns))
         self._stations = lookup(stations, crowded, keys, spread_by="site").selectExpr(
-            *stations.columns, "ifnull((hash(site) - origin) % shards, 0) AS shard"
+            *stations.columns,
+            "ifnull((hash(site) - origin) % shards, 0) AS shard",
+            "ifnull(shards, 1) AS shards",
         )
 
     def map_blocks(
@@ -133,7 +139,8 @@ class Panel:
         # Each block gets the facts of its group once, as an extra row without a station.
         groups = self._groups if parameters is None else self._groups.join(parameters, keys)
         facts = groups.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")).where(where)
-        stations = self._stations.join(facts.select(*block_key), block_key, "left_semi")
+        chosen = self._stations.where(where).drop("shards")
+        stations = chosen.join(facts.select(*block_key), block_key, "left_semi")
         blocks = stations.unionByName(facts, allowMissingColumns=True).groupBy(*block_key)
         return blocks.applyInArrow(run, result)
 
@@ -178,16 +185,36 @@ class Panel:
             totals = totals.join(parameters, self._keys)
         return totals.groupBy(*self._keys).applyInArrow(run, result)
 
+    @cached_property
+    def _shards(self) -> DataFrame:
+        """A stored row for each block of the groups with several, which no later step shuffles."""
+        layers = self._layers
+
+        def pack(block: Block) -> Columns:
+            cells = np.stack([block.layers[name] for name in layers]).tobytes()
+            facts = ([block.group[name]] for name in ("shard", "shards", "years"))
+            return *facts, [block.sites], [cells]
+
+        schema = "shard bigint, shards bigint, years array<int>, sites array<string>, cells binary"
+        return materialize(self.map_blocks(pack, schema, "shards > 1"), _ROW_BY_ROW)
+
     def _add_up(
         self, summarize: Callable[[Block], np.ndarray], parameters: DataFrame | None
     ) -> DataFrame:
         """The total ``summary`` of every group that has several shards."""
-        sums = self.map_blocks(
-            lambda block: ([block.group["shard"]], [summarize(block).tobytes()]),
-            "shard bigint, summary binary",
-            "shards > 1",
-            parameters,
-        )
+        layers, shards = self._layers, self._shards
+        result, lay_out = self._result("shard bigint, summary binary")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    block = _stored_block(batch.slice(row, 1), layers)
+                    columns = [block.group["shard"]], [summarize(block).tobytes()]
+                    yield from lay_out(block.group, columns).to_batches()
+
+        if parameters is not None:
+            shards = lookup(shards, parameters, self._keys, "inner", spread_by="shard")
+        sums = shards.mapInArrow(run, result)
         for _ in range(math.ceil(math.log2(self._most_shards) / math.log2(_FAN_IN))):
             branches = sums.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}"))
             sums = branches.groupBy(*self._keys, "shard").applyInArrow(_add_summaries, sums.schema)
@@ -209,7 +236,7 @@ def _months(years: Sequence[int]) -> np.ndarray:
     return (12 * np.asarray(years)[:, None] + np.arange(12)).ravel()
 
 
-def _to_group(facts: pa.Table) -> dict[str, Any]:
+def _to_group(facts: pa.Table | pa.RecordBatch) -> dict[str, Any]:
     (group,) = facts.to_pylist()
     return {**group, "months": _months(group["years"])}
 
@@ -229,6 +256,12 @@ def _to_block(rows: pa.Table, layers: Sequence[str]) -> Block:
     return Block(sites.dictionary.to_pylist(), matrices, group)
 
 
+def _stored_block(row: pa.RecordBatch, layers: Sequence[str]) -> Block:
+    group = _to_group(row)
+    sites, cells = group.pop("sites"), np.frombuffer(group.pop("cells")).copy()
+    return Block(sites, dict(zip(layers, cells.reshape(len(layers), len(sites), -1))), group)
+
+
 def _add_summaries(branch: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(summary.as_buffer()) for summary in branch["summary"])
     return branch.slice(0, 1).drop_columns("summary").append_column("summary", [[total.tobytes()]])
