@@ -3,13 +3,49 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import numpy as np
+import pytest
 
-from tests.rows import network, obs, ramp, tuples
+from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
 from zonalis.operators.series import series_years
-from zonalis.scale import panels
+from zonalis.plans import corrections
+from zonalis.scale import joins, panels
+
+N_ROWS = 96_000
+
+
+@pytest.fixture(scope="module")
+def revised(spark, tmp_path_factory):
+    """A year at 8,000 stations, with a hundredth of it revised: too much for this session to copy."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("revised")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    rows = session.range(N_ROWS, numPartitions=2).selectExpr(
+        "id AS revision_id",
+        "'G' AS gas",
+        "string(id DIV 12) AS site",
+        "make_date(2020, id % 12 + 1, 1) AS date",
+        "1d AS mf",
+        "0d AS sd",
+        "array(45d, 10d, -10d, -45d)[int(id DIV 12 % 4)] AS lat",
+        "1 AS n",
+    )
+    rows.drop("revision_id").write.parquet(f"{folder}/obs_long")
+    stamps = (f"TIMESTAMP_NTZ '2023-01-01' AS {name}" for name in ("issued_at", "received_at"))
+    changes = rows.where("revision_id % 101 = 0").selectExpr("*", "'upsert' AS op", *stamps)
+    changes.write.parquet(f"{folder}/obs_revisions")
+    names = ("obs_long", "obs_revisions")
+    return network(session, **{name: session.read.parquet(f"{folder}/{name}") for name in names})
+
+
+def largest_shuffle(result) -> float:
+    """The most rows that one shuffle of the result's own plan moves."""
+    result.collect()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    text = explain(result._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", text)))
 
 
 def test_a_step_over_a_crowded_gas_reads_its_stored_shards_and_no_station_rows(spark):
@@ -23,3 +59,21 @@ def test_a_step_over_a_crowded_gas_reads_its_stored_shards_and_no_station_rows(s
     )
     assert not re.search(r"FileScan parquet \[[^\]]*\bsite#", plan(step))
     assert tuples(step) == [("G", 2 * 4 * 666)]
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter(revised, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = revised.spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    table = revised.spark.range(300).selectExpr("nullif(id % 200 * 7, 14) AS key", "id AS v")
+    assert tuples(joins.join_sparse(rows, table, ["key"], how)) == tuples(
+        rows.join(table, "key", how)
+    )
+
+
+def test_vintages_shuffle_only_the_revised_rows(revised):
+    days = [date(2022, 1, 1), date(2024, 1, 1)]
+    vintages = corrections.annual_mean_vintages(revised, days, THROUGH_2022)
+    assert largest_shuffle(vintages) < N_ROWS / 20
+    assert tuples(vintages) == [("G", day, 2020, pytest.approx(1)) for day in days]

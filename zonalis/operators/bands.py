@@ -102,18 +102,28 @@ def background_means(
     band_edge: float = DEFAULT_BAND_EDGE,
     keys: Sequence[str] = ("gas",),
 ) -> DataFrame:
-    """The :func:`monthly_means` of the :func:`background_values`, from one scan.
+    """The :func:`monthly_means` of the :func:`background_values`, from one scan."""
+    return monthly_means(pooled_values(observations, rules, band_edge, keys), keys)
+
+
+def pooled_values(
+    observations: DataFrame,
+    rules: StationRules,
+    band_edge: float = DEFAULT_BAND_EDGE,
+    keys: Sequence[str] = ("gas",),
+) -> DataFrame:
+    """Rows with the same weighted means by ``keys`` and month as the :func:`background_values`.
 
     Where the rules are too large to broadcast, they are joined to packed station years, which are
-    a twelfth of the rows and hold no repeats.
+    a twelfth of the rows. Repeats then come as one row with the sum of their weights.
     """
     book, values = RuleBook(*rules), drop_missing(observations)
     if book.is_broadcast:
-        return monthly_means(weigh(book.apply(values).where("is_background"), band_edge), keys)
+        return weigh(book.apply(values).where("is_background"), band_edge)
     years = pack_years(values, [*keys, "site", "lat"], mf="avg(mf)", n_rows="count(*)")
     weighted = weigh(book.apply(years).where("is_background"), band_edge)
     months = unpack_years(weighted).where("n_rows > 0")
-    return monthly_means(months.withColumn("weight", F.expr("weight * n_rows")), keys)
+    return months.withColumn("weight", F.expr("weight * n_rows"))
 
 
 def scenario_means(rows: DataFrame, scenarios: Mapping[Any, tuple[Column, Column]]) -> DataFrame:

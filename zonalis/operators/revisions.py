@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import finite
-from zonalis.scale.joins import join_splittable
+from zonalis.scale.joins import join_sparse, join_splittable
 from zonalis.scale.ordering import with_neighbours
 from zonalis.sources.schemas import SERIES_MONTH
 
@@ -73,7 +73,7 @@ def as_known_on(observations: DataFrame, revisions: DataFrame, days: Sequence[da
     arrivals = revisions.groupBy(*SERIES_MONTH).agg(F.expr("date(min(received_at)) AS revised_on"))
 
     columns = [*SERIES_MONTH, *VALUE_COLUMNS]
-    originals = join_splittable(observations, arrivals, SERIES_MONTH, "left").select(
+    originals = join_sparse(observations, arrivals, SERIES_MONTH, "left").select(
         *columns,
         F.array_min(every_day).alias("first_day"),
         F.ifnull("revised_on", F.array_max(every_day)).alias("last_day"),

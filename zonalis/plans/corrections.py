@@ -160,7 +160,9 @@ def release_diff(network: Network, settings: Settings) -> DataFrame:
 def _monthly_vintages(network: Network, days: Sequence[date], settings: Settings) -> DataFrame:
     rows = revisions.as_known_on(network["obs_long"], network["obs_revisions"], days)
     kept = annual.year_cutoff(rows, settings.end_year)
-    weighted = bands.contributing_values(kept, network.rules, settings.band_edge)
+    keys = ["gas", "first_day", "last_day"]
+    pooled = bands.pooled_values(kept, network.rules, settings.band_edge, keys)
+    weighted = pooled.where("weight_lat IS NOT NULL")
     held_on = "IF(DATE '{}' BETWEEN first_day AND last_day, weight, NULL)"
     scenarios = {str(day): (F.col("band"), F.expr(held_on.format(day))) for day in days}
     return bands.scenario_means(weighted, scenarios).withColumn("known_at", F.to_date("scenario"))

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # How much of a copied table each shuffle partition may be asked to take.
 COPY_BYTES_PER_PARTITION = 64 << 20
 
+# The most 64-bit words in a Bloom filter. More keys make it less selective, but never larger.
+FILTER_WORDS = 1 << 20
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate, which is sound for stored tables but ignores exploded arrays."""
@@ -76,3 +79,44 @@ def join_splittable(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
         return rows.join(F.broadcast(table), list(on), how)
     left, right = (side.withColumn("_hash", F.hash(*on)) for side in (rows, table))
     return left.join(right, [*on, "_hash"], how).drop("_hash")
+
+
+def join_sparse(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` :func:`join_splittable` in which few of the rows find a match.
+
+    Only the rows that pass a Bloom filter of the table's keys are shuffled and joined. The others
+    stay where they were read. A session that forbids broadcasts shuffles them all.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"a sparse join is left or left_anti, not {how}")
+    if not _needs_filter(table):
+        return join_splittable(rows, table, on, how)
+    candidates, others = _sieve(rows, table, on)
+    # The optimizer would move an anti join below the filter, but leaves an outer join above it.
+    joined = join_splittable(candidates, table.withColumn("_found", F.lit(True)), on, "left")
+    if how == "left_anti":
+        joined = joined.where("_found IS NULL").drop(*(set(table.columns) - set(on)))
+    return joined.drop("_found").unionByName(others, allowMissingColumns=True)
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``table``, and perhaps all rows of some other keys, unshuffled."""
+    if not _needs_filter(table):
+        return join_splittable(rows, table, on, "left_semi")
+    return _sieve(rows, table, on)[0]
+
+
+def _needs_filter(table: DataFrame) -> bool:
+    return fits_broadcast(table, size=0) and not fits_broadcast(table)
+
+
+def _sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match, and those that cannot. A key sets three bits of one word."""
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    word = F.expr(f"pmod(_key >> 18, {FILTER_WORDS}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int((_key >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = table.select(key.alias("_key")).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    hashed = rows.withColumn("_key", key).select("*", word)
+    probed = hashed.join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~ifnull(_bits, 0L)) = 0")
+    return tuple(probed.where(side).drop("_key", "_word", "_bits") for side in (passes, ~passes))
