@@ -10,9 +10,10 @@ import pytest
 
 from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
+from zonalis.operators import gaps
 from zonalis.operators.series import series_years
 from zonalis.plans import corrections
-from zonalis.scale import joins, panels
+from zonalis.scale import joins, panels, partitions
 
 N_ROWS = 96_000
 
@@ -77,3 +78,15 @@ def test_vintages_shuffle_only_the_revised_rows(revised):
     vintages = corrections.annual_mean_vintages(revised, days, THROUGH_2022)
     assert largest_shuffle(vintages) < N_ROWS / 20
     assert tuples(vintages) == [("G", day, 2020, pytest.approx(1)) for day in days]
+
+
+def sorting_tasks(revised, monkeypatch, job) -> int:
+    """How many tasks sort the series when the source is a thousand times a task's share."""
+    share = partitions.input_bytes(revised["obs_long"]) // 1000
+    monkeypatch.setattr(partitions, "INPUT_BYTES_PER_TASK", share)
+    by_series = r"hashpartitioning\(gas#\d+, site#\d+, (\d+)\), REPARTITION"
+    return int(re.search(by_series, plan(job(revised["obs_long"])))[1])
+
+
+def test_more_input_is_interpolated_by_more_tasks(revised, monkeypatch):
+    assert sorting_tasks(revised, monkeypatch, gaps.interpolate_inside) >= 1000

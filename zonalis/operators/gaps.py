@@ -11,6 +11,7 @@ from zonalis.functions.months import month_date
 from zonalis.functions.values import finite, linear_in_days
 from zonalis.operators.series import monthly_values
 from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.partitions import partition_by_input
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
 
@@ -101,4 +102,4 @@ def _listed_months(observations: DataFrame, columns: Sequence[str]) -> DataFrame
     """The means of the finite values in every series month that has a row, with or without any."""
     cleaned = observations.withColumns({name: finite(name) for name in columns})
     years = pack_years(cleaned, SERIES, n_rows="count(*)", **{c: f"avg({c})" for c in columns})
-    return unpack_years(years.repartition(*SERIES)).where("n_rows > 0")
+    return unpack_years(partition_by_input(years, SERIES)).where("n_rows > 0")
