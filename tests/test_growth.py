@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
 from zonalis.operators import gaps
 from zonalis.operators.series import series_years
-from zonalis.plans import corrections
+from zonalis.plans import corrections, publish
 from zonalis.scale import joins, panels, partitions
 
 N_ROWS = 96_000
@@ -90,3 +92,21 @@ def sorting_tasks(revised, monkeypatch, job) -> int:
 
 def test_more_input_is_interpolated_by_more_tasks(revised, monkeypatch):
     assert sorting_tasks(revised, monkeypatch, gaps.interpolate_inside) >= 1000
+
+
+def many_gases(spark, offset: float = 0):
+    gases = [f"G{number}" for number in range(3 * spark.sparkContext.defaultParallelism)]
+    rows = [row for gas in gases for row in ramp(gas, offset)]
+    catalog = [(gas, ordinal, "msd") for ordinal, gas in enumerate(gases)]
+    return network(spark, obs_long=rows, gas_catalog=catalog)
+
+
+def test_chart_data_takes_few_sorted_files_for_many_gases(spark, folder):
+    release = publish.publish_all(many_gases(spark), folder, THROUGH_2022, gaps.gapfill_monthly)
+    paths = list(Path(folder, "chart_data").rglob("*.parquet"))
+    assert 0 < len(paths) <= spark.sparkContext.defaultParallelism
+    for path in paths:
+        stored = pq.ParquetFile(path).read(["gas"])
+        assert stored == stored.sort_by("gas")
+    section = release.chart_data.read(near=spark.sql("SELECT 'G1' AS gas"))
+    assert section.where("gas = 'G1' AND kind = 'site'").count() == 4 * 36

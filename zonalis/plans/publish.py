@@ -20,7 +20,7 @@ from zonalis.settings import Settings
 from zonalis.sources import files
 from zonalis.sources.network import Network
 from zonalis.sources.schemas import SERIES_MONTH
-from zonalis.sources.tables import StoredTable
+from zonalis.sources.tables import StoredTable, sections_by
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,14 @@ class Release:
         self.folder = folder
         self.data_files = f"{folder}/data_files"
         self.annual = StoredTable(spark, f"{folder}/annual", ["gas"])
-        self.chart_data = StoredTable(spark, f"{folder}/chart_data", ["gas"], partition_by=["gas"])
+        # A folder per gas would be committed one by one; sorted files skip other gases as well.
+        self.chart_data = StoredTable(
+            spark,
+            f"{folder}/chart_data",
+            ["gas"],
+            sort_by=["gas"],
+            section=sections_by(spark, ["gas"]),
+        )
         self.gases_without_data = StoredTable(spark, f"{folder}/gases_without_data")
         self.gases_with_files = StoredTable(spark, f"{folder}/gases_with_files", ["gas"])
 
