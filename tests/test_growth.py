@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from datetime import date
 from pathlib import Path
 
@@ -110,3 +111,17 @@ def test_chart_data_takes_few_sorted_files_for_many_gases(spark, folder):
         assert stored == stored.sort_by("gas")
     section = release.chart_data.read(near=spark.sql("SELECT 'G1' AS gas"))
     assert section.where("gas = 'G1' AND kind = 'site'").count() == 4 * 36
+
+
+def test_series_results_leave_a_task_before_its_whole_batch_is_fitted(revised):
+    held = []
+
+    def count_results_in_memory(month, mf):
+        held[:] = [result for result in held if result() is not None]
+        result = np.array([len(held)])
+        held.append(weakref.ref(result))
+        return [result]
+
+    years = series_years(revised["obs_long"].where("int(site) < 1000")).coalesce(1)
+    counts = tuples(panels.map_series(years, count_results_in_memory, "held long"), "held")
+    assert len(counts) == 1000 and max(counts) < (200,)

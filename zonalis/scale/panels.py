@@ -25,6 +25,9 @@ from zonalis.sources.schemas import SERIES
 # Thirty years of this many stations make a matrix of 14 MB.
 SHARD_SITES = 5000
 
+# A series comes in as one row and leaves as hundreds, so a whole batch of results is too large.
+_SERIES_AT_ONCE = 128
+
 # How many shard summaries one task adds up.
 _FAN_IN = 16
 
@@ -49,22 +52,32 @@ def map_series(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, outputs = [], []
-            for row, (year, packed) in enumerate(zip(batch["year"], batch["mf"])):
-                month, mf = _months(year.values), np.asarray(packed.values)
-                output = model(month[~np.isnan(mf)], mf[~np.isnan(mf)])
-                if output is not None:
-                    owners.append(np.full(len(output[0]), row))
-                    outputs.append(output)
-            if outputs:
-                keys = batch.select(list(SERIES)).take(np.concatenate(owners)).columns
-                columns = [np.concatenate(parts) for parts in zip(*outputs)]
-                yield from _to_table([*keys, *columns], layout).to_batches()
+            yield from _series_results(batch, model, layout)
 
     flat = records.selectExpr(*SERIES, "record.year", "flatten(record.mf) AS mf")
     return flat.mapInArrow(run, result)
 
 
+def _series_results(
+    batch: pa.RecordBatch,
+    model: Callable[[np.ndarray, np.ndarray], Columns | None],
+    layout: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    """The model's rows for a batch of series, handed on after every few of them."""
+    for first in range(0, len(batch), _SERIES_AT_ONCE):
+        some, owners, outputs = batch.slice(first, _SERIES_AT_ONCE), [], []
+        for row, (year, packed) in enumerate(zip(some["year"], some["mf"])):
+            month, mf = _months(year.values), np.asarray(packed.values)
+            output = model(month[~np.isnan(mf)], mf[~np.isnan(mf)])
+            if output is not None:
+                owners.append(np.full(len(output[0]), row))
+                outputs.append(output)
+        if outputs:
+            keys = some.select(list(SERIES)).take(np.concatenate(owners)).columns
+            columns = [np.concatenate(parts) for parts in zip(*outputs)]
+            yield from _to_table([*keys, *columns], layout).to_batches()
+
+
 class Block(NamedTuple):
     """Some stations of one group, as matrices with a row per station and a column per month.
 
