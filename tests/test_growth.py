@@ -125,3 +125,11 @@ def test_series_results_leave_a_task_before_its_whole_batch_is_fitted(revised):
     years = series_years(revised["obs_long"].where("int(site) < 1000")).coalesce(1)
     counts = tuples(panels.map_series(years, count_results_in_memory, "held long"), "held")
     assert len(counts) == 1000 and max(counts) < (200,)
+
+
+def test_an_update_shuffles_only_the_revised_source_rows(revised, folder, monkeypatch):
+    job = corrections.IncrementalAnnualMeans(revised, folder, THROUGH_2022).initialize()
+    shuffled = []
+    monkeypatch.setattr(job._store, "amend", lambda new, *_: shuffled.append(largest_shuffle(new)))
+    job.apply("one", revised["obs_revisions"])
+    assert max(shuffled) < N_ROWS / 20

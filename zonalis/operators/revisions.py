@@ -57,7 +57,7 @@ def newer_than(standing: DataFrame, applied: DataFrame) -> DataFrame:
 def apply_revisions(observations: DataFrame, standing: DataFrame) -> DataFrame:
     """The long table after its standing revisions; unrevised months keep their repeats."""
     columns = [*SERIES_MONTH, *VALUE_COLUMNS]
-    unrevised = join_splittable(observations, standing.select(*SERIES_MONTH), SERIES_MONTH, "anti")
+    unrevised = join_sparse(observations, standing.select(*SERIES_MONTH), SERIES_MONTH, "left_anti")
     return unrevised.select(*columns).union(standing.where("NOT is_deleted").select(*columns))
 
 

@@ -13,9 +13,9 @@ from zonalis.operators import annual, bands, revisions
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.revisions import STANDING_COLUMNS, VALUE_COLUMNS
 from zonalis.plans.annual_store import MONTH_KEY, AnnualStore
-from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.joins import join_splittable, lookup, possible_matches
 from zonalis.scale.overlap import run_together
-from zonalis.scale.scratch import checkpoint, materialize
+from zonalis.scale.scratch import WorkingCopy, checkpoint, materialize
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
@@ -106,10 +106,12 @@ class IncrementalAnnualMeans:
 
         touched = materialize(batch.select(*MONTH_KEY).distinct())
         source, standing = (
-            join_splittable(table.read(near=touched), touched, MONTH_KEY, "left_semi")
+            possible_matches(table.read(near=touched), touched, MONTH_KEY)
             for table in (self._source, self._standing)
         )
-        self._store.amend(self._monthly(revisions.apply_revisions(source, standing)), name, touched)
+        with WorkingCopy(self._network.spark) as working:
+            monthly = self._monthly(revisions.apply_revisions(source, working.store(standing)))
+            self._store.amend(join_splittable(monthly, touched, MONTH_KEY, "inner"), name, touched)
         return self
 
     def read(self) -> DataFrame:
@@ -119,7 +121,8 @@ class IncrementalAnnualMeans:
     def _monthly(self, observations: DataFrame) -> DataFrame:
         kept = annual.year_cutoff(observations, self._settings.end_year)
         rules, edge = self._network.rules, self._settings.band_edge
-        return bands.monthly_means(bands.contributing_values(kept, rules, edge))
+        weighted = bands.pooled_values(kept, rules, edge).where("weight_lat IS NOT NULL")
+        return bands.monthly_means(weighted)
 
 
 def corrected(network: Network) -> Network:
