@@ -13,7 +13,7 @@ import pytest
 
 from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
-from zonalis.operators import gaps
+from zonalis.operators import gaps, stations
 from zonalis.operators.series import series_years
 from zonalis.plans import corrections, publish
 from zonalis.scale import joins, panels, partitions
@@ -133,3 +133,7 @@ def test_an_update_shuffles_only_the_revised_source_rows(revised, folder, monkey
     monkeypatch.setattr(job._store, "amend", lambda new, *_: shuffled.append(largest_shuffle(new)))
     job.apply("one", revised["obs_revisions"])
     assert max(shuffled) < N_ROWS / 20
+
+
+def test_more_input_is_searched_for_outliers_by_more_tasks(revised, monkeypatch):
+    assert sorting_tasks(revised, monkeypatch, stations.outlier_months) >= 1000

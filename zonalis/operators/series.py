@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 
 from zonalis.functions.values import is_finite
 from zonalis.scale.packing import pack_years, unpack_years
+from zonalis.scale.partitions import partition_by_input
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
 
@@ -28,7 +29,7 @@ def series_years(observations: DataFrame) -> DataFrame:
 
 def monthly_values(observations: DataFrame) -> DataFrame:
     """``(gas, site, date, mf, month)`` for the months with a value, partitioned by series."""
-    months = unpack_years(series_years(observations).repartition(*SERIES))
+    months = unpack_years(partition_by_input(series_years(observations), SERIES))
     return months.where("mf IS NOT NULL").select(*SERIES_MONTH, "mf", "month")
 
 
