@@ -137,3 +137,11 @@ def test_an_update_shuffles_only_the_revised_source_rows(revised, folder, monkey
 
 def test_more_input_is_searched_for_outliers_by_more_tasks(revised, monkeypatch):
     assert sorting_tasks(revised, monkeypatch, stations.outlier_months) >= 1000
+
+
+def test_reading_a_merged_table_shuffles_only_the_revised_rows(revised, folder):
+    table = corrections.ObservationTable(revised.spark, folder).load(revised["obs_long"])
+    merged = table.merge(revised["obs_revisions"]).read()
+    counts = merged.selectExpr("count(*)", "count(revision_id)")
+    assert largest_shuffle(counts) < N_ROWS / 20
+    assert tuples(counts) == [(N_ROWS, 951)]

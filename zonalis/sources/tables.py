@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonalis.scale.joins import estimated_bytes, join_splittable
+from zonalis.scale.joins import estimated_bytes, join_sparse, join_splittable
 from zonalis.sources.files import resolve
 
 # An upsert folds the changes together once readers would have to merge this many folders.
@@ -114,7 +114,7 @@ class StoredTable:
             return base
         changes = self._read_changes(live[1:], wanted)
         named = changes.select(*self.keys).distinct()
-        untouched = join_splittable(base, named, self.keys, "left_anti")
+        untouched = join_sparse(base, named, self.keys, "left_anti")
         written = (self._latest(changes) if len(live) > 2 else changes).where("NOT _removed")
         return untouched.select(*base.columns).union(written.select(*base.columns))
 
