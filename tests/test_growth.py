@@ -15,7 +15,7 @@ from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
 from zonalis.operators import gaps, stations
 from zonalis.operators.series import series_years
-from zonalis.plans import corrections, publish
+from zonalis.plans import corrections, means, publish
 from zonalis.scale import joins, panels, partitions
 
 N_ROWS = 96_000
@@ -145,3 +145,10 @@ def test_reading_a_merged_table_shuffles_only_the_revised_rows(revised, folder):
     counts = merged.selectExpr("count(*)", "count(revision_id)")
     assert largest_shuffle(counts) < N_ROWS / 20
     assert tuples(counts) == [(N_ROWS, 951)]
+
+
+def test_more_input_is_filled_for_its_annual_means_by_more_tasks(revised, monkeypatch):
+    def job(rows):
+        return means.gapfilled_annual_means(revised.replacing(obs_long=rows), THROUGH_2022)
+
+    assert sorting_tasks(revised, monkeypatch, job) >= 1000
