@@ -13,7 +13,7 @@ import pytest
 
 from tests.rows import THROUGH_2022, network, obs, ramp, tuples
 from tests.test_scale import plan
-from zonalis.operators import gaps, stations
+from zonalis.operators import gaps, stations, validation
 from zonalis.operators.series import series_years
 from zonalis.plans import corrections, means, publish
 from zonalis.scale import joins, panels, partitions
@@ -152,3 +152,11 @@ def test_more_input_is_filled_for_its_annual_means_by_more_tasks(revised, monkey
         return means.gapfilled_annual_means(revised.replacing(obs_long=rows), THROUGH_2022)
 
     assert sorting_tasks(revised, monkeypatch, job) >= 1000
+
+
+def test_validation_shuffles_only_the_repeated_rows_to_their_verdicts(revised):
+    source = revised["obs_long"]
+    rows = source.union(revised["obs_revisions"].select(*source.columns))
+    offending = validation.offending_rows(rows, revised["sites"], THROUGH_2022)
+    repeated = offending.where("array_contains(reasons, 'repeated_key')")
+    assert largest_shuffle(repeated) < N_ROWS / 20 and repeated.count() == 2 * 951

@@ -19,7 +19,7 @@ from zonalis.operators.rules import (
     with_governing_list,
 )
 from zonalis.operators.series import series_years
-from zonalis.scale.joins import join_splittable, lookup
+from zonalis.scale.joins import join_sparse, lookup
 from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.scale.scratch import materialize
 from zonalis.settings import DEFAULT_BAND_EDGE, Settings
@@ -42,7 +42,7 @@ def offending_rows(obs_long: DataFrame, sites: DataFrame, settings: Settings) ->
     keys = unpack_years(pack_years(values, SERIES, copies="count(*)", low="min(mf)", top="max(mf)"))
     repeats = materialize(keys.where("copies > 1").select(*SERIES_MONTH, "copies", "low", "top"))
     known = sites.select("site", finite("lat").alias("site_lat"), F.lit(True).alias("is_known"))
-    rows = join_splittable(obs_long, repeats, SERIES_MONTH, "left")
+    rows = join_sparse(obs_long, repeats, SERIES_MONTH, "left")
     rows = lookup(rows, known, ["site"], spread_by="date")
     checks = {
         "missing_mf": finite("mf").isNull(),
