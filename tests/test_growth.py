@@ -160,3 +160,7 @@ def test_validation_shuffles_only_the_repeated_rows_to_their_verdicts(revised):
     offending = validation.offending_rows(rows, revised["sites"], THROUGH_2022)
     repeated = offending.where("array_contains(reasons, 'repeated_key')")
     assert largest_shuffle(repeated) < N_ROWS / 20 and repeated.count() == 2 * 951
+
+
+def test_more_input_is_searched_for_outages_by_more_tasks(revised, monkeypatch):
+    assert sorting_tasks(revised, monkeypatch, gaps.site_outages) >= 1000
