@@ -164,3 +164,13 @@ def test_validation_shuffles_only_the_repeated_rows_to_their_verdicts(revised):
 
 def test_more_input_is_searched_for_outages_by_more_tasks(revised, monkeypatch):
     assert sorting_tasks(revised, monkeypatch, gaps.site_outages) >= 1000
+
+
+def test_a_refresh_adds_one_file_to_the_few_of_the_chart_data(spark, folder):
+    charts = publish.Release(spark, folder).chart_data
+    charts.replace(publish.chart_data(many_gases(spark), THROUGH_2022))
+    publish.refresh_gas(many_gases(spark, offset=1), "G1", folder, THROUGH_2022)
+    paths = list(Path(folder, "chart_data").rglob("*.parquet"))
+    assert len(paths) <= spark.sparkContext.defaultParallelism + 1
+    peaks = dict(tuples(charts.read().groupBy("gas").max("value")))
+    assert peaks.pop("G1") == 37 and set(peaks.values()) == {36}
