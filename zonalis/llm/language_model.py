@@ -68,7 +68,8 @@ _ROW_BY_ROW = {
 }
 _ROWS_PER_ADDRESS = 1 << 12
 _TEXT_BYTES_AT_ONCE = 6 << 20
-_ID_BYTES_AT_ONCE = 4 << 20
+# About a million tokens.
+_ID_BYTES_AT_ONCE = 2 << 20
 # Logarithms are added up as integers in this unit, so that their order does not matter.
 _LOG_UNIT = 1e-7
 _ENCODED = (
@@ -377,13 +378,30 @@ def _encode(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
         "n_tokens": np.diff(bounds),
         **{name: np.add.reduceat(each * frequent, bounds[:-1]) for name, each in terms.items()},
         "rare": pa.ListArray.from_arrays(offsets_of(~frequent)[bounds], hashes[~frequent]),
-        "ids": binary_cells(ids, bounds),
+        "ids": _id_cells(ids, bounds),
     }
     return pa.record_batch(columns)
 
 
 def _decode(chunk: pa.RecordBatch) -> Pairs:
     """The trigram and the row of every encoded token."""
-    data, bounds = flat_bytes(chunk["ids"])
-    grams = _trigrams(data.view(np.int32), chunk["rare"].flatten().to_numpy(), bounds // 4)
-    return grams, np.repeat(chunk["row"].to_numpy(), np.diff(bounds) // 4)
+    ids, bounds = _cell_ids(chunk["ids"])
+    grams = _trigrams(ids, chunk["rare"].flatten().to_numpy(), bounds)
+    return grams, np.repeat(chunk["row"].to_numpy(), np.diff(bounds))
+
+
+def _id_cells(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's ids in one to three bytes of seven bits; the top bit marks an id's last byte."""
+    digits = np.column_stack([ids >> 14, ids >> 7 & 127, ids & 127 | 128]).astype(np.uint8)
+    data = digits[np.column_stack([ids >= 1 << 14, ids >= 1 << 7, ids >= 0])]
+    return binary_cells(data, np.append(0, np.flatnonzero(data > 127) + 1)[bounds])
+
+
+def _cell_ids(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the bounds that :func:`_id_cells` was given."""
+    data, bounds = flat_bytes(cells)
+    lasts = np.flatnonzero(data > 127)
+    ids, sizes = (data[lasts] & 127).astype(np.int32), np.diff(lasts, prepend=-1)
+    for back in (1, 2):
+        ids |= (data.take(lasts - back, mode="clip") * (sizes > back)).astype(np.int32) << 7 * back
+    return ids, np.searchsorted(lasts, bounds)

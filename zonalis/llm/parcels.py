@@ -3,7 +3,8 @@
 A parcel holds ``(key, value)`` pairs for one address, sorted by key. Key differences and values are
 stored byte plane by byte plane, which shrinks a counted trigram to about three bytes.
 
-Keys and values may also be rows of integers. The wide codes of such keys are stored apart.
+Keys and values may also be rows of integers. The wide codes of such keys are stored apart, and
+their last word as it is: small ids are common, but the difference of two ids is noise.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonalis.llm.gram_keys import is_wide, key_order, key_starts, packed, unpacked
+from zonalis.llm.gram_keys import WORD_MASK, is_wide, key_order, key_starts, packed, unpacked
 from zonalis.llm.words import run_starts
 from zonalis.scale.joins import join_splittable
 from zonalis.scale.scratch import WorkingCopy
@@ -135,7 +136,9 @@ def _merged(parcels: list[Pairs]) -> Pairs:
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     narrow, wide = (keys, keys[:0]) if keys.ndim == 1 else (packed(keys), keys[is_wide(keys)])
     header = [sum(keys.shape[1:]), sum(values.shape[1:]), len(wide)]
-    pairs = np.column_stack([np.diff(narrow, prepend=0), values]).astype("<i8", "C", copy=False)
+    last = narrow & WORD_MASK if keys.ndim > 1 else 0
+    steps = np.diff(narrow - last, prepend=0) + last
+    pairs = np.column_stack([steps, values]).astype("<i8", "C", copy=False)
     stream = zstandard.ZstdCompressor(level=1).compressobj(pairs.nbytes)
     # Ending a block after each plane gives every plane its own entropy code.
     blocks = [
@@ -149,7 +152,8 @@ def _unpack(parcel: bytes) -> Pairs:
     key_width, value_width, n_wide = np.frombuffer(parcel, "<i8", 3).tolist()
     planes = np.frombuffer(zstandard.decompress(parcel[8 * (3 + n_wide) :]), np.uint8)
     pairs = planes.reshape(8 + 8 * max(value_width, 1), -1).T.copy().view("<i8")
-    keys = np.cumsum(pairs[:, 0])
+    last = pairs[:, 0] & WORD_MASK if key_width else 0
+    keys = np.cumsum(pairs[:, 0] - last) + last
     if key_width:
         keys = unpacked(keys, key_width)
         keys[is_wide(keys)] = np.frombuffer(parcel, "<i8", 3 + n_wide)[3:]
