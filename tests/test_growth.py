@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import THROUGH_2022, network, obs, ramp, tuples
-from tests.test_scale import plan
+from tests.test_scale import plan, skewed_rows
 from zonalis.operators import gaps, stations, validation
 from zonalis.operators.series import series_years
 from zonalis.plans import corrections, means, publish
@@ -174,3 +174,41 @@ def test_a_refresh_adds_one_file_to_the_few_of_the_chart_data(spark, folder):
     assert len(paths) <= spark.sparkContext.defaultParallelism + 1
     peaks = dict(tuples(charts.read().groupBy("gas").max("value")))
     assert peaks.pop("G1") == 37 and set(peaks.values()) == {36}
+
+
+def years_held(revised, folder, monkeypatch, job) -> float:
+    """How many series years all tasks together gather when each month comes in its own file."""
+    revised["obs_long"].repartitionByRange(12, "date").write.parquet(folder)
+    rows = revised.spark.read.parquet(folder)
+    share = partitions.input_bytes(rows) // (2 * revised.spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(partitions, "INPUT_BYTES_PER_TASK", share)
+    result = job(rows.where("month(date) != 6"))
+    assert result.collect()
+    explain = revised.spark._jvm.PythonSQLUtils.explainString
+    text = explain(result._jdf.queryExecution(), "formatted")
+    by_year = r"\((\d+)\) Exchange\n.*\n.*hashpartitioning\(gas#\d+, site#\d+, year#"
+    node = re.search(by_year, text)[1]
+    return float(re.search(rf"rowCount=(.*)\)\n.*Exchange \({node}\)", text)[1])
+
+
+def test_each_year_to_be_filled_is_held_by_one_task_only(revised, folder, monkeypatch):
+    sites = revised["obs_long"].selectExpr("site", "lat", "0d AS lon").distinct()
+
+    def job(rows):
+        tables = revised.replacing(obs_long=rows, sites=sites)
+        return means.gapfilled_annual_means(tables, THROUGH_2022)
+
+    assert years_held(revised, folder, monkeypatch, job) == N_ROWS / 12
+
+
+def test_clustering_still_shares_a_hot_key_among_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = skewed_rows(session, N_ROWS)
+    share = partitions.input_bytes(rows) // (8 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(partitions, "INPUT_BYTES_PER_TASK", share)
+    clustered = partitions.cluster_large_input(rows, ["key"])
+    tasks = clustered.selectExpr("key", "id", "spark_partition_id() AS task").toPandas()
+    assert len(tasks) == N_ROWS and tasks["task"].value_counts().max() < N_ROWS / 5
+    assert tasks.query("key > 0").groupby("key")["task"].nunique().median() == 1

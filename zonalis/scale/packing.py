@@ -12,12 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalis.scale.partitions import cluster_large_input
+from zonalis.sources.schemas import SERIES
+
 
 def pack_years(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """``(*keys, year, *aggregates)``, each aggregate as an array from January to December.
 
-    An aggregate is a single SQL call, such as ``mf="avg(mf)"``.
+    An aggregate is a single SQL call, such as ``mf="avg(mf)"``. The years of single series are too
+    many for a task to hold all those of a file split, so a large input is clustered by series first.
     """
+    if set(SERIES) <= set(keys):
+        rows = cluster_large_input(rows, SERIES)
     arrays = []
     for name, call in aggregates.items():
         months = ", ".join(f"{call} FILTER (WHERE _month = {month})" for month in range(1, 13))

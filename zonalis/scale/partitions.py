@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # About 600,000 station months in Parquet.
 INPUT_BYTES_PER_TASK = 4 << 20
@@ -25,8 +26,25 @@ def input_bytes(rows: DataFrame) -> int:
 
 def partition_by_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repartition by ``keys``, into more tasks for more input, so that a task does not grow."""
+    n_tasks = _count_tasks(rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
+def cluster_large_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together in tasks of the advisory size, ahead of an aggregate.
+
+    An aggregate over a scan holds every key of its file split, which is one for each row unless
+    the files are ordered by key. A small input stays where it is. Rows are dealt by their key's
+    hash, which no aggregate can reuse, so adaptive execution stays free to split a hot key.
+    """
+    if rows.isStreaming or not (n_tasks := _count_tasks(rows)):
+        return rows
+    return rows.withColumn("_hash", F.hash(*keys)).hint("rebalance", n_tasks, "_hash").drop("_hash")
+
+
+def _count_tasks(rows: DataFrame) -> int | None:
+    """A task for each share of the input, or None if there are no more shares than cores."""
     spark, n_tasks = rows.sparkSession, ceil(input_bytes(rows) / INPUT_BYTES_PER_TASK)
     if n_tasks <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(*keys)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_tasks, configured), *keys)
+        return None
+    return max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
