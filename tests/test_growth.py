@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import weakref
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import THROUGH_2022, network, obs, ramp, tuples
+from tests.rows import THROUGH_2022, months, network, obs, ramp, tuples
 from tests.test_scale import plan, skewed_rows
 from zonalis.operators import gaps, stations, validation
 from zonalis.operators.series import series_years
@@ -212,3 +213,18 @@ def test_clustering_still_shares_a_hot_key_among_tasks(spark, monkeypatch):
     tasks = clustered.selectExpr("key", "id", "spark_partition_id() AS task").toPandas()
     assert len(tasks) == N_ROWS and tasks["task"].value_counts().max() < N_ROWS / 5
     assert tasks.query("key > 0").groupby("key")["task"].nunique().median() == 1
+
+
+def test_each_year_searched_for_outages_is_held_by_one_task_only(revised, folder, monkeypatch):
+    assert years_held(revised, folder, monkeypatch, gaps.site_outages) == N_ROWS / 12
+
+
+def test_outages_are_found_in_every_pattern_of_valued_listed_and_absent_months(spark):
+    days, rows, expected = months("2020-09", 8), [], []
+    for site in map("".join, product("VLA", repeat=len(days))):
+        listed = ((day, kind) for day, kind in zip(days, site) if kind != "A")
+        rows += [obs(site, day, 1 if kind == "V" else np.nan) for day, kind in listed]
+        for run in re.finditer("(?<=V)[LA]+(?=V)", site):
+            span = days[run.start()], days[run.end() - 1]
+            expected.append(("G", site, *span, len(run[0]), run[0].count("L")))
+    assert tuples(gaps.site_outages(network(spark, obs_long=rows)["obs_long"])) == sorted(expected)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.months import month_date
-from zonalis.functions.values import finite, linear_in_days
+from zonalis.functions.values import finite, is_finite, linear_in_days
 from zonalis.operators.series import monthly_values
 from zonalis.scale.packing import pack_years, unpack_years
-from zonalis.scale.partitions import partition_by_input
+from zonalis.scale.partitions import cluster_large_input, partition_by_input
 from zonalis.sources.schemas import SERIES, SERIES_MONTH
 
 
@@ -84,12 +84,12 @@ def site_outages(observations: DataFrame) -> DataFrame:
     """
     by_month = Window.partitionBy(*SERIES).orderBy("month")
     covered = (
-        _listed_months(observations, ["mf"])
+        _edge_months(observations)
         .withColumn("listed", F.row_number().over(by_month))
-        .where("mf IS NOT NULL")
+        .where("is_covered")
         .withColumns({f"next_{name}": F.lead(name).over(by_month) for name in ("month", "listed")})
     )
-    return covered.where("next_month > month + 1").select(
+    return covered.where("NOT is_followed AND next_month > month + 1").select(
         *SERIES,
         month_date("month + 1").alias("first_date"),
         month_date("next_month - 1").alias("last_date"),
@@ -98,6 +98,35 @@ def site_outages(observations: DataFrame) -> DataFrame:
     )
 
 
+def _edge_months(observations: DataFrame) -> DataFrame:
+    """The series months that have a row, except those inside a year's unbroken run of values.
+
+    A month ``is_covered`` if it has a value, and ``is_followed`` if the next of its year has one.
+    A year is gathered as two masks with a bit per month, which is all that a task holds of it.
+    """
+    bit = F.expr("shiftleft(1, month(date) - 1)")
+    years = (
+        cluster_large_input(observations.withColumn("has_value", is_finite("mf")), SERIES)
+        .withColumn("year", F.year("date"))
+        .groupBy(*SERIES, "year")
+        .agg(
+            F.bit_or(bit).alias("listed"),
+            F.bit_or(F.when(F.col("has_value"), bit).otherwise(0)).alias("covered"),
+        )
+    )
+    return (
+        partition_by_input(years, SERIES)
+        .selectExpr("*", "explode(sequence(0, 11)) AS place")
+        .where("getbit(listed & ~(covered & (covered << 1) & (covered >> 1)), place) = 1")
+        .selectExpr(
+            *SERIES,
+            "year * 12 + place AS month",
+            "getbit(covered, place) = 1 AS is_covered",
+            "getbit(covered, place + 1) = 1 AS is_followed",
+        )
+    )
+
+
 def _listed_months(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The means of the finite values in every series month that has a row, with or without any."""
     cleaned = observations.withColumns({name: finite(name) for name in columns})
