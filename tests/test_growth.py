@@ -14,10 +14,11 @@ import pytest
 
 from tests.rows import THROUGH_2022, months, network, obs, ramp, tuples
 from tests.test_scale import plan, skewed_rows
-from zonalis.operators import gaps, stations, validation
+from zonalis.operators import gaps, stations, validation, wide
 from zonalis.operators.series import series_years
 from zonalis.plans import corrections, means, publish
 from zonalis.scale import joins, panels, partitions
+from zonalis.sources import files
 
 N_ROWS = 96_000
 
@@ -228,3 +229,28 @@ def test_outages_are_found_in_every_pattern_of_valued_listed_and_absent_months(s
             span = days[run.start()], days[run.end() - 1]
             expected.append(("G", site, *span, len(run[0]), run[0].count("L")))
     assert tuples(gaps.site_outages(network(spark, obs_long=rows)["obs_long"])) == sorted(expected)
+
+
+def test_many_gas_files_are_read_back_by_few_tasks(spark, folder):
+    release, n_cores = publish.Release(spark, folder), spark.sparkContext.defaultParallelism
+    Path(release.data_files).mkdir(parents=True)
+    for number, text in enumerate(["# é\n\n1,2\n", "a\r\nb\rc", "\n", "a\n\n", ""] * 20 * n_cores):
+        Path(release.data_files, f"G{number}_jul_yearly.csv").write_bytes(text.encode())
+    lines, plain = release.gas_file_lines(), files.read_text_lines(spark, [release.data_files])
+    assert lines.rdd.getNumPartitions() <= n_cores
+    assert tuples(files.number_lines(lines)) == tuples(files.number_lines(plain))
+
+
+def test_measured_stations_are_found_without_sorting_their_cells(spark):
+    given = {"s0": 0, "s31_sd": 1, "s32": 1, "s69": 2}
+    names = [f"s{number}{suffix}" for number in range(70) for suffix in ("", "_sd")]
+    rows = spark.range(4).selectExpr(
+        "IF(id < 2, 'G', 'H') AS gas",
+        "make_date(2020, id + 1, 1) AS date",
+        *(f"IF(id = {given.get(name, -1)}, 'nd', NULL) AS {name}" for name in names),
+    )
+    cells = wide.measured_cells(rows)
+    assert not re.search(r"Sort \[[^\]]*site#", plan(cells))
+    measured = [("G", "s0"), ("G", "s31"), ("G", "s32"), ("H", "s69")]
+    assert tuples(cells, "gas", "site") == sorted(2 * measured)
+    assert wide.measured_cells(rows.select("gas", "date")).isEmpty()

@@ -6,19 +6,23 @@ and the width of the table, however large the table is.
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalis.functions.values import parse_number
 from zonalis.operators.rules import attach_location
+from zonalis.scale.partitions import partition_by_input
 from zonalis.sources.schemas import (
     SD_SUFFIX,
-    SERIES,
     SERIES_MONTH,
     station_columns,
     summary_columns,
 )
 
+_SITES_PER_MASK = 32
+
 
 def drop_summaries(wide: DataFrame) -> DataFrame:
     """Remove the supplier's hemispheric and global columns; the means are computed afresh."""
@@ -37,15 +41,7 @@ def station_cells(wide: DataFrame) -> DataFrame:
     Both cells of a pair are picked by the station's position, so nothing is joined or shuffled,
     and a job that ignores ``sd_text`` does not read those columns.
     """
-    sites = station_columns(wide.columns)
-    codes = F.lit(sites).cast("array<string>")
-    return wide.select("*", F.posexplode(codes).alias("_position", "_site")).selectExpr(
-        "gas",
-        "_site AS site",
-        "date",
-        f"{_pick(sites)} AS mf_text",
-        f"{_pick([site + SD_SUFFIX for site in sites])} AS sd_text",
-    )
+    return _cells(wide, station_columns(wide.columns))
 
 
 def cells_by_gas(wide: DataFrame) -> DataFrame:
@@ -53,13 +49,23 @@ def cells_by_gas(wide: DataFrame) -> DataFrame:
 
     Shuffling before unpivoting moves one row per month instead of one per station.
     """
-    return station_cells(wide.repartition("gas"))
+    return station_cells(partition_by_input(wide, ["gas"]))
 
 
 def measured_cells(wide: DataFrame) -> DataFrame:
-    """:func:`cells_by_gas` without the stations whose columns are all null for a gas."""
-    texts = F.count(F.coalesce("mf_text", "sd_text")).over(Window.partitionBy(*SERIES))
-    return cells_by_gas(wide).withColumn("texts", texts).where("texts > 0").drop("texts")
+    """:func:`cells_by_gas` without the stations whose columns are all null for a gas.
+
+    Those are found before unpivoting, from a bit per station, so only the wide rows are sorted.
+    """
+    sites, masks = station_columns(wide.columns), {}
+    for number, some in enumerate(batched(sites, _SITES_PER_MASK)):
+        pairs = (f"coalesce({_as_text(site)}, {_as_text(site + SD_SUFFIX)})" for site in some)
+        bits = (f"IF({pair} IS NULL, 0L, {1 << bit}L)" for bit, pair in enumerate(pairs))
+        masks[f"_mask{number}"] = F.expr(" | ".join(bits))
+    of_gas = F.array(*(F.bit_or(name).over(Window.partitionBy("gas")) for name in masks))
+    rows = partition_by_input(wide.withColumns(masks), ["gas"])
+    own_bit = f"getbit(_masks[int(_position DIV {_SITES_PER_MASK})], _position % {_SITES_PER_MASK})"
+    return _cells(rows.withColumn("_masks", of_gas.cast("array<bigint>")), sites, f"{own_bit} = 1")
 
 
 def cell_values(cells: DataFrame) -> DataFrame:
@@ -87,6 +93,19 @@ def order_observations(wide: DataFrame) -> DataFrame:
     return values.select("gas", position.cast("bigint").alias("position"), "date", "site", "mf")
 
 
+def _cells(wide: DataFrame, sites: list[str], wanted: str = "true") -> DataFrame:
+    """The raw pairs of those ``sites`` whose ``_position`` is ``wanted`` in a row."""
+    codes = F.lit(sites).cast("array<string>")
+    placed = wide.select("*", F.posexplode(codes).alias("_position", "_site"))
+    return placed.where(wanted).selectExpr(
+        "gas",
+        "_site AS site",
+        "date",
+        f"{_pick(sites)} AS mf_text",
+        f"{_pick([site + SD_SUFFIX for site in sites])} AS sd_text",
+    )
+
+
 def _as_text(name: str) -> str:
     quoted = name.replace("`", "``")
     return f"string(`{quoted}`)"

@@ -105,8 +105,8 @@ class Release:
             log.warning("No data for %d catalog gases; see %s", n_skipped, report.path)
 
     def gas_file_lines(self) -> DataFrame:
-        """The lines of the per-gas files, as :func:`files.read_text_lines` gives them."""
-        return files.read_text_lines(self.spark, [self.data_files], products.GAS_FILE % ("*", "*"))
+        """The lines of the per-gas files, as :func:`files.read_small_files` gives them."""
+        return files.read_small_files(self.spark, self.data_files, products.GAS_FILE % ("*", "*"))
 
     def snapshot_lines(self) -> DataFrame:
         """The lines of the year-by-gas files."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonalis.operators import products
 from zonalis.operators.gaps import gapfill_monthly
@@ -79,7 +80,8 @@ def refresh_gas(spark: SparkSession, data_dir: str, gas: str = LEAD_GAS) -> Data
     """Publish everything, then one gas again with corrections; only that gas's files change."""
     network, folder = Network(spark, data_dir), fresh_folder(spark, "release")
     publish.publish_all(network, folder, SETTINGS)
-    release = publish.refresh_gas(corrections.corrected(network), gas, folder, SETTINGS)
+    revised = network.replacing(obs_revisions=network["obs_revisions"].where(F.col("gas") == gas))
+    release = publish.refresh_gas(corrections.corrected(revised), gas, folder, SETTINGS)
     return release.published_means()
 
 

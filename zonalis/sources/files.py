@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 from urllib.parse import urlparse
 
@@ -19,8 +20,11 @@ from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonalis.scale.partitions import INPUT_BYTES_PER_TASK, input_bytes
+
 # No separators, and no leading dot or underscore, which would hide the file from Spark.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9-][A-Za-z0-9._-]*")
+_LINE = r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
@@ -85,6 +89,23 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*
     )
 
 
+def read_small_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """:func:`read_text_lines` for a folder of very many files, each small enough to read whole.
+
+    The text reader sets itself up anew for every file and starts a task for every few dozen, which
+    costs far more than their lines. Here the number of tasks follows the bytes.
+    """
+    present = [folder] if _exists(*resolve(spark, folder)) else []
+    whole = spark.read.load(present, "binaryFile", pathGlobFilter=pattern)
+    n_tasks = ceil(input_bytes(whole) / INPUT_BYTES_PER_TASK)
+    lines = F.posexplode(F.regexp_extract_all("text", F.lit(_LINE)))
+    return (
+        whole.selectExpr("_metadata.file_name AS file", "string(content) AS text")
+        .coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+        .select("file", lines.alias("place", "line"))
+    )
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """``(file, line_no, line)``, counted from 1, for files of few lines such as yearly tables."""
     line_no = F.row_number().over(Window.partitionBy("file").orderBy("place"))
