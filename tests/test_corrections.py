@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from math import nan
 from pathlib import Path
 
 import pytest
 from pytest import approx
 
-from tests.rows import THROUGH_2022, month, network, obs, ramp, revision, tuples
+from tests.compare import assert_same_rows
+from tests.rows import STATIONS, THROUGH_2022, month, network, obs, ramp, revision, tuples
 from tests.stops import stopping_before
+from zonalis.operators import annual, bands
 from zonalis.operators.revisions import revision_history
 from zonalis.plans import corrections
+from zonalis.plans.annual_store import annual_rows
 from zonalis.sources.network import small_table
 
 SOURCE = [
@@ -124,3 +128,66 @@ def test_a_batch_of_one_month_reads_only_the_sections_around_it(spark, folder):
     batch = small_table(spark, "obs_revisions", [revision(1, "hn", "2020-09", 9 + 48)])
     means = job.apply("one", batch).read().where("period = 'jul'")
     assert dict(tuples(means, "year", "global_mean")) == approx({2020: 7.5, 2021: 18.5, 2022: 30.5})
+
+
+def test_an_update_reads_its_source_once_and_keeps_only_the_years_that_count(spark, folder):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = [*ramp(), obs("town", "2020-01", 99, lat=50.0)]
+    source = small_table(spark, "obs_long", rows)
+    counted = source.mapInArrow(count_rows, source.schema)
+    net = network(spark, obs_long=counted, site_rules=[(None, list(STATIONS))])
+    batch = small_table(spark, "obs_revisions", [revision(1, "hn", "2020-09", 9 + 48)])
+    means = corrections.IncrementalAnnualMeans(net, folder, THROUGH_2022).apply("one", batch).read()
+
+    assert tuples(means.where("period = 'jul' AND year = 2020"), "global_mean") == [(approx(7.5),)]
+    assert n_read.value == len(rows)
+    (stored,) = Path(folder, "source").glob("*-full-*")
+    assert spark.read.parquet(str(stored)).count() == len(STATIONS) * 3
+
+
+ODD_SOURCE = [
+    *ramp(),
+    *[obs("hn", "2020-02", 7)] * 2,
+    obs("hn", "2020-02", 50, lat=80.0),
+    obs("hn", "2020-03", 60, lat=-5.0),
+    obs(None, "2020-02", 70, lat=40.0),
+    obs("ln", "2020-02", None),
+    obs("ln", "2020-02", nan),
+    obs("unlocated", "2020-02", 80),
+    obs("pole", "2020-02", 90),
+    obs("twin", "2020-04", 100, lat=50.0),
+    obs("twin", "2020-05", 110, lat=50.0),
+    ("G", "hn", None, 120.0, None, 45.0, 1),
+]
+ODD_REVISIONS = [
+    *[revision(1, "ls", "2020-02", 20)] * 2,
+    revision(2, "hn", "2020-03", 30),
+    revision(3, "twin", "2020-04", 40),
+    revision(4, "twin", "2020-05", nan),
+    revision(5, "pole", "2020-06", 50),
+    revision(6, "hs", "2022-12", None),
+    revision(7, "hn", "2023-01", 60),
+]
+
+
+@pytest.mark.parametrize("session, source", [("spark", []), ("big_spark", ODD_SOURCE)])
+def test_an_update_of_odd_or_no_rows_equals_a_recomputation(request, folder, session, source):
+    net = network(
+        request.getfixturevalue(session),
+        obs_long=source,
+        obs_revisions=ODD_REVISIONS,
+        lat_overrides=[(None, "pole", -65.0)],
+    )
+    job = corrections.IncrementalAnnualMeans(net, folder, THROUGH_2022)
+    job.apply("none", net["obs_revisions"].limit(0)).apply("all", net["obs_revisions"])
+
+    rows = annual.year_cutoff(corrections.corrected(net)["obs_long"], THROUGH_2022.end_year)
+    monthly = bands.monthly_means(bands.contributing_values(rows, net.rules))
+    expected = annual_rows(annual.label_windows(monthly)).drop("band_months")
+    assert_same_rows(job.read().toArrow(), expected.toArrow())

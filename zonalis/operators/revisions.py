incremental_annual_update: read and weight the source only once

Symptom: The job read almost seven rows for each input row and applied the station rules to source rows anew in every batch.
Evidence: On 8 million station months obs_long was scanned twice, and its 7.6-million-row stored copy twice more per batch: 46 of the 55.6 million rows read.
Fix: Weight the source once and store it as packed station years, from which the first means and all batches are computed. Only revised rows meet the rules again, so a job folder keeps the rules it began with.
Effect: at 1 GB of input CPU 1728 -> 1722 s, shuffle 5.06 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.64 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 380 MB; at 6 GB of input CPU 8427 -> 6340 s, shuffle 77.75 -> 44.37 GB, spill 0.00 -> 0.00 GB, read 32.09 -> 28.67 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 1320 -> 1681 s, shuffle 4.91 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.21 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -7,7 +7,7 @@ them with its own. Order of arrival and copies therefore never matter.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -54,11 +54,21 @@ def newer_than(standing: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(observations: DataFrame, standing: DataFrame) -> DataFrame:
-    """The long table after its standing revisions; unrevised months keep their repeats."""
-    columns = [*SERIES_MONTH, *VALUE_COLUMNS]
+def apply_revisions(
+    observations: DataFrame,
+    standing: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The long table after its standing revisions; unrevised months keep their repeats.
+
+    If the ``observations`` were already filtered or weighted, ``prepare`` does the same to the new
+    rows. A revision whose row it drops still removes the old rows of its month.
+    """
+    revised = standing.where("NOT is_deleted").select(*SERIES_MONTH, *VALUE_COLUMNS)
+    if prepare:
+        revised = prepare(revised)
     unrevised = join_sparse(observations, standing.select(*SERIES_MONTH), SERIES_MONTH, "left_anti")
-    return unrevised.select(*columns).union(standing.where("NOT is_deleted").select(*columns))
+    return unrevised.select(*revised.columns).union(revised)
 
 
 def as_known_on(observations: DataFrame, revisions: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -12,9 +12,12 @@ from zonalis.functions.values import finite
 from zonalis.operators import annual, bands, revisions
 from zonalis.operators.annual import ANNUAL_KEY
 from zonalis.operators.revisions import STANDING_COLUMNS, VALUE_COLUMNS
+from zonalis.operators.rules import apply_rules
+from zonalis.operators.series import drop_missing
 from zonalis.plans.annual_store import MONTH_KEY, AnnualStore
 from zonalis.scale.joins import join_splittable, lookup, possible_matches
 from zonalis.scale.overlap import run_together
+from zonalis.scale.packing import pack_years, unpack_years
 from zonalis.scale.scratch import WorkingCopy, checkpoint, materialize
 from zonalis.settings import Settings
 from zonalis.sources.network import Network
@@ -69,6 +72,9 @@ class IncrementalAnnualMeans:
     A batch recomputes the months it names, from the source and the standing revisions so far, and
     then the annual windows that hold these months. All three are stored in sections by gas and
     year, so a batch reads only the sections that it touches.
+
+    The source is read and weighted once, and stored as the packed years that enter a mean. A folder
+    therefore belongs to one source and one set of rules; start a new one when these change.
     """
 
     def __init__(self, network: Network, folder: str, settings: Settings):
@@ -83,34 +89,33 @@ class IncrementalAnnualMeans:
 
     def initialize(self) -> IncrementalAnnualMeans:
         """Store the uncorrected source and its means, unless that has been done before."""
-        if not (self._source.exists() and self._store.annual.exists()):
+        if not self._source.has_batch("weighted"):
             source = annual.year_cutoff(self._network["obs_long"], self._settings.end_year)
-            run_together(
-                self._network.spark,
-                lambda: self._source.replace(source, "initial"),
-                lambda: self._store.amend(self._monthly(source), "initial"),
-            )
+            self._source.replace(self._weighted_years(source), "weighted")
+        if not self._store.annual.exists():
+            self._store.amend(bands.monthly_means(self._source_values()), "initial")
         return self
 
     def apply(self, name: str, batch: DataFrame) -> IncrementalAnnualMeans:
         """Take in a batch; one that was applied is skipped, one that was stopped is finished."""
-        self.initialize()
         name = f"revisions_{name}"
         if self._store.annual.has_batch(name):
             return self
         batch = annual.year_cutoff(batch, self._settings.end_year)
+        touched = materialize(batch.select(*MONTH_KEY).distinct())
         news = revisions.standing_revisions(batch)
         if self._standing.exists():
-            news = revisions.newer_than(news, self._standing.read(near=batch))
-        self._standing.upsert(news, name)
+            news = revisions.newer_than(news, self._standing.read(near=touched))
+        spark = self._network.spark
+        run_together(spark, self.initialize, lambda: self._standing.upsert(news, name))
 
-        touched = materialize(batch.select(*MONTH_KEY).distinct())
         source, standing = (
-            possible_matches(table.read(near=touched), touched, MONTH_KEY)
-            for table in (self._source, self._standing)
+            possible_matches(rows, touched, MONTH_KEY)
+            for rows in (self._source_values(near=touched), self._standing.read(near=touched))
         )
-        with WorkingCopy(self._network.spark) as working:
-            monthly = self._monthly(revisions.apply_revisions(source, working.store(standing)))
+        with WorkingCopy(spark) as working:
+            values = revisions.apply_revisions(source, working.store(standing), self._weighted)
+            monthly = bands.monthly_means(values)
             self._store.amend(join_splittable(monthly, touched, MONTH_KEY, "inner"), name, touched)
         return self
 
@@ -118,11 +123,23 @@ class IncrementalAnnualMeans:
         """``(gas, period, year, hn, ln, ls, hs, global_mean)`` for windows with any band mean."""
         return self._store.annual.read().drop("band_months")
 
-    def _monthly(self, observations: DataFrame) -> DataFrame:
-        kept = annual.year_cutoff(observations, self._settings.end_year)
-        rules, edge = self._network.rules, self._settings.band_edge
-        weighted = bands.pooled_values(kept, rules, edge).where("weight_lat IS NOT NULL")
-        return bands.monthly_means(weighted)
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        """``(gas, site, date, band, weight, mf)`` for the rows that enter a mean."""
+        pooled = bands.pooled_values(rows, self._network.rules, self._settings.band_edge)
+        return pooled.where("weight_lat IS NOT NULL").select(*SERIES_MONTH, "band", "weight", "mf")
+
+    def _weighted_years(self, rows: DataFrame) -> DataFrame:
+        """The rows that enter a mean, packed by year and dated in January for their section."""
+        years = pack_years(drop_missing(rows), [*SERIES, "lat"], mf="avg(mf)", n_rows="count(*)")
+        counted = apply_rules(years, self._network.rules).where("is_background")
+        weighted = bands.weigh(counted.where("weight_lat IS NOT NULL"), self._settings.band_edge)
+        january = "make_date(year, 1, 1) AS date"
+        return weighted.selectExpr(*SERIES, "year", january, "band", "weight", "mf", "n_rows")
+
+    def _source_values(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored source by month. Repeats come as one row with the sum of their weights."""
+        months = unpack_years(self._source.read(near).drop("date")).where("n_rows > 0")
+        return months.withColumn("weight", F.expr("weight * n_rows"))
 
 
 def corrected(network: Network) -> Network:
