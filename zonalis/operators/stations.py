step_changes: shuffle the years of a small gas only once

Symptom: The query shuffled about seven times the size of its input.
Evidence: On 8 million station months, 263 of 412 MB went into band totals, their join to the station years, and carrying values and totals back to their series.
Fix: Partition by gas once and take band totals and best splits from windows there, in more tasks for more years. A gas of over 10,000 station years keeps the join, which spreads it over tasks.
Effect: at 1 GB of input CPU 641 -> 667 s, shuffle 4.36 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 471 -> 237 MB; at 6 GB of input CPU 2656 -> 2296 s, shuffle 26.81 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 12.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 678 -> 633 s, shuffle 4.63 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.89 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 404 -> 237 MB.

@@ -21,8 +21,15 @@ from zonalis.sources.schemas import SERIES, SERIES_MONTH
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SD = 1.4826
 
+# The station years that a task searches for steps, and the most that one gas may bring to it.
+YEARS_PER_TASK = 30_000
+MAX_GAS_YEARS = YEARS_PER_TASK // 3
+
 _BAND_YEAR = ("gas", "band", "year")
 
+# The aggregates of a band's month from which the mean of all stations but one follows.
+_BAND_TOTALS = {"total": "sum({})", "size": "sum(abs({}))", "n": "count({})"}
+
 
 def outlier_months(
     observations: DataFrame, reach: int = 6, deviations: float = 3.0, min_values: int = 7
@@ -53,33 +60,64 @@ def step_changes(
     A series is divided by the mean of the other stations in its band, which removes trend and
     season. The step is the split of these ratios that explains most of their variance.
     """
-    splits = _splits(_ratios_to_band(observations, sites, band_edge), min_side)
-    score = F.expr("sqrt(n_before * n_after) * abs(ratio_after - ratio_before)")
-    # Scores that differ only by rounding are ties, and these go to the earliest split.
-    best = (
-        splits.withColumn("score", score)
-        .withColumn("top_score", F.max("score").over(Window.partitionBy(*SERIES)))
-        .where("score >= top_score - 1e-11 * (abs(ratio_before) + abs(ratio_after))")
-    )
-    details = [name for name in splits.columns if name not in SERIES]
-    return best.groupBy(*SERIES).agg(*(F.min_by(name, "n_before").alias(name) for name in details))
+    located = attach_location(series_years(observations), sites, "year").where("lat IS NOT NULL")
+    years = materialize(located.withColumn("band", latitude_band("lat", band_edge)).drop("lat"))
+    sizes = years.groupBy("gas").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_GAS_YEARS).select("gas"))
+    small = lookup(years.where("gas IS NOT NULL"), crowded, ["gas"], "left_anti", spread_by="site")
+    large = lookup(years, crowded, ["gas"], "left_semi", spread_by="site")
+
+    # One shuffle by gas serves both the totals of its bands and the splits of its series.
+    n_cores = years.sparkSession.sparkContext.defaultParallelism
+    by_gas = small.repartition(max(n_cores, years.count() // YEARS_PER_TASK), "gas")
+    together = _ratios_to_band(_with_window_totals(by_gas))
+    spread = _ratios_to_band(_with_joined_totals(large).repartition(*SERIES))
+    return _best_splits(together, min_side).union(_best_splits(spread, min_side))
+
+
+def _with_window_totals(years: DataFrame) -> DataFrame:
+    """Add the packed ``_BAND_TOTALS``, for gases that are small enough for one task."""
+    same_band = f"OVER (PARTITION BY {', '.join(_BAND_YEAR)})"
+    arrays = []
+    for name, call in _BAND_TOTALS.items():
+        months = ", ".join(f"{call.format(f'mf[{month}]')} {same_band}" for month in range(12))
+        arrays.append(f"array({months}) AS {name}")
+    return years.selectExpr("*", *arrays)
+
 
+def _with_joined_totals(years: DataFrame) -> DataFrame:
+    """Add the packed ``_BAND_TOTALS``, for gases with any number of stations."""
+    calls = {name: call.format("mf") for name, call in _BAND_TOTALS.items()}
+    totals = pack_years(unpack_years(years), ["gas", "band"], **calls)
+    return join_splittable(years, totals, _BAND_YEAR, "inner")
 
-def _ratios_to_band(observations: DataFrame, sites: DataFrame, band_edge: float) -> DataFrame:
+
+def _ratios_to_band(years: DataFrame) -> DataFrame:
     """``(gas, site, date, ratio)``: each value over the mean of the other stations in its band."""
-    located = attach_location(series_years(observations), sites, "year").where("lat IS NOT NULL")
-    years = materialize(located.withColumn("band", latitude_band("lat", band_edge)).drop("lat"))
-    totals = pack_years(
-        unpack_years(years), ["gas", "band"], total="sum(mf)", size="sum(abs(mf))", n="count(mf)"
-    )
     # What is left of the total after subtracting a value is zero if it is within rounding of zero.
     return (
-        unpack_years(join_splittable(years, totals, _BAND_YEAR, "inner").repartition(*SERIES))
+        unpack_years(years)
         .where("n > 1 AND abs(total - mf) > 1e-14 * size")
         .selectExpr(*SERIES_MONTH, "mf / ((total - mf) / (n - 1)) AS ratio")
     )
 
 
+def _best_splits(ratios: DataFrame, min_side: int) -> DataFrame:
+    """The best split of each series, from windows that share one sort."""
+    splits = _splits(ratios, min_side)
+    series = Window.partitionBy(*SERIES)
+    score = F.expr("sqrt(n_before * n_after) * abs(ratio_after - ratio_before)")
+    # Scores that differ only by rounding are ties, and these go to the earliest split.
+    return (
+        splits.withColumn("score", score)
+        .withColumn("top_score", F.max("score").over(series))
+        .where("score >= top_score - 1e-11 * (abs(ratio_before) + abs(ratio_after))")
+        .withColumn("earliest", F.min("n_before").over(series))
+        .where("n_before = earliest")
+        .select(*splits.columns)
+    )
+
+
 def _splits(ratios: DataFrame, min_side: int) -> DataFrame:
     """Every way to cut a series in two, with the size and mean of each side, from running sums."""
     by_date = Window.partitionBy(*SERIES).orderBy("date")
